@@ -5,15 +5,30 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_STRICT = {"allowSingleQuotes": "false"}
 
-def evaluate_once(frame: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns so that each is computed once per row.
+# Patterns of JSON values that need no unescaping.
+PLAIN_STRING = r'"[\w ./-]*+"'
+NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+
+
+def computed_once(frame: DataFrame, *names: str) -> DataFrame:
+    """The frame, with the named costly columns moved to the end and computed once per row.
 
     Catalyst copies a projected expression into every filter that uses it, which would parse a payload
     several times over. It does not push filters through a generator, here one of exactly one row.
     """
-    row = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return frame.select("*", F.inline(F.array(row)))
+    others = (name for name in frame.columns if name not in names)
+    return frame.selectExpr(*others, f"inline(array(struct({', '.join(names)})))")
+
+
+def plain_parts(text: Column, **value_patterns: str) -> Column:
+    """The text split at its quotes, if it is an object of exactly these fields in this order; else null.
+
+    Nearly all payloads have their producer's usual shape, and this reads them several times faster than a parser.
+    """
+    fields = ", ?".join(f'"{name}": ?{pattern}' for name, pattern in value_patterns.items())
+    return F.when(text.rlike(rf"\A\{{{fields}\}}\z"), F.split(text, '"'))
 
 
 def with_json_object(frame: DataFrame, name: str, text: Column, fields: str) -> DataFrame:
@@ -23,24 +38,16 @@ def with_json_object(frame: DataFrame, name: str, text: Column, fields: str) ->
     element of an array: only if it ends where its object ends is the end marker the second element.
     """
     framed = F.when(F.is_valid_utf8(text), F.concat(F.lit("["), text, F.lit(',{"_end":true}]')))
-    values = F.from_json(framed, f"array<struct<{fields}, _end string>>", {"allowSingleQuotes": "false"})
-    whole = F.expr(f"if(size({name}) = 2 AND get({name}, 1)._end IS NOT NULL, get({name}, 0), NULL)")
-    return evaluate_once(frame, **{name: values}).withColumn(name, whole)
-
-
-def json_string(value: Column) -> Column:
-    """The text of a variant that is a JSON string; null for numbers, objects and the rest."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    values = F.from_json(framed, f"array<struct<{fields}, _end boolean>>", _STRICT)
+    whole = F.expr(f"if(size({name}) = 2 AND get({name}, 1)._end, get({name}, 0), NULL)")
+    return frame.withColumn(name, values).withColumn(name, whole)
 
 
-def json_entries(value: Column, **field_types: str) -> Column:
-    """A variant as an array of structs; null unless it is a JSON array.
-
-    Null entries stay null, and a field that is missing or of another type is null.
-    """
+def json_string(value: str) -> Column:
+    """The text of a variant column that holds a JSON string; null for numbers, objects and the rest."""
+    return F.expr(f"if(schema_of_variant({value}) = 'STRING', string({value}), NULL)")
 
-    def typed(entry: Column) -> Column:
-        fields = (F.try_variant_get(entry, f"$.{name}", kind).alias(name) for name, kind in field_types.items())
-        return F.when(~F.is_variant_null(entry), F.struct(*fields))
 
-    return F.transform(F.try_variant_get(value, "$", "array<variant>"), typed)
+def json_entries(texts: str, fields: str) -> Column:
+    """An array column of JSON texts as structs. Nulls stay null; a field that is missing or of another type is null."""
+    return F.transform(texts, lambda text: F.from_json(text, fields, _STRICT))

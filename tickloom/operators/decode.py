@@ -2,61 +2,81 @@
 
 Each decoder keeps every input row and adds the decoded fields and ``reason``: the first check that
 the row fails, or null. ``accepted`` and ``rejected`` therefore split the input without loss or overlap.
+Messages also get the ``kind`` of record expected, by which a shared quarantine tells its topics apart.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.numbers import finite_or_null, parse_decimal
-from tickloom.functions.payloads import evaluate_once, json_entries, json_string, with_json_object
-from tickloom.functions.times import parse_iso
+from tickloom.functions.numbers import parse_decimal
+from tickloom.functions.payloads import (
+    NUMBER,
+    PLAIN_STRING,
+    computed_once,
+    json_entries,
+    json_string,
+    plain_parts,
+    with_json_object,
+)
+from tickloom.functions.times import ISO_WITH_OFFSET, parse_iso
+
+_NO_FINITE_PRICE = "(abs(price) < double('inf')) IS NOT TRUE"
 
 
 def decode_responses(responses: DataFrame) -> DataFrame:
     """Poll responses with the ``symbol`` and ``price`` of their quote."""
-    parsed = with_json_object(responses, "json", F.col("response_body"), "symbol variant, price string")
-    typed = evaluate_once(parsed, symbol=json_string(F.col("json.symbol")), price=parse_decimal(F.col("json.price")))
-    return _with_reason(
-        typed,
-        no_response=F.isnull("http_status"),
-        http_error=F.col("http_status") >= 400,
-        malformed=F.isnull("json"),
-        unexpected_format=F.isnull("symbol") | F.isnull("json.price"),
-        bad_price=F.isnull(finite_or_null(F.col("price"))),
+    body = F.col("response_body")
+    rows = responses.withColumn("plain", plain_parts(body, symbol=PLAIN_STRING, price=f'"{NUMBER}"'))
+    rows = with_json_object(rows, "json", F.when(F.isnull("plain"), body), "symbol variant, price string")
+    fields = {
+        "symbol": F.coalesce(F.expr("plain[3]"), json_string("json.symbol")),
+        "price": F.coalesce(F.expr("double(plain[7])"), parse_decimal(F.col("json.price"))),
+    }
+    return _checked(
+        rows.withColumns(fields),
+        list(fields),
+        no_response="http_status IS NULL",
+        http_error="http_status >= 400",
+        malformed="plain IS NULL AND json IS NULL",
+        unexpected_format="plain IS NULL AND (symbol IS NULL OR json.price IS NULL)",
+        bad_price=_NO_FINITE_PRICE,
     )
 
 
 def decode_ticks(messages: DataFrame) -> DataFrame:
     """Tick messages with ``symbol``, ``price`` and ``event_time``."""
-    parsed = _parse_payload(messages, "tick", "price string")
-    typed = evaluate_once(
-        parsed,
-        symbol=json_string(F.col("json.symbol")),
-        price=parse_decimal(F.col("json.price")),
-        event_time=parse_iso(F.col("json.timestamp")),
-    )
-    return _with_reason(
-        typed,
-        empty=F.expr("nvl(length(payload), 0) = 0"),
-        malformed=F.isnull("json"),
-        no_symbol=F.isnull("symbol"),
-        no_price=F.isnull("json.price"),
-        bad_price=F.isnull(finite_or_null(F.col("price"))),
-        no_timestamp=F.isnull("json.timestamp"),
-        bad_timestamp=F.isnull("event_time"),
+    text = F.col("payload").cast("string")
+    plain = plain_parts(text, symbol=PLAIN_STRING, price=NUMBER, timestamp=f'"{ISO_WITH_OFFSET}"')
+    rows = messages.withColumns({"kind": F.lit("tick"), "plain": plain})
+    rows = with_json_object(rows, "json", F.when(F.isnull("plain"), text), "symbol variant, price string, timestamp string")
+    fields = {
+        "symbol": F.coalesce(F.expr("plain[3]"), json_string("json.symbol")),
+        "price": F.coalesce(F.expr("double(btrim(plain[6], ':, '))"), parse_decimal(F.col("json.price"))),
+        "event_time": F.coalesce(F.expr("try_cast(plain[9] AS timestamp)"), parse_iso(F.col("json.timestamp"))),
+    }
+    return _checked(
+        rows.withColumns(fields),
+        list(fields),
+        empty="nvl(length(payload), 0) = 0",
+        malformed="plain IS NULL AND json IS NULL",
+        no_symbol="symbol IS NULL",
+        no_price="plain IS NULL AND json.price IS NULL",
+        bad_price=_NO_FINITE_PRICE,
+        no_timestamp="plain IS NULL AND json.timestamp IS NULL",
+        bad_timestamp="event_time IS NULL",
     )
 
 
 def decode_stats(messages: DataFrame) -> DataFrame:
     """Statistics messages with ``symbol``, ``timestamp`` (the text), ``event_time`` and the array ``stats``."""
-    return _decode_packed(messages, "stats", window="string", avg_price="double", std_price="double")
+    return _decode_packed(messages, "stats", "window string, avg_price double, std_price double")
 
 
 def decode_zscores(messages: DataFrame) -> DataFrame:
     """Z-score messages with ``symbol``, ``timestamp`` (the text), ``event_time`` and the array ``z_scores``."""
-    return _decode_packed(messages, "z_scores", window="string", zscore_price="double")
+    return _decode_packed(messages, "z_scores", "window string, zscore_price double")
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
@@ -103,30 +123,30 @@ def unpack_stats(decoded: DataFrame) -> DataFrame:
     )
 
 
-def _decode_packed(messages: DataFrame, array: str, **entry_fields: str) -> DataFrame:
-    parsed = _parse_payload(messages, array, f"{array} variant")
-    typed = evaluate_once(
-        parsed,
-        symbol=F.col("json.symbol").cast("string"),
-        timestamp=F.col("json.timestamp"),
-        event_time=parse_iso(F.col("json.timestamp")),
-        **{array: json_entries(F.col(f"json.{array}"), **entry_fields)},
+def _decode_packed(messages: DataFrame, array: str, entry_fields: str) -> DataFrame:
+    rows = with_json_object(
+        messages.withColumn("kind", F.lit(array)),
+        "json",
+        F.col("payload").cast("string"),
+        f"symbol variant, timestamp string, {array} array<string>",
     )
-    return _with_reason(
-        typed,
-        malformed=F.isnull("json"),
-        no_symbol=F.isnull(json_string(F.col("json.symbol"))),
-        no_timestamp=F.isnull("timestamp"),
-        bad_timestamp=F.isnull("event_time"),
+    fields = {
+        "symbol": F.col("json.symbol").cast("string"),
+        "timestamp": F.col("json.timestamp"),
+        "event_time": parse_iso(F.col("json.timestamp")),
+        array: json_entries(f"json.{array}", entry_fields),
+    }
+    return _checked(
+        rows.withColumns(fields),
+        list(fields),
+        malformed="json IS NULL",
+        no_symbol="schema_of_variant(json.symbol) IS DISTINCT FROM 'STRING'",
+        no_timestamp="timestamp IS NULL",
+        bad_timestamp="event_time IS NULL",
     )
 
 
-def _parse_payload(messages: DataFrame, kind: str, field: str) -> DataFrame:
-    """Add ``json``, and the ``kind`` of record expected, by which a shared quarantine tells its topics apart."""
-    messages, text = messages.withColumn("kind", F.lit(kind)), F.col("payload").cast("string")
-    return with_json_object(messages, "json", text, f"symbol variant, timestamp string, {field}")
-
-
-def _with_reason(frame: DataFrame, **checks: Column) -> DataFrame:
-    first_failure = F.coalesce(*(F.when(failed, reason) for reason, failed in checks.items()))
-    return frame.withColumn("reason", first_failure).drop("json")
+def _checked(rows: DataFrame, fields: list[str], **faults: str) -> DataFrame:
+    """Add the name of the first of the ``faults`` (SQL conditions) that holds as ``reason``."""
+    cases = " ".join(f"WHEN {condition} THEN '{reason}'" for reason, condition in faults.items())
+    return computed_once(rows.withColumn("reason", F.expr(f"CASE {cases} END")).drop("plain", "json"), *fields, "reason")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import finite_or_null
-from tickloom.functions.payloads import evaluate_once
+from tickloom.functions.payloads import computed_once
 from tickloom.functions.times import iso_millis, parse_iso
 from tickloom.ladder import STANDARD, Ladder
 from tickloom.operators.decode import entries
@@ -118,8 +118,8 @@ def reconcile(flattened: DataFrame, documents: DataFrame, ladder: Ladder = STAND
 def timed_documents(documents: DataFrame) -> DataFrame:
     """The documents with a symbol and a readable time, as ``scored_at``. Scores that are not finite become null."""
     return (
-        evaluate_once(documents.where(F.isnotnull("symbol")), scored_at=parse_iso(F.col("score_time")))
-        .where(F.isnotnull("scored_at"))
+        computed_once(documents.withColumn("scored_at", parse_iso(F.col("score_time"))), "scored_at")
+        .where(F.isnotnull("symbol") & F.isnotnull("scored_at"))
         .withColumn("zscore_price", finite_or_null(F.col("zscore_price")))
         .drop("score_time")
     )
