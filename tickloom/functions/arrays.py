@@ -2,12 +2,8 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterable, Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
 
 
 def sorted_median(values: Column) -> Column:
@@ -19,17 +15,3 @@ def sorted_median(values: Column) -> Column:
 def last_elements(values: Column, count: int) -> Column:
     """The last ``count`` elements, or all if there are fewer."""
     return F.reverse(F.slice(F.reverse(values), 1, count))
-
-
-def sorted_literal(rows: Iterable[Sequence], layout: StructType) -> Column:
-    """A constant, sorted array of structs. As one JSON text, it costs one call however many rows it has."""
-    text = json.dumps([dict(zip(layout.names, row)) for row in rows])
-    return F.sort_array(F.from_json(F.lit(text), ArrayType(layout)))
-
-
-def count_up_to(ascending: Column, length: int, value: Column) -> Column:
-    """How many elements of a sorted array are at most ``value``, by binary search."""
-    steps = F.lit([1 << bit for bit in reversed(range(length.bit_length()))])
-    return F.aggregate(
-        steps, F.lit(0), lambda n, step: F.when(F.get(ascending, n + step - 1) <= value, n + step).otherwise(n)
-    )

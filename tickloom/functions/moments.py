@@ -1,9 +1,9 @@
 """Moments: a mergeable summary ``struct<n, mean, m2>`` of a set of prices.
 
 ``m2`` is the sum of squared distances from the mean, and a null struct stands for the empty set.
-Prices are large and their spread is tiny, so plain sums of squares would cancel to noise. Sums are
-therefore taken around a pivot, the mean of one of the parts. That keeps full precision and gives
-exactly 0 for equal prices.
+Prices are large and their spread is tiny, so plain sums of squares would cancel to noise. Every merge
+here works on differences between means instead. That keeps full precision and gives exactly 0 for
+equal prices.
 
 Arguments are column names.
 """
@@ -43,8 +43,31 @@ def combine(a: str, b: str) -> Column:
         END""")
 
 
-def total(part: str, pivot: str, over: WindowSpec | None = None) -> Column:
-    """The moments of all parts in a group, or in a window frame. ``pivot`` is the same on all their rows."""
+def merged_stats() -> list[Column]:
+    """The aggregates ``tick_count``, ``avg_price`` and ``std_price`` over rows that hold them for disjoint parts.
+
+    The spread between the parts is ``sum(n * (mean - overall) ** 2)``. It equals the co-moment of ``n * mean``
+    and ``mean``, less ``overall`` times that of ``n`` and ``mean``. Spark updates co-moments from running
+    means, so this is a stable one-pass aggregate that needs no sort.
+    """
+    lowest = "min(avg_price)"
+    overall = f"if({lowest} < max(avg_price), sum(tick_count * avg_price) / sum(tick_count), {lowest})"
+    between = (
+        f"if({lowest} < max(avg_price), count(avg_price), 0) * "
+        f"(covar_pop(tick_count * avg_price, avg_price) - {overall} * covar_pop(tick_count, avg_price))"
+    )
+    within = "sum(nvl(std_price * std_price, 0) * (tick_count - 1))"
+    return [
+        F.expr("sum(tick_count) AS tick_count"),
+        F.expr(f"{overall} AS avg_price"),
+        F.expr(
+            f"if(sum(tick_count) > 1, sqrt(({within} + greatest({between}, 0)) / (sum(tick_count) - 1)), NULL)"
+        ).alias("std_price"),
+    ]
+
+
+def total(part: str, pivot: str, over: WindowSpec) -> Column:
+    """The moments of all parts in a window frame, summed around ``pivot``, the mean of one of them."""
     shift = f"({part}.mean - {pivot})"
     aggregates = [
         F.max(pivot),
@@ -52,7 +75,7 @@ def total(part: str, pivot: str, over: WindowSpec | None = None) -> Column:
         F.expr(f"sum({part}.n * {shift})"),
         F.expr(f"sum({part}.m2 + {part}.n * {shift} * {shift})"),
     ]
-    centre, n, shifts, squares = (aggregate.over(over) if over else aggregate for aggregate in aggregates)
+    centre, n, shifts, squares = (aggregate.over(over) for aggregate in aggregates)
     mean_shift = shifts / n
     m2 = F.greatest(squares - shifts * mean_shift, F.lit(0.0))
     return F.when(n > 0, F.struct(n.alias("n"), (centre + mean_shift).alias("mean"), m2.alias("m2")))

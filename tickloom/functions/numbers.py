@@ -19,9 +19,9 @@ def finite_or_null(number: Column) -> Column:
     return F.when(is_finite(number), number)
 
 
-def parse_decimal(text: Column) -> Column:
+def parse_decimal(text: str) -> Column:
     """The double that decimal text spells; null for other text, also for ``1f`` or ``0x1p3``, which a cast takes."""
-    return F.when(text.rlike(_DECIMAL), text).try_cast("double")
+    return F.when(F.col(text).rlike(_DECIMAL), F.col(text)).try_cast("double")
 
 
 def unsigned_zero(number: Column) -> Column:

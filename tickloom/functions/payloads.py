@@ -7,28 +7,27 @@ from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false"}
 
-# Patterns of JSON values that need no unescaping.
+# Patterns of JSON values that need no unescaping and no further check: text, a finite number, a real instant.
 PLAIN_STRING = r'"[\w ./-]*+"'
-NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+PLAIN_NUMBER = r"-?(?:0|[1-9]\d{0,99}+)(?:\.\d++)?(?:[eE][+-]?\d\d?)?"
+PLAIN_TIME = (
+    r'"2\d{3}-(?!02-29|02-3|0[469]-31|11-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])'
+    r'T(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?(?:\+00:00|Z)"'
+)
 
 
-def computed_once(frame: DataFrame, *names: str) -> DataFrame:
-    """The frame, with the named costly columns moved to the end and computed once per row.
+def is_plain(text: Column, **value_patterns: str) -> Column:
+    """Whether the text is an object of exactly these fields in this order. Never null.
 
-    Catalyst copies a projected expression into every filter that uses it, which would parse a payload
-    several times over. It does not push filters through a generator, here one of exactly one row.
+    Nearly all payloads have their producer's usual shape, and ``plain_value`` reads those faster than a parser.
     """
-    others = (name for name in frame.columns if name not in names)
-    return frame.selectExpr(*others, f"inline(array(struct({', '.join(names)})))")
-
+    fields = ", ?".join(f'"{name}": ?{pattern}' for name, pattern in value_patterns.items())
+    return F.coalesce(text.rlike(rf"\A\{{{fields}\}}\z"), F.lit(False))
 
-def plain_parts(text: Column, **value_patterns: str) -> Column:
-    """The text split at its quotes, if it is an object of exactly these fields in this order; else null.
 
-    Nearly all payloads have their producer's usual shape, and this reads them several times faster than a parser.
-    """
-    fields = ", ?".join(f'"{name}": ?{pattern}' for name, pattern in value_patterns.items())
-    return F.when(text.rlike(rf"\A\{{{fields}\}}\z"), F.split(text, '"'))
+def plain_value(text: Column, end: str, count: int, start: str = '"') -> Column:
+    """What lies between the ``count``-th ``end`` in plain text and the last ``start`` before that."""
+    return F.substring_index(F.substring_index(text, end, count), start, -1)
 
 
 def with_json_object(frame: DataFrame, name: str, text: Column, fields: str) -> DataFrame:

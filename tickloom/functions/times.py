@@ -12,7 +12,6 @@ DAY = 86400
 
 _LOCAL_TIME = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?"
 _OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
-ISO_WITH_OFFSET = _LOCAL_TIME + _OFFSET
 
 
 def floor_time(time: Column | str, seconds: Column | int) -> Column:
@@ -57,7 +56,7 @@ def parse_iso(text: Column) -> Column:
 
     The patterns keep out what a plain cast would accept, such as ``2026`` or ``12:30``.
     """
-    with_offset = F.when(text.rlike(rf"\A{ISO_WITH_OFFSET}\z"), text)
+    with_offset = F.when(text.rlike(rf"\A{_LOCAL_TIME}{_OFFSET}\z"), text)
     return with_offset.when(text.rlike(rf"\A{_LOCAL_TIME}\z"), F.concat(text, F.lit("Z"))).try_cast("timestamp")
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import SparkSession
 
 from tickloom.defaults import HORIZON_SECONDS, LATENESS_SECONDS
@@ -17,48 +15,31 @@ from tickloom.sources import DocumentStore, Folder, Topic
 from tickloom.streaming.runner import Job
 
 
-@dataclass(frozen=True)
-class Topics:
-    """The topics that the stages publish to."""
-
-    ticks: Topic
-    stats: Topic
-    scores: Topic
-    higher: Topic
-    lower: Topic
-
-
 def polls_to_store(
     spark: SparkSession,
     responses: Folder,
-    topics: Topics,
+    ticks: Topic,
+    stats: Topic,
+    scores: Topic,
+    higher: Topic,
+    lower: Topic,
     store: DocumentStore,
-    quarantine_path: str,
+    quarantine: str,
     options: StreamOptions,
     ladder: Ladder = STANDARD,
     horizon_seconds: int = HORIZON_SECONDS,
     lateness_seconds: int = LATENESS_SECONDS,
 ) -> Job:
-    """Run every stage, and stop all of them if one fails.
+    """Run every stage from poll responses to stored z-scores and published waits, and stop all if one fails.
 
     Each stage has its own checkpoint and reads its topic from the beginning, so none loses what was
-    published before it started.
+    published before it started. Rejects go to subfolders of the folder ``quarantine``.
     """
-    bad_responses = response_quarantine(f"{quarantine_path}/responses")
-    late_ticks = message_quarantine(f"{quarantine_path}/ticks")
-    extract = extract_ticks(spark, responses, topics.ticks, bad_responses, options.for_stage("extract"))
-    score = publish_stats_and_zscores(
-        spark, topics.ticks, topics.stats, topics.scores, options.for_stage("score"), ladder, lateness_seconds
-    )
-    wait = publish_waits(
-        spark,
-        topics.ticks,
-        topics.higher,
-        topics.lower,
-        late_ticks,
-        options.for_stage("wait"),
-        horizon_seconds,
-        lateness_seconds,
-    )
-    load = load_zscores(spark, topics.scores, store, options.for_stage("load"), ladder)
+    bad_responses = response_quarantine(f"{quarantine}/responses")
+    late_ticks = message_quarantine(f"{quarantine}/ticks")
+    stage = options.for_stage
+    extract = extract_ticks(spark, responses, ticks, bad_responses, stage("extract"))
+    score = publish_stats_and_zscores(spark, ticks, stats, scores, stage("score"), ladder, lateness_seconds)
+    wait = publish_waits(spark, ticks, higher, lower, late_ticks, stage("wait"), horizon_seconds, lateness_seconds)
+    load = load_zscores(spark, scores, store, stage("load"), ladder)
     return extract.then(score, wait).then(load)

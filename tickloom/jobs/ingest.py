@@ -12,8 +12,9 @@ from tickloom.operators import decode
 from tickloom.operators.encode import tick_messages
 from tickloom.operators.ticks import TICK_COLUMNS
 from tickloom.options import StreamOptions
+from tickloom.plans.scratch import cached
 from tickloom.sources import Folder, Sink, Topic
-from tickloom.sources.base import cached, write_batches
+from tickloom.sources.base import write_batches
 from tickloom.streaming.runner import Job
 from tickloom.streaming.windows import allow_lateness, first_sightings
 
@@ -50,7 +51,8 @@ def extract_ticks(spark: SparkSession, responses: Folder, ticks: Topic, quaranti
             quarantine.write(decode.rejected(rows), batch)
 
     stream = responses.read_stream(spark, replace(options, first_offsets="earliest"))
-    return Job.of(spark, options, ticks=write_batches(decode.decode_responses(stream), route))
+    decoded = decode.slimmed(decode.decode_responses(stream), "response_body")
+    return Job.of(spark, options, ticks=write_batches(decoded, route))
 
 
 def archive_ticks(spark: SparkSession, ticks: Topic, archive: Sink, quarantine: Sink, options: StreamOptions) -> Job:
@@ -65,7 +67,8 @@ def archive_ticks(spark: SparkSession, ticks: Topic, archive: Sink, quarantine:
             archive.write(placed.hint("rebalance", "event_date", "event_hour"), batch)
             quarantine.write(decode.rejected(rows), batch)
 
-    return Job.of(spark, options, archive=write_batches(decode.decode_ticks(ticks.read_stream(spark, options)), route))
+    decoded = decode.slimmed(decode.decode_ticks(ticks.read_stream(spark, options)))
+    return Job.of(spark, options, archive=write_batches(decoded, route))
 
 
 def deduplicate_ticks(

@@ -12,9 +12,10 @@ from tickloom.operators import decode
 from tickloom.operators.encode import keyed_messages, pack_stats, pack_zscores
 from tickloom.operators.zscore import scored_only, window_scores, zscores
 from tickloom.options import StreamOptions
+from tickloom.plans.scratch import cached
 from tickloom.schemas import WINDOW_ZSCORE
 from tickloom.sources import Console, Folder, Sink, Topic
-from tickloom.sources.base import cached, micro_batch_name, write_batches
+from tickloom.sources.base import micro_batch_name, write_batches
 from tickloom.streaming import joins
 from tickloom.streaming.alerts import LAST_BREACH, after_quiet, breaches, last_breaches
 from tickloom.streaming.carry import CarriedRows

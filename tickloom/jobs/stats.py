@@ -6,17 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.defaults import LATENESS_SECONDS
-from tickloom.functions.times import add_seconds
+from tickloom.functions.moments import merged_stats
 from tickloom.jobs.ingest import tick_stream
 from tickloom.ladder import STANDARD, Ladder
 from tickloom.operators import decode
 from tickloom.operators.encode import keyed_messages, pack_stats
 from tickloom.operators.lateness import stats_in_arrival_order
-from tickloom.operators.moving import merge_increment, merge_stats, moving_stats
+from tickloom.operators.moving import merge_increment, moving_stats, window_start
 from tickloom.options import StreamOptions
+from tickloom.plans.scratch import cached
 from tickloom.schemas import WINDOW_KEY, WINDOW_STATS
 from tickloom.sources import Sink, Topic, VersionedTable, last_write_wins
-from tickloom.sources.base import cached, micro_batch_name, new_batch_name, write_batches
+from tickloom.sources.base import micro_batch_name, new_batch_name, write_batches
 from tickloom.streaming import windows
 from tickloom.streaming.carry import CarriedRows
 from tickloom.streaming.runner import Job
@@ -54,19 +55,16 @@ def stats_table(path: str) -> VersionedTable:
 
 def backfill_stats(ticks: DataFrame, table: VersionedTable, ladder: Ladder = STANDARD) -> None:
     """Replace the ``stats_table`` with the statistics of these ticks."""
-    stats = moving_stats(ticks, ladder).withColumn("action", F.lit("kept"))
-    table.replace(_with_window_start(stats, ladder), new_batch_name())
+    stats = moving_stats(ticks, ladder).withColumns({"window_start": window_start(ladder), "action": F.lit("kept")})
+    table.replace(stats, new_batch_name())
 
 
 def merge_new_ticks(ticks: DataFrame, table: VersionedTable, increment: str, ladder: Ladder = STANDARD) -> None:
     """Merge newly arrived ticks into the ``stats_table``. An ``increment`` of the same name is applied only once."""
     spark = ticks.sparkSession
     if not table.has(spark, increment):
-        table.write(_with_window_start(merge_increment(table.read(spark), ticks, ladder), ladder), increment)
-
-
-def _with_window_start(stats: DataFrame, ladder: Ladder) -> DataFrame:
-    return stats.withColumn("window_start", add_seconds("window_end", -ladder.seconds_of(F.col("window_label"))))
+        changed = merge_increment(table.read(spark), ticks, ladder)
+        table.write(changed.withColumn("window_start", window_start(ladder)), increment)
 
 
 def live_stats_table(path: str) -> VersionedTable:
@@ -111,7 +109,7 @@ def strict_stats_table(path: str) -> VersionedTable:
 
     def merge(shares: DataFrame) -> DataFrame:
         totals = F.sum("dropped_count").alias("dropped_count"), F.max("last_tick_at").alias("last_tick_at")
-        return merge_stats(shares, WINDOW_KEY, *totals)
+        return shares.groupBy(*WINDOW_KEY).agg(*merged_stats(), *totals)
 
     return VersionedTable(path, f"{WINDOW_STATS}, dropped_count bigint, last_tick_at timestamp", merge)
 

@@ -11,10 +11,10 @@ from tickloom.operators.encode import keyed_messages
 from tickloom.operators.zscore import zscores
 from tickloom.options import StreamOptions
 from tickloom.plans.latest import latest_rows
-from tickloom.plans.scratch import materialize
+from tickloom.plans.scratch import cached, materialize
 from tickloom.schemas import DOCUMENT_KEY
 from tickloom.sources import Console, DocumentStore, Sink, Topic, VersionedTable
-from tickloom.sources.base import cached, new_batch_name, write_batches
+from tickloom.sources.base import new_batch_name, write_batches
 from tickloom.sources.documents import with_collection
 from tickloom.streaming.runner import Job
 

@@ -10,11 +10,12 @@ from tickloom.defaults import HORIZON_SECONDS, LATENESS_SECONDS
 from tickloom.operators import decode
 from tickloom.operators.encode import wait_messages
 from tickloom.options import StreamOptions
+from tickloom.plans.scratch import cached
 from tickloom.schemas import NEXT_CHANGE
 from tickloom.sources import Sink, Topic, VersionedTable, last_write_wins
-from tickloom.sources.base import cached, micro_batch_name
+from tickloom.sources.base import micro_batch_name
 from tickloom.streaming.carry import CarriedRows
-from tickloom.streaming.next_change import WAITING_TICK, Step
+from tickloom.streaming.next_change import WAITING_TICK, Step, is_settled_by
 from tickloom.streaming.runner import Job
 
 
@@ -27,16 +28,20 @@ def publish_waits(
     options: StreamOptions,
     horizon_seconds: int = HORIZON_SECONDS,
     lateness_seconds: int = LATENESS_SECONDS,
+    show: bool = False,
 ) -> Job:
     """Publish one final message per tick on each of two topics: its wait for a higher and for a lower price.
 
     A tick that arrives after its answer would have been final is quarantined as ``late``.
+    ``show`` also prints the messages.
     """
 
     def publish(step: Step, batch: str) -> None:
         with cached(step.final_answers()) as answers:
-            higher.write(wait_messages(answers, "higher"), batch)
-            lower.write(wait_messages(answers, "lower"), batch)
+            for side, sink in (("higher", higher), ("lower", lower)):
+                sink.write(wait_messages(answers, side), batch)
+                if show:
+                    Console().write(wait_messages(answers, side), batch)
 
     return _follow_ticks(spark, ticks, quarantine, options, horizon_seconds, lateness_seconds, publish)
 
@@ -78,11 +83,12 @@ def _follow_ticks(
     waiting = CarriedRows(f"{options.checkpoint}/waiting", WAITING_TICK)
 
     def advance(decoded: DataFrame, number: int) -> None:
-        batch = micro_batch_name(decoded, number)
-        with cached(decoded):
-            step = Step(waiting.before(decoded.sparkSession, number), decoded, horizon_seconds, lateness_seconds)
+        batch, before = micro_batch_name(decoded, number), waiting.before(decoded.sparkSession, number)
+        is_late = is_settled_by(before, horizon_seconds + lateness_seconds)
+        with cached(decode.slimmed(decode.also_rejecting(decoded, is_late, "late"))) as messages:
+            step = Step.of(before, decode.message_ticks(messages), horizon_seconds, lateness_seconds)
             publish(step, batch)
-            quarantine.write(decode.rejected(step.messages), batch)
+            quarantine.write(decode.rejected(messages), batch)
             waiting.leave(step.still_waiting(), number)
 
     stream = decode.decode_ticks(ticks.read_stream(spark, options, tolerate_loss=True))

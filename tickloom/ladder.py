@@ -32,6 +32,14 @@ class Ladder:
             raise ValueError(f"a ladder needs at least one label and none twice, got {labels}")
         return cls(tuple(sorted(labels, key=label_seconds)))
 
+    @classmethod
+    def parse(cls, text: str) -> Ladder:
+        """The ladder that text such as ``30s,1m,5m`` lists."""
+        return cls.of(*text.split(","))
+
+    def __str__(self) -> str:
+        return ",".join(self.labels)
+
     @property
     def lengths(self) -> tuple[int, ...]:
         """The rungs' lengths in seconds."""
@@ -42,6 +50,11 @@ class Ladder:
         """The longest span, in seconds, of which every window is a whole multiple."""
         return math.gcd(*self.lengths)
 
+    @property
+    def cycle(self) -> int:
+        """The shortest span, in seconds, whose ends no window reaches across."""
+        return math.lcm(*self.lengths)
+
     def rungs(self) -> Column:
         """A constant array of ``struct<window_label, window_seconds>``."""
         rungs = (

@@ -2,69 +2,75 @@
 
 Each decoder keeps every input row and adds the decoded fields and ``reason``: the first check that
 the row fails, or null. ``accepted`` and ``rejected`` therefore split the input without loss or overlap.
+``is_plain`` marks the rows that are valid by their shape alone and never reach the JSON parser.
 Messages also get the ``kind`` of record expected, by which a shared quarantine tells its topics apart.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import parse_decimal
 from tickloom.functions.payloads import (
-    NUMBER,
+    PLAIN_NUMBER,
     PLAIN_STRING,
-    computed_once,
+    PLAIN_TIME,
+    is_plain,
     json_entries,
     json_string,
-    plain_parts,
+    plain_value,
     with_json_object,
 )
-from tickloom.functions.times import ISO_WITH_OFFSET, parse_iso
+from tickloom.functions.times import parse_iso
+from tickloom.plans.scratch import computed_once
 
 _NO_FINITE_PRICE = "(abs(price) < double('inf')) IS NOT TRUE"
+_DECODED = ("is_plain", "symbol", "price", "timestamp", "event_time", "stats", "z_scores")
 
 
 def decode_responses(responses: DataFrame) -> DataFrame:
     """Poll responses with the ``symbol`` and ``price`` of their quote."""
-    body = F.col("response_body")
-    rows = responses.withColumn("plain", plain_parts(body, symbol=PLAIN_STRING, price=f'"{NUMBER}"'))
-    rows = with_json_object(rows, "json", F.when(F.isnull("plain"), body), "symbol variant, price string")
+    body, plain = F.col("response_body"), F.col("is_plain")
+    is_answered = F.expr("(http_status < 400) IS TRUE")
+    rows = responses.withColumn("is_plain", is_answered & is_plain(body, symbol=PLAIN_STRING, price=f'"{PLAIN_NUMBER}"'))
+    rows = with_json_object(rows, "json", F.when(~plain, body), "symbol variant, price string")
     fields = {
-        "symbol": F.coalesce(F.expr("plain[3]"), json_string("json.symbol")),
-        "price": F.coalesce(F.expr("double(plain[7])"), parse_decimal(F.col("json.price"))),
+        "symbol": F.when(plain, plain_value(body, '"', 4)).otherwise(json_string("json.symbol")),
+        "price": F.when(plain, plain_value(body, '"', 8).try_cast("double")).otherwise(parse_decimal("json.price")),
     }
     return _checked(
         rows.withColumns(fields),
         list(fields),
         no_response="http_status IS NULL",
         http_error="http_status >= 400",
-        malformed="plain IS NULL AND json IS NULL",
-        unexpected_format="plain IS NULL AND (symbol IS NULL OR json.price IS NULL)",
+        malformed="json IS NULL",
+        unexpected_format="symbol IS NULL OR json.price IS NULL",
         bad_price=_NO_FINITE_PRICE,
     )
 
 
 def decode_ticks(messages: DataFrame) -> DataFrame:
     """Tick messages with ``symbol``, ``price`` and ``event_time``."""
-    text = F.col("payload").cast("string")
-    plain = plain_parts(text, symbol=PLAIN_STRING, price=NUMBER, timestamp=f'"{ISO_WITH_OFFSET}"')
-    rows = messages.withColumns({"kind": F.lit("tick"), "plain": plain})
-    rows = with_json_object(rows, "json", F.when(F.isnull("plain"), text), "symbol variant, price string, timestamp string")
+    text, plain = F.col("payload").cast("string"), F.col("is_plain")
+    usual_shape = is_plain(text, symbol=PLAIN_STRING, price=PLAIN_NUMBER, timestamp=PLAIN_TIME)
+    rows = messages.withColumns({"kind": F.lit("tick"), "is_plain": usual_shape})
+    rows = with_json_object(rows, "json", F.when(~plain, text), "symbol variant, price string, timestamp string")
+    price, time = plain_value(text, ",", 2, start=":"), plain_value(text, '"', 10)
     fields = {
-        "symbol": F.coalesce(F.expr("plain[3]"), json_string("json.symbol")),
-        "price": F.coalesce(F.expr("double(btrim(plain[6], ':, '))"), parse_decimal(F.col("json.price"))),
-        "event_time": F.coalesce(F.expr("try_cast(plain[9] AS timestamp)"), parse_iso(F.col("json.timestamp"))),
+        "symbol": F.when(plain, plain_value(text, '"', 4)).otherwise(json_string("json.symbol")),
+        "price": F.when(plain, price.try_cast("double")).otherwise(parse_decimal("json.price")),
+        "event_time": F.when(plain, time.try_cast("timestamp")).otherwise(parse_iso(F.col("json.timestamp"))),
     }
     return _checked(
         rows.withColumns(fields),
         list(fields),
         empty="nvl(length(payload), 0) = 0",
-        malformed="plain IS NULL AND json IS NULL",
+        malformed="json IS NULL",
         no_symbol="symbol IS NULL",
-        no_price="plain IS NULL AND json.price IS NULL",
+        no_price="json.price IS NULL",
         bad_price=_NO_FINITE_PRICE,
-        no_timestamp="plain IS NULL AND json.timestamp IS NULL",
+        no_timestamp="json.timestamp IS NULL",
         bad_timestamp="event_time IS NULL",
     )
 
@@ -84,8 +90,19 @@ def accepted(decoded: DataFrame) -> DataFrame:
 
 
 def rejected(decoded: DataFrame) -> DataFrame:
-    """The rows that failed a check, as they were received, with the ``reason``."""
-    return decoded.where(F.isnotnull("reason")).drop("symbol", "price", "timestamp", "event_time", "stats", "z_scores")
+    """The rows that failed a check, as they were received, with the ``reason``. Plain rows are skipped undecoded."""
+    return decoded.where("NOT is_plain AND reason IS NOT NULL").drop(*_DECODED)
+
+
+def also_rejecting(decoded: DataFrame, condition: Column, reason: str) -> DataFrame:
+    """Decoded rows after one more check, which those fail that meet the condition."""
+    checked = decoded.withColumn("reason", F.coalesce("reason", F.when(condition, reason)))
+    return checked.withColumn("is_plain", F.expr("is_plain AND reason IS NULL"))
+
+
+def slimmed(decoded: DataFrame, raw: str = "payload") -> DataFrame:
+    """Decoded rows of which only the rejected keep their ``raw`` column, so that they are cheap to cache."""
+    return decoded.withColumn(raw, F.when(F.isnotnull("reason"), F.col(raw)))
 
 
 def response_ticks(decoded: DataFrame) -> DataFrame:
@@ -125,7 +142,7 @@ def unpack_stats(decoded: DataFrame) -> DataFrame:
 
 def _decode_packed(messages: DataFrame, array: str, entry_fields: str) -> DataFrame:
     rows = with_json_object(
-        messages.withColumn("kind", F.lit(array)),
+        messages.withColumns({"kind": F.lit(array), "is_plain": F.lit(False)}),
         "json",
         F.col("payload").cast("string"),
         f"symbol variant, timestamp string, {array} array<string>",
@@ -149,4 +166,5 @@ def _decode_packed(messages: DataFrame, array: str, entry_fields: str) -> DataFr
 def _checked(rows: DataFrame, fields: list[str], **faults: str) -> DataFrame:
     """Add the name of the first of the ``faults`` (SQL conditions) that holds as ``reason``."""
     cases = " ".join(f"WHEN {condition} THEN '{reason}'" for reason, condition in faults.items())
-    return computed_once(rows.withColumn("reason", F.expr(f"CASE {cases} END")).drop("plain", "json"), *fields, "reason")
+    checked = rows.withColumn("reason", F.expr(f"CASE WHEN is_plain THEN NULL {cases} END"))
+    return computed_once(checked.drop("json"), *fields, "reason")

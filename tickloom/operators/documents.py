@@ -11,12 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import finite_or_null
-from tickloom.functions.payloads import computed_once
 from tickloom.functions.times import iso_millis, parse_iso
 from tickloom.ladder import STANDARD, Ladder
 from tickloom.operators.decode import entries
 from tickloom.operators.encode import pack_zscores
 from tickloom.plans.latest import latest_rows
+from tickloom.plans.scratch import computed_once
 from tickloom.schemas import DOCUMENT_KEY
 
 # Which of two rows with the same key is the newer one: in the store, and on the topic.

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.ticks import TICK_COLUMNS, tick_pieces
-from tickloom.plans.arrow import apply_to_pieces, in_tick_order, with_columns
+from tickloom.plans.arrow import apply_to_pieces, in_tick_order, starts_run, with_columns
 
 _STATE = {"mean": "double", "variance": "double"}
+_SUMMARY = _STATE | {"share": "double"}
 
 
 def ewma(ticks: DataFrame, alpha: float = 0.05) -> DataFrame:
@@ -29,32 +30,41 @@ def ewma(ticks: DataFrame, alpha: float = 0.05) -> DataFrame:
     pieces = tick_pieces(ticks)
     rows = pieces.label_thinned(ticks.select(*TICK_COLUMNS))
     if pieces.is_split:
-        summaries = apply_to_pieces(pieces.of_split_series(rows), partial(_summarise, alpha), _STATE | {"share": "double"})
+        summaries = apply_to_pieces(pieces.of_split_series(rows), pieces, partial(_summarise, alpha), _SUMMARY)
         starts = summaries.groupBy("symbol").applyInArrow(
             _starting_states, "symbol string, piece int, mean double, variance double"
         )
         rows = pieces.attach(rows, starts)
     else:
         rows = rows.withColumns({name: F.lit(None).cast(kind) for name, kind in _STATE.items()})
-    smoothed = apply_to_pieces(rows, partial(_smooth, alpha), {"ewm_price": "double", "ewm_std": "double"})
-    return smoothed.select("tick_id", "symbol", "event_time", "ewm_price", "ewm_std")
+    smoothed = apply_to_pieces(rows, pieces, partial(_smooth, alpha), _STATE)
+    return smoothed.selectExpr("tick_id", "symbol", "event_time", "mean AS ewm_price", "sqrt(variance) AS ewm_std")
+
+
+def _by_symbol(piece: pa.Table) -> tuple[pa.Table, list[np.ndarray]]:
+    """The first row and the prices of each symbol in an ordered piece."""
+    firsts = np.flatnonzero(starts_run(piece["series"].to_numpy()))
+    return piece.take(firsts), np.split(piece["price"].to_numpy(), firsts[1:])
 
 
 def _summarise(alpha: float, piece: pa.Table) -> pa.Table:
-    """The first tick, with the piece's weighted mean and variance and their share of the state at its end."""
-    piece = in_tick_order(piece)
-    prices = piece["price"].to_numpy()[::-1]
-    weights = (1 - alpha) ** np.arange(len(prices))
-    mean = prices[0] + np.average(prices - prices[0], weights=weights)
-    variance = np.average((prices - mean) ** 2, weights=weights)
-    return with_columns(piece.slice(0, 1), mean=[mean], variance=[variance], share=[1 - (1 - alpha) ** len(prices)])
+    """Each symbol's first tick, with its weighted mean and variance here and their share of the state at the end."""
+
+    def summary(prices: np.ndarray) -> tuple[float, float, float]:
+        weights = (1 - alpha) ** np.arange(len(prices))[::-1]
+        mean = prices[-1] + np.average(prices - prices[-1], weights=weights)
+        return mean, np.average((prices - mean) ** 2, weights=weights), 1 - (1 - alpha) ** len(prices)
+
+    firsts, series = _by_symbol(in_tick_order(piece))
+    return with_columns(firsts, **dict(zip(_SUMMARY, np.transpose([summary(prices) for prices in series]))))
 
 
 def _starting_states(summaries: pa.Table) -> pa.Table:
+    """From one symbol's summaries, one per piece, the state in which each piece begins."""
     summaries = summaries.sort_by("piece")
     mean, variance = summaries["price"][0].as_py(), 0.0
     means, variances = [], []
-    for part in summaries.select([*_STATE, "share"]).to_pylist():
+    for part in summaries.select(list(_SUMMARY)).to_pylist():
         means.append(mean)
         variances.append(variance)
         gap, share = part["mean"] - mean, part["share"]
@@ -64,12 +74,16 @@ def _starting_states(summaries: pa.Table) -> pa.Table:
 
 
 def _smooth(alpha: float, piece: pa.Table) -> pa.Table:
+    """Replace the starting state on each row, null for a symbol's first piece, by the state after that tick."""
+
     def recur(start: float, values: np.ndarray) -> np.ndarray:
         return pd.Series(np.append(start, values)).ewm(alpha=alpha, adjust=False).mean().to_numpy()
 
     piece = in_tick_order(piece)
-    prices = piece["price"].to_numpy()
-    mean, variance = (piece[name][0].as_py() for name in _STATE)
-    means = recur(prices[0] if mean is None else mean, prices)
-    variances = recur(variance or 0.0, (1 - alpha) * (prices - means[:-1]) ** 2)
-    return with_columns(piece, ewm_price=means[1:], ewm_std=np.sqrt(variances[1:]))
+    firsts, series = _by_symbol(piece)
+    states = []
+    for start, prices in zip(firsts.select(list(_STATE)).to_pylist(), series):
+        means = recur(prices[0] if start["mean"] is None else start["mean"], prices)
+        variances = recur(start["variance"] or 0.0, (1 - alpha) * (prices - means[:-1]) ** 2)
+        states.append((means[1:], variances[1:]))
+    return with_columns(piece, **dict(zip(_STATE, np.hstack(states))))

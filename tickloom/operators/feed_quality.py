@@ -81,7 +81,7 @@ def stale_price_runs(ticks: DataFrame, min_seconds: int = 30, max_gap_seconds: i
 
     pieces = tick_pieces(ticks)
     is_long = micros_between("first.event_time", "last.event_time") >= min_seconds * MICROS
-    return find_runs(pieces.label_distinct(ticks.select(*TICK_COLUMNS)), pieces, "price", continues, is_long).selectExpr(
+    return find_runs(pieces.spread_distinct(ticks.select(*TICK_COLUMNS)), pieces, "price", continues, is_long).selectExpr(
         "first.tick_id AS first_tick_id",
         "symbol",
         "first.event_time AS started_at",

@@ -23,7 +23,7 @@ def realized_volatility(ticks: DataFrame, ladder: Ladder = STANDARD) -> DataFram
     )
     pieces = CalendarPieces(["symbol"], "event_time", HOUR)
     returns = (
-        pieces.with_neighbour(pieces.label(closes), "previous", F.col("price"))
+        pieces.with_neighbour(pieces.spread(pieces.label(closes)), "previous", F.col("price"))
         .where(F.isnotnull("previous"))
         .selectExpr("symbol", "event_time", "abs(ln(price / previous)) AS move")
     )

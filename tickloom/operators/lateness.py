@@ -26,7 +26,7 @@ def with_marks(ticks: DataFrame, *more: str) -> DataFrame:
     """
     rows = ticks.select("tick_id", "symbol", "event_time", "arrived_at", *more)
     pieces = SampledPieces(rows, [], "arrived_at", "tick_id")
-    return pieces.with_running(pieces.label_distinct(rows), "mark", F.max, F.col("event_time"))
+    return pieces.with_running(pieces.label_thinned(rows), "mark", F.max, F.col("event_time")).distinct()
 
 
 def late_ticks(ticks: DataFrame, lateness_seconds: int = LATENESS_SECONDS, ladder: Ladder = STANDARD) -> DataFrame:

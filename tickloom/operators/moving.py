@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from tickloom.functions import moments
 from tickloom.functions.numbers import price_stats
-from tickloom.functions.times import MICROS, floor_time, window_end
+from tickloom.functions.times import DAY, add_seconds, floor_time, window_end
 from tickloom.ladder import STANDARD, Ladder
-from tickloom.plans.trailing import in_blocks, with_trailing
 from tickloom.schemas import WINDOW_KEY
 
 STATS_COLUMNS = ("tick_count", "avg_price", "std_price")
 LENGTHS_PER_PASS = 256
+# Sliding windows are worked out in blocks this many times as long as the longest.
+REACHES_PER_BLOCK = 24
 
 
 def moving_stats(ticks: DataFrame, ladder: Ladder = STANDARD) -> DataFrame:
@@ -28,7 +29,7 @@ def moving_stats(ticks: DataFrame, ladder: Ladder = STANDARD) -> DataFrame:
     """
     if ticks.isStreaming:
         return group_by_window(in_windows(ticks, ladder)).agg(*price_stats())
-    return merge_stats(in_windows(cell_stats(ticks, ladder.grain), ladder), WINDOW_KEY)
+    return roll_up(cell_stats(ticks, ladder.grain), ladder, *moments.merged_stats())
 
 
 def in_windows(rows: DataFrame, ladder: Ladder) -> DataFrame:
@@ -37,6 +38,11 @@ def in_windows(rows: DataFrame, ladder: Ladder) -> DataFrame:
     return rows.withColumn("window_end", window_end("event_time", F.col("window_seconds")))
 
 
+def window_start(ladder: Ladder) -> Column:
+    """The start of the window that a row names by ``window_label`` and ``window_end``."""
+    return add_seconds("window_end", -ladder.seconds_of(F.col("window_label")))
+
+
 def group_by_window(rows: DataFrame, clock: str = "event_time") -> GroupedData:
     """Group rows from ``in_windows``. In a stream, a window closes when the watermark on ``clock`` reaches its end.
 
@@ -55,15 +61,15 @@ def cell_stats(ticks: DataFrame, seconds: int) -> DataFrame:
     return group_by_cell(ticks, seconds).agg(*price_stats())
 
 
-def merge_stats(parts: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
-    """The statistics of each key's ticks from those of disjoint parts of them, with ``more`` aggregates."""
-    pivot = F.max_by("avg_price", "tick_count").over(Window.partitionBy(*keys))
-    merged = (
-        parts.withColumns({"part": moments.of_stats(), "pivot": pivot})
-        .groupBy(*keys)
-        .agg(moments.total("part", "pivot").alias("merged"), *more)
-    )
-    return merged.select(*keys, *moments.as_stats("merged"), *merged.columns[len(keys) + 1 :])
+def roll_up(cells: DataFrame, ladder: Ladder, *aggregates: Column) -> DataFrame:
+    """Aggregate rows, at most a few per symbol and second, for each window that holds their ``event_time``.
+
+    The rows of a symbol's cycle are shuffled once, and only then copied to the rungs.
+    """
+    if ladder.cycle > DAY:
+        return in_windows(cells, ladder).groupBy(*WINDOW_KEY).agg(*aggregates)
+    cycles = cells.withColumn("cycle", floor_time("event_time", ladder.cycle)).repartition("symbol", "cycle")
+    return in_windows(cycles, ladder).groupBy(*WINDOW_KEY, "cycle").agg(*aggregates).drop("cycle")
 
 
 def merge_increment(stored: DataFrame, new_ticks: DataFrame, ladder: Ladder = STANDARD) -> DataFrame:
@@ -108,27 +114,44 @@ def _length_pages(rungs: DataFrame) -> Iterator[list[int]]:
 def sliding_stats(ticks: DataFrame, ladder: Ladder = STANDARD, slide_seconds: int | None = None) -> DataFrame:
     """``moving_stats`` over overlapping windows, one of each length ending every ``slide_seconds``.
 
-    The slide defaults to the ladder's grain and must divide it. The work per window does not depend
-    on how many slides the window spans.
+    The slide defaults to the ladder's grain and must divide it. A longer window is merged from two shorter
+    ones that lie end to end, so the work grows with the logarithm of the slides it spans.
     """
     slide = slide_seconds or ladder.grain
     if ladder.grain % slide:
         raise ValueError(f"a slide of {slide} seconds does not divide every window length")
-    length, keys = F.col("window_seconds"), ["symbol", "window_label", "window_seconds", "block"]
-    cells = in_blocks(cell_stats(ticks, slide).select("*", F.inline(ladder.rungs())), "event_time", length)
-
-    # The first row of each block brings along one empty row for every window end in the block.
-    is_first = F.row_number().over(Window.partitionBy(*keys).orderBy("place")) == 1
-    end_offsets = F.array_append(F.sequence(F.lit(0), length - slide, F.lit(slide)), F.lit(None).cast("int"))
-    is_end, end_micros = F.isnotnull("end_offset"), F.col("end_offset").cast("bigint") * MICROS
-    rows = (
-        cells.withColumn("is_first", is_first)
-        .withColumn("end_offset", F.explode_outer(F.when(F.col("is_first"), end_offsets)))
-        .withColumns({"place": F.coalesce(end_micros * 2, "place"), "is_guest": F.col("is_guest") & ~is_end})
-    )
+    spans = {label: seconds // slide for label, seconds in zip(ladder.labels, ladder.lengths)}
+    rows, in_block = _slide_grid(ticks, slide, max(spans.values())), Window.partitionBy("symbol", "block").orderBy("slot")
+
+    known = [1]
+    for span in spans.values():
+        while (longest := known[-1]) < span:
+            extra = max(slides for slides in known if longest + slides <= span)
+            known.append(longest + extra)
+            rows = rows.withColumn("earlier", F.lag(f"last_{extra}", longest).over(in_block))
+            rows = rows.withColumn(f"last_{known[-1]}", moments.combine("earlier", f"last_{longest}"))
+
+    by_label = ", ".join(f"struct('{label}' AS window_label, last_{span} AS trailing)" for label, span in spans.items())
     return (
-        with_trailing(rows, keys, F.when(~is_end, moments.of_stats()))
-        .where(is_end & F.isnotnull("trailing"))
-        .withColumn("window_end", F.timestamp_micros(F.col("block") + end_micros))
+        rows.where("slot >= block")
+        .selectExpr("symbol", f"timestamp_seconds((slot + 1) * {slide}) AS window_end", f"inline(array({by_label}))")
+        .where(F.isnotnull("trailing"))
         .select(*WINDOW_KEY, *moments.as_stats("trailing"))
     )
+
+
+def _slide_grid(ticks: DataFrame, slide: int, reach: int) -> DataFrame:
+    """One row per symbol and ``slot`` less than ``reach`` slides after a tick, with the slot's moments as ``last_1``.
+
+    Slots come in blocks, named after their first slot. Each block also gets the ``reach`` slots before it.
+    """
+    size = REACHES_PER_BLOCK * reach
+    following = F.lead("slot").over(Window.partitionBy("symbol", "block").orderBy("slot"))
+    return (
+        cell_stats(ticks, slide)
+        .select("symbol", F.expr(f"unix_seconds(event_time) DIV {slide} AS slot"), moments.of_stats().alias("cell"))
+        .selectExpr("*", f"explode(sequence(slot - pmod(slot, {size}), slot + {reach - 1}, {size})) AS block")
+        .withColumn("until", F.least(following, F.col("slot") + reach, F.col("block") + size))
+        .selectExpr("symbol", "block", "cell", "posexplode(sequence(slot, until - 1)) AS (age, slot)")
+        .selectExpr("symbol", "block", "slot", "if(age = 0, cell, NULL) AS last_1")
+    )

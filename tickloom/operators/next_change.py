@@ -14,6 +14,8 @@ O(n log n) with numpy. What lies beyond a piece is handled in one of two ways:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -22,16 +24,15 @@ from pyspark.sql import functions as F
 from tickloom.defaults import HORIZON_SECONDS
 from tickloom.functions.times import MICROS
 from tickloom.operators.ticks import TICK_COLUMNS, tick_pieces
-from tickloom.plans.arrow import apply_to_pieces, in_tick_order
+from tickloom.plans.arrow import apply_to_pieces, in_tick_order, starts_run, with_columns
 from tickloom.plans.pieces import SampledPieces
 from tickloom.plans.scratch import materialize
 
 # A lower price is a higher one with the sign turned.
 SIDES = {"higher": 1, "lower": -1}
 
-_MATCH_FIELDS = {"micros": "bigint", "tick_id": "bigint", "price": "double"}
-_MATCH_COLUMNS = {f"{side}_{field}": kind for side in SIDES for field, kind in _MATCH_FIELDS.items()}
-_RECORD_COLUMNS = {f"{side}_record": "boolean" for side in SIDES}
+# What can be asked about a match: the wait for it, and its id and price.
+MATCH_FIELDS = {"micros": "bigint", "tick_id": "bigint", "price": "double"}
 
 
 def next_change(ticks: DataFrame, horizon_seconds: int = HORIZON_SECONDS) -> DataFrame:
@@ -45,23 +46,26 @@ def next_change(ticks: DataFrame, horizon_seconds: int = HORIZON_SECONDS) -> Dat
     return next_ticks(ticks, horizon_seconds).selectExpr("tick_id", "symbol", "event_time", *windows, *found)
 
 
-def next_ticks(ticks: DataFrame, horizon_seconds: int | None, pieces: SampledPieces | None = None) -> DataFrame:
-    """Each tick with its ``piece`` and its matches, which are null where there is none.
+def next_ticks(
+    ticks: DataFrame, horizon_seconds: int | None, pieces: SampledPieces | None = None, details: Sequence[str] = ()
+) -> DataFrame:
+    """Each tick with its ``piece`` and its waits ``higher_micros`` and ``lower_micros``, null where nothing matches.
 
-    The higher match is ``higher_micros`` (the wait), ``higher_tick_id`` and ``higher_price``,
-    and the lower match likewise. Pass ``pieces`` from ``tick_pieces`` to go on working piece by piece.
+    The ``details`` ``tick_id`` and ``price`` add ``higher_tick_id``, ``lower_price`` and so on.
+    Pass ``pieces`` from ``tick_pieces`` to go on working piece by piece.
     """
-    pieces = pieces or tick_pieces(ticks)
+    pieces, fields = pieces or tick_pieces(ticks), ["micros", *details]
     horizon = None if horizon_seconds is None else horizon_seconds * MICROS
-    rows = pieces.label_thinned(ticks.select(*TICK_COLUMNS)).withColumn("home", F.col("piece"))
+    rows = pieces.label_thinned(ticks.select(*TICK_COLUMNS))
     if not pieces.is_split:
-        found = _search_pieces(rows, horizon)
+        found = _search_pieces(rows, pieces, horizon, fields)
     elif horizon is not None and not pieces.cuts_closer_than(horizon):
-        lent = rows.withColumn("piece", F.explode(F.sequence(pieces.first_number(-horizon), "home")))
-        found = _search_pieces(lent, horizon)
+        reach = pieces.with_first_piece(rows.withColumnRenamed("piece", "home"), "furthest", -horizon)
+        lent = reach.selectExpr(*TICK_COLUMNS, "posexplode(sequence(home, furthest, -1)) AS (steps_back, piece)")
+        found = _search_pieces(lent, pieces, horizon, fields).where("steps_back = 0")
     else:
-        found = _search_later_pieces(materialize(_search_pieces(rows, horizon)), pieces, horizon)
-    return found.select(*TICK_COLUMNS, "piece", *_MATCH_COLUMNS)
+        found = _search_later_pieces(materialize(_search_pieces(rows, pieces, horizon, fields)), pieces, horizon, fields)
+    return found.select(*TICK_COLUMNS, "piece", *(f"{side}_{field}" for side in SIDES for field in fields))
 
 
 def comes_first(side: str) -> Column:
@@ -95,43 +99,48 @@ def first_above(levels: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return node - size
 
 
-def _search_pieces(rows: DataFrame, horizon: int | None) -> DataFrame:
-    """The matches inside each piece for the ticks whose ``home`` it is, and which ticks set a record there."""
+def _search_pieces(rows: DataFrame, pieces: SampledPieces, horizon: int | None, fields: list[str]) -> DataFrame:
+    """The matches inside each piece, and the records: the ticks beyond all earlier ones of their symbol there."""
 
     def search(piece: pa.Table) -> pa.Table:
         piece = in_tick_order(piece)
-        times, ids, prices = (piece[name].to_numpy() for name in ("event_time", "tick_id", "price"))
-        later = np.searchsorted(times, times, side="right")
+        series, times, prices = (piece[name].to_numpy() for name in ("series", "event_time", "price"))
+        opens_instant = starts_run(series, times)
+        later = np.append(np.flatnonzero(opens_instant), len(times))[np.cumsum(opens_instant)]
+        borders = np.flatnonzero(starts_run(series))[1:]
+        added = {}
         for side, sign in SIDES.items():
             levels = sign * prices
             match = first_above(levels, later)
             waits = times.take(match, mode="clip") - times
-            missing = (match == len(times)) | (waits > (np.inf if horizon is None else horizon))
-            fields = {"micros": waits, "tick_id": ids.take(match, mode="clip"), "price": prices.take(match, mode="clip")}
-            for field, values in fields.items():
-                piece = piece.append_column(f"{side}_{field}", pa.array(values, mask=missing))
-            is_record = np.diff(np.maximum.accumulate(levels), prepend=-np.inf) > 0
-            piece = piece.append_column(f"{side}_record", pa.array(is_record))
-        return piece
-
-    return apply_to_pieces(rows, search, _MATCH_COLUMNS | _RECORD_COLUMNS).where("piece = home")
-
-
-def _search_later_pieces(found: DataFrame, pieces: SampledPieces, horizon: int | None) -> DataFrame:
-    """Fill in the matches that lie in a later piece. Ticks that need none are not shuffled again."""
-    stage = pieces.first_number()
-    in_reach = pieces.continues() if horizon is None else pieces.first_number(horizon) > stage
-    is_open = (F.isnull("higher_micros") | F.isnull("lower_micros")) & in_reach
+            missing = (np.append(series, -1)[match] != series) | (waits > (np.inf if horizon is None else horizon))
+            for field in fields:
+                values = waits if field == "micros" else piece[field].to_numpy().take(match, mode="clip")
+                added[f"{side}_{field}"] = pa.array(values, mask=missing)
+            highs = np.concatenate([np.maximum.accumulate(part) for part in np.split(levels, borders)])
+            added[f"{side}_record"] = starts_run(series, highs)
+        return with_columns(piece, **added)
+
+    matches = {f"{side}_{field}": MATCH_FIELDS[field] for side in SIDES for field in fields}
+    return apply_to_pieces(rows, pieces, search, matches | {f"{side}_record": "boolean" for side in SIDES})
+
+
+def _search_later_pieces(found: DataFrame, pieces: SampledPieces, horizon: int | None, fields: list[str]) -> DataFrame:
+    """Fill in the matches that lie in a later piece. Ticks that need none are not shuffled again.
+
+    A ``stage`` is a piece, or all the pieces that one instant fills.
+    """
+    is_open = (F.isnull("higher_micros") | F.isnull("lower_micros")) & pieces.continues()
     open_ticks = found.where(is_open)
 
     question_key = ["symbol", "piece", "price"]
-    questions = _by_side(open_ticks.withColumn("stage", stage), "{side}_micros IS NULL")
+    questions = pieces.with_first_piece(_by_side(open_ticks, "{side}_micros IS NULL"), "stage")
+    records = pieces.with_first_piece(_by_side(found.where(pieces.continues(reverse=True)), "{side}_record"), "stage")
     tick = F.struct(F.unix_micros("event_time").alias("micros"), "tick_id", "price")
-    records = _by_side(found, "{side}_record").where(pieces.continues(reverse=True))
     matches = _first_later_records(
         questions.select(*question_key, "sign", "stage").distinct(),
-        records.select(*question_key, "sign", stage.alias("stage"), tick.alias("tick")),
-        pieces.last_number.bit_length(),
+        records.select(*question_key, "sign", "stage", tick.alias("tick")),
+        (pieces.count - 1).bit_length(),
     )
     answers = matches.groupBy(*question_key).agg(
         *(F.min(F.when(F.col("sign") == sign, F.col("match"))).alias(side) for side, sign in SIDES.items())
@@ -142,7 +151,7 @@ def _search_later_pieces(found: DataFrame, pieces: SampledPieces, horizon: int |
         match = F.col(side).withField("micros", F.col(f"{side}.micros") - F.unix_micros("event_time"))
         if horizon is not None:
             match = F.when(match["micros"] <= horizon, match)
-        completed |= {f"{side}_{field}": F.coalesce(f"{side}_{field}", match[field]) for field in _MATCH_FIELDS}
+        completed |= {f"{side}_{field}": F.coalesce(f"{side}_{field}", match[field]) for field in fields}
     answered = open_ticks.join(answers, question_key, "left").withColumns(completed).drop(*SIDES)
     return found.where(~is_open).unionByName(answered)
 

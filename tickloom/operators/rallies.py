@@ -25,9 +25,9 @@ def rally_chains(ticks: DataFrame, horizon_seconds: int = HORIZON_SECONDS) -> Da
     which chains enter a piece. Both take a logarithmic number of steps.
     """
     pieces = tick_pieces(ticks)
-    steps = next_ticks(ticks, horizon_seconds, pieces)
+    steps = next_ticks(ticks, horizon_seconds, pieces, details=("tick_id", "price"))
     steps = steps.select(*TICK_COLUMNS, "piece", "higher_tick_id", "higher_micros", "higher_price")
-    chains = apply_to_pieces(steps, _follow_in_piece, _PROGRESS).select("tick_id", "symbol", *_PROGRESS)
+    chains = apply_to_pieces(steps, pieces, _follow_in_piece, _PROGRESS).select("tick_id", "symbol", *_PROGRESS)
     if pieces.is_split:
         chains = materialize(chains)
         open_chains = chains.where("is_open")

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import HOUR, MICROS, MINUTE, seconds_between
 from tickloom.ladder import STANDARD, Ladder
-from tickloom.operators.moving import group_by_cell, in_windows
+from tickloom.operators.moving import group_by_cell, roll_up
 from tickloom.operators.ticks import TICK_COLUMNS, tick_pieces
 from tickloom.plans.pieces import CalendarPieces
-from tickloom.schemas import WINDOW_KEY
 
 # A price stands for at most this long when no newer tick arrives.
 MAX_AGE_SECONDS = 30
@@ -26,16 +25,14 @@ def candles(ticks: DataFrame, ladder: Ladder = STANDARD) -> DataFrame:
         F.max_by("price", place).alias("close_price"),
         F.count("*").alias("tick_count"),
     )
-    return (
-        in_windows(cells, ladder)
-        .groupBy(*WINDOW_KEY)
-        .agg(
-            F.min_by("open_price", "event_time").alias("open_price"),
-            F.max("high_price").alias("high_price"),
-            F.min("low_price").alias("low_price"),
-            F.max_by("close_price", "event_time").alias("close_price"),
-            F.sum("tick_count").alias("tick_count"),
-        )
+    return roll_up(
+        cells,
+        ladder,
+        F.min_by("open_price", "event_time").alias("open_price"),
+        F.max("high_price").alias("high_price"),
+        F.min("low_price").alias("low_price"),
+        F.max_by("close_price", "event_time").alias("close_price"),
+        F.sum("tick_count").alias("tick_count"),
     )
 
 

@@ -18,7 +18,7 @@ from tickloom.functions.arrays import sorted_median
 from tickloom.functions.numbers import standard_score
 from tickloom.functions.times import window_end
 from tickloom.ladder import STANDARD, Ladder
-from tickloom.operators.moving import in_windows
+from tickloom.operators.moving import STATS_COLUMNS, in_windows
 from tickloom.operators.zscore import opening_prices
 from tickloom.plans.arrow import with_columns
 from tickloom.plans.quantiles import Quantile
@@ -111,20 +111,17 @@ def _clip_by_passes(prices: DataFrame, sigmas: float) -> DataFrame:
 
     What is broadcast has one row per crowded window, and ``split_crowded`` bounds their number.
     """
-    level = F.expr("struct(count(*) AS n, price AS mean, 0D AS m2)")
-    levels = materialize(prices.groupBy(*_CLIP_KEY, "price").agg(level.alias("part")))
-    totals = levels.groupBy(*_CLIP_KEY).agg(F.sum("part.n").alias("total"))
+    levels = materialize(prices.groupBy(*_CLIP_KEY, "price").count())
+    totals = levels.groupBy(*_CLIP_KEY).agg(F.sum("count").alias("total"))
     is_outlier = F.expr(f"nvl(round(abs(try_divide(price - avg_price, std_price)), 6) > {sigmas}, false)")
     finished = []
     while not finished or not levels.isEmpty():
-        pivots = levels.groupBy(*_CLIP_KEY).agg(F.expr("max(struct(part.n, price)).price").alias("pivot"))
         stats = materialize(
-            levels.join(F.broadcast(pivots), _CLIP_KEY)
+            levels.selectExpr("*", "count AS tick_count", "price AS avg_price", "0D AS std_price")
             .groupBy(*_CLIP_KEY)
-            .agg(moments.total("part", "pivot").alias("kept"), F.expr("array(min(price), max(price)) AS extremes"))
-            .select(*_CLIP_KEY, *moments.as_stats("kept"), F.explode("extremes").alias("price"))
-            .groupBy(*_CLIP_KEY, "tick_count", "avg_price", "std_price")
-            .agg(F.bool_or(is_outlier).alias("goes_on"))
+            .agg(*moments.merged_stats(), F.min("price").alias("low"), F.max("price").alias("high"))
+            .withColumn("price", F.expr("if(high - avg_price > avg_price - low, high, low)"))
+            .select(*_CLIP_KEY, *STATS_COLUMNS, is_outlier.alias("goes_on"))
         )
         finished.append(stats.where("NOT goes_on").withColumn("rounds", F.lit(len(finished))))
         remaining = levels.join(F.broadcast(stats.where("goes_on")), _CLIP_KEY).where(~is_outlier)

@@ -5,14 +5,22 @@ A score is null where the window holds a single distinct price.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions import moments
 from tickloom.functions.numbers import price_stats, standard_score
-from tickloom.functions.times import DAY, floor_time, seconds_into
+from tickloom.functions.times import DAY, add_seconds, floor_time, seconds_into
 from tickloom.ladder import STANDARD, Ladder
-from tickloom.operators.moving import group_by_cell, group_by_window, in_windows, merge_stats, moving_stats
+from tickloom.operators.moving import (
+    STATS_COLUMNS,
+    group_by_cell,
+    group_by_window,
+    in_windows,
+    moving_stats,
+    roll_up,
+    window_start,
+)
 from tickloom.operators.ticks import TICK_COLUMNS
 from tickloom.plans.pieces import CalendarPieces, SampledPieces
 from tickloom.plans.trailing import in_blocks, with_trailing_prices
@@ -52,25 +60,34 @@ def window_scores(ticks: DataFrame, ladder: Ladder = STANDARD, bucket_seconds: i
     """
     if not 0 < bucket_seconds <= ladder.grain:
         raise ValueError(f"the bucket must last from 1 to {ladder.grain} seconds, the grain of the ladder")
-    follows, price = F.col("follows"), F.col("price")
-    if ticks.isStreaming:
-        windows = group_by_window(_with_followers(ticks, ladder, bucket_seconds)).agg(
-            *price_stats(F.when(~follows, price)), F.avg(F.when(follows, price)).alias("price")
-        )
-    else:
-        opening = F.avg(F.when(seconds_into("event_time", ladder.grain) < bucket_seconds, price))
-        cells = group_by_cell(ticks, ladder.grain).agg(*price_stats(), opening.alias("price"))
-        parts = _with_followers(cells, ladder, bucket_seconds)
-        parts = parts.withColumn("tick_count", F.when(~follows, F.col("tick_count")))
-        windows = merge_stats(parts, WINDOW_KEY, F.max(F.when(follows, price)).alias("price"))
-    return windows.where("tick_count > 0").withColumn("zscore_price", standard_score(price, "avg_price", "std_price"))
+    windows = (_followed_in_stream if ticks.isStreaming else _followed_in_table)(ticks, ladder, bucket_seconds)
+    return windows.where("tick_count > 0").withColumn("zscore_price", standard_score("price", "avg_price", "std_price"))
+
+
+def _followed_in_stream(ticks: DataFrame, ladder: Ladder, bucket_seconds: int) -> DataFrame:
+    length, follows, price = F.col("window_seconds"), F.col("follows"), F.col("price")
+    rows = _with_follower(in_windows(ticks, ladder), seconds_into("event_time", length) < bucket_seconds)
+    rows = rows.withColumn("window_end", F.when(follows, floor_time("event_time", length)).otherwise(F.col("window_end")))
+    return group_by_window(rows).agg(*price_stats(F.when(~follows, price)), F.avg(F.when(follows, price)).alias("price"))
+
+
+def _followed_in_table(ticks: DataFrame, ladder: Ladder, bucket_seconds: int) -> DataFrame:
+    """A follower is a cell's opening price, moved back into the cell before and emptied of its ticks."""
+    opening = F.avg(F.when(seconds_into("event_time", ladder.grain) < bucket_seconds, F.col("price")))
+    cells = group_by_cell(ticks, ladder.grain).agg(*price_stats(), opening.alias("price"))
+    parts = _with_follower(cells, F.isnotnull("price")).selectExpr(
+        "symbol",
+        f"timestamp_seconds(unix_seconds(event_time) - if(follows, {ladder.grain}, 0)) AS event_time",
+        "if(follows, price, NULL) AS price",
+        *(f"if(follows, NULL, {name}) AS {name}" for name in STATS_COLUMNS),
+    )
+    at_end = F.when(add_seconds("event_time", ladder.grain) == F.col("window_end"), F.col("price"))
+    return roll_up(parts, ladder, *moments.merged_stats(), F.max(at_end).alias("price"))
 
 
-def _with_followers(rows: DataFrame, ladder: Ladder, bucket_seconds: int) -> DataFrame:
-    length = F.col("window_seconds")
-    roles = F.when(seconds_into("event_time", length) < bucket_seconds, F.lit([False, True])).otherwise(F.lit([False]))
-    end = F.when(F.col("follows"), floor_time("event_time", length)).otherwise(F.col("window_end"))
-    return in_windows(rows, ladder).withColumn("follows", F.explode(roles)).withColumn("window_end", end)
+def _with_follower(rows: DataFrame, condition: Column) -> DataFrame:
+    """Each row, and where the condition holds a copy of it marked ``follows``."""
+    return rows.withColumn("follows", F.explode(F.when(condition, F.lit([False, True])).otherwise(F.lit([False]))))
 
 
 def score_entries(stats: Column | str, price: Column | str) -> Column:
@@ -86,16 +103,32 @@ def score_entries(stats: Column | str, price: Column | str) -> Column:
 def zscores_every_second(ticks: DataFrame, ladder: Ladder = STANDARD) -> DataFrame:
     """Score every second that has a tick against the latest finished, non-empty window of each rung.
 
-    The window that holds such a second is not empty, so the window wanted is simply the one before it
-    in the symbol's series. That turns an as-of join into a lag and an equi-join.
+    The window that holds such a second is not empty, so the window wanted is simply the one before it in the
+    symbol's series. Each window hands that baseline on to its seconds in one ordered pass per symbol and cycle,
+    and a second is copied to the rungs only after the last shuffle.
     """
     pieces = CalendarPieces(["symbol", "window_label"], "window_end", DAY)
-    windows = pieces.label(moving_stats(ticks, ladder))
-    baselines = pieces.with_neighbour(windows, "baseline", F.struct("window_end", "avg_price", "std_price"))
-    baselines = baselines.where(F.isnotnull("baseline")).select(*WINDOW_KEY, "baseline")
+    windows = pieces.spread(pieces.label(moving_stats(ticks, ladder)))
+    baselines = pieces.with_neighbour(windows, "baseline", F.struct("window_end", "avg_price", "std_price")).select(
+        "symbol", "window_label", "baseline", window_start(ladder).alias("event_time")
+    )
+    so_far = (
+        Window.partitionBy(floor_time("event_time", ladder.cycle), "symbol")
+        .orderBy("event_time", F.isnull("window_label"))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    latest = {
+        f"baseline_{label}": F.expr(f"last(if(window_label = '{label}', baseline, NULL), true)").over(so_far)
+        for label in ladder.labels
+    }
+    by_label = ", ".join(f"'{label}', baseline_{label}" for label in ladder.labels)
     return (
-        in_windows(bucket_prices(ticks), ladder)
-        .join(baselines, list(WINDOW_KEY))
+        bucket_prices(ticks)
+        .unionByName(baselines, allowMissingColumns=True)
+        .withColumns(latest)
+        .where(F.isnull("window_label"))
+        .selectExpr("symbol", "event_time", "price", f"stack({len(latest)}, {by_label}) AS (window_label, baseline)")
+        .where(F.isnotnull("baseline"))
         .select(
             "symbol",
             F.col("event_time").alias("second_start"),
@@ -112,7 +145,7 @@ def trailing_zscores(ticks: DataFrame, span_seconds: int = 300) -> DataFrame:
     rows = in_blocks(ticks.select(*TICK_COLUMNS), "event_time", span_seconds)
     pieces = SampledPieces(rows, ["symbol", "block"], "place", "tick_id")
     return (
-        with_trailing_prices(pieces.label_distinct(rows), pieces)
+        with_trailing_prices(pieces.spread_distinct(rows), pieces)
         .select("tick_id", "symbol", "event_time", "price", *moments.as_stats("trailing"))
         .withColumn("zscore_price", standard_score("price", "avg_price", "std_price"))
         .withColumnRenamed("tick_count", "baseline_count")

@@ -1,8 +1,8 @@
-"""Running numpy code on one piece of a symbol's series at a time, for recurrences that SQL cannot state."""
+"""Running numpy code on one piece of the ticks at a time, for searches and recurrences that SQL cannot state."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -10,29 +10,38 @@ from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.plans.pieces import SampledPieces
 
-def apply_to_pieces(rows: DataFrame, extend: Callable[[pa.Table], pa.Table], added: Mapping[str, str]) -> DataFrame:
-    """Call ``extend`` on each symbol's pieces. It returns rows of the piece with the ``added`` columns (name: type).
+
+def apply_to_pieces(
+    rows: DataFrame, pieces: SampledPieces, extend: Callable[[pa.Table], pa.Table], added: Mapping[str, str]
+) -> DataFrame:
+    """Call ``extend`` on each non-empty piece. It returns rows of the piece with the ``added`` columns (name: type).
 
     It sees ``event_time`` as microseconds, so the session's time zone plays no part.
     """
-    rows = rows.withColumn("event_time", F.unix_micros("event_time"))
+    rows = pieces.spread(rows).withColumn("event_time", F.unix_micros("event_time"))
     layout = {**dict(rows.dtypes), **added}
 
-    def apply(piece: pa.Table) -> pa.Table:
-        return extend(piece).select(list(layout))
+    def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := [batch for batch in batches if batch.num_rows]:
+            yield from extend(pa.Table.from_batches(batches).combine_chunks()).select(list(layout)).to_batches(1 << 16)
 
-    schema = ", ".join(f"{name} {kind}" for name, kind in layout.items())
-    extended = rows.groupBy("symbol", "piece").applyInArrow(apply, schema)
+    extended = rows.mapInArrow(apply, ", ".join(f"{name} {kind}" for name, kind in layout.items()))
     return extended.withColumn("event_time", F.timestamp_micros("event_time"))
 
 
 def in_tick_order(piece: pa.Table) -> pa.Table:
-    """The piece sorted by time and id, with each id once."""
+    """The piece with each id once, sorted by symbol, time and id. The added ``series`` numbers its symbols."""
+    series = piece["symbol"].combine_chunks().dictionary_encode().indices.to_numpy()
     ids = piece["tick_id"].to_numpy()
-    order = np.lexsort([ids, piece["event_time"].to_numpy()])
-    ids = ids[order]
-    return piece.take(order[np.append(True, ids[1:] != ids[:-1])])
+    order = np.lexsort([ids, piece["event_time"].to_numpy(), series])
+    return with_columns(piece, series=series).take(order[starts_run(ids[order])])
+
+
+def starts_run(*columns: np.ndarray) -> np.ndarray:
+    """Whether each row is the first, or differs from the row before in some column."""
+    return np.append(True, np.logical_or.reduce([column[1:] != column[:-1] for column in columns]))
 
 
 def with_columns(table: pa.Table, **columns: ArrayLike) -> pa.Table:

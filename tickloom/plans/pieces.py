@@ -7,17 +7,22 @@ such as their last row or their maximum, is worked out on one summary row per pi
 
 from __future__ import annotations
 
+import json
 from abc import ABC, abstractmethod
 from collections import Counter
 from collections.abc import Callable, Sequence
 from functools import cached_property
+from itertools import groupby, pairwise
+from operator import attrgetter
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.functions.arrays import count_up_to, last_elements, sorted_literal
+from tickloom.functions.arrays import last_elements
 from tickloom.functions.times import floor_time
-from tickloom.plans.sampling import Sample, plain_columns, take_sample
+from tickloom.plans.sampling import take_sample
+from tickloom.plans.scratch import computed_once
 
 # Where a cut stands relative to the rows that share its position.
 _BEFORE, _AMONG, _AFTER = -1, 0, 1
@@ -33,30 +38,27 @@ class Pieces(ABC):
     def __init__(self, keys: Sequence[str], order: Sequence[str]):
         self.keys = list(keys)
         self.order = list(order)
+        self.group = [*keys, "piece"]
 
     @abstractmethod
-    def number(self) -> Column:
-        """A row's piece. Within a series it never falls along the order."""
+    def label(self, frame: DataFrame) -> DataFrame:
+        """Add each row's ``piece``. Within a series it never falls along the order."""
 
     @property
     def is_split(self) -> bool:
-        """False if every series is known to be a single piece."""
+        """False if every series is known to lie in a single piece."""
         return True
 
-    @property
-    def group(self) -> list[str]:
-        """The columns that identify one piece of one series."""
-        return [*self.keys, "piece"] if self.is_split or not self.keys else self.keys
-
     def continues(self, reverse: bool = False) -> Column:
         """False on rows whose series is known to end (in reverse: to start) in their piece."""
         return F.lit(True)
 
-    def label(self, frame: DataFrame) -> DataFrame:
-        return frame.withColumn("piece", self.number())
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Bring the rows of each piece together."""
+        return rows.repartition(*self.group)
 
     def within(self, reverse: bool = False) -> WindowSpec:
-        """The ordered window over the rows of one piece."""
+        """The ordered window over one series' rows in one piece."""
         return Window.partitionBy(*self.group).orderBy(*map(F.desc if reverse else F.asc, self.order))
 
     def series(self) -> WindowSpec:
@@ -73,18 +75,19 @@ class Pieces(ABC):
 
     def with_neighbour(self, rows: DataFrame, name: str, value: Column, reverse: bool = False) -> DataFrame:
         """Add the non-null ``value`` of the series' previous (in reverse: next) row; null where there is none."""
-        nearby = F.lag(value).over(self.within(reverse))
+        scanned = self.spread(rows).withColumn(name, F.lag(value).over(self.within(reverse)))
         if not self.is_split:
-            return rows.withColumn(name, nearby)
-        outermost = (F.min_by if reverse else F.max_by)(value, F.struct(*self.order))
-        rows = self._with_carried(rows, outermost, F.lag("summary").over(self.across(reverse)))
-        return rows.withColumn(name, F.coalesce(nearby, "carried")).drop("carried")
+            return scanned
+        place = F.struct(*self.order) if len(self.order) > 1 else F.col(self.order[0])
+        outermost = (F.min_by if reverse else F.max_by)(value, place)
+        carried = self._carried(rows, outermost, F.lag("summary").over(self.across(reverse)))
+        return self.attach(scanned, carried).withColumn(name, F.coalesce(name, "carried")).drop("carried")
 
     def with_recent(self, rows: DataFrame, name: str, value: Column, count: int) -> DataFrame:
         """Add an array of the non-null ``value`` of up to ``count`` previous rows of the series, oldest first."""
-        nearby = F.collect_list(value).over(self.within().rowsBetween(-count, -1))
+        scanned = self.spread(rows).withColumn(name, F.collect_list(value).over(self.within().rowsBetween(-count, -1)))
         if not self.is_split:
-            return rows.withColumn(name, nearby)
+            return scanned
         earlier = F.flatten(F.collect_list("summary.value").over(self.across().rowsBetween(-count, -1)))
         carried = (
             self.of_split_series(rows)
@@ -94,27 +97,28 @@ class Pieces(ABC):
             .agg(F.sort_array(F.collect_list(F.struct("from_end", value.alias("value"))), asc=False).alias("summary"))
             .select(*self.group, last_elements(earlier, count).alias("carried"))
         )
-        rows = self.attach(rows.withColumn(name, nearby), carried)
-        return rows.withColumn(name, F.coalesce(last_elements(F.concat("carried", name), count), name)).drop("carried")
+        completed = F.when(F.size(name) < count, last_elements(F.concat("carried", name), count))
+        return self.attach(scanned, carried).withColumn(name, F.coalesce(completed, name)).drop("carried")
 
     def with_running(
         self, rows: DataFrame, name: str, aggregate: Callable[[Column], Column], value: Column
     ) -> DataFrame:
         """Add ``F.max``, ``F.min`` or ``F.sum`` of ``value`` over the series up to and including each row."""
-        nearby = aggregate(value).over(self.within().rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        so_far = self.within().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        scanned = self.spread(rows).withColumn(name, aggregate(value).over(so_far))
         if not self.is_split:
-            return rows.withColumn(name, nearby)
+            return scanned
         earlier = aggregate(F.col("summary")).over(self.across().rowsBetween(Window.unboundedPreceding, -1))
-        rows = self._with_carried(rows, aggregate(value), earlier).withColumn(name, nearby)
-        return rows.withColumn(name, _PAIRWISE[aggregate](F.col(name), F.col("carried"))).drop("carried")
+        scanned = self.attach(scanned, self._carried(rows, aggregate(value), earlier))
+        return scanned.withColumn(name, _PAIRWISE[aggregate](F.col(name), F.col("carried"))).drop("carried")
 
     def of_split_series(self, rows: DataFrame) -> DataFrame:
         """The rows of the series that may have more than one piece."""
         return rows.where(self.continues() | self.continues(reverse=True))
 
-    def _with_carried(self, rows: DataFrame, summary: Column, carried: Column) -> DataFrame:
+    def _carried(self, rows: DataFrame, summary: Column, carried: Column) -> DataFrame:
         summaries = self.of_split_series(rows).groupBy(*self.group).agg(summary.alias("summary"))
-        return self.attach(rows, summaries.select(*self.group, carried.alias("carried")))
+        return summaries.select(*self.group, carried.alias("carried"))
 
 
 _PAIRWISE = {F.max: F.greatest, F.min: F.least, F.sum: lambda a, b: F.coalesce(a + b, a, b)}
@@ -127,99 +131,128 @@ class CalendarPieces(Pieces):
         super().__init__(keys, [time])
         self._seconds = seconds
 
-    def number(self) -> Column:
-        return floor_time(self.order[0], self._seconds)
+    def label(self, frame: DataFrame) -> DataFrame:
+        # ``attach`` implies this filter for the summaries. With it on the rows too, both can share one shuffle.
+        is_known = " AND ".join(f"{name} IS NOT NULL" for name in self.group)
+        return frame.withColumn("piece", floor_time(self.order[0], self._seconds)).where(is_known)
+
+
+class _Place(NamedTuple):
+    """Where a row or a cut lies when all series are laid end to end.
+
+    A row's ``series`` is an odd hash of its keys, so a cut with an even one lies between two series.
+    Series that share a hash are merely cut at the same positions.
+    """
+
+    series: int
+    position: float
+    standing: int
+    tie: int
 
 
 class SampledPieces(Pieces):
     """Pieces of about equal row count, for raw rows, which can pile up on one key, burst or instant.
 
-    Creating it samples ``frame``. Small series stay whole. Rows that share a ``position`` stay together
-    too, unless they fill a piece by themselves: then they are cut by ``tie_breaker`` into pieces that
-    hold nothing else. The cuts are constants of the plan, so a retried task divides its rows the same way.
+    Creating it samples ``frame``. A piece is one task's work: several small series whole, or a stretch of a
+    large one. Rows that share a ``position`` stay together, unless they fill a piece by themselves: then they
+    are cut by ``tie_breaker`` into pieces that hold no other position of their series. The cuts are constants
+    of the plan, so a retried task divides its rows the same way.
     """
 
     def __init__(self, frame: DataFrame, keys: Sequence[str], position: str, tie_breaker: str | None = None):
         super().__init__(keys, [position, tie_breaker] if tie_breaker else [position])
-        *self._keys, self._position = plain_columns(frame, [*keys, position])
-        self._tie_breaker = tie_breaker
-        places = frame.select(*self._place(self._position, _AMONG))
-        sample = take_sample(places)
-        self._layout = places.schema
-        self._cuts = _choose_cuts(sample)
-        self._has_piled_copies = bool((sample.rows.value_counts() >= sample.per_piece).any())
+        self._series = f"xxhash64({', '.join(keys)}) | 1" if keys else "1L"
+        kind = dict(frame.dtypes)[position]
+        self._position = f"unix_micros({position})" if kind == "timestamp" else position
+        self._tie = tie_breaker or "0"
+        self._layout = f"struct<series:bigint,position:{kind.replace('timestamp', 'bigint')},standing:int,tie:bigint>"
+
+        sample = take_sample(frame.select(self._place(0, _AMONG, self._tie).alias("place")).select("place.*"))
+        cores = frame.sparkSession.sparkContext.defaultParallelism
+        self._cuts = _choose_cuts(sorted(map(_Place._make, sample.rows)), sample.per_piece, cores)
+        self._has_piled_copies = max(Counter(sample.rows).values(), default=0) >= sample.per_piece
 
     @property
+    def count(self) -> int:
+        return len(self._cuts) + 1
+
+    @cached_property
     def is_split(self) -> bool:
-        return bool(self._cuts)
+        return any(cut.series % 2 for cut in self._cuts)
 
-    @property
-    def last_number(self) -> int:
-        return len(self._cuts)
+    def label(self, frame: DataFrame) -> DataFrame:
+        return self._with_number(frame, "piece", self._place(0, _AMONG, self._tie))
+
+    def label_thinned(self, frame: DataFrame) -> DataFrame:
+        """``label`` for scans that copies of a row do not affect.
 
-    def number(self) -> Column:
-        return self._number_at(self._position, _AMONG)
+        No cut can part identical rows, so if they pile up they are first merged where they are read.
+        """
+        return self.label(frame.distinct() if self._has_piled_copies else frame)
 
-    def first_number(self, shift: int = 0) -> Column:
-        """The first piece that may hold rows of the series at or after the row's position plus ``shift``.
+    def with_first_piece(self, frame: DataFrame, name: str, shift: int = 0) -> DataFrame:
+        """Add the first piece that may hold rows of the series at or after the row's position plus ``shift``.
 
         Times count in microseconds. Without a shift, this differs between two pieces of a series
         exactly if all rows of the one lie strictly before all rows of the other.
         """
-        return self._number_at((self._position + shift).alias(self.order[0]), _BEFORE)
+        return self._with_number(frame, name, self._place(shift, _BEFORE, "0"))
+
+    def spread(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(self.count, "piece")
+
+    def spread_distinct(self, frame: DataFrame) -> DataFrame:
+        """Label and spread each distinct row once. Copies share a piece, so one shuffle does both."""
+        return self.spread(self.label_thinned(frame)).distinct()
 
     def cuts_closer_than(self, distance: int) -> bool:
         """Whether some piece between two cuts of a series spans no more than ``distance``."""
-        return any(a[:-3] == b[:-3] and b[-3] - a[-3] <= distance for a, b in zip(self._cuts, self._cuts[1:]))
+        return any(a.series == b.series and b.position - a.position <= distance for a, b in pairwise(self._cuts))
 
     def continues(self, reverse: bool = False) -> Column:
         if not self.is_split:
             return F.lit(False)
-        border = F.get(self._cut_array, F.col("piece") - int(reverse))
-        same_series = border.isNotNull()
-        for name, key in zip(self.keys, self._keys):
-            same_series &= border[name] == key
-        return same_series
+        return F.get(self._cut_series, F.col("piece") - int(reverse)).eqNullSafe(F.expr(self._series))
 
     def attach(self, rows: DataFrame, per_piece: DataFrame) -> DataFrame:
         # Split series have at most two pieces per cut, and the sample bounds the cuts.
         return super().attach(rows, F.broadcast(per_piece))
 
-    def label_thinned(self, frame: DataFrame) -> DataFrame:
-        """``label`` for scans that copies of a row do not affect.
-
-        No cut can part identical rows, so if they pile up they are first merged where they are read.
-        """
-        return self.label(frame.distinct() if self._has_piled_copies else frame)
-
-    def label_distinct(self, frame: DataFrame) -> DataFrame:
-        """``label`` each distinct row once. Copies share a piece, so the scan's own shuffle removes them."""
-        return self.label_thinned(frame).repartition(*self.group).distinct()
-
     @cached_property
-    def _cut_array(self) -> Column:
-        return sorted_literal(self._cuts, self._layout)
-
-    def _place(self, position: Column, standing: int) -> list[Column]:
-        tie = F.col(self._tie_breaker) if self._tie_breaker and standing == _AMONG else F.lit(0)
-        return [*self._keys, position, F.lit(standing).alias("standing"), tie.cast("bigint").alias("tie")]
-
-    def _number_at(self, position: Column, standing: int) -> Column:
-        if not self.is_split:
-            return F.lit(0)
-        return count_up_to(self._cut_array, len(self._cuts), F.struct(*self._place(position, standing)))
-
-
-def _choose_cuts(sample: Sample) -> list[tuple]:
-    """Sorted cuts ``(*keys, position, standing, tie)``, one per piece's worth of a series' sampled rows."""
-    places = sorted(sample.rows.itertuples(index=False, name=None))
-    at_position = Counter(place[:-2] for place in places)
-    passed, cuts = Counter(), set()
-    for place in places:
-        series, position = place[:-3], place[:-2]
-        if passed[series] and passed[series] % sample.per_piece == 0:
-            cuts.add((*position, _BEFORE, 0))
-            if at_position[position] > sample.per_piece:
-                cuts.update([place, (*position, _AFTER, 0)])
-        passed[series] += 1
+    def _cut_series(self) -> Column:
+        return F.expr(f"{self._literal(self._cuts)}.series")
+
+    def _literal(self, cuts: list[_Place]) -> str:
+        """SQL for a constant array. As one JSON text it is a single node of the plan, however long it is."""
+        return f"from_json('{json.dumps([cut._asdict() for cut in cuts])}', 'array<{self._layout}>')"
+
+    def _place(self, shift: int, standing: int, tie: str) -> Column:
+        position = f"{self._position} + {shift}" if shift else self._position
+        return F.expr(f"CAST(struct({self._series}, {position}, {standing}, {tie}) AS {self._layout})")
+
+    def _with_number(self, frame: DataFrame, name: str, place: Column) -> DataFrame:
+        """Count the cuts up to ``place`` by binary search. With one projection per step it runs as generated code."""
+        rows = frame.withColumns({"sought": place, name: F.lit(0)})
+        for bit in reversed(range(len(self._cuts).bit_length())):
+            probes = self._literal(self._cuts[(1 << bit) - 1 :: 2 << bit])
+            rows = rows.withColumn(name, F.expr(f"shiftleft({name}, 1) | if(get({probes}, {name}) <= sought, 1, 0)"))
+        return computed_once(rows.drop("sought"), name)
+
+
+def _choose_cuts(places: list[_Place], per_piece: int, cores: int) -> list[_Place]:
+    """The cuts, in order, for sorted sampled rows. Small series are bundled, but so that every core gets a piece."""
+    per_bundle = min(per_piece, len(places) / cores)
+    cuts, bundled = set(), 0
+    for series, members in groupby(places, key=attrgetter("series")):
+        members = list(members)
+        if bundled and bundled + len(members) / 2 > per_bundle:
+            cuts.add(members[0]._replace(series=series - 1))
+            bundled = 0
+        bundled += len(members)
+        at_position = Counter(place.position for place in members)
+        for index in range(per_piece, len(members), per_piece):
+            place, bundled = members[index], len(members) - index
+            cuts.add(place._replace(standing=_BEFORE, tie=0))
+            if at_position[place.position] > per_piece:
+                cuts.update([place, place._replace(standing=_AFTER, tie=0)])
     return sorted(cuts)

@@ -5,30 +5,30 @@ The sample decides only how work is divided. Results never depend on it.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections import Counter
+from collections.abc import Sequence
 from typing import NamedTuple
 
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.plans.scratch import materialize
+from tickloom.plans.scratch import cached
 
 # Groups up to about this many rows are left whole.
 ROWS_PER_PIECE_SETTING = "spark.tickloom.rowsPerPiece"
-DEFAULT_ROWS_PER_PIECE = 100_000
+DEFAULT_ROWS_PER_PIECE = 200_000
 
-SAMPLES_PER_PIECE = 16
+SAMPLES_PER_PIECE = 128
 PIECES_PER_PARTITION = 8
-MAX_PIECES = 131_072
+MAX_PIECES = 1 << 17
+MAX_SAMPLES = 1 << 20
 _SEED = 17
 
 
 class Sample(NamedTuple):
     """Sampled rows, and how many of them stand for one piece of work."""
 
-    rows: pd.DataFrame
+    rows: list[tuple]
     per_piece: int
 
 
@@ -37,45 +37,30 @@ def rows_per_piece(spark: SparkSession) -> int:
 
 
 def take_sample(frame: DataFrame) -> Sample:
-    """A uniform sample whose size is bounded by the session's shuffle partitions, not by the data.
+    """A uniform sample from one scan. Its size is bounded by the session's shuffle partitions, not by the data.
 
     Past that bound the pieces grow instead, to a fixed share of an average shuffle partition.
     """
     spark = frame.sparkSession
     piece_rows = rows_per_piece(spark)
-    per_piece = min(SAMPLES_PER_PIECE, piece_rows)
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    bound = per_piece * min(PIECES_PER_PARTITION * partitions, MAX_PIECES)
+    most_pieces = min(PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_PIECES)
+    per_piece = min(SAMPLES_PER_PIECE, MAX_SAMPLES // most_pieces, piece_rows)
+    bound = per_piece * most_pieces
 
-    sampled = frame.sample(per_piece / piece_rows, _SEED)
-    rows = sampled.limit(bound + 1).toArrow()
-    if rows.num_rows > bound:
-        sampled = materialize(sampled)
-        rows = sampled.sample(min(1.0, bound / sampled.count()), _SEED + 1).toArrow()
-    return Sample(rows.to_pandas(), per_piece)
-
-
-def plain_columns(frame: DataFrame, names: Iterable[str]) -> list[Column]:
-    """The columns with times and dates as integers, which sort the same and pass through Python unchanged."""
-    kinds = dict(frame.dtypes)
-    as_number = {"timestamp": F.unix_micros, "date": F.unix_date}
-    return [as_number.get(kinds[name], F.col)(name).alias(name) for name in names]
+    with cached(frame.sample(per_piece / piece_rows, _SEED)) as sampled:
+        rows = sampled.sample(bound / max(sampled.count(), bound), _SEED + 1).toArrow()
+    return Sample(list(zip(*rows.to_pydict().values())), per_piece)
 
 
 def split_crowded(frame: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """The rows of the groups that fit in a task, and those of the other groups (``None`` if all fit).
 
-    Keys must not be null.
+    There are at most ``MAX_PIECES`` of the latter, since each takes up more than one piece's share of the sample.
     """
-    columns = plain_columns(frame, keys)
-    key_rows = frame.select(*columns)
-    sample = take_sample(key_rows)
-    sizes = sample.rows.value_counts()
-    crowded = sizes[sizes > sample.per_piece].index.to_frame(index=False)
-    if crowded.empty:
+    fingerprint = f"xxhash64({', '.join(keys)})"
+    sample = take_sample(frame.selectExpr(fingerprint))
+    crowded = [f"{group}L" for (group,), size in Counter(sample.rows).items() if size > sample.per_piece]
+    if not crowded:
         return frame, None
-    # At most MAX_PIECES keys, since each takes up more than one piece's share of the sample.
-    listed = frame.sparkSession.createDataFrame(pa.Table.from_pandas(crowded), key_rows.schema)
-    listed = F.broadcast(listed.select(F.struct(*keys).alias("crowded_key")))
-    is_listed = F.struct(*columns) == F.col("crowded_key")
-    return frame.join(listed, is_listed, "left_anti"), frame.join(listed, is_listed, "left_semi")
+    is_crowded = F.expr(f"{fingerprint} IN ({', '.join(crowded)})")
+    return frame.where(~is_crowded), frame.where(is_crowded)

@@ -1,9 +1,11 @@
-"""Intermediate results in the cluster's shared folder, where they outlive any executor."""
+"""Intermediate results that are computed once and survive the loss of any executor."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,3 +30,22 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute the frame now and cut its lineage, for results that are read again or built upon in a loop."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that feed several actions. Their lineage stays, so lost blocks are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def computed_once(frame: DataFrame, *names: str) -> DataFrame:
+    """The frame, with the named costly columns moved to the end and computed once per row.
+
+    Catalyst copies a projected expression into every filter that uses it, which would parse a payload
+    several times over. It does not push filters through a generator, here one of exactly one row.
+    """
+    others = (name for name in frame.columns if name not in names)
+    return frame.selectExpr(*others, f"inline(array(struct({', '.join(names)})))")

@@ -54,9 +54,8 @@ def with_trailing_prices(rows: DataFrame, pieces: SampledPieces) -> DataFrame:
         pieces.of_split_series(rows)
         .groupBy(*pieces.group, "is_guest")
         .agg(F.min("place").alias("place"), *price_stats())
-        .withColumn("place", pieces.first_number())
     )
-    carried = with_trailing(summaries, pieces.keys, moments.of_stats())
+    carried = with_trailing(pieces.with_first_piece(summaries, "place"), pieces.keys, moments.of_stats())
     scanned = pieces.attach(scanned, carried.select(*pieces.group, F.col("trailing").alias("carried")))
     return scanned.withColumn("trailing", moments.combine("trailing", "carried")).drop("carried")
 

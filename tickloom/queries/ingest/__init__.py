@@ -8,6 +8,7 @@ from tickloom.jobs import ingest
 from tickloom.operators import decode
 from tickloom.plans.scratch import fresh_path
 from tickloom.queries import inputs
+from tickloom.schemas import QUOTE
 from tickloom.sources import Folder, TopicFolder
 
 
@@ -55,6 +56,6 @@ def tick_republish(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_tick_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove resent ticks from the topic as it arrives."""
     out, options = inputs.backlog_run(spark, "tick-dedup")
-    distinct = Folder(f"{out}/ticks", "symbol string, event_time timestamp, price double")
+    distinct = Folder(f"{out}/ticks", QUOTE)
     ingest.deduplicate_ticks(spark, inputs.topic(data_dir, "tick_messages"), distinct, options).run()
     return distinct.read(spark)

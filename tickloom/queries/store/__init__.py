@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.jobs import store
-from tickloom.jobs.end_to_end import Topics, polls_to_store
+from tickloom.jobs.end_to_end import polls_to_store
 from tickloom.jobs.ingest import message_quarantine
 from tickloom.operators import decode, documents
 from tickloom.plans.scratch import fresh_path
@@ -27,9 +27,9 @@ def load_zscores_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def polls_to_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all stages, from poll responses to the per-window collections and the higher and lower topics."""
     out, options = inputs.backlog_run(spark, "polls-to-store")
-    topics = Topics(*(TopicFolder(f"{out}/{name}") for name in ("ticks", "stats", "scores", "higher", "lower")))
+    topics = (TopicFolder(f"{out}/{name}") for name in ("ticks", "stats", "scores", "higher", "lower"))
     collections = DocumentFolder(f"{out}/store")
-    polls_to_store(spark, inputs.poll_responses(data_dir), topics, collections, f"{out}/quarantine", options).run()
+    polls_to_store(spark, inputs.poll_responses(data_dir), *topics, collections, f"{out}/quarantine", options).run()
     return collections.read(spark).selectExpr(*_AS_IN_MESSAGES)
 
 

@@ -42,7 +42,7 @@ def next_change_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_change_unbounded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find how long each price stood before it was first exceeded and first undercut, with no horizon."""
-    return next_ticks(inputs.archived_ticks(spark, data_dir), horizon_seconds=None).selectExpr(
+    return next_ticks(inputs.archived_ticks(spark, data_dir), horizon_seconds=None, details=["tick_id"]).selectExpr(
         "tick_id",
         "symbol",
         "higher_tick_id",

@@ -9,6 +9,7 @@ POLL_RESPONSE = (
 MESSAGE = "message_id bigint, partition_no bigint, log_offset bigint, appended_at timestamp, payload binary"
 
 TICK = "tick_id bigint, symbol string, price double, event_time timestamp, arrived_at timestamp"
+QUOTE = "symbol string, event_time timestamp, price double"
 ARCHIVED_TICK = f"{TICK}, event_date date, event_hour int"
 LATE_TICK = f"{TICK}, missed_windows array<string>"
 

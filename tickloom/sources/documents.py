@@ -13,8 +13,9 @@ from pyspark.sql.types import StructType
 
 from tickloom.defaults import COLLECTION_PREFIX
 from tickloom.ladder import STANDARD, Ladder
+from tickloom.plans.scratch import cached
 from tickloom.schemas import DOCUMENT
-from tickloom.sources.base import Sink, cached
+from tickloom.sources.base import Sink
 from tickloom.sources.folders import Folder
 
 

@@ -30,6 +30,10 @@ class Location:
     def is_file(self) -> bool:
         return self._files.isFile(self._handle)
 
+    def is_mounted(self) -> bool:
+        """Whether the path is reached through the operating system, not through a storage client."""
+        return self._files.getUri().getScheme() == "file"
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._handle)
 

@@ -7,43 +7,49 @@ is always among the waiting, so they also carry its clock, to the microsecond.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import MICROS
-from tickloom.operators.decode import message_ticks
 from tickloom.operators.next_change import next_change
 from tickloom.operators.ticks import TICK_COLUMNS
 
 WAITING_TICK = "tick_id bigint, symbol string, price double, event_time timestamp"
 
 
+def is_settled_by(ticks: DataFrame, patience_seconds: int) -> Column:
+    """Whether a row's ``event_time`` lies more than ``patience_seconds`` before the newest of these ticks."""
+    newest = ticks.agg(F.unix_micros(F.max("event_time"))).first()[0]
+    return F.lit(False) if newest is None else F.unix_micros("event_time") < newest - patience_seconds * MICROS
+
+
+@dataclass(frozen=True)
 class Step:
-    """What one micro-batch of decoded tick messages does to the waiting ticks.
+    """What one micro-batch does: ``ticks`` are the ``waiting`` ticks and the new ones."""
 
-    ``messages`` is the micro-batch, with the reason ``late`` on ticks whose neighbours have been let go.
-    """
+    waiting: DataFrame
+    ticks: DataFrame
+    is_final: Column
+    horizon_seconds: int
 
-    def __init__(self, waiting: DataFrame, decoded: DataFrame, horizon_seconds: int, lateness_seconds: int):
-        self._horizon_seconds = horizon_seconds
-        self._patience = (horizon_seconds + lateness_seconds) * MICROS
-        self._waiting = waiting
-        self.messages = decoded.withColumn("reason", F.coalesce("reason", F.when(self._settled_by(waiting), "late")))
-        self._ticks = waiting.unionByName(message_ticks(self.messages).select(*TICK_COLUMNS))
-        self._is_final = self._settled_by(self._ticks)
+    @classmethod
+    def of(cls, waiting: DataFrame, new: DataFrame, horizon_seconds: int, lateness_seconds: int) -> Step:
+        ticks = waiting.unionByName(new.select(*TICK_COLUMNS))
+        return cls(waiting, ticks, is_settled_by(ticks, horizon_seconds + lateness_seconds), horizon_seconds)
 
     def final_answers(self) -> DataFrame:
         """The waits of the ticks that stop waiting now."""
-        return next_change(self._ticks, self._horizon_seconds).where(self._is_final)
+        return next_change(self.ticks, self.horizon_seconds).where(self.is_final)
 
     def changed_answers(self) -> DataFrame:
         """The waits of the new ticks, and of the waiting ticks for which the new ones make a difference."""
-        now, before = (next_change(ticks, self._horizon_seconds) for ticks in (self._ticks, self._waiting))
-        return now.join(before, ["tick_id", "higher_window", "lower_window"], "left_anti")
+        answers = next_change(self.ticks, self.horizon_seconds)
+        if self.waiting.isEmpty():
+            return answers
+        before = next_change(self.waiting, self.horizon_seconds)
+        return answers.join(before, ["tick_id", "higher_window", "lower_window"], "left_anti")
 
     def still_waiting(self) -> DataFrame:
-        return self._ticks.where(~self._is_final)
-
-    def _settled_by(self, ticks: DataFrame) -> Column:
-        newest = ticks.agg(F.unix_micros(F.max("event_time"))).first()[0]
-        return F.lit(False) if newest is None else F.unix_micros("event_time") < newest - self._patience
+        return self.ticks.where(~self.is_final)

@@ -12,8 +12,23 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickloom.options import StreamOptions
 from tickloom.session import default_settings
+from tickloom.sources.files import Location
 
 _POLL_SECONDS = 0.02
+_CLASSES = "org.apache.spark.sql.execution.streaming"
+
+STATE_SETTINGS = {
+    # State spills to disk instead of filling the heap, and a commit uploads only what changed.
+    "spark.sql.streaming.stateStore.providerClass": f"{_CLASSES}.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Sessions are merged before the shuffle, so a busy symbol's ticks never meet in one task.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+}
+
+# On a mounted file system the default manager starts several processes for each file that it renames.
+MOUNTED_CHECKPOINT_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": f"{_CLASSES}.checkpointing.FileSystemBasedCheckpointFileManager"
+}
 
 
 @dataclass(frozen=True)
@@ -22,7 +37,7 @@ class Job:
 
     spark: SparkSession
     stages: tuple[tuple[DataStreamWriter, ...], ...]
-    drain: bool
+    options: StreamOptions
 
     @classmethod
     def of(cls, spark: SparkSession, options: StreamOptions, **writers: DataStreamWriter) -> Job:
@@ -33,12 +48,12 @@ class Job:
         for name, writer in writers.items():
             checkpoint = f"{options.checkpoint}/{name}"
             stage.append(writer.queryName(checkpoint).option("checkpointLocation", checkpoint).trigger(**trigger))
-        return cls(spark, (tuple(stage),), options.drain)
+        return cls(spark, (tuple(stage),), options)
 
     def then(self, *followers: Job) -> Job:
         """This job with a further stage, made of single-stage jobs that do not depend on each other."""
         stage = tuple(writer for job in followers for writers in job.stages for writer in writers)
-        return Job(self.spark, (*self.stages, stage), self.drain)
+        return Job(self.spark, (*self.stages, stage), self.options)
 
     def run(self, stop: threading.Event | None = None) -> list[StreamingQuery]:
         """Run until the input is drained, ``stop`` is set or a query fails, whose error is then raised.
@@ -55,19 +70,18 @@ class Job:
                     for writer in stage:
                         queries.append(writer.start())
                         running.callback(queries[-1].stop)
-                if self.drain:
+                if self.options.drain:
                     _wait(queries, stop)
             _wait(queries, stop)
         return queries
 
     def _settings(self) -> dict[str, str]:
-        """Settings that a query copies when it starts."""
-        return {
-            # Every state partition costs a task and a commit in every micro-batch, so have one per core.
-            "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism),
-            # Sessions are merged before the shuffle, so a busy symbol's ticks never meet in one task.
-            "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-        }
+        """Defaults that a query copies when it starts. Whatever the session sets itself wins."""
+        # Every state partition costs a task and a commit in every micro-batch, so have one per core.
+        settings = STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        if Location(self.spark, self.options.checkpoint).is_mounted():
+            settings |= MOUNTED_CHECKPOINT_SETTINGS
+        return settings
 
 
 def _wait(queries: Sequence[StreamingQuery], stop: threading.Event) -> None:
