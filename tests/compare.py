@@ -7,11 +7,22 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
+
+from tickloom.queries import catalogue, duckdb_sql
 
 # Scores divide by tiny spreads, so they get an absolute tolerance besides the relative one.
 _SCORE_COLUMNS = {"zscore_price", "robust_zscore", "slope", "intercept", "rmse"}
 
 
+def assert_matches_sql(spark: SparkSession, name: str, data_dir: str | Path) -> int:
+    """Compare a query with its SQL, in the columns that the SQL states, and return the number of rows."""
+    query = catalogue()[name]
+    expected = run_sql(duckdb_sql(query), data_dir)
+    assert_same_rows(query(spark, str(data_dir)).toArrow().select(expected.column_names), expected)
+    return expected.num_rows
+
+
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     with duckdb.connect() as connection:
         connection.sql("SET TimeZone = 'UTC'")

@@ -12,7 +12,7 @@ from tickloom.operators.encode import wait_messages
 from tickloom.options import StreamOptions
 from tickloom.plans.scratch import cached
 from tickloom.schemas import NEXT_CHANGE
-from tickloom.sources import Sink, Topic, VersionedTable, last_write_wins
+from tickloom.sources import Console, Sink, Topic, VersionedTable, last_write_wins
 from tickloom.sources.base import micro_batch_name
 from tickloom.streaming.carry import CarriedRows
 from tickloom.streaming.next_change import WAITING_TICK, Step, is_settled_by

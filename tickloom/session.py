@@ -17,8 +17,8 @@ RECOMMENDED_SETTINGS = {
 
 
 def build_session(app_name: str = "tickloom") -> SparkSession:
-    """The session, with the recommended settings wherever ``spark-submit`` gave none."""
-    spark = SparkSession.builder.appName(app_name).getOrCreate()
+    """The session, without a web page, and with the recommended settings wherever ``spark-submit`` gave none."""
+    spark = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
     _set_missing(spark, RECOMMENDED_SETTINGS)
     return spark
 
