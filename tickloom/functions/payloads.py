@@ -16,6 +16,13 @@ PLAIN_TIME = (
 )
 
 
+def plain_entries(label: str, numbers: list[str]) -> str:
+    """The pattern of a non-empty array of objects, each with the text ``label`` and any of the ``numbers`` in order."""
+    optional = "".join(f'(?:,"{number}":{PLAIN_NUMBER})?' for number in numbers)
+    entry = rf'\{{"{label}":{PLAIN_STRING}{optional}\}}'
+    return rf"\[{entry}(?:,{entry})*+\]"
+
+
 def is_plain(text: Column, **value_patterns: str) -> Column:
     """Whether the text is an object of exactly these fields in this order. Never null.
 
@@ -30,16 +37,16 @@ def plain_value(text: Column, end: str, count: int, start: str = '"') -> Column:
     return F.substring_index(F.substring_index(text, end, count), start, -1)
 
 
-def with_json_object(frame: DataFrame, name: str, text: Column, fields: str) -> DataFrame:
-    """Add a struct of the DDL ``fields``, null unless ``text`` is exactly one JSON object in valid UTF-8.
+def with_json_object(frame: DataFrame, text: Column, fields: str) -> DataFrame:
+    """Add ``json``, a struct of the DDL ``fields``, null unless ``text`` is exactly one JSON object in valid UTF-8.
 
     ``from_json`` ignores whatever follows the first value. The text is therefore read as the first
     element of an array: only if it ends where its object ends is the end marker the second element.
     """
     framed = F.when(F.is_valid_utf8(text), F.concat(F.lit("["), text, F.lit(',{"_end":true}]')))
     values = F.from_json(framed, f"array<struct<{fields}, _end boolean>>", _STRICT)
-    whole = F.expr(f"if(size({name}) = 2 AND get({name}, 1)._end, get({name}, 0), NULL)")
-    return frame.withColumn(name, values).withColumn(name, whole)
+    whole = F.expr("if(size(json) = 2 AND get(json, 1)._end, get(json, 0), NULL)")
+    return frame.withColumn("json", values).withColumn("json", whole)
 
 
 def json_string(value: str) -> Column:

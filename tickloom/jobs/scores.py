@@ -15,7 +15,7 @@ from tickloom.options import StreamOptions
 from tickloom.plans.scratch import cached
 from tickloom.schemas import WINDOW_ZSCORE
 from tickloom.sources import Console, Folder, Sink, Topic
-from tickloom.sources.base import micro_batch_name, write_batches
+from tickloom.sources.base import micro_batch_name, write_closed
 from tickloom.streaming import joins
 from tickloom.streaming.alerts import LAST_BREACH, after_quiet, breaches, last_breaches
 from tickloom.streaming.carry import CarriedRows
@@ -34,13 +34,11 @@ def publish_zscores(
 ) -> Job:
     """Score each second's mean price against the statistics published for that second, and publish the scores."""
 
-    def publish(priced: DataFrame, batch: str) -> None:
-        scores.write(keyed_messages(joins.score_priced_stats(priced)), batch)
+    def publish(seconds: DataFrame, batch: str) -> None:
+        scores.write(keyed_messages(joins.packed_zscores(seconds)), batch)
 
-    tick_rows, stats_rows = _decode_both(spark, ticks, stats, options)
-    priced = joins.priced_stats(decode.message_ticks(tick_rows), decode.accepted(stats_rows), lateness_seconds)
-    rejects = decode.rejected(tick_rows).unionByName(decode.rejected(stats_rows))
-    return Job.of(spark, options, scores=write_batches(priced, publish), quarantine=quarantine.stream_writer(rejects))
+    seconds, rejects = _read_both(spark, ticks, stats, options, lateness_seconds)
+    return Job.of(spark, options, scores=write_closed(seconds, publish), quarantine=quarantine.stream_writer(rejects))
 
 
 def watch_priced_stats(
@@ -53,14 +51,13 @@ def watch_priced_stats(
 ) -> Job:
     """Record the inputs of ``publish_zscores``, each price beside its statistics, and print ten per micro-batch."""
 
-    def record(priced: DataFrame, batch: str) -> None:
-        with cached(priced):
+    def record(seconds: DataFrame, batch: str) -> None:
+        with cached(joins.priced_stats(seconds)) as priced:
             matches.write(priced, batch)
             Console(max_rows=10).write(priced, batch)
 
-    tick_rows, stats_rows = _decode_both(spark, ticks, stats, options)
-    priced = joins.priced_stats(decode.message_ticks(tick_rows), decode.accepted(stats_rows), lateness_seconds)
-    return Job.of(spark, options, matches=write_batches(priced, record))
+    seconds, _ = _read_both(spark, ticks, stats, options, lateness_seconds)
+    return Job.of(spark, options, matches=write_closed(seconds, record))
 
 
 def report_unscored_stats(
@@ -72,17 +69,25 @@ def report_unscored_stats(
     lateness_seconds: int = LATENESS_SECONDS,
 ) -> Job:
     """Report the statistics messages that get no z-score because no tick falls in their second."""
-    tick_rows, stats_rows = _decode_both(spark, ticks, stats, options)
-    report = joins.unscored_stats(decode.message_ticks(tick_rows), decode.accepted(stats_rows), lateness_seconds)
-    return Job.of(spark, options, unscored=unscored.stream_writer(report))
 
+    def report(seconds: DataFrame, batch: str) -> None:
+        unscored.write(joins.unscored_stats(seconds), batch)
 
-def _decode_both(spark: SparkSession, ticks: Topic, stats: Topic, options: StreamOptions) -> tuple[DataFrame, DataFrame]:
-    """Lost statistics only mean missing scores, so the job goes on. Lost ticks would falsify prices, so it stops."""
-    return (
-        decode.decode_ticks(ticks.read_stream(spark, options)),
-        decode.decode_stats(stats.read_stream(spark, options, tolerate_loss=True)),
-    )
+    seconds, _ = _read_both(spark, ticks, stats, options, lateness_seconds)
+    return Job.of(spark, options, unscored=write_closed(seconds, report))
+
+
+def _read_both(
+    spark: SparkSession, ticks: Topic, stats: Topic, options: StreamOptions, lateness_seconds: int
+) -> tuple[DataFrame, DataFrame]:
+    """The ``closed_seconds`` of the two topics, and the messages rejected from either.
+
+    Lost statistics only mean missing scores, so the job goes on. Lost ticks would falsify prices, so it stops.
+    """
+    tick_rows = decode.decode_ticks(ticks.read_stream(spark, options))
+    stats_rows = decode.decode_stats(stats.read_stream(spark, options, tolerate_loss=True))
+    seconds = joins.closed_seconds(decode.message_ticks(tick_rows), decode.accepted(stats_rows), lateness_seconds)
+    return seconds, decode.rejected(tick_rows).unionByName(decode.rejected(stats_rows))
 
 
 def zscore_folder(path: str) -> Folder:
@@ -118,12 +123,11 @@ def publish_stats_and_zscores(
     """
 
     def publish(closed: DataFrame, batch: str) -> None:
-        with cached(closed):
-            stats.write(keyed_messages(pack_stats(closed, ladder)), batch)
-            scores.write(keyed_messages(pack_zscores(scored_only(closed), ladder)), batch)
+        stats.write(keyed_messages(pack_stats(closed, ladder)), batch)
+        scores.write(keyed_messages(pack_zscores(scored_only(closed), ladder)), batch)
 
     stream = allow_lateness(tick_stream(spark, ticks, options), lateness_seconds)
-    return Job.of(spark, options, scores=write_batches(window_scores(stream, ladder), publish))
+    return Job.of(spark, options, scores=write_closed(window_scores(stream, ladder), publish))
 
 
 def publish_alerts(

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.defaults import LATENESS_SECONDS
-from tickloom.functions.moments import merged_stats
 from tickloom.jobs.ingest import tick_stream
 from tickloom.ladder import STANDARD, Ladder
 from tickloom.operators import decode
@@ -17,7 +18,7 @@ from tickloom.options import StreamOptions
 from tickloom.plans.scratch import cached
 from tickloom.schemas import WINDOW_KEY, WINDOW_STATS
 from tickloom.sources import Sink, Topic, VersionedTable, last_write_wins
-from tickloom.sources.base import micro_batch_name, new_batch_name, write_batches
+from tickloom.sources.base import micro_batch_name, new_batch_name, write_batches, write_closed
 from tickloom.streaming import windows
 from tickloom.streaming.carry import CarriedRows
 from tickloom.streaming.runner import Job
@@ -42,9 +43,8 @@ def publish_stats(
 
     decoded = decode.decode_ticks(ticks.read_stream(spark, options))
     closed = moving_stats(windows.allow_lateness(decode.message_ticks(decoded), lateness_seconds), ladder)
-    return Job.of(
-        spark, options, stats=write_batches(closed, publish), quarantine=quarantine.stream_writer(decode.rejected(decoded))
-    )
+    rejects = quarantine.stream_writer(decode.rejected(decoded))
+    return Job.of(spark, options, stats=write_closed(closed, publish), quarantine=rejects)
 
 
 def stats_table(path: str) -> VersionedTable:
@@ -69,20 +69,21 @@ def merge_new_ticks(ticks: DataFrame, table: VersionedTable, increment: str, lad
 
 def live_stats_table(path: str) -> VersionedTable:
     """The table behind ``keep_live_stats``. Read it through ``windows.with_is_closed``."""
-    return VersionedTable(path, f"{WINDOW_STATS}, last_tick_at timestamp", last_write_wins(*WINDOW_KEY))
+    return VersionedTable(path, f"{WINDOW_STATS}, last_tick_at timestamp", windows.merge_shares)
 
 
 def keep_live_stats(
-    spark: SparkSession,
-    ticks: Topic,
-    table: VersionedTable,
-    options: StreamOptions,
-    ladder: Ladder = STANDARD,
-    lateness_seconds: int = LATENESS_SECONDS,
+    spark: SparkSession, ticks: Topic, table: VersionedTable, options: StreamOptions, ladder: Ladder = STANDARD
 ) -> Job:
-    """Upsert the statistics of every window that a micro-batch changes, while it is still open."""
-    stream = windows.allow_lateness(tick_stream(spark, ticks, options), lateness_seconds)
-    return Job.of(spark, options, stats=table.stream_writer(windows.open_window_stats(stream, ladder)).outputMode("update"))
+    """Upsert the statistics of every window that a micro-batch changes, while it is still open.
+
+    Each micro-batch merges its own share of a window into the table, so a tick counts however late it is.
+    """
+
+    def upsert(new: DataFrame, batch: str) -> None:
+        table.write(windows.window_shares(new, ladder), batch)
+
+    return Job.of(spark, options, stats=write_batches(tick_stream(spark, ticks, options), upsert))
 
 
 def write_on_time_stats(
@@ -105,12 +106,8 @@ def write_on_time_stats(
 
 
 def strict_stats_table(path: str) -> VersionedTable:
-    """The table behind ``drop_late_ticks``. Each micro-batch adds its share of a window; reading merges the shares."""
-
-    def merge(shares: DataFrame) -> DataFrame:
-        totals = F.sum("dropped_count").alias("dropped_count"), F.max("last_tick_at").alias("last_tick_at")
-        return shares.groupBy(*WINDOW_KEY).agg(*merged_stats(), *totals)
-
+    """The table behind ``drop_late_ticks``: a ``live_stats_table`` that also has each window's ``dropped_count``."""
+    merge = partial(windows.merge_shares, totals=["dropped_count"])
     return VersionedTable(path, f"{WINDOW_STATS}, dropped_count bigint, last_tick_at timestamp", merge)
 
 

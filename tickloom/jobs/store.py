@@ -49,16 +49,11 @@ def keyed_store(path: str) -> VersionedTable:
     Of a key's rows the one with the greatest ``origin`` counts: topic entries beat starting documents,
     and later ones beat earlier ones. That does not depend on the order of writing, so replays change nothing.
     """
-
-    def merge(rows: DataFrame) -> DataFrame:
-        was_stored = F.bool_or("was_stored").alias("ever_stored")
-        return latest_rows(rows, DOCUMENT_KEY, ["origin"], was_stored).withColumn("was_stored", F.col("ever_stored"))
-
     schema = (
         "score_time string, symbol string, window_label string, zscore_price double, was_stored boolean, "
         "origin struct<from_topic:boolean,time:timestamp,id:bigint,position:int>, collection string"
     )
-    return VersionedTable(path, schema, merge, ("collection",))
+    return VersionedTable(path, schema, _winners, ("collection",))
 
 
 def start_keyed_store(existing: DataFrame, store: VersionedTable, quarantine: Sink) -> None:
@@ -100,7 +95,12 @@ def upsert_zscores(
 def _keyed_rows(rows: DataFrame, from_topic: bool, time: str, identity: str, position: str) -> DataFrame:
     origin = F.expr(f"struct({from_topic} AS from_topic, {time} AS time, {identity} AS id, {position} AS position)")
     keyed = rows.where(documents.has_key()).withColumns({"was_stored": F.lit(not from_topic), "origin": origin})
-    return with_collection(keyed)
+    return with_collection(_winners(keyed.select(*DOCUMENT_KEY, "zscore_price", "was_stored", "origin")))
+
+
+def _winners(rows: DataFrame) -> DataFrame:
+    was_stored = F.bool_or("was_stored").alias("ever_stored")
+    return latest_rows(rows, DOCUMENT_KEY, ["origin"], was_stored).withColumn("was_stored", F.col("ever_stored"))
 
 
 def backfill_store(ticks: DataFrame, store: DocumentStore, ladder: Ladder = STANDARD) -> DataFrame:

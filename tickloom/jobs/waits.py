@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.defaults import HORIZON_SECONDS, LATENESS_SECONDS
 from tickloom.operators import decode
 from tickloom.operators.encode import wait_messages
+from tickloom.operators.next_change import next_change
 from tickloom.options import StreamOptions
 from tickloom.plans.scratch import cached
-from tickloom.schemas import NEXT_CHANGE
-from tickloom.sources import Console, Sink, Topic, VersionedTable, last_write_wins
-from tickloom.sources.base import micro_batch_name
+from tickloom.sources import Console, Sink, Topic, VersionedTable
+from tickloom.sources.base import micro_batch_name, write_batches
 from tickloom.streaming.carry import CarriedRows
-from tickloom.streaming.next_change import WAITING_TICK, Step, is_settled_by
+from tickloom.streaming.next_change import (
+    ANSWERED_TICK,
+    WAITING_TICK,
+    answers_near,
+    changed_answers,
+    is_settled_by,
+    last_answers,
+)
 from tickloom.streaming.runner import Job
 
 
@@ -32,23 +37,37 @@ def publish_waits(
 ) -> Job:
     """Publish one final message per tick on each of two topics: its wait for a higher and for a lower price.
 
-    A tick that arrives after its answer would have been final is quarantined as ``late``.
-    ``show`` also prints the messages.
+    A tick waits until the feed has moved past its horizon by more than the lateness allowance. One that arrives
+    later than that is quarantined as ``late``. ``show`` also prints the messages.
     """
+    carried = CarriedRows(f"{options.checkpoint}/waiting", WAITING_TICK)
+    patience = horizon_seconds + lateness_seconds
 
-    def publish(step: Step, batch: str) -> None:
-        with cached(step.final_answers()) as answers:
+    def publish(answers: DataFrame, batch: str) -> None:
+        with cached(answers):
             for side, sink in (("higher", higher), ("lower", lower)):
                 sink.write(wait_messages(answers, side), batch)
                 if show:
                     Console().write(wait_messages(answers, side), batch)
 
-    return _follow_ticks(spark, ticks, quarantine, options, horizon_seconds, lateness_seconds, publish)
+    def advance(decoded: DataFrame, number: int) -> None:
+        batch, waiting = micro_batch_name(decoded, number), carried.before(decoded.sparkSession, number)
+        # The feed's newest tick is always among the waiting, so they also carry its clock.
+        checked = decode.also_rejecting(decoded, is_settled_by(waiting, patience), "late")
+        with cached(decode.slimmed(checked)) as messages:
+            known = waiting.union(decode.message_ticks(messages).select(*waiting.columns))
+            is_final = is_settled_by(known, patience)
+            publish(next_change(known, horizon_seconds).where(is_final), batch)
+            quarantine.write(decode.rejected(messages), batch)
+            carried.leave(known.where(~is_final), number)
+
+    stream = decode.decode_ticks(ticks.read_stream(spark, options, tolerate_loss=True))
+    return Job.of(spark, options, waits=stream.writeStream.foreachBatch(advance))
 
 
 def waits_table(path: str) -> VersionedTable:
-    """The last answer for each tick."""
-    return VersionedTable(path, NEXT_CHANGE, last_write_wins("tick_id"))
+    """Each tick with its last answer."""
+    return VersionedTable(path, ANSWERED_TICK, last_answers)
 
 
 def publish_early_waits(
@@ -59,37 +78,23 @@ def publish_early_waits(
     quarantine: Sink,
     options: StreamOptions,
     horizon_seconds: int = HORIZON_SECONDS,
-    lateness_seconds: int = LATENESS_SECONDS,
 ) -> Job:
-    """Publish provisional waits as soon as a tick arrives, correct them when they change, and upsert them in a table."""
+    """Publish provisional waits as soon as a tick arrives, and a correction whenever they change.
+
+    The answers are upserted into a ``waits_table``. It is also the job's memory, so a tick counts however late it is.
+    """
 
-    def publish(step: Step, batch: str) -> None:
-        with cached(step.changed_answers()) as answers:
+    def advance(decoded: DataFrame, batch: str) -> None:
+        new = decode.message_ticks(decoded)
+        with (
+            cached(decoded),
+            cached(answers_near(table.read(decoded.sparkSession), new, horizon_seconds)) as near,
+            cached(changed_answers(near, new, horizon_seconds)) as answers,
+        ):
+            # The table comes last: once it has the answers, a replay finds nothing left to publish.
             updates.write(wait_messages(answers, "higher", "lower"), batch)
+            quarantine.write(decode.rejected(decoded), batch)
             table.write(answers, batch)
 
-    return _follow_ticks(spark, ticks, quarantine, options, horizon_seconds, lateness_seconds, publish)
-
-
-def _follow_ticks(
-    spark: SparkSession,
-    ticks: Topic,
-    quarantine: Sink,
-    options: StreamOptions,
-    horizon_seconds: int,
-    lateness_seconds: int,
-    publish: Callable[[Step, str], None],
-) -> Job:
-    waiting = CarriedRows(f"{options.checkpoint}/waiting", WAITING_TICK)
-
-    def advance(decoded: DataFrame, number: int) -> None:
-        batch, before = micro_batch_name(decoded, number), waiting.before(decoded.sparkSession, number)
-        is_late = is_settled_by(before, horizon_seconds + lateness_seconds)
-        with cached(decode.slimmed(decode.also_rejecting(decoded, is_late, "late"))) as messages:
-            step = Step.of(before, decode.message_ticks(messages), horizon_seconds, lateness_seconds)
-            publish(step, batch)
-            quarantine.write(decode.rejected(messages), batch)
-            waiting.leave(step.still_waiting(), number)
-
-    stream = decode.decode_ticks(ticks.read_stream(spark, options, tolerate_loss=True))
-    return Job.of(spark, options, waits=stream.writeStream.foreachBatch(advance))
+    stream = decode.slimmed(decode.decode_ticks(ticks.read_stream(spark, options, tolerate_loss=True)))
+    return Job.of(spark, options, waits=write_batches(stream, advance))

@@ -2,7 +2,7 @@
 
 Each decoder keeps every input row and adds the decoded fields and ``reason``: the first check that
 the row fails, or null. ``accepted`` and ``rejected`` therefore split the input without loss or overlap.
-``is_plain`` marks the rows that are valid by their shape alone and never reach the JSON parser.
+``is_plain`` marks the rows that are valid by their shape alone and skip the slower, strict parsing.
 Messages also get the ``kind`` of record expected, by which a shared quarantine tells its topics apart.
 """
 
@@ -19,6 +19,7 @@ from tickloom.functions.payloads import (
     is_plain,
     json_entries,
     json_string,
+    plain_entries,
     plain_value,
     with_json_object,
 )
@@ -32,9 +33,9 @@ _DECODED = ("is_plain", "symbol", "price", "timestamp", "event_time", "stats", "
 def decode_responses(responses: DataFrame) -> DataFrame:
     """Poll responses with the ``symbol`` and ``price`` of their quote."""
     body, plain = F.col("response_body"), F.col("is_plain")
-    is_answered = F.expr("(http_status < 400) IS TRUE")
-    rows = responses.withColumn("is_plain", is_answered & is_plain(body, symbol=PLAIN_STRING, price=f'"{PLAIN_NUMBER}"'))
-    rows = with_json_object(rows, "json", F.when(~plain, body), "symbol variant, price string")
+    usual_shape = is_plain(body, symbol=PLAIN_STRING, price=f'"{PLAIN_NUMBER}"')
+    rows = responses.withColumn("is_plain", F.expr("(http_status < 400) IS TRUE") & usual_shape)
+    rows = with_json_object(rows, F.when(~plain, body), "symbol variant, price string")
     fields = {
         "symbol": F.when(plain, plain_value(body, '"', 4)).otherwise(json_string("json.symbol")),
         "price": F.when(plain, plain_value(body, '"', 8).try_cast("double")).otherwise(parse_decimal("json.price")),
@@ -55,7 +56,7 @@ def decode_ticks(messages: DataFrame) -> DataFrame:
     text, plain = F.col("payload").cast("string"), F.col("is_plain")
     usual_shape = is_plain(text, symbol=PLAIN_STRING, price=PLAIN_NUMBER, timestamp=PLAIN_TIME)
     rows = messages.withColumns({"kind": F.lit("tick"), "is_plain": usual_shape})
-    rows = with_json_object(rows, "json", F.when(~plain, text), "symbol variant, price string, timestamp string")
+    rows = with_json_object(rows, F.when(~plain, text), "symbol variant, price string, timestamp string")
     price, time = plain_value(text, ",", 2, start=":"), plain_value(text, '"', 10)
     fields = {
         "symbol": F.when(plain, plain_value(text, '"', 4)).otherwise(json_string("json.symbol")),
@@ -77,12 +78,12 @@ def decode_ticks(messages: DataFrame) -> DataFrame:
 
 def decode_stats(messages: DataFrame) -> DataFrame:
     """Statistics messages with ``symbol``, ``timestamp`` (the text), ``event_time`` and the array ``stats``."""
-    return _decode_packed(messages, "stats", "window string, avg_price double, std_price double")
+    return _decode_packed(messages, "stats", ["avg_price", "std_price"])
 
 
 def decode_zscores(messages: DataFrame) -> DataFrame:
     """Z-score messages with ``symbol``, ``timestamp`` (the text), ``event_time`` and the array ``z_scores``."""
-    return _decode_packed(messages, "z_scores", "window string, zscore_price double")
+    return _decode_packed(messages, "z_scores", ["zscore_price"])
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
@@ -140,18 +141,20 @@ def unpack_stats(decoded: DataFrame) -> DataFrame:
     )
 
 
-def _decode_packed(messages: DataFrame, array: str, entry_fields: str) -> DataFrame:
-    rows = with_json_object(
-        messages.withColumns({"kind": F.lit(array), "is_plain": F.lit(False)}),
-        "json",
-        F.col("payload").cast("string"),
-        f"symbol variant, timestamp string, {array} array<string>",
-    )
+def _decode_packed(messages: DataFrame, array: str, numbers: list[str]) -> DataFrame:
+    """Decode messages whose ``array`` has entries made of a ``window`` label and these ``numbers``."""
+    text, plain = F.col("payload").cast("string"), F.col("is_plain")
+    usual_shape = is_plain(text, timestamp=PLAIN_TIME, symbol=PLAIN_STRING, **{array: plain_entries("window", numbers)})
+    rows = messages.withColumns({"kind": F.lit(array), "is_plain": usual_shape})
+    rows = with_json_object(rows, F.when(~plain, text), f"symbol variant, timestamp string, {array} array<string>")
+
+    entry = f"struct<window string, {', '.join(f'{number} double' for number in numbers)}>"
+    time, whole_array = plain_value(text, '"', 4), F.from_json(text, f"{array} array<{entry}>")[array]
     fields = {
-        "symbol": F.col("json.symbol").cast("string"),
-        "timestamp": F.col("json.timestamp"),
-        "event_time": parse_iso(F.col("json.timestamp")),
-        array: json_entries(f"json.{array}", entry_fields),
+        "symbol": F.when(plain, plain_value(text, '"', 8)).otherwise(F.col("json.symbol").cast("string")),
+        "timestamp": F.when(plain, time).otherwise(F.col("json.timestamp")),
+        "event_time": F.when(plain, time.try_cast("timestamp")).otherwise(parse_iso(F.col("json.timestamp"))),
+        array: F.when(plain, whole_array).otherwise(json_entries(f"json.{array}", entry)),
     }
     return _checked(
         rows.withColumns(fields),

@@ -74,16 +74,19 @@ def _starting_states(summaries: pa.Table) -> pa.Table:
 
 
 def _smooth(alpha: float, piece: pa.Table) -> pa.Table:
-    """Replace the starting state on each row, null for a symbol's first piece, by the state after that tick."""
+    """Replace the starting state on each row, null for a symbol's first piece, by the state after that tick.
+
+    The recurrence runs on the steps between prices, so rounding errors scale with the spread and not with the price.
+    """
 
     def recur(start: float, values: np.ndarray) -> np.ndarray:
-        return pd.Series(np.append(start, values)).ewm(alpha=alpha, adjust=False).mean().to_numpy()
+        return pd.Series(np.append(start, values)).ewm(alpha=alpha, adjust=False).mean().to_numpy()[1:]
 
     piece = in_tick_order(piece)
     firsts, series = _by_symbol(piece)
     states = []
     for start, prices in zip(firsts.select(list(_STATE)).to_pylist(), series):
-        means = recur(prices[0] if start["mean"] is None else start["mean"], prices)
-        variances = recur(start["variance"] or 0.0, (1 - alpha) * (prices - means[:-1]) ** 2)
-        states.append((means[1:], variances[1:]))
+        steps = np.diff(prices, prepend=prices[0] if start["mean"] is None else start["mean"])
+        surprises = recur(0.0, steps / alpha)
+        states.append((prices - (1 - alpha) * surprises, recur(start["variance"] or 0.0, (1 - alpha) * surprises**2)))
     return with_columns(piece, **dict(zip(_STATE, np.hstack(states))))

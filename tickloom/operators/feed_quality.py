@@ -104,9 +104,11 @@ def tick_conflicts(rows: DataFrame) -> DataFrame:
     quotes = usable_ticks(rows).groupBy("symbol", "event_time", "price").agg(first_arrival)
     instants = quotes.groupBy("symbol", "event_time").agg(first_arrival)
     tallies = [
-        ids.selectExpr("hour_start", "count AS rows", "1 AS ids", "int(is_usable) AS usable"),
-        quotes.selectExpr("hour_start", "1 AS quotes"),
-        instants.selectExpr("hour_start", "1 AS instants"),
+        ids.groupBy("hour_start").agg(
+            F.sum("count").alias("rows"), F.count("*").alias("ids"), F.count_if("is_usable").alias("usable")
+        ),
+        quotes.groupBy("hour_start").agg(F.count("*").alias("quotes")),
+        instants.groupBy("hour_start").agg(F.count("*").alias("instants")),
     ]
     return (
         reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tallies)

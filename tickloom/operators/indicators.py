@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import DAY, HOUR, add_seconds, utc_date
 from tickloom.ladder import STANDARD, Ladder
-from tickloom.operators.moving import group_by_cell, in_windows
+from tickloom.operators.moving import group_by_cell, roll_up, sliding_moments
 from tickloom.operators.ticks import TICK_COLUMNS, positive_ticks
 from tickloom.plans.pieces import CalendarPieces, SampledPieces
-from tickloom.schemas import WINDOW_KEY
+from tickloom.plans.scratch import computed_once
 
 # Two means closer than this, relatively, differ only by rounding.
 CROSSOVER_TOLERANCE = 1e-9
@@ -27,38 +27,34 @@ def realized_volatility(ticks: DataFrame, ladder: Ladder = STANDARD) -> DataFram
         .where(F.isnotnull("previous"))
         .selectExpr("symbol", "event_time", "abs(ln(price / previous)) AS move")
     )
-    return (
-        in_windows(returns, ladder)
-        .groupBy(*WINDOW_KEY)
-        .agg(
-            F.count("*").alias("return_count"),
-            F.expr("sqrt(sum(move * move))").alias("realized_volatility"),
-            F.max("move").alias("max_abs_return"),
-        )
+    cells = group_by_cell(returns, ladder.grain).agg(
+        F.count("*").alias("returns"), F.expr("sum(move * move) AS squares"), F.max("move").alias("move")
+    )
+    return roll_up(
+        cells,
+        ladder,
+        F.sum("returns").alias("return_count"),
+        F.sqrt(F.sum("squares")).alias("realized_volatility"),
+        F.max("move").alias("max_abs_return"),
     )
 
 
 def crossovers(ticks: DataFrame, short_seconds: int = 60, long_seconds: int = 300, step_seconds: int = 30) -> DataFrame:
     """The instants, checked every step, at which a symbol's short trailing mean changes sides with its long one."""
-    if short_seconds % step_seconds or long_seconds % step_seconds or short_seconds >= long_seconds:
-        raise ValueError("both spans must be multiples of the step, and the short one must be shorter")
-    means = (
-        group_by_cell(ticks, step_seconds)
-        .agg(F.count("*").alias("ticks"), F.sum("price").alias("total"))
-        .withColumn("ahead", F.explode(F.lit(list(range(step_seconds, long_seconds + 1, step_seconds)))))
-        .withColumn("is_recent", F.col("ahead") <= short_seconds)
-        .groupBy("symbol", add_seconds("event_time", F.col("ahead")).alias("crossed_at"))
-        .agg(
-            F.expr("sum(total) FILTER (WHERE is_recent) / sum(ticks) FILTER (WHERE is_recent)").alias("short_avg"),
-            F.expr("sum(total) / sum(ticks)").alias("long_avg"),
-        )
+    if short_seconds >= long_seconds:
+        raise ValueError("the short span must be shorter than the long one")
+    short, long = f"{short_seconds}s", f"{long_seconds}s"
+    means = sliding_moments(ticks, Ladder.of(short, long), step_seconds).selectExpr(
+        "symbol", "window_end AS crossed_at", f"over_{short}.mean AS short_avg", f"over_{long}.mean AS long_avg"
     )
-    sides = means.where(F.expr("abs(short_avg - long_avg)") > F.abs("long_avg") * CROSSOVER_TOLERANCE).withColumn(
-        "direction", F.expr("if(short_avg > long_avg, 'up', 'down')")
+    sides = (
+        computed_once(means, "short_avg", "long_avg")
+        .where(F.expr("abs(short_avg - long_avg)") > F.abs("long_avg") * CROSSOVER_TOLERANCE)
+        .withColumn("direction", F.expr("if(short_avg > long_avg, 'up', 'down')"))
     )
     pieces = CalendarPieces(["symbol"], "crossed_at", DAY)
     return (
-        pieces.with_neighbour(pieces.label(sides), "previous", F.col("direction"))
+        pieces.with_neighbour(pieces.spread(pieces.label(sides)), "previous", F.col("direction"))
         .where("direction != previous")
         .select("symbol", "crossed_at", "direction", "short_avg", "long_avg")
     )

@@ -114,14 +114,28 @@ def _length_pages(rungs: DataFrame) -> Iterator[list[int]]:
 def sliding_stats(ticks: DataFrame, ladder: Ladder = STANDARD, slide_seconds: int | None = None) -> DataFrame:
     """``moving_stats`` over overlapping windows, one of each length ending every ``slide_seconds``.
 
-    The slide defaults to the ladder's grain and must divide it. A longer window is merged from two shorter
-    ones that lie end to end, so the work grows with the logarithm of the slides it spans.
+    The slide defaults to the ladder's grain and must divide it.
+    """
+    by_label = (F.expr(f"struct('{label}' AS window_label, over_{label} AS trailing)") for label in ladder.labels)
+    return (
+        sliding_moments(ticks, ladder, slide_seconds or ladder.grain)
+        .select("symbol", "window_end", F.inline(F.array(*by_label)))
+        .where(F.isnotnull("trailing"))
+        .select(*WINDOW_KEY, *moments.as_stats("trailing"))
+    )
+
+
+def sliding_moments(ticks: DataFrame, ladder: Ladder, slide: int) -> DataFrame:
+    """One row per symbol and ``window_end``, with the moments ``over_<label>`` of each rung's window that ends then.
+
+    A longer window is merged from two shorter ones that lie end to end, so the work grows with the
+    logarithm of the slides it spans.
     """
-    slide = slide_seconds or ladder.grain
     if ladder.grain % slide:
         raise ValueError(f"a slide of {slide} seconds does not divide every window length")
     spans = {label: seconds // slide for label, seconds in zip(ladder.labels, ladder.lengths)}
-    rows, in_block = _slide_grid(ticks, slide, max(spans.values())), Window.partitionBy("symbol", "block").orderBy("slot")
+    rows = _slide_grid(ticks, slide, max(spans.values()))
+    in_block = Window.partitionBy("symbol", "block").orderBy("slot")
 
     known = [1]
     for span in spans.values():
@@ -131,12 +145,10 @@ def sliding_stats(ticks: DataFrame, ladder: Ladder = STANDARD, slide_seconds: in
             rows = rows.withColumn("earlier", F.lag(f"last_{extra}", longest).over(in_block))
             rows = rows.withColumn(f"last_{known[-1]}", moments.combine("earlier", f"last_{longest}"))
 
-    by_label = ", ".join(f"struct('{label}' AS window_label, last_{span} AS trailing)" for label, span in spans.items())
-    return (
-        rows.where("slot >= block")
-        .selectExpr("symbol", f"timestamp_seconds((slot + 1) * {slide}) AS window_end", f"inline(array({by_label}))")
-        .where(F.isnotnull("trailing"))
-        .select(*WINDOW_KEY, *moments.as_stats("trailing"))
+    return rows.where("slot >= block").selectExpr(
+        "symbol",
+        f"timestamp_seconds((slot + 1) * {slide}) AS window_end",
+        *(f"last_{span} AS over_{label}" for label, span in spans.items()),
     )
 
 

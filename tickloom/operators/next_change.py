@@ -41,9 +41,14 @@ def next_change(ticks: DataFrame, horizon_seconds: int = HORIZON_SECONDS) -> Dat
     Where nothing matches within the horizon, inclusive, the wait is the horizon and ``found_higher``
     or ``found_lower`` is false.
     """
-    windows = (f"nvl(({side}_micros + 500) DIV 1000 / 1000, {horizon_seconds}) AS {side}_window" for side in SIDES)
-    found = (f"{side}_micros IS NOT NULL AS found_{side}" for side in SIDES)
-    return next_ticks(ticks, horizon_seconds).selectExpr("tick_id", "symbol", "event_time", *windows, *found)
+    found = (F.isnotnull(f"{side}_micros").alias(f"found_{side}") for side in SIDES)
+    matched = next_ticks(ticks, horizon_seconds)
+    return matched.select("tick_id", "symbol", "event_time", *wait_windows(horizon_seconds), *found)
+
+
+def wait_windows(horizon_seconds: int) -> list[Column]:
+    """The ``higher_window`` and ``lower_window`` of a row of ``next_ticks``."""
+    return [F.expr(f"nvl(({side}_micros + 500) DIV 1000 / 1000, {horizon_seconds}) AS {side}_window") for side in SIDES]
 
 
 def next_ticks(

@@ -7,53 +7,70 @@ worked out in memory; the others go through an exact method that holds no window
 from __future__ import annotations
 
 from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tickloom.functions import moments
 from tickloom.functions.arrays import sorted_median
 from tickloom.functions.numbers import standard_score
 from tickloom.functions.times import window_end
 from tickloom.ladder import STANDARD, Ladder
-from tickloom.operators.moving import STATS_COLUMNS, in_windows
+from tickloom.operators.moving import STATS_COLUMNS, group_by_cell, in_windows, roll_up
 from tickloom.operators.zscore import opening_prices
-from tickloom.plans.arrow import with_columns
 from tickloom.plans.quantiles import Quantile
-from tickloom.plans.sampling import split_crowded
+from tickloom.plans.sampling import crowded_groups, split_crowded
 from tickloom.plans.scratch import materialize
 from tickloom.schemas import WINDOW_KEY
 
 # Scales the median absolute deviation to the standard deviation of a normal distribution.
 MAD_TO_SIGMA = 1.4826
 
-_CLIP_KEY = ["symbol", "end_second"]
-_CLIPPED = (
-    "symbol string, end_second bigint, rounds int, kept_count bigint, removed_count bigint, "
-    "avg_price double, std_price double"
+_CLIP_KEY = ["symbol", "window_end"]
+_CLIPPED = pa.struct(
+    {
+        "rounds": pa.int32(),
+        "kept_count": pa.int64(),
+        "removed_count": pa.int64(),
+        "avg_price": pa.float64(),
+        "std_price": pa.float64(),
+    }
 )
 
 
 def robust_zscores(ticks: DataFrame, ladder: Ladder = STANDARD) -> DataFrame:
     """Score the second after each window by the window's exact median and median absolute deviation."""
-    prices = in_windows(ticks, ladder).select(*WINDOW_KEY, "price")
-    ordinary, crowded = split_crowded(prices, WINDOW_KEY)
-    centres = _centres_in_memory(ordinary)
-    if crowded is not None:
-        centres = centres.unionByName(_centres_by_ranking(crowded))
+    prices = in_windows(ticks, ladder)
+    crowded = crowded_groups(prices, WINDOW_KEY)
+    centres = _centres_in_memory(ticks, ladder, crowded)
+    if crowded:
+        centres = centres.unionByName(_centres_by_ranking(prices.where(F.xxhash64(*WINDOW_KEY).isin(crowded))))
     score = standard_score("price", "median_price", F.col("mad_price") * MAD_TO_SIGMA)
     return centres.join(opening_prices(ticks, ladder.grain), ["symbol", "window_end"]).select(
         *WINDOW_KEY, "price", "median_price", "mad_price", score.alias("robust_zscore")
     )
 
 
-def _centres_in_memory(prices: DataFrame) -> DataFrame:
+def _centres_in_memory(ticks: DataFrame, ladder: Ladder, crowded: list[int]) -> DataFrame:
+    """The centres of the windows that are not ``crowded``, from prices gathered once per cell of the ladder's grain.
+
+    A cell is gathered only if it lies in such a window, which bounds its size too.
+    """
+    windows = (
+        F.xxhash64("symbol", F.lit(label), window_end("event_time", seconds))
+        for label, seconds in zip(ladder.labels, ladder.lengths)
+    )
+    wanted = ticks.where(reduce(or_, (~window.isin(crowded) for window in windows)))
+    cells = group_by_cell(wanted, ladder.grain).agg(F.collect_list("price").alias("prices"))
+    gathered = F.flatten(F.collect_list(F.when(~F.xxhash64(*WINDOW_KEY).isin(crowded), F.col("prices"))))
     distances = F.transform("prices", lambda price: F.abs(price - F.col("median_price")))
     return (
-        prices.groupBy(*WINDOW_KEY)
-        .agg(F.sort_array(F.collect_list("price")).alias("prices"))
+        roll_up(cells, ladder, F.sort_array(gathered).alias("prices"))
+        .where(F.size("prices") > 0)
         .withColumn("median_price", sorted_median(F.col("prices")))
         .withColumn("distances", F.sort_array(distances))
         .select(*WINDOW_KEY, "median_price", sorted_median(F.col("distances")).alias("mad_price"))
@@ -63,7 +80,7 @@ def _centres_in_memory(prices: DataFrame) -> DataFrame:
 def _centres_by_ranking(prices: DataFrame) -> DataFrame:
     levels, weight = materialize(prices.groupBy(*WINDOW_KEY, "price").count()), F.col("count")
     medians = Quantile(F.col("price")).by_ranking(levels, WINDOW_KEY, "median_price", weight)
-    # One row per crowded window, and split_crowded bounds their number.
+    # One row per crowded window, and crowded_groups bounds their number.
     centred = levels.join(F.broadcast(medians), list(WINDOW_KEY))
     distance = Quantile(F.expr("abs(price - median_price)"))
     return distance.by_ranking(centred, [*WINDOW_KEY, "median_price"], "mad_price", weight)
@@ -75,41 +92,39 @@ def sigma_clipped_stats(ticks: DataFrame, window_seconds: int = 900, sigmas: flo
     Scores are compared at 6 decimals, so that a price exactly on the limit stays.
     ``rounds`` counts the passes that removed something.
     """
-    prices = ticks.select("symbol", F.unix_seconds(window_end("event_time", window_seconds)).alias("end_second"), "price")
+    if sigmas < 1:
+        raise ValueError("a limit below one standard deviation could remove all prices of a window")
+    prices = ticks.select("symbol", window_end("event_time", window_seconds).alias("window_end"), "price")
     ordinary, crowded = split_crowded(prices, _CLIP_KEY)
     clipped = _clip_in_memory(ordinary, sigmas)
-    if crowded is not None:
-        clipped = clipped.unionByName(_clip_by_passes(crowded, sigmas))
-    return clipped.withColumn("end_second", F.timestamp_seconds("end_second")).withColumnRenamed("end_second", "window_end")
+    return clipped if crowded is None else clipped.unionByName(_clip_by_passes(crowded, sigmas))
 
 
 def _clip_in_memory(prices: DataFrame, sigmas: float) -> DataFrame:
-    def clip(window: pa.Table) -> pa.Table:
-        kept, passes = window["price"].to_numpy(), 0
-        while varies := kept.min() < kept.max():
-            mean, std = kept.mean(), kept.std(ddof=1)
-            inside = np.round(np.abs(kept - mean) / std, 6) <= sigmas
-            if inside.all():
-                break
-            kept, passes = kept[inside], passes + 1
-        if not varies:
-            mean, std = kept[0], 0.0 if len(kept) > 1 else None
-        return with_columns(
-            window.select(_CLIP_KEY).slice(0, 1),
-            rounds=pa.array([passes], pa.int32()),
-            kept_count=[len(kept)],
-            removed_count=[len(window) - len(kept)],
-            avg_price=[mean],
-            std_price=pa.array([std], pa.float64()),
-        )
+    @F.arrow_udf(from_arrow_type(_CLIPPED))
+    def clip(windows: pa.Array) -> pa.Array:
+        return pa.array([_clip(window.values.to_numpy(), sigmas) for window in windows], _CLIPPED)
+
+    windows = prices.groupBy(*_CLIP_KEY).agg(F.collect_list("price").alias("prices"))
+    return windows.withColumn("clipped", clip("prices")).select(*_CLIP_KEY, "clipped.*")
+
 
-    return prices.groupBy(*_CLIP_KEY).applyInArrow(clip, _CLIPPED)
+def _clip(prices: np.ndarray, sigmas: float) -> tuple:
+    """The fields of ``_CLIPPED`` for one window."""
+    kept, passes = prices, 0
+    while kept.min() < kept.max():
+        mean, std = kept.mean(), kept.std(ddof=1)
+        inside = np.round(np.abs(kept - mean) / std, 6) <= sigmas
+        if inside.all():
+            return passes, len(kept), len(prices) - len(kept), mean, std
+        kept, passes = kept[inside], passes + 1
+    return passes, len(kept), len(prices) - len(kept), kept[0], 0.0 if len(kept) > 1 else None
 
 
 def _clip_by_passes(prices: DataFrame, sigmas: float) -> DataFrame:
     """Clip all windows together, on their distinct prices. A window leaves the loop once nothing is removed.
 
-    What is broadcast has one row per crowded window, and ``split_crowded`` bounds their number.
+    What is broadcast has one row per crowded window, and ``crowded_groups`` bounds their number.
     """
     levels = materialize(prices.groupBy(*_CLIP_KEY, "price").count())
     totals = levels.groupBy(*_CLIP_KEY).agg(F.sum("count").alias("total"))

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from tickloom.functions.numbers import unsigned_zero
 from tickloom.functions.times import HOUR
 from tickloom.ladder import Ladder
-from tickloom.operators.moving import group_by_cell, in_windows
+from tickloom.operators.moving import group_by_cell, roll_up
 from tickloom.schemas import WINDOW_KEY
 
 LONG_WINDOWS = Ladder.of("15m", "30m", "1h")
 
-# Estimated quantiles are off by at most one part in this many of the ranks.
-QUANTILE_ACCURACY = 500
+# A KLL sketch of this size misses a quantile's rank by about 0.1 per cent of the rows.
+QUANTILE_SKETCH_SIZE = 1024
 # 2 ** 14 registers give a standard error below one per cent.
 HLL_REGISTER_BITS = 14
 
@@ -25,13 +25,14 @@ def price_quantiles(
     ticks: DataFrame, ladder: Ladder = LONG_WINDOWS, percents: Sequence[int] = (5, 25, 50, 75, 95)
 ) -> DataFrame:
     """Per symbol and window, the exact ``tick_count`` and estimated quantiles ``p05``, ``p25`` and so on."""
-    estimates = F.percentile_approx("price", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
-    return (
-        in_windows(ticks, ladder)
-        .groupBy(*WINDOW_KEY)
-        .agg(F.count("*").alias("tick_count"), estimates.alias("estimates"))
-        .selectExpr(*WINDOW_KEY, "tick_count", *(f"estimates[{i}] AS p{p:02d}" for i, p in enumerate(percents)))
+    cells = group_by_cell(ticks, ladder.grain).agg(
+        F.count("*").alias("tick_count"), F.kll_sketch_agg_double("price", QUANTILE_SKETCH_SIZE).alias("sketch")
     )
+    merged = F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE)
+    estimates = F.kll_sketch_get_quantile_double(merged, F.lit([percent / 100 for percent in percents]))
+    windows = roll_up(cells, ladder, F.sum("tick_count").alias("tick_count"), estimates.alias("estimates"))
+    named = (F.col("estimates")[index].alias(f"p{percent:02d}") for index, percent in enumerate(percents))
+    return windows.select(*WINDOW_KEY, "tick_count", *named)
 
 
 def price_levels(ticks: DataFrame) -> DataFrame:

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.defaults import HORIZON_SECONDS
-from tickloom.functions.times import MICROS, floor_time, micros_between, seconds_into, window_end
+from tickloom.functions.times import MICROS, micros_between, window_end
 from tickloom.ladder import STANDARD, Ladder
 from tickloom.operators.next_change import SIDES, comes_first, next_ticks
-from tickloom.operators.ticks import TICK_COLUMNS, tick_pieces
-from tickloom.operators.zscore import zscores
+from tickloom.operators.ticks import tick_pieces
+from tickloom.operators.zscore import window_scores
 
 
 def wait_summary(ticks: DataFrame, window_seconds: int = 300, horizon_seconds: int = HORIZON_SECONDS) -> DataFrame:
@@ -23,7 +23,7 @@ def wait_summary(ticks: DataFrame, window_seconds: int = 300, horizon_seconds: i
         .groupBy("symbol", window_end("event_time", window_seconds).alias("window_end"))
         .agg(
             F.count("*").alias("tick_count"),
-            *_first_counts(),
+            *(F.count_if(comes_first(side)).alias(f"{side}_first") for side in SIDES),
             F.count_if(F.isnull("higher_micros") & F.isnull("lower_micros")).alias("unchanged"),
             *mean_waits,
         )
@@ -65,21 +65,12 @@ def wait_survival(ticks: DataFrame, horizon_seconds: int = HORIZON_SECONDS) -> D
 
 def moves_by_zscore(ticks: DataFrame, ladder: Ladder = STANDARD, horizon_seconds: int = HORIZON_SECONDS) -> DataFrame:
     """Per window label and whole z-score band from -4 to 3, which way the scored ticks moved next."""
-    outcomes = (
-        next_ticks(ticks, horizon_seconds)
-        .where(seconds_into("event_time", ladder.grain) == 0)
-        .groupBy("symbol", floor_time("event_time", 1).alias("window_end"))
-        .agg(F.count("*").alias("case_count"), *_first_counts())
-    )
-    scores = zscores(ticks.select(*TICK_COLUMNS).distinct(), ladder).where(F.isnotnull("zscore_price"))
+    cases = {"case_count": F.lit(1)} | {f"{side}_first": comes_first(side).cast("int") for side in SIDES}
     band = F.expr("int(greatest(-4, least(3, floor(round(zscore_price, 6)))))")
     return (
-        scores.join(outcomes, ["symbol", "window_end"])
+        window_scores(next_ticks(ticks, horizon_seconds), ladder, **cases)
+        .where(F.isnotnull("zscore_price"))
         .groupBy("window_label", band.alias("z_band"))
-        .agg(*(F.sum(count).alias(count) for count in ("case_count", "higher_first", "lower_first")))
+        .agg(*(F.sum(name).alias(name) for name in cases))
         .withColumn("undecided", F.expr("case_count - higher_first - lower_first"))
     )
-
-
-def _first_counts() -> list[Column]:
-    return [F.count_if(comes_first(side)).alias(f"{side}_first") for side in SIDES]

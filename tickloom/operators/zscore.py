@@ -52,37 +52,45 @@ def scored_only(windows: DataFrame) -> DataFrame:
     return windows.where(F.isnotnull("price")).select(*WINDOW_KEY, "price", "avg_price", "std_price", "zscore_price")
 
 
-def window_scores(ticks: DataFrame, ladder: Ladder = STANDARD, bucket_seconds: int = 1) -> DataFrame:
+def window_scores(ticks: DataFrame, ladder: Ladder = STANDARD, bucket_seconds: int = 1, **totals: Column) -> DataFrame:
     """``moving_stats`` with the next bucket's mean ``price`` and its ``zscore_price``, null if it has no tick.
 
+    ``totals`` are further values to sum over that bucket's ticks.
+
     A tick in the first bucket of a window also joins the group of the window before, as a follower.
     That takes one read of the ticks and no join, and in a stream a single stateful operator.
     """
     if not 0 < bucket_seconds <= ladder.grain:
         raise ValueError(f"the bucket must last from 1 to {ladder.grain} seconds, the grain of the ladder")
-    windows = (_followed_in_stream if ticks.isStreaming else _followed_in_table)(ticks, ladder, bucket_seconds)
+    windows = (_followed_in_stream if ticks.isStreaming else _followed_in_table)(ticks, ladder, bucket_seconds, totals)
     return windows.where("tick_count > 0").withColumn("zscore_price", standard_score("price", "avg_price", "std_price"))
 
 
-def _followed_in_stream(ticks: DataFrame, ladder: Ladder, bucket_seconds: int) -> DataFrame:
-    length, follows, price = F.col("window_seconds"), F.col("follows"), F.col("price")
+def _followed_in_stream(ticks: DataFrame, ladder: Ladder, bucket_seconds: int, totals: dict[str, Column]) -> DataFrame:
+    length, follows = F.col("window_seconds"), F.col("follows")
     rows = _with_follower(in_windows(ticks, ladder), seconds_into("event_time", length) < bucket_seconds)
-    rows = rows.withColumn("window_end", F.when(follows, floor_time("event_time", length)).otherwise(F.col("window_end")))
-    return group_by_window(rows).agg(*price_stats(F.when(~follows, price)), F.avg(F.when(follows, price)).alias("price"))
+    rows = rows.withColumn("window_end", F.coalesce(F.when(follows, floor_time("event_time", length)), "window_end"))
+    return group_by_window(rows).agg(*price_stats(F.when(~follows, F.col("price"))), *_of_bucket(follows, totals))
 
 
-def _followed_in_table(ticks: DataFrame, ladder: Ladder, bucket_seconds: int) -> DataFrame:
-    """A follower is a cell's opening price, moved back into the cell before and emptied of its ticks."""
-    opening = F.avg(F.when(seconds_into("event_time", ladder.grain) < bucket_seconds, F.col("price")))
-    cells = group_by_cell(ticks, ladder.grain).agg(*price_stats(), opening.alias("price"))
+def _followed_in_table(ticks: DataFrame, ladder: Ladder, bucket_seconds: int, totals: dict[str, Column]) -> DataFrame:
+    """A follower is a cell's opening bucket, moved back into the cell before and emptied of its ticks."""
+    opens, bucket_columns = seconds_into("event_time", ladder.grain) < bucket_seconds, ["price", *totals]
+    cells = group_by_cell(ticks, ladder.grain).agg(*price_stats(), *_of_bucket(opens, totals))
     parts = _with_follower(cells, F.isnotnull("price")).selectExpr(
         "symbol",
         f"timestamp_seconds(unix_seconds(event_time) - if(follows, {ladder.grain}, 0)) AS event_time",
-        "if(follows, price, NULL) AS price",
+        *(f"if(follows, {name}, NULL) AS {name}" for name in bucket_columns),
         *(f"if(follows, NULL, {name}) AS {name}" for name in STATS_COLUMNS),
     )
-    at_end = F.when(add_seconds("event_time", ladder.grain) == F.col("window_end"), F.col("price"))
-    return roll_up(parts, ladder, *moments.merged_stats(), F.max(at_end).alias("price"))
+    at_end = add_seconds("event_time", ladder.grain) == F.col("window_end")
+    followers = (F.max(F.when(at_end, F.col(name))).alias(name) for name in bucket_columns)
+    return roll_up(parts, ladder, *moments.merged_stats(), *followers)
+
+
+def _of_bucket(in_bucket: Column, totals: dict[str, Column]) -> list[Column]:
+    sums = (F.sum(F.when(in_bucket, value)).alias(name) for name, value in totals.items())
+    return [F.avg(F.when(in_bucket, F.col("price"))).alias("price"), *sums]
 
 
 def _with_follower(rows: DataFrame, condition: Column) -> DataFrame:

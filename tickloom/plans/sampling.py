@@ -52,15 +52,19 @@ def take_sample(frame: DataFrame) -> Sample:
     return Sample(list(zip(*rows.to_pydict().values())), per_piece)
 
 
-def split_crowded(frame: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of the groups that fit in a task, and those of the other groups (``None`` if all fit).
+def crowded_groups(frame: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The ``xxhash64`` of the keys of each group that does not fit in a task.
 
-    There are at most ``MAX_PIECES`` of the latter, since each takes up more than one piece's share of the sample.
+    There are at most ``MAX_PIECES`` of them, since each takes up more than one piece's share of the sample.
     """
-    fingerprint = f"xxhash64({', '.join(keys)})"
-    sample = take_sample(frame.selectExpr(fingerprint))
-    crowded = [f"{group}L" for (group,), size in Counter(sample.rows).items() if size > sample.per_piece]
+    sample = take_sample(frame.select(F.xxhash64(*keys)))
+    return [group for (group,), size in Counter(sample.rows).items() if size > sample.per_piece]
+
+
+def split_crowded(frame: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups that fit in a task, and those of the ``crowded_groups`` (``None`` if all fit)."""
+    crowded = crowded_groups(frame, keys)
     if not crowded:
         return frame, None
-    is_crowded = F.expr(f"{fingerprint} IN ({', '.join(crowded)})")
+    is_crowded = F.xxhash64(*keys).isin(crowded)
     return frame.where(~is_crowded), frame.where(is_crowded)

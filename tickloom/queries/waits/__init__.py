@@ -32,7 +32,7 @@ def stream_next_change_early(spark: SparkSession, data_dir: str) -> DataFrame:
     updates, table = TopicFolder(f"{out}/updates"), waits_table(f"{out}/answers")
     quarantine = message_quarantine(f"{out}/quarantine")
     publish_early_waits(spark, inputs.topic(data_dir, "tick_messages"), updates, table, quarantine, options).run()
-    return table.read(spark).withColumnsRenamed({"tick_id": "message_id", "event_time": "timestamp"})
+    return table.read(spark).drop("price").withColumnsRenamed({"tick_id": "message_id", "event_time": "timestamp"})
 
 
 def next_change_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,4 +31,3 @@ DOCUMENT = (
 FEED_SESSION = "symbol string, first_tick_at timestamp, last_tick_at timestamp, tick_count bigint, avg_price double"
 PRICED_STATS = f"message_id bigint, timestamp timestamp, symbol string, price double, stats {STATS_ENTRIES}"
 UNSCORED_STATS = "message_id bigint, symbol string, window_end timestamp, entry_count int"
-NEXT_CHANGE = "tick_id bigint, symbol string, event_time timestamp, higher_window double, lower_window double"

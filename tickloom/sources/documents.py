@@ -16,7 +16,13 @@ from tickloom.ladder import STANDARD, Ladder
 from tickloom.plans.scratch import cached
 from tickloom.schemas import DOCUMENT
 from tickloom.sources.base import Sink
-from tickloom.sources.folders import Folder
+from tickloom.sources.folders import Folder, declared_columns
+
+_MONGO_NAMES = {"score_time": "timestamp", "window_label": "window"}
+_MONGO_DOCUMENT = (
+    "_id string, document_id bigint, timestamp string, symbol string, window string, "
+    "zscore_price double, inserted_at timestamp"
+)
 
 
 class DocumentStore(Sink):
@@ -53,6 +59,7 @@ class DocumentFolder(DocumentStore):
 class MongoCollections(DocumentStore):
     """A MongoDB collection per rung, through version 10 of the MongoDB Spark connector.
 
+    Documents keep the field names of the messages: ``timestamp``, ``symbol``, ``window`` and ``zscore_price``.
     ``_id`` derives from the document, so a replay replaces what the failed attempt wrote.
     """
 
@@ -64,17 +71,23 @@ class MongoCollections(DocumentStore):
 
     def read(self, spark: SparkSession) -> DataFrame:
         collections = (
-            spark.read.format(self.connector).schema(DOCUMENT).options(**self._options(label)).load()
+            spark.read.format(self.connector).schema(_MONGO_DOCUMENT).options(**self._options(label)).load()
             for label in self.ladder.labels
         )
-        return with_collection(reduce(DataFrame.unionByName, collections), self.prefix)
+        documents = (
+            reduce(DataFrame.unionByName, collections)
+            .withColumnsRenamed({stored: name for name, stored in _MONGO_NAMES.items()})
+            .withColumn("document_id", F.coalesce("document_id", F.xxhash64("_id")))
+        )
+        return with_collection(declared_columns(documents, DOCUMENT), self.prefix)
 
     def write(self, rows: DataFrame, batch: str) -> None:
         identity = F.concat_ws("/", "score_time", "symbol", F.col("document_id").cast("string"))
-        with cached(rows.select(identity.alias("_id"), *StructType.fromDDL(DOCUMENT).names)) as documents:
+        documents = declared_columns(rows, DOCUMENT).withColumn("_id", identity).withColumnsRenamed(_MONGO_NAMES)
+        with cached(documents):
             for label in self.ladder.labels:
-                writer = documents.where(F.col("window_label") == label).write.format(self.connector)
-                writer.options(**self._options(label), operationType="replace", upsertDocument=True).mode("append").save()
+                writer = documents.where(F.col("window") == label).write.format(self.connector).mode("append")
+                writer.options(**self._options(label), operationType="replace", upsertDocument=True).save()
 
     def _options(self, label: str) -> dict[str, str]:
         return {"connection.uri": self.uri, "database": self.database, "collection": self.prefix + label}

@@ -18,80 +18,83 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
         self._spark = spark
-        self._handle = spark._jvm.org.apache.hadoop.fs.Path(path)
-        self._files = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.handle = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self.files = self.handle.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
         return Location(self._spark, f"{self.path}/{name}")
 
     def exists(self) -> bool:
-        return self._files.exists(self._handle)
+        return self.files.exists(self.handle)
 
     def is_file(self) -> bool:
-        return self._files.isFile(self._handle)
+        return self.files.isFile(self.handle)
 
     def is_mounted(self) -> bool:
         """Whether the path is reached through the operating system, not through a storage client."""
-        return self._files.getUri().getScheme() == "file"
+        return self.files.getUri().getScheme() == "file"
 
     def make_folder(self) -> None:
-        self._files.mkdirs(self._handle)
+        self.files.mkdirs(self.handle)
 
     def names(self, prefix: str) -> list[str]:
         """The sorted names in this folder that start with ``prefix``; none if the folder does not exist."""
         if not self.exists():
             return []
-        names = (status.getPath().getName() for status in self._files.listStatus(self._handle))
+        names = (status.getPath().getName() for status in self.files.listStatus(self.handle))
         return sorted(name for name in names if name.startswith(prefix))
 
     def move_to(self, target: Location) -> None:
-        self._files.mkdirs(target._handle.getParent())
-        if not self._files.rename(self._handle, target._handle):
+        self.files.mkdirs(target.handle.getParent())
+        if not self.files.rename(self.handle, target.handle):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+
+class WrittenFolder:
+    """A folder that holds nothing but the rows it was created with. Only such folders are ever removed."""
+
+    def __init__(self, rows: DataFrame, root: str, partition_by: Sequence[str], file_format: str):
+        """Write the rows to a new place under ``root`` that readers skip."""
+        self.location = Location(rows.sparkSession, f"{root}/_staging/{uuid.uuid4().hex}")
+        rows.write.format(file_format).partitionBy(*partition_by).save(self.location.path)
+
+    def move_to(self, target: Location) -> None:
+        self.location.move_to(target)
+        self.location = target
+
     def discard(self) -> None:
-        """Remove a folder that this run has made."""
-        self._files.delete(self._handle, True)
+        self.location.files.delete(self.location.handle, True)
 
 
 def folder_name(column: str, value: str) -> str:
     return f"{column}={quote(value, safe='')}"
 
 
-def publish(
-    rows: DataFrame, root: str, target: str, partition_by: Sequence[str] = (), file_format: str = "parquet"
-) -> bool:
-    """Write the rows as the folder ``root/target``. If that exists it stays as it is, and the result is false."""
-    staging = _stage(rows, root, partition_by, file_format)
+def publish(rows: DataFrame, root: str, target: str, partition_by: Sequence[str] = ()) -> WrittenFolder | None:
+    """Write the rows as the Parquet folder ``root/target``. If that exists it stays, and the result is ``None``.
+
+    Even then the rows are consumed, because a stateful stream saves its state only if they are.
+    """
+    written = WrittenFolder(rows, root, partition_by, "parquet")
     destination = Location(rows.sparkSession, f"{root}/{target}")
     if destination.exists():
-        staging.discard()
-        return False
-    staging.move_to(destination)
-    return True
+        written.discard()
+        return None
+    written.move_to(destination)
+    return written
 
 
-def publish_per_partition(rows: DataFrame, root: str, target: str, partition_by: Sequence[str], file_format: str) -> None:
-    """Write each partition's rows as the folder ``root/<partition>/target``, unless that exists.
+def publish_partitions(rows: DataFrame, root: str, partition_by: Sequence[str], file_format: str) -> None:
+    """Write the rows to those partition folders of ``root`` that do not exist yet.
 
     A second call with the same rows completes an interrupted one.
     """
-    staging = _stage(rows, root, partition_by, file_format)
-    for partition in list(_partitions(staging, partition_by)):
-        destination = Location(rows.sparkSession, f"{root}/{partition}/{target}")
+    written = WrittenFolder(rows, root, partition_by, file_format)
+    for partition in list(_partitions(written.location, partition_by)):
+        destination = Location(rows.sparkSession, f"{root}/{partition}")
         if not destination.exists():
-            (staging / partition).move_to(destination)
-    staging.discard()
-
-
-def _stage(rows: DataFrame, root: str, partition_by: Sequence[str], file_format: str) -> Location:
-    """Write to a new folder that readers skip.
-
-    Even a replayed batch is written, because a stateful stream saves its state only if all rows are consumed.
-    """
-    path = f"{root}/_staging/{uuid.uuid4().hex}"
-    rows.write.format(file_format).partitionBy(*partition_by).save(path)
-    return Location(rows.sparkSession, path)
+            (written.location / partition).move_to(destination)
+    written.discard()
 
 
 def _partitions(folder: Location, columns: Sequence[str]) -> Iterator[str]:

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from tickloom.options import StreamOptions
 from tickloom.sources.base import Sink
-from tickloom.sources.files import Location, folder_name, publish, publish_per_partition
+from tickloom.sources.files import Location, publish, publish_partitions
 
 _FILE_MILLIS = "unix_millis(_metadata.file_modification_time)"
 
@@ -28,6 +28,10 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(1).select(F.inline(F.array().cast(f"array<struct<{schema}>>"))).limit(0)
 
 
+def declared_columns(rows: DataFrame, schema: str) -> DataFrame:
+    return rows.select(*StructType.fromDDL(schema).names)
+
+
 @dataclass(frozen=True)
 class Folder(Sink):
     """Files with a declared ``schema``, optionally in subfolders by column values. No batch is stored twice.
@@ -44,20 +48,17 @@ class Folder(Sink):
     def write(self, rows: DataFrame, batch: str) -> None:
         if Location(rows.sparkSession, f"{self.path}/_spark_metadata").exists():
             raise ValueError(f"{self.path} belongs to a streaming file sink; its readers would not see this batch")
-        rows, target = self._declared_columns(rows), folder_name("batch", batch)
-        if self.partition_by:
-            publish_per_partition(rows, self.path, target, self.partition_by, self.file_format)
-        else:
-            publish(rows, self.path, target, file_format=self.file_format)
+        named = declared_columns(rows, self.schema).withColumn("batch", F.lit(batch))
+        publish_partitions(named, self.path, [*self.partition_by, "batch"], self.file_format)
 
     def stream_writer(self, stream: DataFrame) -> DataStreamWriter:
-        writer = self._declared_columns(stream).writeStream.format(self.file_format)
+        writer = declared_columns(stream, self.schema).writeStream.format(self.file_format)
         return writer.partitionBy(*self.partition_by).option("path", self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
         if not Location(spark, self.path).exists():
             return no_rows(spark, self.schema)
-        return self._declared_columns(self._files(spark))
+        return declared_columns(self._files(spark), self.schema)
 
     def read_stream(self, spark: SparkSession, options: StreamOptions, tolerate_loss: bool = False) -> DataFrame:
         """The rows of the files as they appear. With ``tolerate_loss``, go on if a file vanishes before it is read."""
@@ -70,15 +71,12 @@ class Folder(Sink):
         stream = reader.option("recursiveFileLookup", not self.partition_by).load(self._stream_path(spark))
         if options.first_offsets == "latest":
             stream = stream.where(F.expr(_FILE_MILLIS) > self._newest_file_at_first_start(spark, options.checkpoint))
-        return self._declared_columns(stream)
+        return declared_columns(stream, self.schema)
 
     def _files(self, spark: SparkSession) -> DataFrame:
         reader = spark.read.format(self.file_format).schema(self.schema)
         return reader.option("recursiveFileLookup", not self.partition_by).load(self.path)
 
-    def _declared_columns(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*StructType.fromDDL(self.schema).names)
-
     def _stream_path(self, spark: SparkSession) -> str:
         location = Location(spark, self.path)
         if location.is_file():

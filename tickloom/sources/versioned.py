@@ -8,15 +8,17 @@ from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from tickloom.plans.latest import latest_rows
 from tickloom.sources.base import Sink, new_batch_name
 from tickloom.sources.files import Location, folder_name, publish
-from tickloom.sources.folders import no_rows
+from tickloom.sources.folders import declared_columns, no_rows
 
 Merge = Callable[[DataFrame], DataFrame]
 
+# Upserts have level 0, and folding raises the level by one. This one is never reached that way.
+_SNAPSHOT_LEVEL = 99
+
 
 def last_write_wins(*keys: str) -> Merge:
     return lambda rows: latest_rows(rows, keys, ["version"])
@@ -24,76 +26,83 @@ def last_write_wins(*keys: str) -> Merge:
 
 class _Version(NamedTuple):
     number: int
-    kind: str
+    level: int
     batch: str
 
     @classmethod
     def of_folder(cls, name: str) -> _Version:
-        number, kind, batch = unquote(name.removeprefix("version=")).split("-", 2)
-        return cls(int(number), kind, batch)
+        number, level, batch = unquote(name.removeprefix("version=")).split("-", 2)
+        return cls(int(number), int(level), batch)
 
     @property
     def folder(self) -> str:
-        return folder_name("version", f"{self.number:010d}-{self.kind}-{self.batch}")
+        return folder_name("version", f"{self.number:010d}-{self.level}-{self.batch}")
+
+    def supersedes(self, older: _Version) -> bool:
+        return self.level == _SNAPSHOT_LEVEL or self.level > older.level
 
 
 @dataclass(frozen=True)
 class VersionedTable(Sink):
-    """Numbered folders, each a full snapshot or a batch of upserts, for one writer at a time.
+    """Numbered folders with one row per key in each, for one writer at a time.
 
-    Reading applies ``merge`` to the last snapshot and the upserts since; it gets their rows with an ascending
-    ``version`` and returns one row per key. An upsert thus costs only its own rows, and appears whole
-    or not at all. After ``compact_every`` upserts they are folded into a new snapshot.
+    Reading applies ``merge``, which gets the folders' rows with an ascending ``version`` and returns one row per
+    key. An upsert thus costs only its own rows, and appears whole or not at all. Every ``fold_every`` upserts
+    are merged into one folder, and those folders likewise. That keeps the folders to read few, and a row is
+    rewritten only a logarithmic number of times however large the table grows.
     """
 
     path: str
     schema: str
     merge: Merge
     partition_by: tuple[str, ...] = ()
-    compact_every: int = 64
+    fold_every: int = 16
 
     def write(self, rows: DataFrame, batch: str) -> None:
-        """Upsert the rows, unless this batch is in the table already."""
-        self._publish(rows, "upserts", batch)
-        if sum(version.kind == "upserts" for version in self._live(rows.sparkSession)) >= self.compact_every:
-            self.replace(self.read(rows.sparkSession), new_batch_name())
+        """Upsert these rows, one per key, unless this batch is in the table already."""
+        spark, level = rows.sparkSession, 0
+        self._publish(rows, level, batch)
+        while len(small := [version for version in self._live(spark) if version.level <= level]) >= self.fold_every:
+            level += 1
+            self._publish(self._merged(spark, small), level, new_batch_name())
 
     def replace(self, rows: DataFrame, batch: str) -> None:
         """Make these rows, one per key, the whole table, unless this batch is in it already."""
-        self._publish(rows, "snapshot", batch)
+        self._publish(rows, _SNAPSHOT_LEVEL, batch)
 
     def has(self, spark: SparkSession, batch: str) -> bool:
         return any(version.batch == batch for version in self._versions(spark))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        live = self._live(spark)
-        if not live:
-            return no_rows(spark, self.schema)
-        reader = spark.read.schema(f"{self.schema}, version string").option("basePath", self.path)
-        rows = reader.parquet(*(f"{self.path}/{version.folder}" for version in live))
-        return self._declared_columns(rows if live[-1].kind == "snapshot" else self.merge(rows))
+        return self._merged(spark, self._live(spark))
 
     def superseded(self, spark: SparkSession) -> list[str]:
-        """The folders that reads no longer use, for a retention policy. ``has`` forgets the batches it removes."""
+        """The folders that neither reads nor a replay of the last upsert need, for a retention policy.
+
+        ``has`` forgets the batches whose folders are removed.
+        """
         versions = self._versions(spark)
-        return [f"{self.path}/{version.folder}" for version in versions[: _last_snapshot(versions)]]
+        needed = self._live(spark) + [version for version in versions if version.level == 0][-1:]
+        return [f"{self.path}/{version.folder}" for version in versions if version not in needed]
 
     def _versions(self, spark: SparkSession) -> list[_Version]:
         return [_Version.of_folder(name) for name in Location(spark, self.path).names("version=")]
 
     def _live(self, spark: SparkSession) -> list[_Version]:
-        versions = self._versions(spark)
-        return versions[_last_snapshot(versions) :]
+        live: list[_Version] = []
+        for version in self._versions(spark):
+            live = [older for older in live if not version.supersedes(older)] + [version]
+        return live
 
-    def _publish(self, rows: DataFrame, kind: str, batch: str) -> None:
+    def _merged(self, spark: SparkSession, versions: list[_Version]) -> DataFrame:
+        if not versions:
+            return no_rows(spark, self.schema)
+        reader = spark.read.schema(f"{self.schema}, version string").option("basePath", self.path)
+        rows = reader.parquet(*(f"{self.path}/{version.folder}" for version in versions))
+        return declared_columns(rows if len(versions) == 1 else self.merge(rows), self.schema)
+
+    def _publish(self, rows: DataFrame, level: int, batch: str) -> None:
         versions = self._versions(rows.sparkSession)
-        following = _Version(versions[-1].number + 1 if versions else 0, kind, batch)
+        following = _Version(versions[-1].number + 1 if versions else 0, level, batch)
         version = next((version for version in versions if version.batch == batch), following)
-        publish(self._declared_columns(rows), self.path, version.folder, self.partition_by)
-
-    def _declared_columns(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*StructType.fromDDL(self.schema).names)
-
-
-def _last_snapshot(versions: list[_Version]) -> int:
-    return max((index for index, version in enumerate(versions) if version.kind == "snapshot"), default=0)
+        publish(declared_columns(rows, self.schema), self.path, version.folder, self.partition_by)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.sources.files import Location, publish
+from tickloom.sources.files import WrittenFolder, publish
 from tickloom.sources.folders import no_rows
 
 
@@ -19,7 +19,7 @@ class CarriedRows:
     def __init__(self, path: str, schema: str):
         self._path = path
         self._schema = schema
-        self._made_here: dict[int, Location] = {}
+        self._made_here: dict[int, WrittenFolder] = {}
 
     def before(self, spark: SparkSession, number: int) -> DataFrame:
         """What the micro-batch before this one left."""
@@ -29,7 +29,7 @@ class CarriedRows:
 
     def leave(self, rows: DataFrame, number: int) -> None:
         """Save the rows for the next micro-batch, and drop this run's table that no replay can need any more."""
-        if publish(rows, self._path, f"after-{number}"):
-            self._made_here[number] = Location(rows.sparkSession, f"{self._path}/after-{number}")
+        if written := publish(rows, self._path, f"after-{number}"):
+            self._made_here[number] = written
         if number - 2 in self._made_here:
             self._made_here.pop(number - 2).discard()

@@ -1,4 +1,9 @@
-"""Matching ticks with published statistics by symbol and second. Works on two streams or on two tables."""
+"""Matching a stream of ticks with a stream of published statistics, by symbol and second.
+
+Spark's stream-stream join keeps all rows of a key in one task, and one message may be resent any number of
+times. Here each stream waits in an aggregation of its own. They share a watermark, so a second's price and its
+messages are released in the same micro-batch, where a salted join matches them.
+"""
 
 from __future__ import annotations
 
@@ -8,47 +13,63 @@ from pyspark.sql import functions as F
 from tickloom.defaults import LATENESS_SECONDS
 from tickloom.functions.times import floor_time
 from tickloom.operators.zscore import score_entries
+from tickloom.plans.lookup import look_up
 from tickloom.streaming.windows import allow_lateness
 
 _SECOND_KEY = ["timestamp", "symbol"]
 
 
-def priced_stats(ticks: DataFrame, messages: DataFrame, lateness_seconds: int = LATENESS_SECONDS) -> DataFrame:
-    """Each decoded statistics message with the mean ``price`` of its symbol's ticks in its second (``timestamp``).
+def closed_seconds(ticks: DataFrame, messages: DataFrame, lateness_seconds: int = LATENESS_SECONDS) -> DataFrame:
+    """What is known of each ``symbol`` and second (``timestamp``), once the allowance has passed on both streams.
 
-    A message appears once the allowance has passed on both streams, and only if there is such a tick.
+    A row has either the mean ``price`` of the ticks, or the ``message_id`` and ``stats`` of one decoded message.
+    The functions below take one micro-batch of this, or all of it if the inputs are tables.
     """
-    return _join(ticks, messages, lateness_seconds, "inner").select("message_id", *_SECOND_KEY, "price", "stats")
+
+    def by_second(rows: DataFrame, *columns: str) -> DataFrame:
+        timed = rows.select(floor_time("event_time", 1).alias("timestamp"), "symbol", *columns)
+        return allow_lateness(timed, lateness_seconds, "timestamp")
+
+    prices = by_second(ticks, "price").groupBy(*_SECOND_KEY).agg(F.avg("price").alias("price"))
+    held = by_second(messages, "message_id", "stats").groupBy(*_SECOND_KEY, "message_id")
+    return prices.unionByName(held.agg(F.first("stats").alias("stats")), allowMissingColumns=True)
+
+
+def priced_stats(seconds: DataFrame) -> DataFrame:
+    """Each message of the ``closed_seconds`` whose symbol has a tick in its second, with the ``price``."""
+    return _match(seconds, "inner").select("message_id", *_SECOND_KEY, "price", "stats")
 
 
-def unscored_stats(ticks: DataFrame, messages: DataFrame, lateness_seconds: int = LATENESS_SECONDS) -> DataFrame:
+def unscored_stats(seconds: DataFrame) -> DataFrame:
     """The messages that ``priced_stats`` leaves out, with their number of entries."""
-    return (
-        _join(ticks, messages, lateness_seconds, "left")
-        .where(F.isnull("price"))
-        .selectExpr(
-            "message_id", "symbol", "timestamp AS window_end", "nvl(array_size(array_compact(stats)), 0) AS entry_count"
-        )
+    return _match(seconds, "left_anti").selectExpr(
+        "message_id", "symbol", "timestamp AS window_end", "nvl(array_size(array_compact(stats)), 0) AS entry_count"
     )
 
 
-def score_priced_stats(priced: DataFrame) -> DataFrame:
-    """``timestamp, symbol, z_scores`` from a table, or one micro-batch, of ``priced_stats``.
+def packed_zscores(seconds: DataFrame) -> DataFrame:
+    """``timestamp, symbol, z_scores`` of the ``closed_seconds``, with one score per entry of every message.
 
-    A second's price is released once, so all of the second's matches are in the same micro-batch.
+    Copies of a message travel as one row with their count, and are repeated only in the finished array.
     """
-    scores = F.struct("message_id", score_entries("stats", "price").alias("scores"))
+    distinct = _messages(seconds).groupBy(*_SECOND_KEY, "stats").agg(F.count("*").cast("int").alias("copies"))
+    scores = F.transform("messages", lambda one: F.array_repeat(score_entries(one.stats, "price"), one.copies))
     return (
-        priced.where(F.size(F.array_compact("stats")) > 0)
+        distinct.where("size(array_compact(stats)) > 0")
         .groupBy(*_SECOND_KEY)
-        .agg(F.flatten(F.sort_array(F.collect_list(scores))["scores"]).alias("z_scores"))
+        .agg(F.sort_array(F.collect_list(F.struct("stats", "copies"))).alias("messages"))
+        .join(_prices(seconds), _SECOND_KEY)
+        .select(*_SECOND_KEY, F.flatten(F.flatten(scores)).alias("z_scores"))
     )
 
 
-def _join(ticks: DataFrame, messages: DataFrame, lateness_seconds: int, how: str) -> DataFrame:
-    def by_second(rows: DataFrame, *columns: str) -> DataFrame:
-        timed = rows.select(floor_time("event_time", 1).alias("timestamp"), "symbol", *columns)
-        return allow_lateness(timed, lateness_seconds, "timestamp")
+def _match(seconds: DataFrame, how: str) -> DataFrame:
+    return look_up(_messages(seconds), _prices(seconds), _SECOND_KEY, "message_id", how)
 
-    prices = by_second(ticks, "price").groupBy(*_SECOND_KEY).agg(F.avg("price").alias("price"))
-    return by_second(messages, "message_id", "stats").join(prices, _SECOND_KEY, how)
+
+def _messages(seconds: DataFrame) -> DataFrame:
+    return seconds.where(F.isnotnull("message_id")).drop("price")
+
+
+def _prices(seconds: DataFrame) -> DataFrame:
+    return seconds.where(F.isnull("message_id")).select(*_SECOND_KEY, "price")

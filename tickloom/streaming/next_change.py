@@ -1,22 +1,21 @@
 """The waits for the next higher and lower price, one micro-batch at a time.
 
-A tick keeps waiting until the feed has moved past its horizon by more than the lateness allowance.
-Each micro-batch runs the batch operator over the waiting ticks and the new ones. The feed's newest tick
-is always among the waiting, so they also carry its clock, to the microsecond.
+Each micro-batch runs the batch operator over its new ticks and the earlier ones that these can matter to.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import MICROS
-from tickloom.operators.next_change import next_change
+from tickloom.functions.times import MICROS, add_seconds, floor_time
+from tickloom.operators.next_change import SIDES, next_ticks, wait_windows
 from tickloom.operators.ticks import TICK_COLUMNS
 
 WAITING_TICK = "tick_id bigint, symbol string, price double, event_time timestamp"
+ANSWERED_TICK = f"{WAITING_TICK}, higher_window double, lower_window double"
+
+_WINDOWS = [f"{side}_window" for side in SIDES]
 
 
 def is_settled_by(ticks: DataFrame, patience_seconds: int) -> Column:
@@ -25,31 +24,39 @@ def is_settled_by(ticks: DataFrame, patience_seconds: int) -> Column:
     return F.lit(False) if newest is None else F.unix_micros("event_time") < newest - patience_seconds * MICROS
 
 
-@dataclass(frozen=True)
-class Step:
-    """What one micro-batch does: ``ticks`` are the ``waiting`` ticks and the new ones."""
-
-    waiting: DataFrame
-    ticks: DataFrame
-    is_final: Column
-    horizon_seconds: int
-
-    @classmethod
-    def of(cls, waiting: DataFrame, new: DataFrame, horizon_seconds: int, lateness_seconds: int) -> Step:
-        ticks = waiting.unionByName(new.select(*TICK_COLUMNS))
-        return cls(waiting, ticks, is_settled_by(ticks, horizon_seconds + lateness_seconds), horizon_seconds)
-
-    def final_answers(self) -> DataFrame:
-        """The waits of the ticks that stop waiting now."""
-        return next_change(self.ticks, self.horizon_seconds).where(self.is_final)
-
-    def changed_answers(self) -> DataFrame:
-        """The waits of the new ticks, and of the waiting ticks for which the new ones make a difference."""
-        answers = next_change(self.ticks, self.horizon_seconds)
-        if self.waiting.isEmpty():
-            return answers
-        before = next_change(self.waiting, self.horizon_seconds)
-        return answers.join(before, ["tick_id", "higher_window", "lower_window"], "left_anti")
-
-    def still_waiting(self) -> DataFrame:
-        return self.ticks.where(~self.is_final)
+def answers_near(stored: DataFrame, new: DataFrame, horizon_seconds: int) -> DataFrame:
+    """The stored answers that may lie within a horizon of a new tick of their symbol, on either side.
+
+    The range of times lets the scan skip the older files.
+    """
+    first, last = (
+        F.timestamp_micros(F.lit(micros).cast("bigint"))
+        for micros in new.agg(F.unix_micros(F.min("event_time")), F.unix_micros(F.max("event_time"))).first()
+    )
+    in_range = F.col("event_time").between(add_seconds(first, -horizon_seconds), add_seconds(last, horizon_seconds))
+    block = floor_time("event_time", horizon_seconds)
+    around = F.array(*(add_seconds(block, step * horizon_seconds) for step in (-1, 0, 1)))
+    touched = new.select("symbol", F.explode(around).alias("block")).distinct()
+    return stored.where(in_range).withColumn("block", block).join(touched, touched.columns, "left_semi").drop("block")
+
+
+def changed_answers(near: DataFrame, new: DataFrame, horizon_seconds: int) -> DataFrame:
+    """The answers for the new ticks, and those of the ``answers_near`` them that they correct.
+
+    A further tick can only shorten a wait, so an old tick's own successors need not be looked at again.
+    """
+    ticks = near.select(*TICK_COLUMNS).union(new.select(*TICK_COLUMNS))
+    answers = next_ticks(ticks, horizon_seconds).select(*TICK_COLUMNS, *wait_windows(horizon_seconds))
+    if near.isEmpty():
+        return answers
+    return (
+        answers.join(near.select("tick_id", F.struct(*_WINDOWS).alias("old")), "tick_id", "left")
+        .withColumns({window: F.least(window, f"old.{window}") for window in _WINDOWS})
+        .where(~F.struct(*_WINDOWS).eqNullSafe(F.col("old")))
+        .drop("old")
+    )
+
+
+def last_answers(answers: DataFrame) -> DataFrame:
+    """Each tick's last answer, which is its shortest. Filters on the tick's own columns pass through to the scan."""
+    return answers.groupBy(*TICK_COLUMNS).agg(*(F.min(window).alias(window) for window in _WINDOWS))

@@ -21,6 +21,8 @@ STATE_SETTINGS = {
     # State spills to disk instead of filling the heap, and a commit uploads only what changed.
     "spark.sql.streaming.stateStore.providerClass": f"{_CLASSES}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in state would cost a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Sessions are merged before the shuffle, so a busy symbol's ticks never meet in one task.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.defaults import LATENESS_SECONDS
+from tickloom.functions.moments import merged_stats
 from tickloom.functions.numbers import price_stats, unsigned_zero
 from tickloom.functions.times import MICROS, micros_between, window_end
 from tickloom.ladder import STANDARD, Ladder
-from tickloom.operators.moving import group_by_window, in_windows
+from tickloom.operators.moving import group_by_cell, group_by_window, in_windows, roll_up
+from tickloom.schemas import WINDOW_KEY
 
 # Estimated delay quantiles are off by at most one part in this many of the ranks.
 DELAY_ACCURACY = 5000
@@ -20,9 +24,16 @@ def allow_lateness(stream: DataFrame, seconds: int = LATENESS_SECONDS, clock: st
     return stream.withWatermark(clock, f"{seconds} seconds")
 
 
-def open_window_stats(ticks: DataFrame, ladder: Ladder = STANDARD) -> DataFrame:
-    """For update mode: the statistics of each window so far, with the time of its last tick."""
-    return group_by_window(in_windows(ticks, ladder)).agg(*price_stats(), F.max("event_time").alias("last_tick_at"))
+def window_shares(ticks: DataFrame, ladder: Ladder = STANDARD) -> DataFrame:
+    """What one micro-batch adds to each window: the statistics of its ticks there, and the time of the last."""
+    cells = group_by_cell(ticks, ladder.grain).agg(*price_stats(), F.max("event_time").alias("last_tick_at"))
+    return roll_up(cells, ladder, *merged_stats(), F.max("last_tick_at").alias("last_tick_at"))
+
+
+def merge_shares(shares: DataFrame, totals: Sequence[str] = ()) -> DataFrame:
+    """One row per window from any number of ``window_shares``. The columns named in ``totals`` are summed."""
+    sums = (F.sum(name).alias(name) for name in totals)
+    return shares.groupBy(*WINDOW_KEY).agg(*merged_stats(), F.max("last_tick_at").alias("last_tick_at"), *sums)
 
 
 def with_is_closed(windows: DataFrame, lateness_seconds: int = LATENESS_SECONDS) -> DataFrame:
