@@ -105,6 +105,7 @@ def test_kafka_as_source_and_sink(spark, tmp_path, recorded):
         "startingoffsets": "latest",
         "failondataloss": "false",
         "maxoffsetspertrigger": "7",
+        "minpartitions": str(spark.sparkContext.defaultParallelism),
     }
 
 

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import threading
+import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -23,6 +24,21 @@ def test_one_failing_query_stops_all(spark, tmp_path, feed):
     assert spark.streams.active == []
 
 
+def test_a_stop_lets_the_running_micro_batch_commit(spark, tmp_path, feed):
+    stop = threading.Event()
+
+    def slow(rows, _):
+        stop.set()
+        time.sleep(1)
+        rows.count()
+
+    feed.send("{}")
+    options = drained(tmp_path, drain=False)
+    Job.of(spark, options, slow=write_batches(feed.topic.read_stream(spark, options), slow)).run(stop)
+    assert (tmp_path / "checkpoint" / "slow" / "commits" / "0").exists()
+    assert spark.streams.active == []
+
+
 def test_live_stages_run_together_until_stopped_even_if_the_reader_starts_first(spark, tmp_path, feed):
     options, between = drained(tmp_path, drain=False), TopicFolder(str(tmp_path / "between"))
     stop, counts = threading.Event(), []

@@ -33,6 +33,7 @@ CUT_INTO_PIECES = [
     "stale_price_runs",
     "late_ticks",
     "lateness_allowance_loss",
+    "fast_clock_damage",
     "lost_offsets",
     "zscore_calibration",
     "market_breadth",

@@ -94,7 +94,7 @@ def test_carried_rows_survive_a_replay_and_only_their_own_tables_are_dropped(spa
 
 def test_addresses():
     # The hosts are made up for the test.
-    assert topic_at("kafka://a:1,b:2/ticks?kafka.client.id=x") == KafkaTopic("a:1,b:2", "ticks", {"kafka.client.id": "x"})
+    assert topic_at("kafka://a:1,b:2/ticks?minPartitions=9") == KafkaTopic("a:1,b:2", "ticks", {"minPartitions": "9"})
     assert topic_at("lines:/dump") == JsonLinesTopic("/dump")
     assert topic_at("hdfs://a/ticks") == TopicFolder("hdfs://a/ticks")
     assert store_at("mongodb://a:1/prices#z-") == MongoCollections("mongodb://a:1/prices", "prices", prefix="z-")

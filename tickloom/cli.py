@@ -48,8 +48,8 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tickloom", description=__doc__, epilog=_ADDRESSES)
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, command in COMMANDS.items():
-        job = subparsers.add_parser(name, help=_summary(command.job), description=command.job.__doc__, epilog=_ADDRESSES)
-        _add_job_arguments(job, command)
+        texts = {"help": _summary(command.job), "description": command.job.__doc__, "epilog": _ADDRESSES}
+        _add_job_arguments(subparsers.add_parser(name, **texts), command)
 
     subparsers.add_parser("list", help="List the ready-made queries.").set_defaults(action=_list_queries)
     query = subparsers.add_parser("query", help="Run a ready-made query on a folder of Parquet tables.")

@@ -39,7 +39,9 @@ def tick_stream(spark: SparkSession, ticks: Topic, options: StreamOptions) -> Da
     return decode.message_ticks(decode.decode_ticks(ticks.read_stream(spark, options)))
 
 
-def extract_ticks(spark: SparkSession, responses: Folder, ticks: Topic, quarantine: Sink, options: StreamOptions) -> Job:
+def extract_ticks(
+    spark: SparkSession, responses: Folder, ticks: Topic, quarantine: Sink, options: StreamOptions
+) -> Job:
     """Validate poll responses, stamp them with the poller's clock and publish them as ticks.
 
     Every response in the folder is either published or quarantined.

@@ -89,7 +89,8 @@ def upsert_zscores(
             store.write(_keyed_rows(entries, True, *documents.TOPIC_ORDER), batch)
             quarantine.write(decode.rejected(decoded.where("symbol IS NULL OR timestamp IS NULL")), batch)
 
-    return Job.of(spark, options, store=write_batches(decode.decode_zscores(scores.read_stream(spark, options)), upsert))
+    messages = decode.decode_zscores(scores.read_stream(spark, options))
+    return Job.of(spark, options, store=write_batches(messages, upsert))
 
 
 def _keyed_rows(rows: DataFrame, from_topic: bool, time: str, identity: str, position: str) -> DataFrame:

@@ -92,4 +92,5 @@ def volatility_regimes(ticks: DataFrame, regimes: int = 4, window_seconds: int =
     clustered = KMeans(k=regimes, seed=seed, maxIter=100, tol=1e-3).fit(points).transform(points)
     calmest_first = clustered.groupBy("prediction").agg(F.avg("log_volatility").alias("level")).orderBy("level")
     order = F.lit([row.prediction for row in calmest_first.take(regimes)])
-    return clustered.select(*windows.columns, (F.array_position(order, F.col("prediction")) - 1).cast("int").alias("regime"))
+    regime = F.array_position(order, F.col("prediction")) - 1
+    return clustered.select(*windows.columns, regime.cast("int").alias("regime"))

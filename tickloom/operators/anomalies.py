@@ -17,7 +17,10 @@ ANOMALY_ZSCORE = 2.0
 
 def side_by_side(documents: DataFrame, ladder: Ladder = STANDARD) -> DataFrame:
     """One row per symbol and instant, with a column ``z_<label>`` per rung and the number of ``labels_present``."""
-    scores = (F.expr(f"max(zscore_price) FILTER (WHERE window_label = '{label}') AS z_{label}") for label in ladder.labels)
+    scores = (
+        F.max(F.when(F.col("window_label") == label, F.col("zscore_price"))).alias(f"z_{label}")
+        for label in ladder.labels
+    )
     return (
         documents.where(ladder.has(F.col("window_label")))
         .groupBy("symbol", "scored_at")
@@ -53,8 +56,8 @@ def episodes(scores: DataFrame, ladder: Ladder = STANDARD, threshold: float = AN
         "first.scored_at AS started_at",
         "last.scored_at AS ended_at",
         "size AS score_count",
-        "if(highest > 0, 'up', 'down') AS direction",
-        "if(highest > 0, highest, lowest) AS peak_zscore",
+        "if(first.zscore_price > 0, 'up', 'down') AS direction",
+        "sign(first.zscore_price) * peak AS peak_zscore",
     )
 
 

@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import finite_or_null
-from tickloom.functions.times import iso_millis, parse_iso
+from tickloom.functions.times import DAY, add_seconds, floor_time, iso_millis, parse_iso, seconds_between
 from tickloom.ladder import STANDARD, Ladder
 from tickloom.operators.decode import entries
 from tickloom.operators.encode import pack_zscores
 from tickloom.plans.latest import latest_rows
+from tickloom.plans.pieces import CalendarPieces
 from tickloom.plans.scratch import computed_once
 from tickloom.schemas import DOCUMENT_KEY
 
@@ -52,7 +53,8 @@ def unroutable(decoded: DataFrame, ladder: Ladder = STANDARD) -> DataFrame:
     )
     return (
         decoded.select("message_id", "reason", F.posexplode_outer("z_scores").alias("index", "entry"))
-        .select("message_id", F.expr("nvl(index + 1, 0) AS position"), reason.alias("reason"), label.alias("window_label"))
+        .withColumn("position", F.zeroifnull(F.col("index") + 1))
+        .select("message_id", "position", reason.alias("reason"), label.alias("window_label"))
         .where(F.isnotnull("reason"))
     )
 
@@ -100,8 +102,9 @@ def repack(documents: DataFrame, ladder: Ladder = STANDARD) -> DataFrame:
 
 def reconcile(flattened: DataFrame, documents: DataFrame, ladder: Ladder = STANDARD) -> DataFrame:
     """Per symbol and label, how many keys are only on the topic, only in the store, matching and differing."""
-    topic = _newest_by_key(flattened, TOPIC_ORDER, ladder).select(*DOCUMENT_KEY, F.struct("zscore_price").alias("topic"))
-    store = _newest_by_key(documents, STORE_ORDER, ladder).select(*DOCUMENT_KEY, F.struct("zscore_price").alias("store"))
+    score = F.struct("zscore_price")
+    topic = _newest_by_key(flattened, TOPIC_ORDER, ladder).select(*DOCUMENT_KEY, score.alias("topic"))
+    store = _newest_by_key(documents, STORE_ORDER, ladder).select(*DOCUMENT_KEY, score.alias("store"))
     return (
         topic.join(store, list(DOCUMENT_KEY), "full")
         .groupBy("symbol", "window_label")
@@ -115,6 +118,24 @@ def reconcile(flattened: DataFrame, documents: DataFrame, ladder: Ladder = STAND
     )
 
 
+def holes(documents: DataFrame, ladder: Ladder = STANDARD) -> DataFrame:
+    """The stretches of window ends that have no document, between a symbol's first and last one of a label."""
+    length = ladder.seconds_of(F.col("window_label"))
+    ends = timed_documents(documents).where(F.col("scored_at") == floor_time("scored_at", length))
+    pieces = CalendarPieces(["symbol", "window_label"], "scored_at", DAY)
+    ends = pieces.label(ends.select(*pieces.keys, "scored_at").distinct())
+    return (
+        pieces.with_neighbour(ends, "before", F.col("scored_at"))
+        .select(
+            *pieces.keys,
+            add_seconds("before", length).alias("first_missing"),
+            add_seconds("scored_at", -length).alias("last_missing"),
+            (seconds_between("before", "scored_at") / length - 1).cast("bigint").alias("missing_count"),
+        )
+        .where("missing_count > 0")
+    )
+
+
 def timed_documents(documents: DataFrame) -> DataFrame:
     """The documents with a symbol and a readable time, as ``scored_at``. Scores that are not finite become null."""
     return (

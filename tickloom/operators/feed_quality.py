@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.defaults import LATENESS_SECONDS
 from tickloom.functions.times import DAY, HOUR, MICROS, floor_time, micros_between, seconds_between, window_end
 from tickloom.ladder import STANDARD, Ladder
 from tickloom.operators.decode import unpack_stats
@@ -15,13 +16,14 @@ from tickloom.operators.moving import group_by_cell, moving_stats
 from tickloom.operators.ticks import TICK_COLUMNS, is_usable, tick_pieces, usable_ticks
 from tickloom.plans.latest import latest_rows
 from tickloom.plans.pieces import CalendarPieces, SampledPieces
+from tickloom.plans.quantiles import Quantile, aggregate_with_quantiles
 from tickloom.plans.runs import find_runs
 from tickloom.schemas import WINDOW_KEY
 
 
 def poller_health(responses: DataFrame, window_seconds: int = 300) -> DataFrame:
     """Per poller and window: requests, failures, throttled requests, and the response times of the rest."""
-    failed = F.expr("http_status IS NULL OR http_status >= 400")
+    failed = _has_failed()
     duration = F.when(~failed, micros_between("requested_at", "received_at"))
     return responses.groupBy("poller_id", window_end("requested_at", window_seconds).alias("window_end")).agg(
         F.count("*").alias("request_count"),
@@ -32,6 +34,46 @@ def poller_health(responses: DataFrame, window_seconds: int = 300) -> DataFrame:
     )
 
 
+def poller_outages(responses: DataFrame, min_failures: int = 2) -> DataFrame:
+    """Each poller's unbroken runs of failed requests. The mean ``retry_seconds`` show whether it backs off."""
+    rows = responses.select("poller_id", "requested_at", "response_id", _has_failed().cast("int").alias("failed"))
+    pieces = SampledPieces(rows, ["poller_id"], "requested_at", "response_id")
+    is_outage = (F.col("first.failed") == 1) & (F.col("size") >= min_failures)
+    return find_runs(pieces.label(rows), pieces, "failed", lambda a, b: a.failed == b.failed, is_outage).select(
+        "poller_id",
+        F.col("first.response_id").alias("first_response_id"),
+        F.col("first.requested_at").alias("started_at"),
+        F.col("last.requested_at").alias("ended_at"),
+        F.col("size").alias("failed_count"),
+        F.try_divide(seconds_between("started_at", "ended_at"), F.col("size") - 1).alias("retry_seconds"),
+    )
+
+
+def _has_failed() -> Column:
+    return F.isnull("http_status") | (F.col("http_status") >= 400)
+
+
+def publish_lag(messages: DataFrame, window_seconds: int = 900, lateness_seconds: int = LATENESS_SECONDS) -> DataFrame:
+    """Per ``topic`` and window of event time, how long after their instant the decoded messages reached the broker.
+
+    A message is premature if it came before the lateness allowance had passed, so that it may lack stragglers.
+    """
+    lag = F.col("lag")
+    lags = messages.select(
+        "topic",
+        window_end("event_time", window_seconds).alias("window_end"),
+        seconds_between("event_time", "appended_at").alias("lag"),
+    )
+    totals = [
+        F.count("*").alias("message_count"),
+        F.count_if(lag < lateness_seconds).alias("premature_count"),
+        F.max(lag).alias("max_seconds"),
+    ]
+    return aggregate_with_quantiles(
+        lags, ["topic", "window_end"], totals, median_seconds=Quantile(lag), p95_seconds=Quantile(lag, percent=95)
+    )
+
+
 def lost_offsets(messages: DataFrame) -> DataFrame:
     """The offset ranges missing inside each ``topic`` and partition, with the arrival times on either side."""
     pieces = SampledPieces(messages, ["topic", "partition_no"], "log_offset", "message_id")
@@ -81,7 +123,8 @@ def stale_price_runs(ticks: DataFrame, min_seconds: int = 30, max_gap_seconds: i
 
     pieces = tick_pieces(ticks)
     is_long = micros_between("first.event_time", "last.event_time") >= min_seconds * MICROS
-    return find_runs(pieces.spread_distinct(ticks.select(*TICK_COLUMNS)), pieces, "price", continues, is_long).selectExpr(
+    rows = pieces.label_thinned(ticks.select(*TICK_COLUMNS))
+    return find_runs(rows, pieces, "price", continues, is_long).selectExpr(
         "first.tick_id AS first_tick_id",
         "symbol",
         "first.event_time AS started_at",

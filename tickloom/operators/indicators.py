@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import DAY, HOUR, add_seconds, utc_date
+from tickloom.functions.times import DAY, HOUR, utc_date
 from tickloom.ladder import STANDARD, Ladder
 from tickloom.operators.moving import group_by_cell, roll_up, sliding_moments
 from tickloom.operators.ticks import TICK_COLUMNS, positive_ticks

@@ -20,13 +20,36 @@ ALLOWANCES = (0, 5, 10, 30, 60, 300)
 
 
 def with_marks(ticks: DataFrame, *more: str) -> DataFrame:
-    """Each tick once, with ``more`` columns and its ``mark``: the greatest event time of any symbol up to its arrival.
+    """Each tick once, with ``more`` columns and its ``mark``: the greatest event time up to its arrival."""
+    return _with_greatest_so_far(ticks, "mark", F.col("event_time"), *more)
 
-    The feed is a single series here, so it is cut into pieces along ``arrived_at``.
-    """
+
+def _with_greatest_so_far(ticks: DataFrame, name: str, value: Column, *more: str) -> DataFrame:
+    """All symbols form a single series here, so it is cut into pieces along ``arrived_at``."""
     rows = ticks.select("tick_id", "symbol", "event_time", "arrived_at", *more)
     pieces = SampledPieces(rows, [], "arrived_at", "tick_id")
-    return pieces.with_running(pieces.label_thinned(rows), "mark", F.max, F.col("event_time")).distinct()
+    return pieces.with_running(pieces.label_thinned(rows), name, F.max, value).distinct()
+
+
+def fast_clocks(ticks: DataFrame, lateness_seconds: int = LATENESS_SECONDS) -> DataFrame:
+    """The symbols whose clocks pushed the mark ahead of the time of arrival, and what that did to the whole feed.
+
+    ``exposed_ticks`` arrived while the symbol held the mark ahead. ``ticks_made_late`` are those of them that fell
+    beyond the allowance although their delivery took no longer than it.
+    """
+    mark, allowance = F.col("leader.event_time"), lateness_seconds * MICROS
+    is_late = micros_between("event_time", mark) > allowance
+    was_prompt = micros_between("event_time", "arrived_at") <= allowance
+    return (
+        _with_greatest_so_far(ticks, "leader", F.struct("event_time", "symbol"))
+        .where(mark > F.col("arrived_at"))
+        .groupBy(F.col("leader.symbol").alias("symbol"))
+        .agg(
+            F.max(seconds_between("arrived_at", mark)).alias("max_lead_seconds"),
+            F.count("*").alias("exposed_ticks"),
+            F.count_if(is_late & was_prompt).alias("ticks_made_late"),
+        )
+    )
 
 
 def late_ticks(ticks: DataFrame, lateness_seconds: int = LATENESS_SECONDS, ladder: Ladder = STANDARD) -> DataFrame:

@@ -69,7 +69,8 @@ def next_ticks(
         lent = reach.selectExpr(*TICK_COLUMNS, "posexplode(sequence(home, furthest, -1)) AS (steps_back, piece)")
         found = _search_pieces(lent, pieces, horizon, fields).where("steps_back = 0")
     else:
-        found = _search_later_pieces(materialize(_search_pieces(rows, pieces, horizon, fields)), pieces, horizon, fields)
+        nearby = materialize(_search_pieces(rows, pieces, horizon, fields))
+        found = _search_later_pieces(nearby, pieces, horizon, fields)
     return found.select(*TICK_COLUMNS, "piece", *(f"{side}_{field}" for side in SIDES for field in fields))
 
 

@@ -36,7 +36,8 @@ def rally_chains(ticks: DataFrame, horizon_seconds: int = HORIZON_SECONDS) -> Da
         while not from_entries.where("is_open").isEmpty():
             from_entries = materialize(_extend(from_entries, from_entries))
         chains = _extend(chains, from_entries)
-    return chains.selectExpr("tick_id", "symbol", "hops", "end_tick_id", "end_price", f"micros / {MICROS} AS rally_seconds")
+    seconds = F.col("micros") / MICROS
+    return chains.select("tick_id", "symbol", "hops", "end_tick_id", "end_price", seconds.alias("rally_seconds"))
 
 
 def _follow_in_piece(piece: pa.Table) -> pa.Table:

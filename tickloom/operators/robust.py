@@ -144,7 +144,6 @@ def _clip_by_passes(prices: DataFrame, sigmas: float) -> DataFrame:
     return (
         reduce(DataFrame.unionByName, finished)
         .join(totals, _CLIP_KEY)
-        .selectExpr(
-            *_CLIP_KEY, "rounds", "tick_count AS kept_count", "total - tick_count AS removed_count", "avg_price", "std_price"
-        )
+        .withColumns({"kept_count": F.col("tick_count"), "removed_count": F.expr("total - tick_count")})
+        .select(*_CLIP_KEY, *(field.name for field in _CLIPPED))
     )

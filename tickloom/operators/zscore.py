@@ -151,9 +151,9 @@ def zscores_every_second(ticks: DataFrame, ladder: Ladder = STANDARD) -> DataFra
 def trailing_zscores(ticks: DataFrame, span_seconds: int = 300) -> DataFrame:
     """Score each tick against its symbol's ticks in the span before it, without those at its own instant."""
     rows = in_blocks(ticks.select(*TICK_COLUMNS), "event_time", span_seconds)
-    pieces = SampledPieces(rows, ["symbol", "block"], "place", "tick_id")
+    pieces = SampledPieces(rows, ["block", "symbol"], "place", "tick_id")
     return (
-        with_trailing_prices(pieces.spread_distinct(rows), pieces)
+        with_trailing_prices(rows, pieces)
         .select("tick_id", "symbol", "event_time", "price", *moments.as_stats("trailing"))
         .withColumn("zscore_price", standard_score("price", "avg_price", "std_price"))
         .withColumnRenamed("tick_count", "baseline_count")

@@ -201,10 +201,6 @@ class SampledPieces(Pieces):
     def spread(self, rows: DataFrame) -> DataFrame:
         return rows.repartitionById(self.count, "piece")
 
-    def spread_distinct(self, frame: DataFrame) -> DataFrame:
-        """Label and spread each distinct row once. Copies share a piece, so one shuffle does both."""
-        return self.spread(self.label_thinned(frame)).distinct()
-
     def cuts_closer_than(self, distance: int) -> bool:
         """Whether some piece between two cuts of a series spans no more than ``distance``."""
         return any(a.series == b.series and b.position - a.position <= distance for a, b in pairwise(self._cuts))

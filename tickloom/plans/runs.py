@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.plans.pieces import Pieces
@@ -15,44 +15,62 @@ Continues = Callable[[Column, Column], Column]
 def find_runs(
     rows: DataFrame, pieces: Pieces, value: str, continues: Continues, keep: Column | None = None
 ) -> DataFrame:
-    """One row per run: the series' keys, ``first``, ``last``, ``size``, ``lowest`` and ``highest``.
+    """One row per run of labelled rows: the series' keys, ``first``, ``last``, ``size`` and ``peak``.
 
-    ``first`` and ``last`` are structs of the order columns and ``value``. ``continues(a, b)`` says whether
-    the neighbours ``a`` and ``b``, two such structs, share a run. ``keep`` selects among the runs; it is
-    applied as early as possible, so that most unwanted runs are never shuffled.
+    ``first`` and ``last`` are structs of the order columns and ``value``, and ``peak`` is the greatest absolute
+    value. ``continues(a, b)`` says whether the neighbours ``a`` and ``b``, two such structs, share a run. Copies
+    of a row count once. ``keep`` selects among the runs, before they are shuffled wherever that is possible.
     """
     keep = F.lit(True) if keep is None else keep
-    point = F.struct(*pieces.order, value, "piece")
-    singles = rows.select(
-        *pieces.group,
-        point.alias("first"),
-        point.alias("last"),
-        F.lit(1).alias("size"),
-        F.col(value).alias("lowest"),
-        F.col(value).alias("highest"),
-    )
-    runs = _join_neighbours(singles, pieces.group, continues)
+    runs = _runs_in_pieces(rows, pieces, value, continues)
     if pieces.is_split:
-        # Only the outer runs of a piece can go on in another. Each inner run gets a group to itself.
-        in_piece = Window.partitionBy(*pieces.group).orderBy("first")
-        is_inner = F.lag("size").over(in_piece).isNotNull() & F.lead("size").over(in_piece).isNotNull()
-        runs = runs.withColumn("inner", F.when(is_inner, F.col("first"))).where(F.isnull("inner") | keep)
-        runs = _join_neighbours(runs, [*pieces.keys, "inner"], lambda a, b: continues(a, b) & (a.piece != b.piece))
-    return runs.where(keep).select(*pieces.keys, "first", "last", "size", "lowest", "highest")
+        runs = _join_across_cuts(runs.where(F.col("is_outer") | keep), pieces, continues)
+    return runs.where(keep).select(*pieces.keys, "first", "last", "size", "peak")
+
+
+def _runs_in_pieces(rows: DataFrame, pieces: Pieces, value: str, continues: Continues) -> DataFrame:
+    """Each row learns where its run began, so the row that ends a run describes it. This takes a single sort."""
+    ordered, point = pieces.within(), F.struct(*pieces.order, value)
+    rank = F.dense_rank().over(ordered)
+    opening = F.when(_parted(continues, F.col("previous"), point), F.struct("rank", point.alias("point")))
+    return (
+        pieces.spread(rows)
+        .withColumns({"rank": rank, "previous": F.lag(point).over(ordered), "following": F.lead(point).over(ordered)})
+        .withColumn("opening", F.last(opening, ignorenulls=True).over(_so_far(ordered)))
+        .withColumn("top", F.max(F.struct("opening.rank", F.abs(value).alias("peak"))).over(_so_far(ordered)))
+        .where(_parted(continues, point, F.col("following")))
+        .select(
+            *pieces.group,
+            F.col("opening.point").alias("first"),
+            point.alias("last"),
+            F.expr("bigint(rank - opening.rank + 1) AS size"),
+            "top.peak",
+            F.expr("opening.rank = 1 OR following IS NULL AS is_outer"),
+        )
+    )
 
 
-def _join_neighbours(runs: DataFrame, group: Sequence[str], continues: Continues) -> DataFrame:
+def _join_across_cuts(runs: DataFrame, pieces: Pieces, continues: Continues) -> DataFrame:
+    """Only the two outer runs of a piece can go on in another. Each inner run gets a group to itself."""
+    group = [*pieces.keys, "inner"]
     ordered = Window.partitionBy(*group).orderBy("first")
-    starts = ~F.coalesce(continues(F.col("previous"), F.col("first")), F.lit(False))
     return (
-        runs.withColumn("previous", F.lag("last").over(ordered))
-        .withColumn("run", F.count_if(starts).over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        runs.withColumn("inner", F.when(~F.col("is_outer"), F.col("first")))
+        .withColumn("previous", F.lag("last").over(ordered))
+        .withColumn("run", F.count_if(_parted(continues, F.col("previous"), F.col("first"))).over(_so_far(ordered)))
         .groupBy(*group, "run")
         .agg(
             F.min("first").alias("first"),
             F.max("last").alias("last"),
             F.sum("size").alias("size"),
-            F.min("lowest").alias("lowest"),
-            F.max("highest").alias("highest"),
+            F.max("peak").alias("peak"),
         )
     )
+
+
+def _parted(continues: Continues, a: Column, b: Column) -> Column:
+    return ~F.coalesce(continues(a, b), F.lit(False))
+
+
+def _so_far(ordered: WindowSpec) -> WindowSpec:
+    return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -45,7 +45,12 @@ def with_trailing(rows: DataFrame, group: Sequence[str], part: Column) -> DataFr
 
 
 def with_trailing_prices(rows: DataFrame, pieces: SampledPieces) -> DataFrame:
-    """``with_trailing`` of the column ``price``, for blocks of any size, labelled by ``pieces`` along ``place``."""
+    """``with_trailing`` of the column ``price``, for blocks of any size that ``pieces`` cut along ``place``.
+
+    Copies of a row count once. They are neighbours in the order that the first scan needs anyway.
+    """
+    is_copy = F.lag("tick_id").over(pieces.within(reverse=True)).eqNullSafe(F.col("tick_id"))
+    rows = pieces.spread(pieces.label_thinned(rows)).withColumn("is_copy", is_copy).where("NOT is_copy").drop("is_copy")
     scanned = with_trailing(rows, pieces.group, moments.of_price("price"))
     if not pieces.is_split:
         return scanned

@@ -47,5 +47,6 @@ def stream_zscore_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     out, options = inputs.backlog_run(spark, "zscore-alerts")
     alerts = TopicFolder(f"{out}/alerts")
     publish_alerts(spark, inputs.topic(data_dir, "zscore_messages"), alerts, options).run()
-    raised = inputs.published(spark, alerts, "symbol string, timestamp timestamp, window_count int, peak_abs_zscore double")
+    fields = "symbol string, timestamp timestamp, window_count int, peak_abs_zscore double"
+    raised = inputs.published(spark, alerts, fields)
     return raised.drop("message_id", "value").withColumnRenamed("timestamp", "alerted_at")

@@ -20,10 +20,26 @@ def poller_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_quality.poller_health(inputs.poll_responses(data_dir).read(spark))
 
 
+def poller_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each poller's runs of failed requests, with the pace at which it retried."""
+    return feed_quality.poller_outages(inputs.poll_responses(data_dir).read(spark))
+
+
+def publish_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how long after a window's end its statistics and its z-scores reach their topics."""
+    topics = (
+        decode.accepted(decoder(inputs.messages(spark, data_dir, name))).select(
+            F.lit(name).alias("topic"), "event_time", "appended_at"
+        )
+        for name, decoder in (("stats_messages", decode.decode_stats), ("zscore_messages", decode.decode_zscores))
+    )
+    return feed_quality.publish_lag(reduce(DataFrame.unionByName, topics))
+
+
 def lost_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the offset ranges missing from each topic, which tolerant readers skip without a word."""
     topics = (
-        inputs.topic(data_dir, name).read(spark).withColumn("topic", F.lit(name))
+        inputs.messages(spark, data_dir, name).withColumn("topic", F.lit(name))
         for name in ("tick_messages", "stats_messages", "zscore_messages")
     )
     return feed_quality.lost_offsets(reduce(DataFrame.unionByName, topics))
@@ -59,10 +75,15 @@ def lateness_allowance_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.allowance_loss(inputs.archived_ticks(spark, data_dir))
 
 
+def fast_clock_damage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the symbols whose clocks run ahead, and count the promptly delivered ticks that they make late."""
+    return lateness.fast_clocks(inputs.archived_ticks(spark, data_dir))
+
+
 def stats_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the published statistics beside those recomputed from the tick topic."""
-    ticks = decode.decode_ticks(inputs.topic(data_dir, "tick_messages").read(spark))
-    stats = decode.decode_stats(inputs.topic(data_dir, "stats_messages").read(spark))
+    ticks = decode.decode_ticks(inputs.messages(spark, data_dir, "tick_messages"))
+    stats = decode.decode_stats(inputs.messages(spark, data_dir, "stats_messages"))
     return feed_quality.audit_stats(decode.message_ticks(ticks), decode.accepted(stats))
 
 

@@ -6,7 +6,8 @@ classed AS (
             WHEN symbol IS NULL OR event_time IS NULL OR isfinite(price) IS NOT TRUE THEN 'unusable'
             WHEN row_number() OVER (PARTITION BY symbol, event_time, price ORDER BY arrived_at, tick_id, copy_no) > 1
                 THEN 'resent'
-            WHEN row_number() OVER (PARTITION BY symbol, event_time, isfinite(price) ORDER BY arrived_at, tick_id, copy_no) > 1
+            WHEN row_number() OVER (PARTITION BY symbol, event_time, isfinite(price)
+                ORDER BY arrived_at, tick_id, copy_no) > 1
                 THEN 'conflicting'
             ELSE 'clean'
         END AS class

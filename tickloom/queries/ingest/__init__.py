@@ -18,7 +18,9 @@ def extract_ticks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ticks, quarantine = TopicFolder(f"{out}/ticks"), ingest.response_quarantine(f"{out}/quarantine")
     ingest.extract_ticks(spark, inputs.poll_responses(data_dir), ticks, quarantine, options).run()
     messages = inputs.published(spark, ticks, "symbol string, price double, timestamp string")
-    return messages.selectExpr("message_id AS response_id", "symbol", "price", "timestamp(timestamp) AS timestamp", "value")
+    return messages.selectExpr(
+        "message_id AS response_id", "symbol", "price", "timestamp(timestamp) AS timestamp", "value"
+    )
 
 
 def poll_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +33,7 @@ def poll_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def tick_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the tick messages that cannot be decoded, with the reason and their place in the topic."""
     quarantine = ingest.message_quarantine(fresh_path(spark, "tick-quarantine"))
-    quarantine.write(decode.rejected(decode.decode_ticks(inputs.topic(data_dir, "tick_messages").read(spark))), "backlog")
+    quarantine.write(decode.rejected(decode.decode_ticks(inputs.messages(spark, data_dir, "tick_messages"))), "backlog")
     return quarantine.read(spark).selectExpr(
         "message_id", "partition_no", "log_offset", "reason", "nvl(length(payload), 0) AS payload_bytes"
     )

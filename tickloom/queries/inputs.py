@@ -37,6 +37,10 @@ def topic(data_dir: str, table: str) -> TopicFolder:
     return TopicFolder(f"{data_dir}/{table}.parquet")
 
 
+def messages(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return topic(data_dir, table).read(spark)
+
+
 def backlog_run(spark: SparkSession, name: str) -> tuple[str, StreamOptions]:
     """A new folder for a job's output, and the options under which it works off all its input and stops."""
     folder = fresh_path(spark, name)

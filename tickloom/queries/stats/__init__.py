@@ -34,7 +34,8 @@ def moving_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stats_unpack(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the statistics topic into one typed row per window entry."""
-    return decode.unpack_stats(decode.decode_stats(inputs.topic(data_dir, "stats_messages").read(spark))).drop("appended_at")
+    decoded = decode.decode_stats(inputs.messages(spark, data_dir, "stats_messages"))
+    return decode.unpack_stats(decoded).drop("appended_at")
 
 
 def second_avg_price(spark: SparkSession, data_dir: str) -> DataFrame:

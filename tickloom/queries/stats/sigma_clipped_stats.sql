@@ -11,7 +11,8 @@ passes AS (
     )
     WHERE len(remaining) < len(kept)
 )
-SELECT symbol, make_timestamp(end_us) AS window_end, rounds, len(kept) AS kept_count, total - len(kept) AS removed_count,
+SELECT symbol, make_timestamp(end_us) AS window_end, rounds, len(kept) AS kept_count,
+    total - len(kept) AS removed_count,
     list_avg(kept) AS avg_price,
     CASE WHEN list_min(kept) < list_max(kept) THEN list_stddev_samp(kept) WHEN len(kept) > 1 THEN 0 END AS std_price
 FROM passes

@@ -47,7 +47,8 @@ def zscore_store_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the holes in the store with z-scores recomputed from the tick archive."""
     collections = DocumentFolder(fresh_path(spark, "store-backfill"))
     collections.write(inputs.stored_documents(spark, data_dir), "existing")
-    return store.backfill_store(inputs.archived_ticks(spark, data_dir), collections).select(*DOCUMENT_KEY, "zscore_price")
+    inserted = store.backfill_store(inputs.archived_ticks(spark, data_dir), collections)
+    return inserted.select(*DOCUMENT_KEY, "zscore_price")
 
 
 def zscore_store_compact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,5 +76,10 @@ def zscore_store_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.reconcile(on_topic, inputs.stored_documents(spark, data_dir))
 
 
+def zscore_store_holes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the stretches of window ends that have no document, to see where a backfill is worth running."""
+    return documents.holes(inputs.stored_documents(spark, data_dir))
+
+
 def _decoded_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode.decode_zscores(inputs.topic(data_dir, "zscore_messages").read(spark))
+    return decode.decode_zscores(inputs.messages(spark, data_dir, "zscore_messages"))

@@ -9,6 +9,7 @@ classed AS (
         END AS found
     FROM last_entries e FULL JOIN newest_documents d USING (score_time, symbol, window_label)
 )
-SELECT symbol, window_label, count(*) FILTER (found = 'topic') AS topic_only, count(*) FILTER (found = 'store') AS store_only,
+SELECT symbol, window_label, count(*) FILTER (found = 'topic') AS topic_only,
+    count(*) FILTER (found = 'store') AS store_only,
     count(*) FILTER (found = 'same') AS matching, count(*) FILTER (found = 'different') AS differing
 FROM classed GROUP BY ALL

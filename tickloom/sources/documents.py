@@ -9,7 +9,6 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tickloom.defaults import COLLECTION_PREFIX
 from tickloom.ladder import STANDARD, Ladder

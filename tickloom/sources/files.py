@@ -34,6 +34,10 @@ class Location:
         """Whether the path is reached through the operating system, not through a storage client."""
         return self.files.getUri().getScheme() == "file"
 
+    def size(self) -> int:
+        """The bytes of the file, or of all files under the folder."""
+        return self.files.getContentSummary(self.handle).getLength()
+
     def make_folder(self) -> None:
         self.files.mkdirs(self.handle)
 

@@ -15,6 +15,8 @@ from tickloom.sources.base import Sink
 from tickloom.sources.files import Location, publish, publish_partitions
 
 _FILE_MILLIS = "unix_millis(_metadata.file_modification_time)"
+# By default, Spark gives no task a smaller share of a scan.
+_SMALLEST_SPLIT_BYTES = 4 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, schema: str | None = None) -> DataFrame:
@@ -71,7 +73,16 @@ class Folder(Sink):
         stream = reader.option("recursiveFileLookup", not self.partition_by).load(self._stream_path(spark))
         if options.first_offsets == "latest":
             stream = stream.where(F.expr(_FILE_MILLIS) > self._newest_file_at_first_start(spark, options.checkpoint))
-        return declared_columns(stream, self.schema)
+        stream = declared_columns(stream, self.schema)
+        return self._on_all_cores(stream) if options.drain else stream
+
+    def _on_all_cores(self, backlog: DataFrame) -> DataFrame:
+        """Deal out a backlog that is too small to be read in parallel. Decoding it costs far more than that."""
+        spark = backlog.sparkSession
+        cores = spark.sparkContext.defaultParallelism
+        if Location(spark, self.path).size() >= cores * _SMALLEST_SPLIT_BYTES:
+            return backlog
+        return backlog.repartition(cores, backlog.columns[0])
 
     def _files(self, spark: SparkSession) -> DataFrame:
         reader = spark.read.format(self.file_format).schema(self.schema)

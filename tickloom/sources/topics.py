@@ -33,23 +33,27 @@ class KafkaTopic(Topic):
     connector: ClassVar[str] = "kafka"
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return _as_messages(spark.read.format(self.connector).options(**self._options(subscribe=self.name)).load())
+        return _as_messages(spark.read.format(self.connector).options(**self._reader_options(spark)).load())
 
     def read_stream(self, spark: SparkSession, options: StreamOptions, tolerate_loss: bool = False) -> DataFrame:
-        reader = spark.readStream.format(self.connector).options(
-            **self._options(subscribe=self.name, startingOffsets=options.first_offsets, failOnDataLoss=not tolerate_loss)
-        )
+        start = {"startingOffsets": options.first_offsets, "failOnDataLoss": not tolerate_loss}
+        reader = spark.readStream.format(self.connector).options(**start | self._reader_options(spark))
         if options.batch_limit:
             reader = reader.option("maxOffsetsPerTrigger", options.batch_limit)
         return _as_messages(reader.load())
 
     def write(self, rows: DataFrame, batch: str) -> None:
-        rows.select("value").write.format(self.connector).options(**self._options(topic=self.name)).mode("append").save()
+        writer = rows.select("value").write.format(self.connector).mode("append")
+        writer.options(**self._options(topic=self.name)).save()
 
     def stream_writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.select("value").writeStream.format(self.connector).options(**self._options(topic=self.name))
 
-    def _options(self, **options: str | bool) -> dict[str, str | bool]:
+    def _reader_options(self, spark: SparkSession) -> dict[str, str]:
+        """With ``minPartitions``, a busy partition of the topic is read by several tasks."""
+        return self._options(subscribe=self.name, minPartitions=str(spark.sparkContext.defaultParallelism))
+
+    def _options(self, **options: str) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **options, **self.settings}
 
 

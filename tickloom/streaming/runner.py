@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import threading
+import time
 from collections.abc import Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
@@ -11,9 +12,12 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickloom.options import StreamOptions
-from tickloom.session import default_settings
+from tickloom.session import RECOMMENDED_SETTINGS, default_settings
 from tickloom.sources.files import Location
 
+# How long a query that is told to stop may take to finish its micro-batch.
+GRACE_SECONDS = 30
+
 _POLL_SECONDS = 0.02
 _CLASSES = "org.apache.spark.sql.execution.streaming"
 
@@ -71,7 +75,7 @@ class Job:
                 with default_settings(self.spark, self._settings()):
                     for writer in stage:
                         queries.append(writer.start())
-                        running.callback(queries[-1].stop)
+                        running.callback(_stop_between_batches, queries[-1])
                 if self.options.drain:
                     _wait(queries, stop)
             _wait(queries, stop)
@@ -79,13 +83,29 @@ class Job:
 
     def _settings(self) -> dict[str, str]:
         """Defaults that a query copies when it starts. Whatever the session sets itself wins."""
+        settings = RECOMMENDED_SETTINGS | STATE_SETTINGS
         # Every state partition costs a task and a commit in every micro-batch, so have one per core.
-        settings = STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
         if Location(self.spark, self.options.checkpoint).is_mounted():
             settings |= MOUNTED_CHECKPOINT_SETTINGS
         return settings
 
 
+def _stop_between_batches(query: StreamingQuery) -> None:
+    """Let a running micro-batch commit first. If it outlasts the grace period, the next start replays it."""
+
+    def last_report() -> str | None:
+        progress = query.lastProgress
+        return progress and progress.timestamp
+
+    deadline, before = time.monotonic() + GRACE_SECONDS, query.isActive and last_report()
+    while query.isActive and query.status["isTriggerActive"] and last_report() == before:
+        if time.monotonic() > deadline:
+            break
+        time.sleep(_POLL_SECONDS)
+    query.stop()
+
+
 def _wait(queries: Sequence[StreamingQuery], stop: threading.Event) -> None:
     while True:
         ended = [query for query in queries if not query.isActive]
