@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.builders import Feed
-from tickloom.plans.sampling import ROWS_PER_PIECE_SETTING
+from tickloom.plans.sampling import ROWS_PER_PIECE_SETTING, VALUES_PER_GROUP_SETTING
+from tickloom.session import default_settings
 
 # The inputs are too small for the JVM's optimising compiler to pay off.
 QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -44,9 +45,8 @@ def data_root() -> Path:
 @pytest.fixture
 def small_pieces(spark: SparkSession) -> Iterator[None]:
     """Make a few dozen rows count as too many for one task, so that small inputs take the paths of huge ones."""
-    spark.conf.set(ROWS_PER_PIECE_SETTING, "40")
-    yield
-    spark.conf.unset(ROWS_PER_PIECE_SETTING)
+    with default_settings(spark, {ROWS_PER_PIECE_SETTING: "40", VALUES_PER_GROUP_SETTING: "40"}):
+        yield
 
 
 @pytest.fixture

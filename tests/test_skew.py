@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.builders import DOCUMENT, MESSAGE, TICK, at, table_of
 from tests.compare import assert_matches_sql
 from tickloom.operators.ticks import tick_pieces
-from tickloom.plans.sampling import rows_per_piece
+from tickloom.plans import sampling
 from tickloom.queries import inputs
 
 CUT_INTO_PIECES = [
@@ -123,4 +123,12 @@ def test_no_task_gets_a_hot_symbol_instant_or_pile_of_copies(spark, small_pieces
     ticks = inputs.archived_ticks(spark, str(lopsided))
     pieces = tick_pieces(ticks)
     tasks = pieces.spread(pieces.label_thinned(ticks)).groupBy(F.spark_partition_id()).count()
-    assert tasks.agg(F.max("count")).first()[0] <= 2 * rows_per_piece(spark)
+    assert tasks.agg(F.max("count")).first()[0] <= 2 * sampling.rows_per_piece(spark)
+
+
+def test_the_sample_and_the_number_of_pieces_do_not_grow_with_the_data(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "MAX_SAMPLES", 1000)
+    monkeypatch.setattr(sampling, "MAX_PIECES", 50)
+    sample = sampling.take_sample(spark.range(1_000_000), piece_rows=500)
+    assert len(sample.rows) < 1100
+    assert len(sample.rows) / sample.per_piece <= 50

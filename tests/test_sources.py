@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import drained, values
+from tests.builders import DOCUMENT, at, drained, table_of, values
 from tickloom.sources import (
     DocumentFolder,
     Folder,
@@ -70,6 +70,15 @@ def test_a_topic_in_a_folder_gives_back_its_payloads(spark, tmp_path, kind):
     assert first != second and payload == b"{}"
 
 
+def test_odd_labels_are_kept_but_never_become_folder_names(spark, tmp_path):
+    labels = ["30s", "5s", "", "30S", "../..", "y" * 400]
+    rows = [(i, None, None, label, None, at(0)) for i, label in enumerate(labels)]
+    store = DocumentFolder(str(tmp_path), prefix="z-")
+    store.write(spark.createDataFrame(table_of(rows, DOCUMENT)), "only")
+    assert values(store.read(spark), "document_id", "window_label") == list(enumerate(labels))
+    assert {path.name for path in tmp_path.glob("*=*")} == {f"collection=z-{name}" for name in ("30s", "5s", "other")}
+
+
 def test_upserts_are_folded_in_tiers_without_changing_the_table(spark, tmp_path):
     table = VersionedTable(str(tmp_path), "id bigint, batch int", last_write_wins("id"), fold_every=2)
     for batch in [*range(7), 2]:

@@ -9,12 +9,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+LABEL_PATTERN = r"([1-9][0-9]{0,9})([smhd])"
 _UNIT_SECONDS = {"s": 1, "m": 60, "h": 3600, "d": 86400}
 
 
 def label_seconds(label: str) -> int:
     """The length that a label such as ``30s``, ``5m``, ``1h`` or ``1d`` stands for."""
-    match = re.fullmatch(r"([1-9][0-9]*)([smhd])", label)
+    match = re.fullmatch(LABEL_PATTERN, label)
     if match is None:
         raise ValueError(f"{label!r} is not a window label such as 30s, 5m, 1h or 1d")
     return int(match[1]) * _UNIT_SECONDS[match[2]]

@@ -40,11 +40,12 @@ def predict_next_moves(ticks: DataFrame, train_before: datetime, horizon_seconds
         )
     )
 
-    training = cases.where("is_settled AND label IS NOT NULL")
+    # The features take a bounded number of values, so the training set stops growing with the ticks.
+    training = materialize(cases.where("is_settled AND label IS NOT NULL").groupBy("label", "features").count())
     log_odds = F.lit(0.0)
     if training.agg(F.min("label") < F.max("label")).first()[0]:
-        vectors = training.select("label", array_to_vector("features").alias("features"))
-        model = LogisticRegression(regParam=0.01, tol=1e-4, fitIntercept=False).fit(vectors)
+        learner = LogisticRegression(weightCol="count", regParam=0.01, tol=1e-4, fitIntercept=False)
+        model = learner.fit(training.withColumn("features", array_to_vector("features")))
         log_odds = linear_form("features", model.coefficients)
     return cases.where(F.col("event_time") >= train_before).select(
         "tick_id", "symbol", "label", (1 / (1 + F.exp(-log_odds))).alias("p_higher")

@@ -107,8 +107,12 @@ def slimmed(decoded: DataFrame, raw: str = "payload") -> DataFrame:
 
 
 def response_ticks(decoded: DataFrame) -> DataFrame:
-    """The ticks among decoded poll responses, timed by the poller's clock and identified by their response."""
-    return accepted(decoded).selectExpr("response_id AS tick_id", "symbol", "price", "received_at AS event_time")
+    """The ticks among decoded poll responses, timed by the poller's clock and identified by their response.
+
+    A response that the poller did not time is stamped now.
+    """
+    event_time = "nvl(received_at, now()) AS event_time"
+    return accepted(decoded).selectExpr("response_id AS tick_id", "symbol", "price", event_time)
 
 
 def message_ticks(decoded: DataFrame) -> DataFrame:

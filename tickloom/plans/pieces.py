@@ -8,6 +8,7 @@ such as their last row or their maximum, is worked out on one summary row per pi
 from __future__ import annotations
 
 import json
+import math
 from abc import ABC, abstractmethod
 from collections import Counter
 from collections.abc import Callable, Sequence
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.arrays import last_elements
 from tickloom.functions.times import floor_time
-from tickloom.plans.sampling import take_sample
+from tickloom.plans.sampling import rows_per_piece, take_sample
 from tickloom.plans.scratch import computed_once
 
 # Where a cut stands relative to the rows that share its position.
@@ -167,10 +168,13 @@ class SampledPieces(Pieces):
         self._tie = tie_breaker or "0"
         self._layout = f"struct<series:bigint,position:{kind.replace('timestamp', 'bigint')},standing:int,tie:bigint>"
 
-        sample = take_sample(frame.select(self._place(0, _AMONG, self._tie).alias("place")).select("place.*"))
-        cores = frame.sparkSession.sparkContext.defaultParallelism
-        self._cuts = _choose_cuts(sorted(map(_Place._make, sample.rows)), sample.per_piece, cores)
-        self._has_piled_copies = max(Counter(sample.rows).values(), default=0) >= sample.per_piece
+        places = frame.select(self._place(0, _AMONG, self._tie).alias("place")).select("place.*")
+        sample = take_sample(places, rows_per_piece(frame.sparkSession))
+        per_core = len(sample.rows) / frame.sparkSession.sparkContext.defaultParallelism
+        # Cutting a series costs further passes, so to keep the cores busy its pieces shrink to a quarter at most.
+        per_piece = math.ceil(min(sample.per_piece, max(per_core, sample.per_piece / 4)))
+        self._cuts = _choose_cuts(sorted(map(_Place._make, sample.rows)), per_piece, min(per_piece, per_core))
+        self._has_piled_copies = max(Counter(sample.rows).values(), default=0) >= per_piece
 
     @property
     def count(self) -> int:
@@ -235,9 +239,8 @@ class SampledPieces(Pieces):
         return computed_once(rows.drop("sought"), name)
 
 
-def _choose_cuts(places: list[_Place], per_piece: int, cores: int) -> list[_Place]:
-    """The cuts, in order, for sorted sampled rows. Small series are bundled, but so that every core gets a piece."""
-    per_bundle = min(per_piece, len(places) / cores)
+def _choose_cuts(places: list[_Place], per_piece: int, per_bundle: float) -> list[_Place]:
+    """The cuts, in order, for sorted sampled rows: through large series, and between bundles of small ones."""
     cuts, bundled = set(), 0
     for series, members in groupby(places, key=attrgetter("series")):
         members = list(members)

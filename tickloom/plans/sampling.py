@@ -5,6 +5,7 @@ The sample decides only how work is divided. Results never depend on it.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -14,12 +15,15 @@ from pyspark.sql import functions as F
 
 from tickloom.plans.scratch import cached
 
-# Groups up to about this many rows are left whole.
+# Up to about this many rows of a series are scanned in order by one task.
 ROWS_PER_PIECE_SETTING = "spark.tickloom.rowsPerPiece"
-DEFAULT_ROWS_PER_PIECE = 200_000
+DEFAULT_ROWS_PER_PIECE = 500_000
 
-SAMPLES_PER_PIECE = 128
-PIECES_PER_PARTITION = 8
+# Up to about this many numbers of one group are gathered in an array.
+VALUES_PER_GROUP_SETTING = "spark.tickloom.valuesPerGroup"
+DEFAULT_VALUES_PER_GROUP = 1_000_000
+
+SAMPLES_PER_PIECE = 256
 MAX_PIECES = 1 << 17
 MAX_SAMPLES = 1 << 20
 _SEED = 17
@@ -36,19 +40,20 @@ def rows_per_piece(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_PIECE_SETTING, str(DEFAULT_ROWS_PER_PIECE)))
 
 
-def take_sample(frame: DataFrame) -> Sample:
-    """A uniform sample from one scan. Its size is bounded by the session's shuffle partitions, not by the data.
+def values_per_group(spark: SparkSession) -> int:
+    return int(spark.conf.get(VALUES_PER_GROUP_SETTING, str(DEFAULT_VALUES_PER_GROUP)))
 
-    Past that bound the pieces grow instead, to a fixed share of an average shuffle partition.
-    """
-    spark = frame.sparkSession
-    piece_rows = rows_per_piece(spark)
-    most_pieces = min(PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_PIECES)
-    per_piece = min(SAMPLES_PER_PIECE, MAX_SAMPLES // most_pieces, piece_rows)
-    bound = per_piece * most_pieces
 
+def take_sample(frame: DataFrame, piece_rows: int) -> Sample:
+    """A uniform sample from one scan, of about ``MAX_SAMPLES`` rows at most, for pieces of ``piece_rows`` rows.
+
+    Only where that would make more than ``MAX_PIECES`` do the pieces grow instead.
+    """
+    per_piece = min(SAMPLES_PER_PIECE, piece_rows)
     with cached(frame.sample(per_piece / piece_rows, _SEED)) as sampled:
-        rows = sampled.sample(bound / max(sampled.count(), bound), _SEED + 1).toArrow()
+        thinning = MAX_SAMPLES / max(sampled.count(), MAX_SAMPLES)
+        rows = sampled.sample(thinning, _SEED + 1).toArrow()
+    per_piece = math.ceil(max(per_piece * thinning, len(rows) / MAX_PIECES))
     return Sample(list(zip(*rows.to_pydict().values())), per_piece)
 
 
@@ -57,7 +62,7 @@ def crowded_groups(frame: DataFrame, keys: Sequence[str]) -> list[int]:
 
     There are at most ``MAX_PIECES`` of them, since each takes up more than one piece's share of the sample.
     """
-    sample = take_sample(frame.select(F.xxhash64(*keys)))
+    sample = take_sample(frame.select(F.xxhash64(*keys)), values_per_group(frame.sparkSession))
     return [group for (group,), size in Counter(sample.rows).items() if size > sample.per_piece]
 
 

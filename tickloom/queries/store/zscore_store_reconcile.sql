@@ -1,4 +1,4 @@
-WITH @last_entries, @newest_documents,
+WITH @rungs, @last_entries, @newest_documents,
 classed AS (
     SELECT symbol, window_label,
         CASE
@@ -8,6 +8,7 @@ classed AS (
             ELSE 'different'
         END AS found
     FROM last_entries e FULL JOIN newest_documents d USING (score_time, symbol, window_label)
+    WHERE window_label IN (SELECT label FROM rungs)
 )
 SELECT symbol, window_label, count(*) FILTER (found = 'topic') AS topic_only,
     count(*) FILTER (found = 'store') AS store_only,

@@ -15,10 +15,13 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
 }
 
+# No web page is served, and Spark clears the checkpoints that a long-running job no longer refers to.
+_CONTEXT_SETTINGS = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+
 
 def build_session(app_name: str = "tickloom") -> SparkSession:
-    """The session, without a web page, and with the recommended settings wherever ``spark-submit`` gave none."""
-    spark = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
+    """The session, with the recommended settings wherever ``spark-submit`` gave none."""
+    spark = SparkSession.builder.appName(app_name).config(map=_CONTEXT_SETTINGS).getOrCreate()
     _set_missing(spark, RECOMMENDED_SETTINGS)
     return spark
 

@@ -11,12 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.defaults import COLLECTION_PREFIX
-from tickloom.ladder import STANDARD, Ladder
+from tickloom.ladder import LABEL_PATTERN, STANDARD, Ladder
 from tickloom.plans.scratch import cached
 from tickloom.schemas import DOCUMENT
 from tickloom.sources.base import Sink
 from tickloom.sources.folders import Folder, declared_columns
 
+# Takes the place of the label in the name of the collection for documents that fit no other.
+OTHER_COLLECTION = "other"
+
 _MONGO_NAMES = {"score_time": "timestamp", "window_label": "window"}
 _MONGO_DOCUMENT = (
     "_id string, document_id bigint, timestamp string, symbol string, window string, "
@@ -33,7 +36,10 @@ class DocumentStore(Sink):
 
 
 def with_collection(rows: DataFrame, prefix: str = COLLECTION_PREFIX) -> DataFrame:
-    return rows.withColumn("collection", F.concat(F.lit(prefix), "window_label"))
+    """Name each row's ``collection``. Texts that are no window label share one, so they never become a path."""
+    label = F.col("window_label")
+    suffix = F.when(label.rlike(rf"\A{LABEL_PATTERN}\z"), label).otherwise(OTHER_COLLECTION)
+    return rows.withColumn("collection", F.concat(F.lit(prefix), suffix))
 
 
 @dataclass(frozen=True)
@@ -56,7 +62,7 @@ class DocumentFolder(DocumentStore):
 
 @dataclass(frozen=True)
 class MongoCollections(DocumentStore):
-    """A MongoDB collection per rung, through version 10 of the MongoDB Spark connector.
+    """A MongoDB collection per rung and one for the rest, through version 10 of the MongoDB Spark connector.
 
     Documents keep the field names of the messages: ``timestamp``, ``symbol``, ``window`` and ``zscore_price``.
     ``_id`` derives from the document, so a replay replaces what the failed attempt wrote.
@@ -71,7 +77,7 @@ class MongoCollections(DocumentStore):
     def read(self, spark: SparkSession) -> DataFrame:
         collections = (
             spark.read.format(self.connector).schema(_MONGO_DOCUMENT).options(**self._options(label)).load()
-            for label in self.ladder.labels
+            for label in (*self.ladder.labels, OTHER_COLLECTION)
         )
         documents = (
             reduce(DataFrame.unionByName, collections)
@@ -83,9 +89,10 @@ class MongoCollections(DocumentStore):
     def write(self, rows: DataFrame, batch: str) -> None:
         identity = F.concat_ws("/", "score_time", "symbol", F.col("document_id").cast("string"))
         documents = declared_columns(rows, DOCUMENT).withColumn("_id", identity).withColumnsRenamed(_MONGO_NAMES)
+        route = F.when(self.ladder.has(F.col("window")), F.col("window")).otherwise(OTHER_COLLECTION)
         with cached(documents):
-            for label in self.ladder.labels:
-                writer = documents.where(F.col("window") == label).write.format(self.connector).mode("append")
+            for label in (*self.ladder.labels, OTHER_COLLECTION):
+                writer = documents.where(route == label).write.format(self.connector).mode("append")
                 writer.options(**self._options(label), operationType="replace", upsertDocument=True).save()
 
     def _options(self, label: str) -> dict[str, str]:
