@@ -7,6 +7,7 @@ import pytest
 from tests.builders import published, tick_payload, values
 from tickloom.cli import build_parser, main
 from tickloom.commands import COMMANDS
+from tickloom.jobs.ingest import message_quarantine
 from tickloom.queries import catalogue
 from tickloom.sources import DocumentFolder, JsonLinesTopic
 
@@ -41,10 +42,10 @@ def test_a_query_writes_its_result(spark, run, tmp_path, data_root):
 def test_separate_jobs_chain_through_their_topics(spark, run, tmp_path):
     quotes = [("A", 1, 1), ("A", 2, 2), ("A", 3, 3), ("A", 5, 4), ("A", 16, 1), ("A", 99, 1)]
     (tmp_path / "ticks").mkdir()
-    (tmp_path / "ticks" / "dump.txt").write_text("\n".join(tick_payload(*quote) for quote in quotes))
+    (tmp_path / "ticks" / "dump.txt").write_text("\n".join([*(tick_payload(*quote) for quote in quotes), "{}"]))
     ticks = f"--ticks lines:@ticks {BACKLOG}"
-    run(f"stats {ticks} --stats @stats --quarantine @bad-1 --ladder 5s --checkpoint @1")
-    run(f"zscores {ticks} --stats @stats --scores lines:@scores --quarantine @bad-2 --checkpoint @2")
+    run(f"stats {ticks} --stats @stats --quarantine @bad --ladder 5s --checkpoint @1")
+    run(f"zscores {ticks} --stats @stats --scores lines:@scores --quarantine @bad --checkpoint @2")
     run(f"load {BACKLOG} --scores lines:@scores --store @store --ladder 5s --checkpoint @3")
     run("repack-store --existing @store --scores lines:@again --batch only --ladder 5s")
 
@@ -52,6 +53,7 @@ def test_separate_jobs_chain_through_their_topics(spark, run, tmp_path):
     assert values(stored, "score_time", "window_label", "zscore_price") == [("2026-03-17T00:00:05.000Z", "5s", 2)]
     first, again = (published(spark, JsonLinesTopic(str(tmp_path / name))) for name in ("scores", "again"))
     assert first == again
+    assert values(message_quarantine(str(tmp_path / "bad")).read(spark), "reason") == [("no_symbol",)] * 2
 
 
 def test_batch_jobs_read_the_archive_that_a_stream_wrote(spark, run, tmp_path, feed):

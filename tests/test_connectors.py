@@ -15,13 +15,14 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql.datasource import (
     DataSource,
+    DataSourceReader,
     DataSourceStreamWriter,
     DataSourceWriter,
     SimpleDataSourceStreamReader,
     WriterCommitMessage,
 )
 
-from tests.builders import drained, zscore_payload
+from tests.builders import drained, published, values, zscore_payload
 from tickloom.jobs.store import load_zscores
 from tickloom.ladder import Ladder
 from tickloom.sources import KafkaTopic, MongoCollections
@@ -59,6 +60,19 @@ class OptionEcho(SimpleDataSourceStreamReader):
         return iter([self.record][start["read"] : end["read"]])
 
 
+class OneRecord(DataSourceReader):
+    """The Kafka record of ``OptionEcho``, or a document as another program stores it, named after its collection."""
+
+    def __init__(self, options: dict):
+        self.options = options
+
+    def read(self, partition):
+        if collection := self.options.get("collection"):
+            yield collection, None, "2026-03-17T00:00:00.000Z", "A", collection.removeprefix("z-"), 1.5, None
+        else:
+            yield OptionEcho(self.options).record
+
+
 class StandInKafka(KafkaTopic):
     connector = "StandIn"
 
@@ -76,6 +90,9 @@ def recorded(spark, tmp_path_factory):
         def schema(self) -> str:
             return "value binary, `partition` int, `offset` bigint, timestamp timestamp"
 
+        def reader(self, schema) -> OneRecord:
+            return OneRecord(dict(self.options))
+
         def simpleStreamReader(self, schema) -> OptionEcho:
             return OptionEcho(dict(self.options))
 
@@ -109,6 +126,11 @@ def test_kafka_as_source_and_sink(spark, tmp_path, recorded):
     }
 
 
+def test_kafka_as_batch_source(spark, recorded):
+    (options,) = published(spark, StandInKafka("broker:1", "in", {"minPartitions": "9"}))
+    assert options == {"kafka.bootstrap.servers": "broker:1", "subscribe": "in", "minpartitions": "9"}
+
+
 def test_kafka_as_batch_sink(spark, recorded):
     StandInKafka("broker:1", "out").write(spark.range(1).selectExpr("id AS message_id", "'{}' AS value"), "only")
     assert recorded() == [[{"kafka.bootstrap.servers": "broker:1", "topic": "out"}, {"value": "{}"}]]
@@ -129,3 +151,11 @@ def test_mongo_gets_a_collection_per_window_and_the_same_ids_on_a_replay(spark,
         ("price-zscore-30s", "30s", 2),
     ]
     assert {(row["timestamp"], row["symbol"]) for _, row in recorded()} == {("2026-03-17T00:00:00+00:00", "A")}
+
+
+def test_mongo_documents_of_other_writers_are_read_with_ids_of_their_own(spark, recorded):
+    documents = StandInMongo("mongodb://store:1", "prices", Ladder.of("30s"), "z-").read(spark)
+    first, second = values(documents, "collection", "window_label", "score_time", "document_id")
+    assert first[:3] == ("z-30s", "30s", "2026-03-17T00:00:00.000Z")
+    assert second[0] == "z-other"
+    assert first[3] != second[3]

@@ -73,9 +73,9 @@ def test_a_late_tick_misses_its_closed_windows_only(spark, tmp_path, feed, outpu
     assert values(quarantine.read(spark), "string(payload)", "reason") == [(BROKEN, "malformed")]
 
 
-def test_zscores_wait_for_both_topics(spark, tmp_path, feed, output, quarantine):
+def test_zscores_wait_for_both_topics(spark, tmp_path, feed, output, quarantine, capsys):
     statistics = Feed(tmp_path / "stats")
-    job = scores.publish_zscores(spark, feed.topic, statistics.topic, output, quarantine, drained(tmp_path))
+    job = scores.publish_zscores(spark, feed.topic, statistics.topic, output, quarantine, drained(tmp_path), show=True)
     message = stats_payload("A", 30, ("30s", 2, 0.5), ("odd", 2, 0))
     feed.send(tick_payload("A", 30.1, 3), tick_payload("A", 30.9, 5), tick_payload("A", 99, 1), None)
     statistics.send(message, BROKEN, stats_payload("B", 39))
@@ -95,6 +95,7 @@ def test_zscores_wait_for_both_topics(spark, tmp_path, feed, output, quarantine)
         {"timestamp": "2026-03-17T00:00:30.000Z", "symbol": "A", "z_scores": entries * 2}
     ]
     assert values(quarantine.read(spark), "kind", "reason") == [("stats", "malformed"), ("tick", "empty")]
+    assert "[{30s, 2.0, 0.5}, {odd, 2.0, 0.0}]" in capsys.readouterr().out
 
 
 def test_waits_are_published_once_even_if_a_sink_fails_midway(spark, tmp_path, feed, output, quarantine, capsys):

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators import decode
-from tickloom.plans.lookup import look_up
+from tickloom.plans import lookup
 from tickloom.plans.scratch import shared_folder
 from tickloom.queries import catalogue, inputs
 from tickloom.session import default_settings
@@ -55,11 +55,19 @@ def test_filtering_decoded_ticks_does_not_parse_them_again(spark, data_root, pla
 def test_a_hot_key_is_looked_up_in_many_tasks(spark):
     rows, table = spark.range(1000).withColumn("key", F.lit(1)), spark.range(3).toDF("key")
     with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
-        sizes = look_up(rows, table, ["key"], "id").groupBy(F.spark_partition_id()).count().toArrow()["count"]
+        sizes = lookup.look_up(rows, table, ["key"], "id").groupBy(F.spark_partition_id()).count().toArrow()["count"]
     assert sum(sizes.to_pylist()) == 1000
     assert max(sizes.to_pylist()) < 500
 
 
+def test_only_a_table_that_measures_small_is_broadcast(spark, plan_of, monkeypatch):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 1000)
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for length, is_small in ((10, True), (1000, False)):
+            table = lookup.broadcast_if_small(spark.range(2).withColumn("symbol", F.lit("x" * length)))
+            assert ("Broadcast" in plan_of(spark.range(9).join(table, "id"))) == is_small
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

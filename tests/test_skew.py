@@ -35,6 +35,7 @@ CUT_INTO_PIECES = [
     "lateness_allowance_loss",
     "fast_clock_damage",
     "lost_offsets",
+    "anomaly_episodes",
     "zscore_calibration",
     "market_breadth",
     "co_anomaly_groups",
@@ -49,7 +50,6 @@ CUT_BY_CALENDAR = [
     "moving_average_crossovers",
     "feed_gaps",
     "tick_conflicts",
-    "anomaly_episodes",
     "volatility_regimes",
 ]
 

@@ -8,7 +8,7 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import at, tick_frame, values
+from tests.builders import MIDNIGHT, at, tick_frame, values
 from tickloom.ladder import SHORT, STANDARD, Ladder
 from tickloom.operators import moving
 from tickloom.operators.encode import keyed_messages, pack_stats
@@ -41,6 +41,12 @@ def test_windows_exclude_their_end_and_keep_symbols_apart(spark):
     ]
 
 
+def test_windows_before_the_epoch_tumble_like_all_others(spark):
+    epoch = -MIDNIGHT.timestamp()
+    stats = moving.moving_stats(tick_frame(spark, [("A", epoch - 30.5, 1)]), HALF_AND_WHOLE_MINUTE)
+    assert values(stats, "window_end", "window_label") == [(at(epoch - 30), "30s"), (at(epoch), "1m")]
+
+
 def test_equal_prices_have_exactly_no_spread(spark):
     stats = moving.moving_stats(tick_frame(spark, [("A", 7 * i, 0.1) for i in range(600)]))
     assert set(values(stats, "avg_price", "std_price")) == {(0.1, 0.0)}

@@ -25,7 +25,10 @@ def response_quarantine(path: str) -> Folder:
 
 
 def message_quarantine(path: str) -> Folder:
-    """Rejected messages with their raw payloads and the ``kind`` of record expected, in folders by reason."""
+    """Rejected messages with their raw payloads and the ``kind`` of record expected, in folders by reason.
+
+    Jobs write it in named batches, so several can share it.
+    """
     return Folder(path, f"{schemas.MESSAGE}, kind string, reason string", ("reason",))
 
 

@@ -15,7 +15,7 @@ from tickloom.options import StreamOptions
 from tickloom.plans.scratch import cached
 from tickloom.schemas import WINDOW_ZSCORE
 from tickloom.sources import Console, Folder, Sink, Topic
-from tickloom.sources.base import micro_batch_name, write_closed
+from tickloom.sources.base import micro_batch_name, write_batches, write_closed
 from tickloom.streaming import joins
 from tickloom.streaming.alerts import LAST_BREACH, after_quiet, breaches, last_breaches
 from tickloom.streaming.carry import CarriedRows
@@ -31,14 +31,21 @@ def publish_zscores(
     quarantine: Sink,
     options: StreamOptions,
     lateness_seconds: int = LATENESS_SECONDS,
+    show: bool = False,
 ) -> Job:
-    """Score each second's mean price against the statistics published for that second, and publish the scores."""
+    """Score each second's mean price against the statistics published for that second, and publish the scores.
+
+    ``show`` prints ten prices per micro-batch beside their statistics.
+    """
 
     def publish(seconds: DataFrame, batch: str) -> None:
         scores.write(keyed_messages(joins.packed_zscores(seconds)), batch)
+        if show:
+            Console(max_rows=10).write(joins.priced_stats(seconds), batch)
 
     seconds, rejects = _read_both(spark, ticks, stats, options, lateness_seconds)
-    return Job.of(spark, options, scores=write_closed(seconds, publish), quarantine=quarantine.stream_writer(rejects))
+    set_aside = write_batches(rejects, quarantine.write)
+    return Job.of(spark, options, scores=write_closed(seconds, publish), quarantine=set_aside)
 
 
 def watch_priced_stats(

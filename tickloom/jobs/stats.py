@@ -43,7 +43,7 @@ def publish_stats(
 
     decoded = decode.decode_ticks(ticks.read_stream(spark, options))
     closed = moving_stats(windows.allow_lateness(decode.message_ticks(decoded), lateness_seconds), ladder)
-    rejects = quarantine.stream_writer(decode.rejected(decoded))
+    rejects = write_batches(decode.rejected(decoded), quarantine.write)
     return Job.of(spark, options, stats=write_closed(closed, publish), quarantine=rejects)
 
 

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import DAY, HOUR, MICROS, floor_time, micros_between
+from tickloom.functions.times import HOUR, MICROS, floor_time, micros_between
 from tickloom.ladder import STANDARD, Ladder
-from tickloom.plans.pieces import CalendarPieces
+from tickloom.plans.pieces import SampledPieces
 from tickloom.plans.quantiles import Quantile, aggregate_with_quantiles
 from tickloom.plans.runs import find_runs
+from tickloom.plans.scratch import materialize
 
 # A z-score at least this far from zero is an anomaly.
 ANOMALY_ZSCORE = 2.0
@@ -48,8 +49,9 @@ def episodes(scores: DataFrame, ladder: Ladder = STANDARD, threshold: float = AN
         step = ladder.seconds_of(F.col("window_label")).cast("bigint") * MICROS
         return ((a.zscore_price > 0) == (b.zscore_price > 0)) & (micros_between(a.scored_at, b.scored_at) == step)
 
-    anomalies = scores.where(ladder.has(F.col("window_label")) & (F.abs("zscore_price") >= threshold))
-    pieces = CalendarPieces(["symbol", "window_label"], "scored_at", DAY)
+    is_anomaly = ladder.has(F.col("window_label")) & (F.abs("zscore_price") >= threshold)
+    anomalies = materialize(scores.where(is_anomaly).select("symbol", "window_label", "scored_at", "zscore_price"))
+    pieces = SampledPieces(anomalies, ["symbol", "window_label"], "scored_at")
     return find_runs(pieces.label(anomalies), pieces, "zscore_price", continues).selectExpr(
         "symbol",
         "window_label",

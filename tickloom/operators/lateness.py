@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.defaults import LATENESS_SECONDS
+from tickloom.functions.moments import merged_stats
 from tickloom.functions.numbers import price_stats
-from tickloom.functions.times import MICROS, micros_between, seconds_between, window_end
+from tickloom.functions.times import MICROS, floor_time, micros_between, seconds_between, window_end
 from tickloom.ladder import STANDARD, Ladder
-from tickloom.operators.moving import in_windows
+from tickloom.operators.moving import STATS_COLUMNS, in_windows
 from tickloom.plans.pieces import SampledPieces
 from tickloom.schemas import WINDOW_KEY
 
@@ -78,27 +79,34 @@ def stats_in_arrival_order(
 
     ``earlier_mark`` is the greatest event time that arrived before these ticks, or null.
     """
-    is_late = micros_between("window_end", F.greatest("mark", earlier_mark)) >= lateness_seconds * MICROS
+    marked = with_marks(ticks, "price").withColumn("mark", F.greatest("mark", earlier_mark))
+    parts = _window_parts(marked, ladder, *price_stats(), F.max("event_time").alias("last_tick_at"))
+    is_late = F.col("overdue") >= lateness_seconds
     return (
-        in_windows(with_marks(ticks, "price"), ladder)
-        .withColumn("is_late", is_late)
+        parts.withColumn("dropped", F.when(is_late, F.col("tick_count")).otherwise(0))
+        .withColumns({name: F.when(~is_late, F.col(name)) for name in STATS_COLUMNS})
         .groupBy(*WINDOW_KEY)
-        .agg(
-            *price_stats(F.when(~F.col("is_late"), F.col("price"))),
-            F.count_if("is_late").alias("dropped_count"),
-            F.max("event_time").alias("last_tick_at"),
-        )
+        .agg(*merged_stats(), F.sum("dropped").alias("dropped_count"), F.max("last_tick_at").alias("last_tick_at"))
+        .fillna(0, "tick_count")
     )
 
 
+def _window_parts(marked: DataFrame, ladder: Ladder, *aggregates: Column) -> DataFrame:
+    """Aggregates of a window's ticks that are equally ``overdue``: the whole seconds from its end to their mark.
+
+    Nearly all ticks arrive before their cell ends. They are merged, as one second early, before the copy to the rungs.
+    """
+    mark = F.greatest(F.unix_seconds("mark"), F.unix_seconds(window_end("event_time", ladder.grain)) - 1)
+    cell = floor_time("event_time", ladder.grain)
+    cells = marked.groupBy("piece", "symbol", cell.alias("event_time"), mark.alias("mark")).agg(*aggregates)
+    return in_windows(cells, ladder).withColumn("overdue", F.col("mark") - F.unix_seconds("window_end"))
+
+
 def allowance_loss(ticks: DataFrame, allowances: Sequence[int] = ALLOWANCES, ladder: Ladder = STANDARD) -> DataFrame:
     """Per label and allowance: the ticks lost, the windows that lose some and the windows that lose all."""
-    windows = (
-        in_windows(with_marks(ticks), ladder)
-        .withColumn("overdue", F.unix_seconds("mark") - F.unix_seconds("window_end"))
-        .groupBy(*WINDOW_KEY)
-        .agg(F.count("*").alias("ticks"), *(F.expr(f"count_if(overdue >= {a}) AS lost_{a}") for a in allowances))
-    )
+    parts = _window_parts(with_marks(ticks), ladder, F.count("*").alias("ticks"))
+    lost = (F.expr(f"sum(if(overdue >= {a}, ticks, 0)) AS lost_{a}") for a in allowances)
+    windows = parts.groupBy(*WINDOW_KEY).agg(F.sum("ticks").alias("ticks"), *lost)
     every_label = ticks.sparkSession.range(1).select(F.explode(ladder.rungs().window_label).alias("window_label"))
     losses = (
         f"struct({a} AS allowance_seconds, nvl(sum(lost_{a}), 0) AS lost_ticks, "

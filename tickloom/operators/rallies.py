@@ -12,6 +12,7 @@ from tickloom.functions.times import MICROS
 from tickloom.operators.next_change import next_ticks
 from tickloom.operators.ticks import TICK_COLUMNS, tick_pieces
 from tickloom.plans.arrow import apply_to_pieces, with_columns
+from tickloom.plans.lookup import look_up
 from tickloom.plans.scratch import materialize
 
 # How far a chain has been followed. While it is open, its end is a tick of a later piece and may lead on.
@@ -66,19 +67,15 @@ def _follow_in_piece(piece: pa.Table) -> pa.Table:
 
 
 def _extend(chains: DataFrame, onward: DataFrame) -> DataFrame:
-    """Append to each open chain the chain that starts at its end."""
+    """Append to each open chain the chain that starts at its end. Any number of chains may share an end."""
     onward = onward.select(F.col("tick_id").alias("end_tick_id"), F.struct(*_PROGRESS).alias("onward"))
-    extended = (
-        chains.where("is_open")
-        .join(onward, "end_tick_id")
-        .selectExpr(
-            "tick_id",
-            "symbol",
-            "hops + onward.hops AS hops",
-            "micros + onward.micros AS micros",
-            "onward.end_tick_id",
-            "onward.end_price",
-            "onward.is_open",
-        )
+    extended = look_up(chains.where("is_open"), onward, ["end_tick_id"], "tick_id").selectExpr(
+        "tick_id",
+        "symbol",
+        "hops + onward.hops AS hops",
+        "micros + onward.micros AS micros",
+        "onward.end_tick_id",
+        "onward.end_price",
+        "onward.is_open",
     )
     return chains.where("NOT is_open").unionByName(extended)

@@ -11,6 +11,7 @@ from tickloom.ladder import STANDARD, Ladder
 from tickloom.operators.next_change import SIDES, comes_first, next_ticks
 from tickloom.operators.ticks import tick_pieces
 from tickloom.operators.zscore import window_scores
+from tickloom.plans.lookup import broadcast_if_small
 
 
 def wait_summary(ticks: DataFrame, window_seconds: int = 300, horizon_seconds: int = HORIZON_SECONDS) -> DataFrame:
@@ -36,7 +37,7 @@ def wait_survival(ticks: DataFrame, horizon_seconds: int = HORIZON_SECONDS) -> D
     Ticks less than a horizon before their symbol's last one are left out, since their wait is not known yet.
     """
     pieces = tick_pieces(ticks)
-    # The last time is handed out per piece, so that the join has no hot key.
+    # The last time is handed out per piece, so that the join has no hot key if it must shuffle.
     last_times = (
         pieces.label(ticks)
         .groupBy(*pieces.group)
@@ -46,7 +47,7 @@ def wait_survival(ticks: DataFrame, horizon_seconds: int = HORIZON_SECONDS) -> D
     whole_seconds = (f"'{side}', ({side}_micros + {MICROS - 1}) DIV {MICROS}" for side in SIDES)
     histogram = (
         next_ticks(ticks, horizon_seconds, pieces)
-        .join(last_times, pieces.group)
+        .join(broadcast_if_small(last_times), pieces.group)
         .where(micros_between("event_time", "last_time") >= horizon_seconds * MICROS)
         .selectExpr("symbol", f"stack(2, {', '.join(whole_seconds)}) AS (side, waited)")
         .groupBy("symbol", "side", "waited")

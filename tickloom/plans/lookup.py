@@ -1,13 +1,24 @@
-"""Joining rows whose keys may be hot to a table that is too large to broadcast."""
+"""Joining many rows, whose keys may be hot, to a table with one row per key."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.plans.scratch import materialize
+
+MAX_BROADCAST_BYTES = 16 << 20
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """The table, computed once, and marked for broadcast only if it measures no more than ``MAX_BROADCAST_BYTES``."""
+    table = materialize(table)
+    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table
+
 
 def look_up(rows: DataFrame, table: DataFrame, keys: list[str], row_id: str, how: str = "inner") -> DataFrame:
-    """Join the rows to a table with one row per key, spreading each key's rows over all tasks by ``row_id``.
+    """Join the rows to a table of any size, spreading each key's rows over all tasks by ``row_id``.
 
     A table row is copied only for the salts that its key's rows actually have, so cold keys cost nothing extra.
     """

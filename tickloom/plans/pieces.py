@@ -7,26 +7,20 @@ such as their last row or their maximum, is worked out on one summary row per pi
 
 from __future__ import annotations
 
-import json
 import math
 from abc import ABC, abstractmethod
 from collections import Counter
 from collections.abc import Callable, Sequence
 from functools import cached_property
-from itertools import groupby, pairwise
-from operator import attrgetter
-from typing import NamedTuple
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.arrays import last_elements
 from tickloom.functions.times import floor_time
+from tickloom.plans.cuts import AMONG, BEFORE, Cuts, Place, choose_cuts
 from tickloom.plans.sampling import rows_per_piece, take_sample
-from tickloom.plans.scratch import computed_once
-
-# Where a cut stands relative to the rows that share its position.
-_BEFORE, _AMONG, _AFTER = -1, 0, 1
 
 
 class Pieces(ABC):
@@ -138,26 +132,12 @@ class CalendarPieces(Pieces):
         return frame.withColumn("piece", floor_time(self.order[0], self._seconds)).where(is_known)
 
 
-class _Place(NamedTuple):
-    """Where a row or a cut lies when all series are laid end to end.
-
-    A row's ``series`` is an odd hash of its keys, so a cut with an even one lies between two series.
-    Series that share a hash are merely cut at the same positions.
-    """
-
-    series: int
-    position: float
-    standing: int
-    tie: int
-
-
 class SampledPieces(Pieces):
     """Pieces of about equal row count, for raw rows, which can pile up on one key, burst or instant.
 
     Creating it samples ``frame``. A piece is one task's work: several small series whole, or a stretch of a
     large one. Rows that share a ``position`` stay together, unless they fill a piece by themselves: then they
-    are cut by ``tie_breaker`` into pieces that hold no other position of their series. The cuts are constants
-    of the plan, so a retried task divides its rows the same way.
+    are cut by ``tie_breaker`` into pieces that hold no other position of their series.
     """
 
     def __init__(self, frame: DataFrame, keys: Sequence[str], position: str, tie_breaker: str | None = None):
@@ -168,24 +148,25 @@ class SampledPieces(Pieces):
         self._tie = tie_breaker or "0"
         self._layout = f"struct<series:bigint,position:{kind.replace('timestamp', 'bigint')},standing:int,tie:bigint>"
 
-        places = frame.select(self._place(0, _AMONG, self._tie).alias("place")).select("place.*")
+        places = frame.select(self._place(0, AMONG, self._tie).alias("place")).select("place.*")
         sample = take_sample(places, rows_per_piece(frame.sparkSession))
         per_core = len(sample.rows) / frame.sparkSession.sparkContext.defaultParallelism
         # Cutting a series costs further passes, so to keep the cores busy its pieces shrink to a quarter at most.
         per_piece = math.ceil(min(sample.per_piece, max(per_core, sample.per_piece / 4)))
-        self._cuts = _choose_cuts(sorted(map(_Place._make, sample.rows)), per_piece, min(per_piece, per_core))
+        cuts = choose_cuts([Place(*row) for row in sample.rows], per_piece, min(per_piece, per_core))
+        self._cuts = Cuts(cuts, self._layout)
         self._has_piled_copies = max(Counter(sample.rows).values(), default=0) >= per_piece
 
     @property
     def count(self) -> int:
-        return len(self._cuts) + 1
+        return len(self._cuts.places) + 1
 
     @cached_property
     def is_split(self) -> bool:
-        return any(cut.series % 2 for cut in self._cuts)
+        return any(cut.series % 2 for cut in self._cuts.places)
 
     def label(self, frame: DataFrame) -> DataFrame:
-        return self._with_number(frame, "piece", self._place(0, _AMONG, self._tie))
+        return self._cuts.with_count_up_to(frame, "piece", self._place(0, AMONG, self._tie))
 
     def label_thinned(self, frame: DataFrame) -> DataFrame:
         """``label`` for scans that copies of a row do not affect.
@@ -200,58 +181,25 @@ class SampledPieces(Pieces):
         Times count in microseconds. Without a shift, this differs between two pieces of a series
         exactly if all rows of the one lie strictly before all rows of the other.
         """
-        return self._with_number(frame, name, self._place(shift, _BEFORE, "0"))
+        return self._cuts.with_count_up_to(frame, name, self._place(shift, BEFORE, "0"))
 
     def spread(self, rows: DataFrame) -> DataFrame:
         return rows.repartitionById(self.count, "piece")
 
     def cuts_closer_than(self, distance: int) -> bool:
         """Whether some piece between two cuts of a series spans no more than ``distance``."""
-        return any(a.series == b.series and b.position - a.position <= distance for a, b in pairwise(self._cuts))
+        spans = (b.position - a.position for a, b in pairwise(self._cuts.places) if a.series == b.series)
+        return any(span <= distance for span in spans)
 
     def continues(self, reverse: bool = False) -> Column:
         if not self.is_split:
             return F.lit(False)
-        return F.get(self._cut_series, F.col("piece") - int(reverse)).eqNullSafe(F.expr(self._series))
+        return F.get(self._cuts.series(), F.col("piece") - int(reverse)).eqNullSafe(F.expr(self._series))
 
     def attach(self, rows: DataFrame, per_piece: DataFrame) -> DataFrame:
         # Split series have at most two pieces per cut, and the sample bounds the cuts.
         return super().attach(rows, F.broadcast(per_piece))
 
-    @cached_property
-    def _cut_series(self) -> Column:
-        return F.expr(f"{self._literal(self._cuts)}.series")
-
-    def _literal(self, cuts: list[_Place]) -> str:
-        """SQL for a constant array. As one JSON text it is a single node of the plan, however long it is."""
-        return f"from_json('{json.dumps([cut._asdict() for cut in cuts])}', 'array<{self._layout}>')"
-
     def _place(self, shift: int, standing: int, tie: str) -> Column:
         position = f"{self._position} + {shift}" if shift else self._position
         return F.expr(f"CAST(struct({self._series}, {position}, {standing}, {tie}) AS {self._layout})")
-
-    def _with_number(self, frame: DataFrame, name: str, place: Column) -> DataFrame:
-        """Count the cuts up to ``place`` by binary search. With one projection per step it runs as generated code."""
-        rows = frame.withColumns({"sought": place, name: F.lit(0)})
-        for bit in reversed(range(len(self._cuts).bit_length())):
-            probes = self._literal(self._cuts[(1 << bit) - 1 :: 2 << bit])
-            rows = rows.withColumn(name, F.expr(f"shiftleft({name}, 1) | if(get({probes}, {name}) <= sought, 1, 0)"))
-        return computed_once(rows.drop("sought"), name)
-
-
-def _choose_cuts(places: list[_Place], per_piece: int, per_bundle: float) -> list[_Place]:
-    """The cuts, in order, for sorted sampled rows: through large series, and between bundles of small ones."""
-    cuts, bundled = set(), 0
-    for series, members in groupby(places, key=attrgetter("series")):
-        members = list(members)
-        if bundled and bundled + len(members) / 2 > per_bundle:
-            cuts.add(members[0]._replace(series=series - 1))
-            bundled = 0
-        bundled += len(members)
-        at_position = Counter(place.position for place in members)
-        for index in range(per_piece, len(members), per_piece):
-            place, bundled = members[index], len(members) - index
-            cuts.add(place._replace(standing=_BEFORE, tie=0))
-            if at_position[place.position] > per_piece:
-                cuts.update([place, place._replace(standing=_AFTER, tie=0)])
-    return sorted(cuts)
