@@ -152,6 +152,16 @@ def test_ticks_late_by_the_brokers_clock_go_to_the_side(spark, tmp_path, feed):
     assert values(late.read(spark), "price", "missed_windows") == [(3, ["30s"]), (99, ["30s", "1m"])]
 
 
+def test_deduplication_with_a_short_memory_drops_what_it_has_forgotten(spark, tmp_path, feed):
+    distinct = Folder(str(tmp_path / "distinct"), schemas.QUOTE)
+    job = ingest.deduplicate_ticks(spark, feed.topic, distinct, drained(tmp_path), memory_seconds=60)
+    feed.send_ticks(("A", 0, 1), ("A", 100, 0.0))
+    job.run()
+    feed.send_ticks(("A", 0, 1), ("A", 1, 2), ("A", 100, -0.0), ("A", 100, 3))
+    job.run()
+    assert values(distinct.read(spark), "event_time", "price") == [(at(0), 1), (at(100), 0), (at(100), 3)]
+
+
 def test_a_straggler_unites_two_sessions(spark, tmp_path, feed):
     sessions = Folder(str(tmp_path / "sessions"), schemas.FEED_SESSION)
     job = monitoring.write_feed_sessions(spark, feed.topic, sessions, drained(tmp_path))

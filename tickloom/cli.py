@@ -13,7 +13,7 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
-from tickloom.commands import COMMANDS, Command, Opener, Rows
+from tickloom.commands import COMMANDS, Command, Opener, Rows, address_kind
 from tickloom.ladder import Ladder
 from tickloom.options import StreamOptions
 from tickloom.queries import catalogue
@@ -21,8 +21,8 @@ from tickloom.session import build_session
 from tickloom.sources import MongoCollections
 
 _ADDRESSES = (
-    "A topic is kafka://HOST:PORT/TOPIC, lines:FOLDER or a folder. "
-    "A document store is mongodb://HOST:PORT/DATABASE or a folder."
+    "A TOPIC is kafka://HOST:PORT/TOPIC, lines:FOLDER or a folder. "
+    "A document STORE is mongodb://HOST:PORT/DATABASE or a folder."
 )
 
 # The optional parameters of jobs. Their defaults are the jobs' own.
@@ -64,7 +64,7 @@ def _add_job_arguments(parser: ArgumentParser, command: Command) -> None:
     for name, parameter in inspect.signature(command.job).parameters.items():
         flag = "--" + name.replace("_", "-")
         if name in command.openers:
-            parser.add_argument(flag, required=True)
+            parser.add_argument(flag, required=True, metavar=address_kind(command.openers[name]))
         elif name == "options":
             _add_stream_arguments(parser)
         elif name != "spark":

@@ -39,6 +39,19 @@ class Command:
         self.openers = openers
 
 
+def address_kind(opener: Opener) -> str:
+    """What kind of address the opener takes, for help texts."""
+    kinds = {topic_at: "TOPIC", store_at: "STORE", _batch_name: "NAME"}
+    return kinds.get(opener.opener if isinstance(opener, Rows) else opener, "FOLDER")
+
+
+def _batch_name(text: str) -> str:
+    """The name under which a batch is written only once."""
+    if not text:
+        raise ValueError("a batch needs a name")
+    return text
+
+
 def _folder_of(schema: str) -> Opener:
     return partial(Folder, schema=schema)
 
@@ -92,12 +105,14 @@ COMMANDS = {
     "latest-prices": Command(monitoring.keep_latest_prices, ticks=topic_at, table=monitoring.latest_price_table),
     "feed-sessions": Command(monitoring.write_feed_sessions, ticks=topic_at, sessions=_folder_of(schemas.FEED_SESSION)),
     "delays": Command(monitoring.track_delays, ticks=topic_at, table=monitoring.delay_table),
-    "republish": Command(ingest.republish_ticks, archived=_archived_ticks, ticks=topic_at, batch=str),
+    "republish": Command(ingest.republish_ticks, archived=_archived_ticks, ticks=topic_at, batch=_batch_name),
     "backfill-stats": Command(stats.backfill_stats, ticks=_archived_ticks, table=stats.stats_table),
-    "merge-stats": Command(stats.merge_new_ticks, ticks=_archived_ticks, table=stats.stats_table, increment=str),
+    "merge-stats": Command(
+        stats.merge_new_ticks, ticks=_archived_ticks, table=stats.stats_table, increment=_batch_name
+    ),
     "backfill-store": Command(store.backfill_store, ticks=_archived_ticks, store=store_at),
     "compact-store": Command(store.compact_store, existing=_documents, compacted=store_at),
-    "repack-store": Command(store.repack_store, existing=_documents, scores=topic_at, batch=str),
+    "repack-store": Command(store.repack_store, existing=_documents, scores=topic_at, batch=_batch_name),
     "start-keyed-store": Command(
         store.start_keyed_store, existing=_documents, store=store.keyed_store, quarantine=_quarantine
     ),

@@ -77,10 +77,10 @@ class Folder(Sink):
         return self._on_all_cores(stream) if options.drain else stream
 
     def _on_all_cores(self, backlog: DataFrame) -> DataFrame:
-        """Deal out a backlog that is too small to be read in parallel. Decoding it costs far more than that."""
+        """Deal out a backlog whose scan would leave most cores idle. Decoding it costs far more than that."""
         spark = backlog.sparkSession
         cores = spark.sparkContext.defaultParallelism
-        if Location(spark, self.path).size() >= cores * _SMALLEST_SPLIT_BYTES:
+        if Location(spark, self.path).size() / _SMALLEST_SPLIT_BYTES >= cores / 3:
             return backlog
         return backlog.repartition(cores, backlog.columns[0])
 
