@@ -1,4 +1,4 @@
-"""Connected components of a graph whose nodes are text."""
+"""Connected components of a graph whose nodes are text or numbers."""
 
 from __future__ import annotations
 
@@ -7,8 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.plans.sampling import rows_per_piece
-from tickloom.plans.scratch import materialize
+from tickloom.plans.scratch import stored
 
 LINK = "node string, root string"
 
@@ -16,20 +15,13 @@ LINK = "node string, root string"
 def component_roots(links: DataFrame) -> DataFrame:
     """Link every node but the least of its component to that least one.
 
-    ``links`` are ``(node, root)`` with ``root < node``. While there are too many for one task, they are
-    rewired by alternating large-star and small-star steps (Kiveris et al., 2014), which never add links
-    and need a polylogarithmic number of passes.
+    ``links`` are ``(node, root)`` with ``root < node``. They are rewired by alternating large-star and
+    small-star steps (Kiveris et al., 2014), which never add links and need a polylogarithmic number of passes.
     """
-    links = materialize(links)
-    while links.count() > rows_per_piece(links.sparkSession):
-        links = materialize(_small_star(_large_star(links)))
-        if _only_stars(links):
-            return links
-
-    def finish(table: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([star_links(table["node"].to_numpy(), table["root"].to_numpy())])
-
-    return links.groupBy(F.lit(True)).applyInArrow(finish, LINK)
+    links = stored(links.distinct())
+    while not _only_stars(links):
+        links = stored(_small_star(_large_star(links)))
+    return links
 
 
 def star_links(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:

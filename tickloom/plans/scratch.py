@@ -9,6 +9,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.session import default_settings
+
+# Once a table is written, nothing reads the shuffle files behind it again.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``. Only a local session may leave that unset."""
@@ -32,6 +37,20 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stored(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table that lasts until the application ends.
+
+    It is compressed, readers skip the columns they do not need, and the planner knows its true size.
+    """
+    spark = frame.sparkSession
+    path = fresh_path(spark, "table")
+    with default_settings(spark, _RELEASE_SHUFFLES):
+        frame.write.parquet(path, compression="zstd")
+    made = spark._jvm.org.apache.hadoop.fs.Path(path)
+    made.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(made)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that feed several actions. Their lineage stays, so lost blocks are computed again."""
