@@ -8,14 +8,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.llm.byte_network import ByteNetwork
+from tickloom.llm.decontamination import contamination
+from tickloom.llm.extraction import extract_text, fit_extractor
 from tickloom.llm.frames import whole_text
 from tickloom.llm.minhash import Similarity
 from tickloom.llm.near_duplicates import duplicate_classes
+from tickloom.llm.packing import pack
+from tickloom.llm.quality import DEFAULT_THRESHOLD, fit_quality, score_quality
 from tickloom.llm.repeats import remove_repeats
+from tickloom.llm.search import impact_index, quantised, top_matches
 from tickloom.llm.secrets import BASE_RULES, find_secrets
 from tickloom.llm.sharding import assign_shards
+from tickloom.llm.tokens import token_pieces, tokenizer_file
+from tickloom.llm.warc import archive_pages, read_warc
+from tickloom.plans.scratch import fresh_path, stored
 from tickloom.sources import read_table
 
+# How documents become training sequences: the vocabulary, the id that ends a document, and a sequence's length.
+TOKENIZER, END_ID, SEQUENCE_TOKENS = "word_bpe_49k.json", 1, 4096
+
+# One document in four, whose label no model may see.
+HELD_OUT = "crc32(binary(string(doc_id))) % 4 <=> 2"
+
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in 24 shards of near-equal bytes that keep equal texts together."""
@@ -57,3 +72,63 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds 13 words in a row of a benchmark item, with up to two of them replaced."""
+    return contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be of good quality, and whether its label was kept from the classifier."""
+    scored = score_quality(read_table(spark, data_dir, "documents"), quality_network(spark, data_dir))
+    predicted = (F.col("score") >= DEFAULT_THRESHOLD).cast("int")
+    return scored.select("doc_id", F.expr(HELD_OUT).alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's record, after writing all pages to WARC files and reading those back with their digests checked."""
+    folder = fresh_path(spark, "archive")
+    archive_pages(read_table(spark, data_dir, "pages"), folder, least_shared_bytes=0)
+
+    def of_type(record_type: str, columns: str) -> DataFrame:
+        found = read_warc(spark, folder, f"record_type string, page_id string, {columns}", verifyDigests=True)
+        return found.where(F.col("record_type") == record_type).withColumn("page_id", F.col("page_id").cast("long"))
+
+    measures = ("bigint(length(payload)) AS payload_bytes", "substring_index(payload_digest, ':', -1) AS payload_digest")
+    responses = of_type("response", "record_id string, payload_digest string, payload binary")
+    responses = stored(responses.selectExpr("page_id", *measures, "record_type", "record_id"))
+    originals = responses.selectExpr("record_id", "payload_bytes", "payload_digest", "page_id AS refers_to")
+    revisits = of_type("revisit", "refers_to string").withColumnRenamed("refers_to", "record_id")
+    resolved = revisits.join(stored(originals.distinct()), "record_id")
+    return responses.unionByName(resolved, allowMissingColumns=True).drop("record_id")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five highest inner products of every fiftieth embedding with all the others."""
+    vectors = quantised(read_table(spark, data_dir, "embeddings"), scale=256)
+    return top_matches(impact_index(vectors), vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences."""
+    return packing_plan(read_table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page."""
+    pages = read_table(spark, data_dir, "pages")
+    extracted = extract_text(pages, fit_extractor(pages))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
+def quality_network(spark: SparkSession, data_dir: str) -> ByteNetwork:
+    """The classifier that the folder's labels teach, without those that are ``HELD_OUT``."""
+    labels = read_table(spark, data_dir, "labels").where(~F.expr(HELD_OUT))
+    return fit_quality(read_table(spark, data_dir, "documents"), labels)
+
+
+def packing_plan(docs: DataFrame) -> DataFrame:
+    """The packed pieces of the documents, with a checksum in place of their ids."""
+    pieces = token_pieces(docs, tokenizer_file(TOKENIZER), END_ID, SEQUENCE_TOKENS)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
