@@ -69,7 +69,7 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 
 def _first_groups(groups: DataFrame, shards: int, fan_out: int) -> list[int]:
     """The hash at which each shard but the first begins."""
-    known = _split(groups, [_Range(0, _HASH_BITS, groups.count(), 0)], fan_out)
+    known = sorted(_split(groups, [_Range(0, _HASH_BITS, groups.count(), 0)], fan_out))
     while known:
         bounds = [0, *accumulate(part.size for part in known)]
         cuts = _minimax_cuts(known, bounds, shards)
