@@ -41,8 +41,8 @@ BASE_RULES = (
 DEFAULT_RULES = (
     *BASE_RULES,
     Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]+-----END [A-Z ]{0,31}-----"),
-    Rule("github_token", r"\bgh[oprsu]_[A-Za-z0-9]{36,}"),
-    Rule("slack_token", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
+    Rule("github_token", r"(?<![A-Za-z0-9])gh[oprsu]_[A-Za-z0-9]{36,}"),
+    Rule("slack_token", r"(?<![A-Za-z0-9])xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("web_token", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
 )
 
