@@ -19,6 +19,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -105,6 +106,15 @@ def _set_copies_aside(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
     return pieces.join(broadcast_if_small(copies.select(_PLACE)), _PLACE, "left_anti"), copies
 
 
+class _Runs(NamedTuple):
+    """Runs of neighbouring windows with one anchor. Where it ``recurs`` within a run, those may equal each other."""
+
+    firsts: np.ndarray
+    counts: np.ndarray
+    anchors: np.ndarray
+    recurs: np.ndarray
+
+
 @dataclass(frozen=True)
 class _Router:
     """Finds the windows of ``length`` bytes that may repeat, and gives equal ones the same ``home``."""
@@ -132,34 +142,31 @@ class _Router:
             F.col("data").substr(F.col("skip") + 1, F.lit(self.page_windows + self.length - 1)).alias("data"),
         )
 
-    def _anchored_runs(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The first position, the number of windows and the anchor of each run of windows that share their anchor.
-
-        The same anchor cannot serve more windows in a row than it has places in one. A longer run holds it again,
-        and is listed in several parts so that it counts as repeated.
-        """
-        least, covered = window_hashes(data, self.anchor_bytes).view(np.int64), 1
-        places = self.length - self.anchor_bytes + 1
+    def _anchored_runs(self, data: np.ndarray, bounds: np.ndarray) -> _Runs:
+        least = hashes = window_hashes(data, self.anchor_bytes).view(np.int64)
+        places, covered = self.length - self.anchor_bytes + 1, 1
         while covered < places:
             step = min(covered, places - covered)
             least, covered = np.minimum(least[:-step], least[step:]), covered + step
         ends = bounds[1:] - self.length + 1
         cuts = np.sort(np.concatenate([run_starts(least), bounds[:-1], ends]))
         firsts, counts = cuts[:-1], np.diff(cuts)
-        parts = np.where(firsts < ends[owners(bounds, firsts)], -(-counts // places), 0)
-        skipped = places * ranges(np.zeros_like(parts), parts)
-        firsts = np.repeat(firsts, parts) + skipped
-        return firsts, np.minimum(np.repeat(counts, parts) - skipped, places), least[firsts]
+        in_one_page = (counts > 0) & (firsts < ends[owners(bounds, firsts)])
+        firsts, counts = firsts[in_one_page], counts[in_one_page]
+        ending_in_anchor = np.flatnonzero(hashes[places - 1 :] == least)
+        recurs = np.searchsorted(ending_in_anchor, firsts + 1) < np.searchsorted(ending_in_anchor, firsts + counts)
+        return _Runs(firsts, counts, least[firsts], recurs)
 
     def _list_anchors(self, batches: Batches) -> Iterator[pa.RecordBatch]:
         for pages in slabs(batches, "data", _HASHED_BYTES):
             data, bounds = flat_bytes(pages["data"])
-            firsts, _, anchors = self._anchored_runs(data, bounds)
-            yield pa.record_batch({"anchor": anchors, "page": pages["page"].to_numpy()[owners(bounds, firsts)]})
+            runs = self._anchored_runs(data, bounds)
+            uses = {"anchor": runs.anchors, "page": pages["page"].to_numpy()[owners(bounds, runs.firsts)]}
+            yield pa.record_batch({name: np.repeat(values, 1 + runs.recurs) for name, values in uses.items()})
 
     def _cut_by_home(self, batches: Batches) -> Iterator[pa.RecordBatch]:
         for pages in slabs(batches, "data", _HASHED_BYTES):
-            firsts, counts, anchors = self._anchored_runs(*flat_bytes(pages["data"]))
+            firsts, counts, anchors, _ = self._anchored_runs(*flat_bytes(pages["data"]))
             known, homes = (field.to_numpy() for field in pages["directions"].flatten().flatten())
             order = np.argsort(known)
             entry = order.take(np.searchsorted(known[order], anchors), mode="clip")
