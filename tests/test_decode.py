@@ -21,6 +21,10 @@ ACCEPTED_TICKS = {
     tick(timestamp='"2026-03-17T00:00:01.000001Z"'): ("A", 1.5, at(1.000001)),
     tick(timestamp='"2026-03-17T00:00:01.25"'): ("A", 1.5, at(1.25)),
     tick(timestamp='"2026-03-17T07:00:01+07:00"'): ("A", 1.5, at(1)),
+    tick(timestamp='"2026-03-17T00:01Z"'): ("A", 1.5, at(60)),
+    tick(timestamp='"20260317T000100Z"'): ("A", 1.5, at(60)),
+    tick(timestamp='"20260317T0131+0130"'): ("A", 1.5, at(60)),
+    tick(timestamp='"2026-03-17T00:00:01,25Z"'): ("A", 1.5, at(1.25)),
     tick(timestamp='"2028-02-29T00:00:00Z"'): ("A", 1.5, at(714 * 86400)),
     tick(price='"12.5"'): ("A", 12.5, at(1)),
     tick(price='" 1e2 "'): ("A", 100.0, at(1)),
@@ -34,6 +38,7 @@ ACCEPTED_TICKS = {
 REJECTED_TICKS = {
     "empty": [None, b""],
     "malformed": [
+        tick() + ',{"_end":true}] junk',
         "not json",
         " ",
         "null",

@@ -42,10 +42,11 @@ def with_json_object(frame: DataFrame, text: Column, fields: str) -> DataFrame:
 
     ``from_json`` ignores whatever follows the first value. The text is therefore read as the first
     element of an array: only if it ends where its object ends is the end marker the second element.
+    The marker holds a digest of the text, so the text cannot bring its own.
     """
-    framed = F.when(F.is_valid_utf8(text), F.concat(F.lit("["), text, F.lit(',{"_end":true}]')))
-    values = F.from_json(framed, f"array<struct<{fields}, _end boolean>>", _STRICT)
-    whole = F.expr("if(size(json) = 2 AND get(json, 1)._end, get(json, 0), NULL)")
+    framed = F.when(F.is_valid_utf8(text), F.concat(F.lit("["), text, F.lit(',{"_end":"'), F.md5(text), F.lit('"}]')))
+    values = F.from_json(framed, f"array<struct<{fields}, _end string>>", _STRICT)
+    whole = F.when((F.size("json") == 2) & (F.get("json", 1)["_end"] == F.md5(text)), F.get("json", 0))
     return frame.withColumn("json", values).withColumn("json", whole)
 
 

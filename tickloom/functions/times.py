@@ -12,6 +12,8 @@ DAY = 86400
 
 _LOCAL_TIME = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?"
 _OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
+# A calendar date and a time of day, with or without separators and seconds, and with either decimal sign.
+_ANY_SPELLING = rf"\A(\d{{4}})(-?)(\d\d)\2(\d\d)T(\d\d)(:?)(\d\d)(?:\6(\d\d)(?:[.,](\d+))?)?({_OFFSET})?\z"
 
 
 def floor_time(time: Column | str, seconds: Column | int) -> Column:
@@ -54,10 +56,19 @@ def utc_hour(time: Column | str) -> Column:
 def parse_iso(text: Column) -> Column:
     """The instant that ISO-8601 text names, UTC unless it has an offset; null for anything else.
 
-    The patterns keep out what a plain cast would accept, such as ``2026`` or ``12:30``.
+    It takes a calendar date and a time to at least the minute, in the extended or the basic format. The patterns
+    keep out what a plain cast would accept, such as ``2026`` or ``12:30``.
     """
-    with_offset = F.when(text.rlike(rf"\A{_LOCAL_TIME}{_OFFSET}\z"), text)
-    return with_offset.when(text.rlike(rf"\A{_LOCAL_TIME}\z"), F.concat(text, F.lit("Z"))).try_cast("timestamp")
+    seconds, fraction, offset = (F.regexp_extract(text, _ANY_SPELLING, group) for group in (8, 9, 10))
+    respelled = F.format_string(
+        "%s:%s.%s%s",
+        F.regexp_replace(text, _ANY_SPELLING, "$1-$3-$4T$5:$7"),
+        F.lpad(seconds, 2, "0"),
+        F.rpad(fraction, 6, "0"),
+        F.when(offset == "", "Z").otherwise(offset),
+    )
+    usual = F.when(text.rlike(rf"\A{_LOCAL_TIME}{_OFFSET}\z"), text)
+    return usual.when(text.rlike(_ANY_SPELLING), respelled).try_cast("timestamp")
 
 
 def iso_millis(time: Column | str) -> Column:
