@@ -48,7 +48,8 @@ class OptionEcho(SimpleDataSourceStreamReader):
     """One Kafka record, at offset 3 of partition 2, whose value is the reader's options."""
 
     def __init__(self, options: dict):
-        self.record = (json.dumps(options).encode(), 2, 3, datetime(2026, 3, 17, tzinfo=timezone.utc))
+        headers = [("other", b"1"), ("message_id", b"-7")] if options.get("subscribe") == "ours" else None
+        self.record = (json.dumps(options).encode(), 2, 3, datetime(2026, 3, 17, tzinfo=timezone.utc), headers)
 
     def initialOffset(self) -> dict:
         return {"read": 0}
@@ -88,7 +89,8 @@ def recorded(spark, tmp_path_factory):
 
     class StandIn(DataSource):
         def schema(self) -> str:
-            return "value binary, `partition` int, `offset` bigint, timestamp timestamp"
+            headers = "headers array<struct<key: string, value: binary>>"
+            return f"value binary, `partition` int, `offset` bigint, timestamp timestamp, {headers}"
 
         def reader(self, schema) -> OneRecord:
             return OneRecord(dict(self.options))
@@ -114,7 +116,7 @@ def test_kafka_as_source_and_sink(spark, tmp_path, recorded):
 
     ((write_options, row),) = recorded()
     assert write_options.items() >= {"kafka.bootstrap.servers": "broker:2", "topic": "out"}.items()
-    assert list(row) == ["value"]
+    assert list(row) == ["value", "headers"]
     assert json.loads(row["value"]) == {
         "kafka.bootstrap.servers": "broker:1",
         "kafka.client.id": "x",
@@ -122,18 +124,30 @@ def test_kafka_as_source_and_sink(spark, tmp_path, recorded):
         "startingoffsets": "latest",
         "failondataloss": "false",
         "maxoffsetspertrigger": "7",
+        "includeheaders": "true",
         "minpartitions": str(spark.sparkContext.defaultParallelism),
     }
 
 
 def test_kafka_as_batch_source(spark, recorded):
     (options,) = published(spark, StandInKafka("broker:1", "in", {"minPartitions": "9"}))
-    assert options == {"kafka.bootstrap.servers": "broker:1", "subscribe": "in", "minpartitions": "9"}
+    assert options == {
+        "kafka.bootstrap.servers": "broker:1",
+        "subscribe": "in",
+        "minpartitions": "9",
+        "includeheaders": "true",
+    }
+
+
+@pytest.mark.parametrize(("topic", "message_id"), [("ours", -7), ("foreign", (3 << 16) + 2)])
+def test_a_kafka_record_keeps_the_id_that_it_was_sent_with(spark, recorded, topic, message_id):
+    assert values(StandInKafka("broker:1", topic).read(spark), "message_id") == [(message_id,)]
 
 
 def test_kafka_as_batch_sink(spark, recorded):
     StandInKafka("broker:1", "out").write(spark.range(1).selectExpr("id AS message_id", "'{}' AS value"), "only")
-    assert recorded() == [[{"kafka.bootstrap.servers": "broker:1", "topic": "out"}, {"value": "{}"}]]
+    record = {"value": "{}", "headers": [["message_id", str(b"0")]]}
+    assert recorded() == [[{"kafka.bootstrap.servers": "broker:1", "topic": "out"}, record]]
 
 
 def test_mongo_gets_a_collection_per_window_and_the_same_ids_on_a_replay(spark, tmp_path, feed, recorded):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import threading
 from dataclasses import dataclass
 
 import pytest
@@ -25,8 +27,11 @@ from tickloom import schemas
 from tickloom.jobs import ingest, monitoring, scores, stats, store, waits
 from tickloom.ladder import Ladder
 from tickloom.operators.documents import compact
-from tickloom.sources import DocumentFolder, Folder, Sink, TopicFolder
-from tickloom.streaming.windows import with_is_closed
+from tickloom.operators.moving import moving_stats
+from tickloom.operators.zscore import zscores
+from tickloom.sources import Console, DocumentFolder, Folder, Sink, TopicFolder
+from tickloom.streaming.runner import Job
+from tickloom.streaming.windows import allow_lateness, with_is_closed
 
 LADDER = Ladder.of("30s", "1m")
 
@@ -46,6 +51,14 @@ class FailsOnce(Sink):
         self.sink.write(rows, batch)
 
 
+@dataclass
+class Stops(Sink):
+    stop: threading.Event
+
+    def write(self, rows: DataFrame, batch: str) -> None:
+        self.stop.set()
+
+
 @pytest.fixture
 def output(tmp_path) -> TopicFolder:
     return TopicFolder(str(tmp_path / "output"))
@@ -70,7 +83,57 @@ def test_a_late_tick_misses_its_closed_windows_only(spark, tmp_path, feed, outpu
         first["stats"],
         [minute],
     ]
-    assert values(quarantine.read(spark), "string(payload)", "reason") == [(BROKEN, "malformed")]
+    assert values(quarantine.read(spark), "reason", "string(payload)") == [
+        ("late", tick_payload("A", 2, 4)),
+        ("malformed", BROKEN),
+    ]
+
+
+def test_a_job_reads_its_topic_once_and_counts_times_before_1970(spark, tmp_path, feed, output, quarantine):
+    long_ago = -60 * 365 * 86400
+    feed.send(tick_payload("A", long_ago, 2), tick_payload("A", long_ago + 40, 1), BROKEN)
+    (query,) = stats.publish_stats(spark, feed.topic, output, quarantine, drained(tmp_path), LADDER).run()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 3
+    assert [message["timestamp"] for message in published(spark, output)] == ["1966-04-01T00:00:30.000Z"]
+
+
+def test_a_job_without_a_quarantine_counts_its_late_ticks(spark, tmp_path, feed, caplog):
+    job = scores.write_tick_zscores(spark, feed.topic, Console(), drained(tmp_path), LADDER)
+    for quotes in ([("A", 1, 1), ("A", 40, 1)], [("A", 2, 1), ("B", 30.5, 1), ("B", 31, 1)]):
+        feed.send_ticks(*quotes)
+        job.run()
+    assert [record.args[0] for record in caplog.records if "too late" in record.message] == [2]
+
+
+def test_a_backlog_is_not_stepped_where_that_would_change_the_answer(spark, tmp_path, feed, output, quarantine):
+    with pytest.raises(ValueError, match="drain it"):
+        stats.publish_stats(spark, feed.topic, output, quarantine, drained(tmp_path, drain=False, batch_limit=1))
+    with pytest.raises(ValueError, match="order of arrival"):
+        stats.drop_late_ticks(spark, feed.topic, stats.strict_stats_table("unused"), drained(tmp_path, batch_limit=1))
+
+
+def test_a_closing_that_fails_after_the_last_step_is_completed_first(spark, tmp_path, feed, output, quarantine):
+    lower = TopicFolder(str(tmp_path / "lower"))
+    job = waits.publish_waits(spark, feed.topic, output, FailsOnce(lower), quarantine, drained(tmp_path, batch_limit=1))
+    feed.send_ticks(("A", 0, 1), ("A", 40, 1))
+    with pytest.raises(OSError, match="the sink is down"):
+        job.run()
+    feed.send_ticks(("A", 80, 1))
+    job.run()
+    assert values(output.read(spark), "message_id") == values(lower.read(spark), "message_id") == [(0,), (1,)]
+
+
+@pytest.mark.parametrize("drain", [True, False])
+def test_one_tick_from_the_future_does_not_silence_the_waits(spark, tmp_path, feed, output, quarantine, drain):
+    stop = threading.Event()
+    job = waits.publish_waits(spark, feed.topic, output, Stops(stop), quarantine, drained(tmp_path, drain=drain))
+    for quotes in ([("A", 0, 1), ("A", 86400, 1)], [("B", 10, 1), ("B", 12, 2), ("B", 41, 1)]):
+        feed.send_ticks(*quotes)
+        job.run(None if drain else stop)
+        stop.clear()
+    answered = [message["higher_window"] for message in published(spark, output) if message["symbol"] == "B"]
+    assert answered == ([2, 20, 20] if drain else [2])
+    assert quarantine.read(spark).isEmpty()
 
 
 def test_zscores_wait_for_both_topics(spark, tmp_path, feed, output, quarantine, capsys):
@@ -82,14 +145,8 @@ def test_zscores_wait_for_both_topics(spark, tmp_path, feed, output, quarantine,
     job.run()
     assert published(spark, output) == []
 
-    # A checkpoint keeps only the joint watermark, so after a restart it moves once both topics have spoken again.
     statistics.send(message, stats_payload("B", 40))
     job.run()
-    assert published(spark, output) == []
-
-    feed.send_ticks(("A", 100, 1))
-    statistics.send(stats_payload("C", 40))
-    job.run()
     entries = [{"window": "30s", "zscore_price": 4}, {"window": "odd"}]
     assert published(spark, output) == [
         {"timestamp": "2026-03-17T00:00:30.000Z", "symbol": "A", "z_scores": entries * 2}
@@ -104,12 +161,13 @@ def test_waits_are_published_once_even_if_a_sink_fails_midway(spark, tmp_path, f
     feed.send_ticks(("A", 0.000001, 5), ("A", 2, 6), ("B", 32, 1))
     with pytest.raises(StreamingQueryException, match="the sink is down"):
         job.run()
-    feed.send_ticks(("A", 1, 0))
+    feed.send_ticks(("A", 0, 0))
     job.run()
 
     tick = {"timestamp": "2026-03-17T00:00:00.000001+00:00", "symbol": "A"}
-    assert published(spark, output) == [tick | {"higher_window": 2}]
-    assert published(spark, lower) == [tick | {"lower_window": 20}]
+    late = {"timestamp": "2026-03-17T00:00:00+00:00", "symbol": "A"}
+    assert published(spark, output) == [late | {"higher_window": 2}, tick | {"higher_window": 2}]
+    assert published(spark, lower) == [late | {"lower_window": 20}, tick | {"lower_window": 20}]
     assert values(quarantine.read(spark), "message_id", "reason") == [(3, "late")]
     assert '"lower_window":20.0' in capsys.readouterr().out
 
@@ -152,14 +210,57 @@ def test_ticks_late_by_the_brokers_clock_go_to_the_side(spark, tmp_path, feed):
     assert values(late.read(spark), "price", "missed_windows") == [(3, ["30s"]), (99, ["30s", "1m"])]
 
 
-def test_deduplication_with_a_short_memory_drops_what_it_has_forgotten(spark, tmp_path, feed):
+def test_a_tick_read_after_its_window_closed_goes_to_the_side_too(spark, tmp_path, feed):
+    late = Folder(str(tmp_path / "late"), schemas.LATE_TICK)
+    job = stats.write_on_time_stats(spark, feed.topic, Console(), late, drained(tmp_path), LADDER)
+    feed.send_ticks(("A", 5, 1), arrival=5)
+    feed.send_ticks(("A", 45, 2), arrival=45)
+    job.run()
+    feed.send_ticks(("A", 6, 3), arrival=6)
+    job.run()
+    assert values(late.read(spark), "price", "missed_windows") == [(3, ["30s"])]
+
+
+def test_deduplication_passes_on_every_new_tick_however_old(spark, tmp_path, feed):
     distinct = Folder(str(tmp_path / "distinct"), schemas.QUOTE)
-    job = ingest.deduplicate_ticks(spark, feed.topic, distinct, drained(tmp_path), memory_seconds=60)
-    feed.send_ticks(("A", 0, 1), ("A", 100, 0.0))
+    job = ingest.deduplicate_ticks(spark, feed.topic, distinct, drained(tmp_path))
+    feed.send_ticks(("A", 0, 1), ("A", 10**7, 0.0))
     job.run()
-    feed.send_ticks(("A", 0, 1), ("A", 1, 2), ("A", 100, -0.0), ("A", 100, 3))
+    feed.send_ticks(("A", 0, 1), ("A", 1, 2), ("A", 10**7, -0.0), ("A", 10**7, 3))
     job.run()
-    assert values(distinct.read(spark), "event_time", "price") == [(at(0), 1), (at(100), 0), (at(100), 3)]
+    assert values(distinct.read(spark), "event_time", "price") == [(at(0), 1), (at(1), 2), (at(10**7), 0), (at(10**7), 3)]
+
+
+def test_delays_count_a_message_that_lags_by_weeks(spark, tmp_path, feed):
+    table = monitoring.delay_table(str(tmp_path / "delays"))
+    for arrival in (1, 16 * 86400, 12):
+        feed.send_ticks(("A", 0, 1), arrival=arrival)
+        monitoring.track_delays(spark, feed.topic, table, drained(tmp_path)).run()
+    assert values(table.read(spark), "window_end", "tick_count", "over_allowance") == [
+        (at(900), 2, 1),
+        (at(16 * 86400 + 900), 1, 1),
+    ]
+
+
+def test_sessions_and_alerts_close_to_the_microsecond(spark, tmp_path, feed, output):
+    sessions = Folder(str(tmp_path / "sessions"), schemas.FEED_SESSION)
+    feed.send_ticks(("A", 0.0002, 1), ("B", 0.000201, 1), ("C", 40.0002, 1))
+    feed.send(zscore_payload("A", 30.0002, ("30s", 3)), zscore_payload("B", 30.000201, ("30s", 3)))
+    monitoring.write_feed_sessions(spark, feed.topic, sessions, drained(tmp_path / "first")).run()
+    scores.publish_alerts(spark, feed.topic, output, drained(tmp_path / "second")).run()
+    assert values(sessions.read(spark), "symbol") == [("A",)]
+    assert [alert["symbol"] for alert in published(spark, output)] == ["A"]
+
+
+def test_statistics_and_scores_also_run_on_a_watermarked_stream(spark, tmp_path, feed):
+    feed.send_ticks(("A", 1, 1), ("A", 2, 2), ("A", 3, 3), ("A", 30.5, 5), ("B", 40, 1))
+    options = drained(tmp_path)
+    ticks = allow_lateness(ingest.tick_stream(spark, feed.topic, options))
+    means, scored = Folder(str(tmp_path / "means"), schemas.WINDOW_STATS), scores.zscore_folder(str(tmp_path / "scored"))
+    writers = {"means": means.stream_writer(moving_stats(ticks)), "scored": scored.stream_writer(zscores(ticks))}
+    Job.of(spark, options, **writers).run()
+    assert values(means.read(spark), "window_end", "avg_price", "std_price") == [(at(30), 2, 1)]
+    assert values(scored.read(spark), "window_label", "zscore_price") == [("30s", 3)]
 
 
 def test_a_straggler_unites_two_sessions(spark, tmp_path, feed):
@@ -187,7 +288,10 @@ def test_an_unalerted_breach_prolongs_the_silence(spark, tmp_path, feed, output)
 def test_a_new_job_skips_the_past_but_not_what_arrives_while_it_is_down(spark, tmp_path, feed, capsys):
     collections = DocumentFolder(str(tmp_path / "store"))
     for symbol in ("PAST", "NEW" * 20):
-        feed.send(zscore_payload(symbol, 0, ("30s", 1), ("1h", 2), ("5s", 3)))
+        file = feed.send(zscore_payload(symbol, 0, ("30s", 1), ("1h", 2), ("5s", 3)))
+        if symbol != "PAST":
+            # A file that is moved in keeps its old time.
+            os.utime(file, (10**9, 10**9))
         store.load_zscores(spark, feed.topic, collections, drained(tmp_path, first_offsets="latest"), show=True).run()
     assert values(collections.read(spark), "symbol", "zscore_price") == [("NEW" * 20, 1), ("NEW" * 20, 2)]
     folders = {folder.name for folder in (tmp_path / "store").glob("collection=*")}

@@ -1,7 +1,8 @@
-"""Each streaming job, crashed after half of its input and started again, ends as if it had never stopped."""
+"""However a job is interrupted and however its backlog is stepped, it ends as if it had read everything at once."""
 
 from __future__ import annotations
 
+from functools import partial
 from pathlib import Path
 
 import pyarrow.compute as pc
@@ -10,6 +11,7 @@ import pytest
 
 from tests.builders import at
 from tests.compare import assert_same_rows, run_sql
+from tickloom.options import StreamOptions
 from tickloom.queries import catalogue, duckdb_sql, inputs
 
 # Inside open windows of every length, and inside the horizon of many ticks.
@@ -80,3 +82,34 @@ def test_job_resumes_without_losing_or_repeating(spark, data_root, tmp_path, mon
     expected = run_sql(duckdb_sql(query), whole)
     assert expected.num_rows > 0
     assert_same_rows(result.select(expected.column_names), expected)
+
+
+@pytest.mark.parametrize("name", [*BY_EVENT_TIME, "polls_to_store_job", "stream_on_time_stats"])
+def test_a_backlog_gives_the_same_answer_in_steps(spark, data_root, tmp_path, monkeypatch, name):
+    """Each file spans the whole time, as the partitions of a topic do."""
+    whole, query = data_root / "sf0.001", catalogue()[name]
+    dealt_by = dict.fromkeys(["tick_messages", "stats_messages", "zscore_messages"], "partition_no")
+    for table, column in (dealt_by | {"poll_responses": "poller_id"}).items():
+        (tmp_path / f"{table}.parquet").mkdir()
+        rows = pq.read_table(whole / f"{table}.parquet")
+        for part in range(3):
+            pq.write_table(rows.filter(rows[column].to_numpy() % 3 == part), tmp_path / f"{table}.parquet" / f"{part}.parquet")
+    limit = 2 if name == "polls_to_store_job" else 1
+    monkeypatch.setattr(inputs, "StreamOptions", partial(StreamOptions, batch_limit=limit))
+
+    expected = run_sql(duckdb_sql(query), whole)
+    assert_same_rows(query(spark, str(tmp_path)).toArrow().select(expected.column_names), expected)
+
+
+@pytest.mark.parametrize("lagging", ["tick_messages", "stats_messages"])
+@pytest.mark.parametrize("name", ["zscore_job", "price_stats_join", "stream_unscored_stats"])
+def test_one_topic_alone_releases_the_rest_after_a_restart(spark, data_root, tmp_path, monkeypatch, name, lagging):
+    whole, halves, arriving, query = data_root / "sf0.001", tmp_path / "halves", tmp_path / "tables", catalogue()[name]
+    monkeypatch.setattr(inputs, "fresh_path", lambda *_: str(tmp_path / "output"))
+    arriving.mkdir()
+    for table in ("tick_messages", "stats_messages"):
+        (arriving / f"{table}.parquet").symlink_to((halves if table == lagging else whole) / f"{table}.parquet")
+    for early in (True, False):
+        deliver(whole, halves, _EVENT_TIME, early)
+        result = query(spark, str(arriving))
+    assert_same_rows(result.toArrow(), run_sql(duckdb_sql(query), whole))

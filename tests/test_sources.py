@@ -68,6 +68,7 @@ def test_a_topic_in_a_folder_gives_back_its_payloads(spark, tmp_path, kind):
     topic.write(spark.range(2).selectExpr("id AS message_id", "'{}' AS value"), "only")
     (first, payload), (second, _) = values(topic.read(spark), "message_id", "payload")
     assert first != second and payload == b"{}"
+    assert values(topic.read(spark), "message_id") == [(first,), (second,)]
 
 
 def test_odd_labels_are_kept_but_never_become_folder_names(spark, tmp_path):
@@ -92,6 +93,28 @@ def test_upserts_are_folded_in_tiers_without_changing_the_table(spark, tmp_path)
     assert values(table.read(spark), "id", "batch") == [(0, 9)]
 
 
+def test_an_upsert_costs_the_same_however_old_the_table_is(spark, tmp_path, monkeypatch):
+    table, visits, costs = VersionedTable(str(tmp_path), SCHEMA, last_write_wins("id"), fold_every=4), [], []
+    table.write(numbers(spark, 0, 1), "first")
+    locate = Location.__init__
+    monkeypatch.setattr(Location, "__init__", lambda *arguments: visits.append(locate(*arguments)))
+    monkeypatch.delattr(Location, "names")
+    for batch in range(13):
+        visits.clear()
+        table.write(numbers(spark, batch, batch + 1), f"batch-{batch}")
+        costs.append(len(visits))
+    assert costs[12] == costs[0] and table.read(spark).count() == 13
+
+
+@pytest.mark.parametrize("hint", [0, None])
+def test_a_table_survives_a_stale_or_lost_hint(spark, tmp_path, hint):
+    table = VersionedTable(str(tmp_path), "id bigint, batch int", last_write_wins("id"))
+    for batch in (0, 1, 0, 2, 1):
+        table.write(spark.range(1).selectExpr("id", f"{batch} AS batch"), f"batch-{batch}")
+        Location(spark, str(tmp_path / "_newest")).write_note(hint)
+    assert values(table.read(spark), "batch") == [(2,)]
+
+
 def test_carried_rows_survive_a_replay_and_only_their_own_tables_are_dropped(spark, tmp_path):
     CarriedRows(str(tmp_path), SCHEMA).leave(numbers(spark, 0, 1), 0)
     restarted = CarriedRows(str(tmp_path), SCHEMA)

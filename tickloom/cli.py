@@ -30,7 +30,6 @@ _SETTINGS = {
     "ladder": {"type": Ladder.parse, "help": "window lengths (default %(default)s)"},
     "lateness_seconds": {"type": int, "help": "how long results wait for stragglers (default %(default)s)"},
     "horizon_seconds": {"type": int, "help": "how far a tick looks ahead (default %(default)s)"},
-    "memory_seconds": {"type": int, "help": "forget ticks this far behind the newest (default never)"},
     "silence_seconds": {"type": int, "help": "the silence that ends a session (default %(default)s)"},
     "window_seconds": {"type": int, "help": "length of a reporting window (default %(default)s)"},
     "quiet_seconds": {"type": int, "help": "calm needed before the next alert (default %(default)s)"},

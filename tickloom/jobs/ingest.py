@@ -16,7 +16,7 @@ from tickloom.plans.scratch import cached
 from tickloom.sources import Folder, Sink, Topic
 from tickloom.sources.base import write_batches
 from tickloom.streaming.runner import Job
-from tickloom.streaming.windows import allow_lateness, first_sightings
+from tickloom.streaming.windows import first_sightings
 
 
 def response_quarantine(path: str) -> Folder:
@@ -76,17 +76,10 @@ def archive_ticks(spark: SparkSession, ticks: Topic, archive: Sink, quarantine:
     return Job.of(spark, options, archive=write_batches(decoded, route))
 
 
-def deduplicate_ticks(
-    spark: SparkSession, ticks: Topic, distinct: Sink, options: StreamOptions, memory_seconds: int | None = None
-) -> Job:
-    """Write each tick once, as it first arrives, however it is spelled and however often it is resent.
-
-    ``memory_seconds`` bounds the state: ticks that far behind the newest one are forgotten, and dropped on arrival.
-    """
-    stream = tick_stream(spark, ticks, options)
-    if memory_seconds is not None:
-        stream = allow_lateness(stream, memory_seconds)
-    return Job.of(spark, options, distinct=write_batches(first_sightings(stream), distinct.write).outputMode("update"))
+def deduplicate_ticks(spark: SparkSession, ticks: Topic, distinct: Sink, options: StreamOptions) -> Job:
+    """Write each tick once, as it first arrives, however it is spelled and however often it is resent."""
+    new = first_sightings(tick_stream(spark, ticks, options))
+    return Job.of(spark, options, distinct=write_batches(new, distinct.write).outputMode("update"))
 
 
 def republish_ticks(archived: DataFrame, ticks: Topic, batch: str) -> None:

@@ -5,16 +5,14 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from tickloom.defaults import LATENESS_SECONDS
-from tickloom.functions.times import DAY
 from tickloom.jobs.ingest import tick_stream
+from tickloom.operators.decode import decode_ticks
 from tickloom.options import StreamOptions
 from tickloom.sources import Sink, Topic, VersionedTable, last_write_wins
-from tickloom.streaming import windows
+from tickloom.streaming import gatherings, windows
+from tickloom.streaming.closing import closing_job
 from tickloom.streaming.runner import Job
 
-# While a reader catches up, its partitions may be this far apart on the broker's clock.
-PARTITION_LAG_SECONDS = 7 * DAY
-
 
 def latest_price_table(path: str) -> VersionedTable:
     schema = "symbol string, tick_id bigint, event_time timestamp, price double, tick_count bigint"
@@ -36,8 +34,8 @@ def write_feed_sessions(
     lateness_seconds: int = LATENESS_SECONDS,
 ) -> Job:
     """Write each stretch of continuous polling once silence has ended it."""
-    stream = windows.allow_lateness(tick_stream(spark, ticks, options), lateness_seconds)
-    return Job.of(spark, options, sessions=sessions.stream_writer(windows.feed_sessions(stream, silence_seconds)))
+    decoded = decode_ticks(ticks.read_stream(spark, options))
+    return closing_job(decoded, gatherings.feed_sessions(silence_seconds), sessions.write, options, lateness_seconds)
 
 
 def delay_table(path: str) -> VersionedTable:
@@ -56,7 +54,9 @@ def track_delays(
     window_seconds: int = 900,
     lateness_seconds: int = LATENESS_SECONDS,
 ) -> Job:
-    """Upsert the median and tail of the delivery delay, to check the lateness allowance against."""
-    stream = windows.allow_lateness(tick_stream(spark, ticks, options), PARTITION_LAG_SECONDS, "arrived_at")
-    delays = windows.delay_quantiles(stream, window_seconds, lateness_seconds)
+    """Upsert the median and tail of the delivery delay, to check the lateness allowance against.
+
+    Every window keeps its sketch, so a message counts however far its partition lags.
+    """
+    delays = windows.delay_quantiles(tick_stream(spark, ticks, options), window_seconds, lateness_seconds)
     return Job.of(spark, options, delays=table.stream_writer(delays).outputMode("update"))

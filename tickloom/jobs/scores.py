@@ -6,21 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.defaults import LATENESS_SECONDS
 from tickloom.functions.times import iso_micros
-from tickloom.jobs.ingest import tick_stream
 from tickloom.ladder import STANDARD, Ladder
 from tickloom.operators import decode
 from tickloom.operators.encode import keyed_messages, pack_stats, pack_zscores
-from tickloom.operators.zscore import scored_only, window_scores, zscores
+from tickloom.operators.zscore import scored_only
 from tickloom.options import StreamOptions
 from tickloom.plans.scratch import cached
 from tickloom.schemas import WINDOW_ZSCORE
 from tickloom.sources import Console, Folder, Sink, Topic
-from tickloom.sources.base import micro_batch_name, write_batches, write_closed
-from tickloom.streaming import joins
-from tickloom.streaming.alerts import LAST_BREACH, after_quiet, breaches, last_breaches
-from tickloom.streaming.carry import CarriedRows
+from tickloom.streaming import gatherings, joins
+from tickloom.streaming.closing import closing_job
 from tickloom.streaming.runner import Job
-from tickloom.streaming.windows import allow_lateness
 
 
 def publish_zscores(
@@ -43,9 +39,8 @@ def publish_zscores(
         if show:
             Console(max_rows=10).write(joins.priced_stats(seconds), batch)
 
-    seconds, rejects = _read_both(spark, ticks, stats, options, lateness_seconds)
-    set_aside = write_batches(rejects, quarantine.write)
-    return Job.of(spark, options, scores=write_closed(seconds, publish), quarantine=set_aside)
+    decoded, gathering = _read_both(spark, ticks, stats, options), gatherings.matched_seconds()
+    return closing_job(decoded, gathering, publish, options, lateness_seconds, gathering.quarantining(quarantine))
 
 
 def watch_priced_stats(
@@ -63,8 +58,8 @@ def watch_priced_stats(
             matches.write(priced, batch)
             Console(max_rows=10).write(priced, batch)
 
-    seconds, _ = _read_both(spark, ticks, stats, options, lateness_seconds)
-    return Job.of(spark, options, matches=write_closed(seconds, record))
+    decoded = _read_both(spark, ticks, stats, options)
+    return closing_job(decoded, gatherings.matched_seconds(), record, options, lateness_seconds)
 
 
 def report_unscored_stats(
@@ -80,21 +75,18 @@ def report_unscored_stats(
     def report(seconds: DataFrame, batch: str) -> None:
         unscored.write(joins.unscored_stats(seconds), batch)
 
-    seconds, _ = _read_both(spark, ticks, stats, options, lateness_seconds)
-    return Job.of(spark, options, unscored=write_closed(seconds, report))
+    decoded = _read_both(spark, ticks, stats, options)
+    return closing_job(decoded, gatherings.matched_seconds(), report, options, lateness_seconds)
 
 
-def _read_both(
-    spark: SparkSession, ticks: Topic, stats: Topic, options: StreamOptions, lateness_seconds: int
-) -> tuple[DataFrame, DataFrame]:
-    """The ``closed_seconds`` of the two topics, and the messages rejected from either.
+def _read_both(spark: SparkSession, ticks: Topic, stats: Topic, options: StreamOptions) -> DataFrame:
+    """The decoded messages of the two topics.
 
     Lost statistics only mean missing scores, so the job goes on. Lost ticks would falsify prices, so it stops.
     """
     tick_rows = decode.decode_ticks(ticks.read_stream(spark, options))
     stats_rows = decode.decode_stats(stats.read_stream(spark, options, tolerate_loss=True))
-    seconds = joins.closed_seconds(decode.message_ticks(tick_rows), decode.accepted(stats_rows), lateness_seconds)
-    return seconds, decode.rejected(tick_rows).unionByName(decode.rejected(stats_rows))
+    return tick_rows.unionByName(stats_rows, allowMissingColumns=True)
 
 
 def zscore_folder(path: str) -> Folder:
@@ -111,8 +103,12 @@ def write_tick_zscores(
     lateness_seconds: int = LATENESS_SECONDS,
 ) -> Job:
     """Go from ticks to one row per z-score, without a statistics topic in between."""
-    stream = allow_lateness(tick_stream(spark, ticks, options), lateness_seconds)
-    return Job.of(spark, options, scores=scores.stream_writer(zscores(stream, ladder)))
+
+    def write(closed: DataFrame, batch: str) -> None:
+        scores.write(scored_only(closed), batch)
+
+    decoded = decode.decode_ticks(ticks.read_stream(spark, options))
+    return closing_job(decoded, gatherings.window_scores(ladder), write, options, lateness_seconds)
 
 
 def publish_stats_and_zscores(
@@ -126,15 +122,15 @@ def publish_stats_and_zscores(
 ) -> Job:
     """Fill the statistics topic and the z-score topic from one aggregation.
 
-    A score then appears together with its statistics, instead of waiting for the next ones to move a watermark.
+    A score then appears together with its statistics, instead of waiting for the next ones to move the clock.
     """
 
     def publish(closed: DataFrame, batch: str) -> None:
         stats.write(keyed_messages(pack_stats(closed, ladder)), batch)
         scores.write(keyed_messages(pack_zscores(scored_only(closed), ladder)), batch)
 
-    stream = allow_lateness(tick_stream(spark, ticks, options), lateness_seconds)
-    return Job.of(spark, options, scores=write_closed(window_scores(stream, ladder), publish))
+    decoded = decode.decode_ticks(ticks.read_stream(spark, options))
+    return closing_job(decoded, gatherings.window_scores(ladder), publish, options, lateness_seconds)
 
 
 def publish_alerts(
@@ -148,15 +144,10 @@ def publish_alerts(
     lateness_seconds: int = LATENESS_SECONDS,
 ) -> Job:
     """Publish one alert when a symbol's z-scores turn extreme, and stay quiet while they remain so."""
-    memory = CarriedRows(f"{options.checkpoint}/last-breaches", LAST_BREACH)
-
-    def publish(new: DataFrame, number: int) -> None:
-        last = memory.before(new.sparkSession, number)
-        with cached(new):
-            raised = after_quiet(new, last, quiet_seconds).withColumn("timestamp", iso_micros("event_time"))
-            alerts.write(keyed_messages(raised.drop("event_time")), micro_batch_name(new, number))
-            memory.leave(last_breaches(new, last), number)
-
-    messages = decode.accepted(decode.decode_zscores(scores.read_stream(spark, options, tolerate_loss=True)))
-    stream = breaches(allow_lateness(messages, lateness_seconds), threshold, ladder)
-    return Job.of(spark, options, alerts=stream.writeStream.foreachBatch(publish))
+
+    def publish(raised: DataFrame, batch: str) -> None:
+        alerts.write(keyed_messages(raised.withColumn("timestamp", iso_micros("event_time")).drop("event_time")), batch)
+
+    decoded = decode.decode_zscores(scores.read_stream(spark, options, tolerate_loss=True))
+    gathering = gatherings.alerts_after_quiet(threshold, quiet_seconds, ladder)
+    return closing_job(decoded, gathering, publish, options, lateness_seconds)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.defaults import LATENESS_SECONDS
@@ -18,9 +19,10 @@ from tickloom.options import StreamOptions
 from tickloom.plans.scratch import cached
 from tickloom.schemas import WINDOW_KEY, WINDOW_STATS
 from tickloom.sources import Sink, Topic, VersionedTable, last_write_wins
-from tickloom.sources.base import micro_batch_name, new_batch_name, write_batches, write_closed
-from tickloom.streaming import windows
+from tickloom.sources.base import micro_batch_name, new_batch_name, write_batches
+from tickloom.streaming import gatherings, windows
 from tickloom.streaming.carry import CarriedRows
+from tickloom.streaming.closing import closing_job
 from tickloom.streaming.runner import Job
 
 
@@ -35,16 +37,15 @@ def publish_stats(
 ) -> Job:
     """Publish one message per symbol and window end, with the statistics of all windows that end then.
 
-    Windows that end together close in the same micro-batch, so packing them needs no further state.
+    Windows that end together close together, so packing them needs no further state. A tick that comes after one
+    of its windows was published still counts in the others, and is noted in the quarantine as ``late``.
     """
 
     def publish(closed: DataFrame, batch: str) -> None:
         stats.write(keyed_messages(pack_stats(closed, ladder)), batch)
 
-    decoded = decode.decode_ticks(ticks.read_stream(spark, options))
-    closed = moving_stats(windows.allow_lateness(decode.message_ticks(decoded), lateness_seconds), ladder)
-    rejects = write_batches(decode.rejected(decoded), quarantine.write)
-    return Job.of(spark, options, stats=write_closed(closed, publish), quarantine=rejects)
+    decoded, gathering = decode.decode_ticks(ticks.read_stream(spark, options)), gatherings.window_stats(ladder)
+    return closing_job(decoded, gathering, publish, options, lateness_seconds, gathering.quarantining(quarantine))
 
 
 def stats_table(path: str) -> VersionedTable:
@@ -96,13 +97,13 @@ def write_on_time_stats(
     lateness_seconds: int = LATENESS_SECONDS,
 ) -> Job:
     """Write windows that close by the broker's clock, and beside them the ticks that missed a window."""
-    stream = tick_stream(spark, ticks, options)
-    return Job.of(
-        spark,
-        options,
-        stats=stats.stream_writer(windows.on_time_stats(stream, ladder, lateness_seconds)),
-        late=late.stream_writer(windows.missed_windows(stream, ladder, lateness_seconds)),
-    )
+
+    def set_aside(decoded: DataFrame, has_closed: Callable[[Column], Column], batch: str) -> None:
+        late.write(gatherings.missed_windows(decode.message_ticks(decoded), has_closed, ladder, lateness_seconds), batch)
+
+    decoded = decode.decode_ticks(ticks.read_stream(spark, options))
+    gathering = gatherings.on_time_stats(ladder, lateness_seconds)
+    return closing_job(decoded, gathering, stats.write, options, lateness_seconds, set_aside)
 
 
 def strict_stats_table(path: str) -> VersionedTable:
@@ -124,6 +125,7 @@ def drop_late_ticks(
     Spark's watermark moves only between micro-batches, so what it drops depends on how they are cut.
     Here every tick is judged against the newest event time that arrived before it.
     """
+    options.require_arrival_order()
     newest = CarriedRows(f"{options.checkpoint}/newest", "event_time timestamp")
 
     def merge(rows: DataFrame, number: int) -> None:

@@ -7,20 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.defaults import HORIZON_SECONDS, LATENESS_SECONDS
 from tickloom.operators import decode
 from tickloom.operators.encode import wait_messages
-from tickloom.operators.next_change import next_change
 from tickloom.options import StreamOptions
 from tickloom.plans.scratch import cached
 from tickloom.sources import Console, Sink, Topic, VersionedTable
-from tickloom.sources.base import micro_batch_name, write_batches
-from tickloom.streaming.carry import CarriedRows
-from tickloom.streaming.next_change import (
-    ANSWERED_TICK,
-    WAITING_TICK,
-    answers_near,
-    changed_answers,
-    is_settled_by,
-    last_answers,
-)
+from tickloom.sources.base import write_batches
+from tickloom.streaming import gatherings
+from tickloom.streaming.closing import closing_job
+from tickloom.streaming.next_change import ANSWERED_TICK, answers_near, changed_answers, last_answers
 from tickloom.streaming.runner import Job
 
 
@@ -38,10 +31,9 @@ def publish_waits(
     """Publish one final message per tick on each of two topics: its wait for a higher and for a lower price.
 
     A tick waits until the feed has moved past its horizon by more than the lateness allowance. One that arrives
-    later than that is quarantined as ``late``. ``show`` also prints the messages.
+    after later ticks were answered is answered from those still waiting, and noted in the quarantine as ``late``
+    because its waits may be too long. ``show`` also prints the messages.
     """
-    carried = CarriedRows(f"{options.checkpoint}/waiting", WAITING_TICK)
-    patience = horizon_seconds + lateness_seconds
 
     def publish(answers: DataFrame, batch: str) -> None:
         with cached(answers):
@@ -50,19 +42,9 @@ def publish_waits(
                 if show:
                     Console().write(wait_messages(answers, side), batch)
 
-    def advance(decoded: DataFrame, number: int) -> None:
-        batch, waiting = micro_batch_name(decoded, number), carried.before(decoded.sparkSession, number)
-        # The feed's newest tick is always among the waiting, so they also carry its clock.
-        checked = decode.also_rejecting(decoded, is_settled_by(waiting, patience), "late")
-        with cached(decode.slimmed(checked)) as messages:
-            known = waiting.union(decode.message_ticks(messages).select(*waiting.columns))
-            is_final = is_settled_by(known, patience)
-            publish(next_change(known, horizon_seconds).where(is_final), batch)
-            quarantine.write(decode.rejected(messages), batch)
-            carried.leave(known.where(~is_final), number)
-
-    stream = decode.decode_ticks(ticks.read_stream(spark, options, tolerate_loss=True))
-    return Job.of(spark, options, waits=stream.writeStream.foreachBatch(advance))
+    decoded = decode.decode_ticks(ticks.read_stream(spark, options, tolerate_loss=True))
+    gathering = gatherings.final_waits(horizon_seconds)
+    return closing_job(decoded, gathering, publish, options, lateness_seconds, gathering.quarantining(quarantine))
 
 
 def waits_table(path: str) -> VersionedTable:

@@ -101,9 +101,9 @@ def also_rejecting(decoded: DataFrame, condition: Column, reason: str) -> DataFr
     return checked.withColumn("is_plain", F.expr("is_plain AND reason IS NULL"))
 
 
-def slimmed(decoded: DataFrame, raw: str = "payload") -> DataFrame:
-    """Decoded rows of which only the rejected keep their ``raw`` column, so that they are cheap to cache."""
-    return decoded.withColumn(raw, F.when(F.isnotnull("reason"), F.col(raw)))
+def slimmed(decoded: DataFrame, raw: str = "payload", spared: Column | bool = False) -> DataFrame:
+    """Decoded rows that are cheap to cache: only the rejected and the ``spared`` keep their ``raw`` column."""
+    return decoded.withColumn(raw, F.when(F.isnotnull("reason") | spared, F.col(raw)))
 
 
 def response_ticks(decoded: DataFrame) -> DataFrame:

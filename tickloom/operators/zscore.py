@@ -14,15 +14,16 @@ from tickloom.functions.times import DAY, add_seconds, floor_time, seconds_into
 from tickloom.ladder import STANDARD, Ladder
 from tickloom.operators.moving import (
     STATS_COLUMNS,
+    cell_stats,
     group_by_cell,
     group_by_window,
     in_windows,
-    moving_stats,
     roll_up,
     window_start,
 )
 from tickloom.operators.ticks import TICK_COLUMNS
 from tickloom.plans.pieces import CalendarPieces, SampledPieces
+from tickloom.plans.scratch import stored
 from tickloom.plans.trailing import in_blocks, with_trailing_prices
 from tickloom.schemas import WINDOW_KEY
 
@@ -60,9 +61,18 @@ def window_scores(ticks: DataFrame, ladder: Ladder = STANDARD, bucket_seconds: i
     A tick in the first bucket of a window also joins the group of the window before, as a follower.
     That takes one read of the ticks and no join, and in a stream a single stateful operator.
     """
+    return with_scores(followed_windows(ticks, ladder, bucket_seconds, **totals))
+
+
+def followed_windows(ticks: DataFrame, ladder: Ladder, bucket_seconds: int = 1, **totals: Column) -> DataFrame:
+    """``window_scores`` before scoring, including the windows that have ticks only in the bucket after them."""
     if not 0 < bucket_seconds <= ladder.grain:
         raise ValueError(f"the bucket must last from 1 to {ladder.grain} seconds, the grain of the ladder")
-    windows = (_followed_in_stream if ticks.isStreaming else _followed_in_table)(ticks, ladder, bucket_seconds, totals)
+    return (_followed_in_stream if ticks.isStreaming else _followed_in_table)(ticks, ladder, bucket_seconds, totals)
+
+
+def with_scores(windows: DataFrame) -> DataFrame:
+    """The non-empty ones among ``followed_windows``, with their ``zscore_price``."""
     return windows.where("tick_count > 0").withColumn("zscore_price", standard_score("price", "avg_price", "std_price"))
 
 
@@ -113,10 +123,12 @@ def zscores_every_second(ticks: DataFrame, ladder: Ladder = STANDARD) -> DataFra
 
     The window that holds such a second is not empty, so the window wanted is simply the one before it in the
     symbol's series. Each window hands that baseline on to its seconds in one ordered pass per symbol and cycle,
-    and a second is copied to the rungs only after the last shuffle.
+    and a second is copied to the rungs only after the last shuffle. The ticks are read once, for the seconds.
     """
+    seconds = stored(cell_stats(ticks, 1))
+    cells = group_by_cell(seconds, ladder.grain).agg(*moments.merged_stats())
     pieces = CalendarPieces(["symbol", "window_label"], "window_end", DAY)
-    windows = pieces.spread(pieces.label(moving_stats(ticks, ladder)))
+    windows = pieces.spread(pieces.label(roll_up(cells, ladder, *moments.merged_stats())))
     baselines = pieces.with_neighbour(windows, "baseline", F.struct("window_end", "avg_price", "std_price")).select(
         "symbol", "window_label", "baseline", window_start(ladder).alias("event_time")
     )
@@ -131,7 +143,7 @@ def zscores_every_second(ticks: DataFrame, ladder: Ladder = STANDARD) -> DataFra
     }
     by_label = ", ".join(f"'{label}', baseline_{label}" for label in ladder.labels)
     return (
-        bucket_prices(ticks)
+        seconds.selectExpr("symbol", "event_time", "avg_price AS price")
         .unionByName(baselines, allowMissingColumns=True)
         .withColumns(latest)
         .where(F.isnull("window_label"))

@@ -16,6 +16,7 @@ class StreamOptions:
         drain: Process what is there and stop, instead of waiting for more.
         interval_seconds: Least time between the starts of two micro-batches.
         batch_limit: Most messages (Kafka) or files (folders) per micro-batch, to work off a backlog in steps.
+            Jobs that wait for stragglers take it only with ``drain``, and close nothing before the last step.
     """
 
     checkpoint: str
@@ -27,3 +28,8 @@ class StreamOptions:
     def for_stage(self, name: str) -> StreamOptions:
         """The options of one stage of a chain. It reads all that the stage before has written."""
         return replace(self, checkpoint=f"{self.checkpoint}/{name}", first_offsets="earliest")
+
+    def require_arrival_order(self) -> None:
+        """For jobs whose answers depend on the order of arrival, which the steps of a backlog do not keep."""
+        if self.batch_limit:
+            raise ValueError("this job must see messages in order of arrival, so it takes no batch_limit")

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tickloom.options import StreamOptions
-from tickloom.plans.scratch import cached
 
 
 class Sink(ABC):
@@ -56,20 +55,6 @@ def write_batches(stream: DataFrame, write: Callable[[DataFrame, str], None]) ->
     return stream.writeStream.foreachBatch(lambda rows, number: write(rows, micro_batch_name(rows, number)))
 
 
-def write_closed(stream: DataFrame, write: Callable[[DataFrame, str], None]) -> DataStreamWriter:
-    """``write_batches`` for windows as they close. The many micro-batches in which none does are skipped.
-
-    The rows are cached, so ``write`` may read them several times without running the stateful operators again.
-    """
-
-    def write_if_any(rows: DataFrame, batch: str) -> None:
-        with cached(rows):
-            if rows.count():
-                write(rows, batch)
-
-    return write_batches(stream, write_if_any)
-
-
 def micro_batch_name(rows: DataFrame, number: int) -> str:
     """A name that a replay of this micro-batch shares and no other does, not even after a checkpoint is reset."""
     return f"{rows.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}-{number}"

@@ -5,12 +5,16 @@ This relies on atomic renames, as Spark's streaming checkpoints do.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Iterator, Sequence
+from contextlib import closing
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
+NOTE = "_note.json"
+
 
 class Location:
     """A path on any file system that the session can reach."""
@@ -18,7 +22,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
         self._spark = spark
-        self.handle = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self.handle = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self.files = self.handle.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
@@ -48,6 +52,18 @@ class Location:
         names = (status.getPath().getName() for status in self.files.listStatus(self.handle))
         return sorted(name for name in names if name.startswith(prefix))
 
+    def read_note(self) -> object | None:
+        """What ``write_note`` left here, if anything."""
+        if not self.exists():
+            return None
+        with closing(self.files.open(self.handle)) as stream:
+            return json.loads(stream.readAllBytes() or "null")
+
+    def write_note(self, note: object) -> None:
+        """Save a small JSON value in one write. If that is interrupted, the note reads as absent."""
+        with closing(self.files.create(self.handle, True)) as stream:
+            stream.write(json.dumps(note).encode())
+
     def move_to(self, target: Location) -> None:
         self.files.mkdirs(target.handle.getParent())
         if not self.files.rename(self.handle, target.handle):
@@ -74,16 +90,19 @@ def folder_name(column: str, value: str) -> str:
     return f"{column}={quote(value, safe='')}"
 
 
-def publish(rows: DataFrame, root: str, target: str, partition_by: Sequence[str] = ()) -> WrittenFolder | None:
+def publish(
+    rows: DataFrame, root: str, target: str, partition_by: Sequence[str] = (), note: object | None = None
+) -> WrittenFolder | None:
     """Write the rows as the Parquet folder ``root/target``. If that exists it stays, and the result is ``None``.
 
-    Even then the rows are consumed, because a stateful stream saves its state only if they are.
+    A ``note`` appears together with the rows, as the file ``NOTE`` among them.
     """
-    written = WrittenFolder(rows, root, partition_by, "parquet")
     destination = Location(rows.sparkSession, f"{root}/{target}")
     if destination.exists():
-        written.discard()
         return None
+    written = WrittenFolder(rows, root, partition_by, "parquet")
+    if note is not None:
+        (written.location / NOTE).write_note(note)
     written.move_to(destination)
     return written
 

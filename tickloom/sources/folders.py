@@ -14,7 +14,9 @@ from tickloom.options import StreamOptions
 from tickloom.sources.base import Sink
 from tickloom.sources.files import Location, publish, publish_partitions
 
-_FILE_MILLIS = "unix_millis(_metadata.file_modification_time)"
+_FILE = "_metadata.file_path"
+# Spark would pass over a file that is dated more than a week before the newest, as moved or copied files can be.
+_ANY_FILE_AGE = "100000d"
 # By default, Spark gives no task a smaller share of a scan.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 
@@ -60,22 +62,29 @@ class Folder(Sink):
     def read(self, spark: SparkSession) -> DataFrame:
         if not Location(spark, self.path).exists():
             return no_rows(spark, self.schema)
-        return declared_columns(self._files(spark), self.schema)
+        return self._rows_of(self._files(spark))
 
     def read_stream(self, spark: SparkSession, options: StreamOptions, tolerate_loss: bool = False) -> DataFrame:
         """The rows of the files as they appear. With ``tolerate_loss``, go on if a file vanishes before it is read."""
         if options.first_offsets not in ("earliest", "latest"):
             raise ValueError(f"a folder is read from earliest or latest, not from {options.first_offsets}")
         reader = spark.readStream.format(self.file_format).schema(self.schema)
-        reader = reader.option("ignoreMissingFiles", tolerate_loss)
+        reader = reader.options(ignoreMissingFiles=tolerate_loss, maxFileAge=_ANY_FILE_AGE, **self._reader_options())
         if options.batch_limit:
             reader = reader.option("maxFilesPerTrigger", options.batch_limit)
-        stream = reader.option("recursiveFileLookup", not self.partition_by).load(self._stream_path(spark))
+        stream = reader.load(self._stream_path(spark))
         if options.first_offsets == "latest":
-            stream = stream.where(F.expr(_FILE_MILLIS) > self._newest_file_at_first_start(spark, options.checkpoint))
-        stream = declared_columns(stream, self.schema)
+            past = self._files_at_first_start(spark, options.checkpoint)
+            stream = stream.select("*", "_metadata").join(past, F.col(_FILE) == F.col("past_file"), "left_anti")
+        stream = self._rows_of(stream)
         return self._on_all_cores(stream) if options.drain else stream
 
+    def _reader_options(self) -> dict[str, object]:
+        return {"recursiveFileLookup": not self.partition_by}
+
+    def _rows_of(self, scan: DataFrame) -> DataFrame:
+        return declared_columns(scan, self.schema)
+
     def _on_all_cores(self, backlog: DataFrame) -> DataFrame:
         """Deal out a backlog whose scan would leave most cores idle. Decoding it costs far more than that."""
         spark = backlog.sparkSession
@@ -85,8 +94,7 @@ class Folder(Sink):
         return backlog.repartition(cores, backlog.columns[0])
 
     def _files(self, spark: SparkSession) -> DataFrame:
-        reader = spark.read.format(self.file_format).schema(self.schema)
-        return reader.option("recursiveFileLookup", not self.partition_by).load(self.path)
+        return spark.read.load(self.path, self.file_format, self.schema, **self._reader_options())
 
     def _stream_path(self, spark: SparkSession) -> str:
         location = Location(spark, self.path)
@@ -98,9 +106,8 @@ class Folder(Sink):
         location.make_folder()
         return self.path
 
-    def _newest_file_at_first_start(self, spark: SparkSession, checkpoint: str) -> int:
+    def _files_at_first_start(self, spark: SparkSession, checkpoint: str) -> DataFrame:
         """Noted in the checkpoint, so that a restart does not skip what arrived in the meantime."""
-        root, name = f"{checkpoint}/first-offsets", uuid.uuid5(uuid.NAMESPACE_URL, self.path).hex
-        if not Location(spark, f"{root}/{name}").exists():
-            publish(self._files(spark).selectExpr(f"nvl(max({_FILE_MILLIS}), 0) AS millis"), root, name)
-        return spark.read.parquet(f"{root}/{name}").first().millis
+        root, name = f"{checkpoint}/past-files", uuid.uuid5(uuid.NAMESPACE_URL, self.path).hex
+        publish(self._files(spark).select(F.col(_FILE).alias("past_file")).distinct(), root, name)
+        return spark.read.schema("past_file string").parquet(f"{root}/{name}")

@@ -24,7 +24,8 @@ class KafkaTopic(Topic):
     """A Kafka topic, through Spark's Kafka connector.
 
     Messages have no key, so a busy symbol spreads over all partitions. Delivery is at least once:
-    a batch that fails halfway is sent again in full. ``settings`` go to the connector unchanged.
+    a batch that fails halfway is sent again in full, and the header ``message_id`` tells the repeats. A record
+    without that header is identified by its partition and offset. ``settings`` go to the connector unchanged.
     """
 
     servers: str
@@ -43,23 +44,30 @@ class KafkaTopic(Topic):
         return _as_messages(reader.load())
 
     def write(self, rows: DataFrame, batch: str) -> None:
-        writer = rows.select("value").write.format(self.connector).mode("append")
+        writer = _as_records(rows).write.format(self.connector).mode("append")
         writer.options(**self._options(topic=self.name)).save()
 
     def stream_writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.select("value").writeStream.format(self.connector).options(**self._options(topic=self.name))
+        return _as_records(stream).writeStream.format(self.connector).options(**self._options(topic=self.name))
 
     def _reader_options(self, spark: SparkSession) -> dict[str, str]:
         """With ``minPartitions``, a busy partition of the topic is read by several tasks."""
-        return self._options(subscribe=self.name, minPartitions=str(spark.sparkContext.defaultParallelism))
+        tasks = str(spark.sparkContext.defaultParallelism)
+        return self._options(subscribe=self.name, minPartitions=tasks, includeHeaders="true")
 
     def _options(self, **options: str) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **options, **self.settings}
 
 
+def _as_records(messages: DataFrame) -> DataFrame:
+    header = "named_struct('key', 'message_id', 'value', binary(string(message_id)))"
+    return messages.selectExpr("value", f"array({header}) AS headers")
+
+
 def _as_messages(records: DataFrame) -> DataFrame:
+    sent_id = "try_cast(string(get(filter(headers, header -> header.key = 'message_id'), 0).value) AS bigint)"
     return records.selectExpr(
-        f"shiftleft(`offset`, {_PARTITION_BITS}) + `partition` AS message_id",
+        f"nvl({sent_id}, shiftleft(`offset`, {_PARTITION_BITS}) + `partition`) AS message_id",
         "bigint(`partition`) AS partition_no",
         "`offset` AS log_offset",
         "timestamp AS appended_at",
@@ -91,26 +99,36 @@ class TopicFolder(Topic):
 class JsonLinesTopic(Topic):
     """Text files with one payload per line, as a console consumer writes them.
 
-    A line is stamped when it is read, and gets a random id.
+    A line gets its id from its file and its place there, and its stamp from the file's time, so both survive a
+    replay. To count the lines a file is read whole; keep files to what a task can hold.
     """
 
     path: str
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._as_messages(self._folder.read(spark))
+        return self._folder.read(spark)
 
     def read_stream(self, spark: SparkSession, options: StreamOptions, tolerate_loss: bool = False) -> DataFrame:
-        return self._as_messages(self._folder.read_stream(spark, options, tolerate_loss))
+        return self._folder.read_stream(spark, options, tolerate_loss)
 
     def write(self, rows: DataFrame, batch: str) -> None:
         self._folder.write(rows, batch)
 
     @property
     def _folder(self) -> Folder:
-        return Folder(self.path, "value string", file_format="text")
+        return _LineFolder(self.path, "value string", file_format="text")
+
+
+class _LineFolder(Folder):
+    def _reader_options(self) -> dict[str, object]:
+        return super()._reader_options() | {"wholetext": True}
 
-    @staticmethod
-    def _as_messages(lines: DataFrame) -> DataFrame:
-        return lines.withColumn("message_id", F.xxhash64(F.uuid())).selectExpr(
-            "message_id", *_NO_PLACE, "now() AS appended_at", "binary(value) AS payload"
+    def _rows_of(self, scan: DataFrame) -> DataFrame:
+        lines = F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")
+        numbered = scan.where("value != ''").select("_metadata", F.posexplode(lines).alias("number", "line"))
+        return numbered.selectExpr(
+            "xxhash64(_metadata.file_path, number) AS message_id",
+            *_NO_PLACE,
+            "_metadata.file_modification_time AS appended_at",
+            "binary(line) AS payload",
         )

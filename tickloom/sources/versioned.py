@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.plans.latest import latest_rows
-from tickloom.sources.base import Sink, new_batch_name
-from tickloom.sources.files import Location, folder_name, publish
+from tickloom.sources.base import Sink
+from tickloom.sources.files import NOTE, Location, folder_name, publish
 from tickloom.sources.folders import declared_columns, no_rows
 
 Merge = Callable[[DataFrame], DataFrame]
@@ -24,22 +23,12 @@ def last_write_wins(*keys: str) -> Merge:
     return lambda rows: latest_rows(rows, keys, ["version"])
 
 
-class _Version(NamedTuple):
-    number: int
-    level: int
-    batch: str
+class _Manifest(NamedTuple):
+    """The note in a version's folder: the batch that wrote it, and the number and level of each version to read."""
 
-    @classmethod
-    def of_folder(cls, name: str) -> _Version:
-        number, level, batch = unquote(name.removeprefix("version=")).split("-", 2)
-        return cls(int(number), int(level), batch)
-
-    @property
-    def folder(self) -> str:
-        return folder_name("version", f"{self.number:010d}-{self.level}-{self.batch}")
-
-    def supersedes(self, older: _Version) -> bool:
-        return self.level == _SNAPSHOT_LEVEL or self.level > older.level
+    number: int = -1
+    batch: str | None = None
+    live: Sequence[tuple[int, int]] = ()
 
 
 @dataclass(frozen=True)
@@ -49,7 +38,7 @@ class VersionedTable(Sink):
     Reading applies ``merge``, which gets the folders' rows with an ascending ``version`` and returns one row per
     key. An upsert thus costs only its own rows, and appears whole or not at all. Every ``fold_every`` upserts
     are merged into one folder, and those folders likewise. That keeps the folders to read few, and a row is
-    rewritten only a logarithmic number of times however large the table grows.
+    rewritten only a logarithmic number of times. Neither reads nor writes list the table, so age does not slow them.
     """
 
     path: str
@@ -60,49 +49,65 @@ class VersionedTable(Sink):
 
     def write(self, rows: DataFrame, batch: str) -> None:
         """Upsert these rows, one per key, unless this batch is in the table already."""
-        spark, level = rows.sparkSession, 0
-        self._publish(rows, level, batch)
-        while len(small := [version for version in self._live(spark) if version.level <= level]) >= self.fold_every:
+        manifest, level = self._add_once(rows, 0, batch), 0
+        while len(small := [number for number, tier in manifest.live if tier <= level]) >= self.fold_every:
             level += 1
-            self._publish(self._merged(spark, small), level, new_batch_name())
+            manifest = self._add(self._merged(rows.sparkSession, small), level, manifest.batch, manifest)
 
     def replace(self, rows: DataFrame, batch: str) -> None:
         """Make these rows, one per key, the whole table, unless this batch is in it already."""
-        self._publish(rows, _SNAPSHOT_LEVEL, batch)
+        self._add_once(rows, _SNAPSHOT_LEVEL, batch)
 
     def has(self, spark: SparkSession, batch: str) -> bool:
-        return any(version.batch == batch for version in self._versions(spark))
+        return self._newest(spark).batch == batch or self._receipt(spark, batch).exists()
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._merged(spark, self._live(spark))
+        return self._merged(spark, [number for number, _ in self._newest(spark).live])
 
     def superseded(self, spark: SparkSession) -> list[str]:
-        """The folders that neither reads nor a replay of the last upsert need, for a retention policy.
-
-        ``has`` forgets the batches whose folders are removed.
-        """
-        versions = self._versions(spark)
-        needed = self._live(spark) + [version for version in versions if version.level == 0][-1:]
-        return [f"{self.path}/{version.folder}" for version in versions if version not in needed]
-
-    def _versions(self, spark: SparkSession) -> list[_Version]:
-        return [_Version.of_folder(name) for name in Location(spark, self.path).names("version=")]
-
-    def _live(self, spark: SparkSession) -> list[_Version]:
-        live: list[_Version] = []
-        for version in self._versions(spark):
-            live = [older for older in live if not version.supersedes(older)] + [version]
-        return live
-
-    def _merged(self, spark: SparkSession, versions: list[_Version]) -> DataFrame:
-        if not versions:
+        """The folders that nothing needs any more, for a retention policy."""
+        names = Location(spark, self.path).names("version=")
+        needed = {_folder(number) for number, _ in self._newest(spark).live}
+        return [f"{self.path}/{name}" for name in names if name not in needed]
+
+    def _newest(self, spark: SparkSession) -> _Manifest:
+        """Found from a hint, which a crash may have left behind the truth or empty."""
+        root = Location(spark, self.path)
+        if (number := (root / "_newest").read_note()) is None:
+            number = max((int(name.partition("=")[2]) for name in root.names("version=")), default=-1)
+        while (root / _folder(number + 1)).exists():
+            number += 1
+        return _Manifest(*(root / f"{_folder(number)}/{NOTE}").read_note()) if number >= 0 else _Manifest()
+
+    def _receipt(self, spark: SparkSession, batch: str) -> Location:
+        """Exists for every batch but the newest, which its manifest vouches for."""
+        return Location(spark, f"{self.path}/_receipts/{folder_name('batch', batch)}")
+
+    def _merged(self, spark: SparkSession, numbers: list[int]) -> DataFrame:
+        if not numbers:
             return no_rows(spark, self.schema)
         reader = spark.read.schema(f"{self.schema}, version string").option("basePath", self.path)
-        rows = reader.parquet(*(f"{self.path}/{version.folder}" for version in versions))
-        return declared_columns(rows if len(versions) == 1 else self.merge(rows), self.schema)
-
-    def _publish(self, rows: DataFrame, level: int, batch: str) -> None:
-        versions = self._versions(rows.sparkSession)
-        following = _Version(versions[-1].number + 1 if versions else 0, level, batch)
-        version = next((version for version in versions if version.batch == batch), following)
-        publish(declared_columns(rows, self.schema), self.path, version.folder, self.partition_by)
+        rows = reader.parquet(*(f"{self.path}/{_folder(number)}" for number in numbers))
+        return declared_columns(rows if len(numbers) == 1 else self.merge(rows), self.schema)
+
+    def _add_once(self, rows: DataFrame, level: int, batch: str) -> _Manifest:
+        spark = rows.sparkSession
+        newest = self._newest(spark)
+        if newest.batch is not None:
+            self._receipt(spark, newest.batch).make_folder()
+        if not self._receipt(spark, batch).exists():
+            return self._add(rows, level, batch, newest)
+        # A stateful stream saves its state only if the rows are consumed.
+        rows.write.format("noop").mode("append").save()
+        return newest
+
+    def _add(self, rows: DataFrame, level: int, batch: str, newest: _Manifest) -> _Manifest:
+        staying = [] if level == _SNAPSHOT_LEVEL else [version for version in newest.live if version[1] >= level]
+        manifest = _Manifest(newest.number + 1, batch, [*staying, (newest.number + 1, level)])
+        publish(declared_columns(rows, self.schema), self.path, _folder(manifest.number), self.partition_by, manifest)
+        Location(rows.sparkSession, f"{self.path}/_newest").write_note(manifest.number)
+        return manifest
+
+
+def _folder(number: int) -> str:
+    return f"version={number:010d}"

@@ -10,44 +10,38 @@ from tickloom.functions.times import MICROS, micros_between
 from tickloom.ladder import STANDARD, Ladder
 from tickloom.plans.trailing import in_blocks
 
-LAST_BREACH = "symbol string, event_time timestamp"
-
 
 def breaches(messages: DataFrame, threshold: float = 3.0, ladder: Ladder = STANDARD) -> DataFrame:
-    """From decoded z-score messages, each symbol and instant with a score at least ``threshold`` from zero.
-
-    Repeated messages are merged. In a watermarked stream, a later micro-batch brings only later instants.
-    """
+    """From decoded z-score messages, each symbol, instant and window with a score at least ``threshold`` from zero."""
 
     def is_extreme(entry: Column) -> Column:
         return ladder.has(entry["window"]) & is_finite(entry.zscore_price) & (F.abs(entry.zscore_price) >= threshold)
 
-    windows_hit = " + ".join(f"int(bool_or(window = '{label}'))" for label in ladder.labels)
-    return (
-        messages.select("symbol", "event_time", F.inline(F.filter("z_scores", is_extreme)))
-        .groupBy("symbol", "event_time")
-        .agg(F.expr(windows_hit).alias("window_count"), F.max(F.abs("zscore_price")).alias("peak_abs_zscore"))
-    )
+    extreme = messages.select("symbol", "event_time", F.inline(F.filter("z_scores", is_extreme)))
+    return merge_breaches(extreme.withColumn("peak", F.abs("zscore_price")))
 
 
-def after_quiet(new: DataFrame, last: DataFrame, quiet_seconds: int = 300) -> DataFrame:
-    """The ``new`` breaches with no other in the ``quiet_seconds`` before them, given the ``last_breaches`` so far.
+def merge_breaches(breached: DataFrame) -> DataFrame:
+    """Each of the ``breaches`` once, with its ``peak``, however often it was reported."""
+    return breached.groupBy("symbol", "event_time", "window").agg(F.max("peak").alias("peak"))
+
+
+def after_quiet(breached: DataFrame, quiet_seconds: int = 300) -> DataFrame:
+    """The instants of ``breaches`` whose symbol has no other in the ``quiet_seconds`` before them.
 
     In a block as long as the quiet span only the first breach can qualify, and only the last breach
     of the block before can stop it. So this is an aggregation, and nothing is sorted by symbol.
     """
+    instants = breached.groupBy("symbol", "event_time").agg(
+        F.count("*").cast("int").alias("window_count"), F.max("peak").alias("peak_abs_zscore")
+    )
     first = F.min(F.when(~F.col("is_guest"), F.struct("event_time", "window_count", "peak_abs_zscore")))
     before = F.max(F.when(F.col("is_guest"), F.col("event_time")))
     was_quiet = F.isnull("before") | (micros_between("before", "first.event_time") > quiet_seconds * MICROS)
     return (
-        in_blocks(new.unionByName(last, allowMissingColumns=True), "event_time", quiet_seconds)
+        in_blocks(instants, "event_time", quiet_seconds)
         .groupBy("symbol", "block")
         .agg(first.alias("first"), before.alias("before"))
-        .where(F.isnotnull("first.window_count") & was_quiet)
+        .where(F.isnotnull("first") & was_quiet)
         .select("symbol", "first.*")
     )
-
-
-def last_breaches(new: DataFrame, last: DataFrame) -> DataFrame:
-    """The time of each symbol's last breach, once the ``new`` ones are added."""
-    return last.union(new.select(*last.columns)).groupBy("symbol").agg(F.max("event_time").alias("event_time"))

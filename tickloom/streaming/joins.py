@@ -1,8 +1,8 @@
 """Matching a stream of ticks with a stream of published statistics, by symbol and second.
 
 Spark's stream-stream join keeps all rows of a key in one task, and one message may be resent any number of
-times. Here each stream waits in an aggregation of its own. They share a watermark, so a second's price and its
-messages are released in the same micro-batch, where a salted join matches them.
+times. Here both wait among the ``gatherings.matched_seconds``. A second's price and its messages are released
+together, and the functions below match them with a salted join.
 """
 
 from __future__ import annotations
@@ -10,33 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.defaults import LATENESS_SECONDS
-from tickloom.functions.times import floor_time
 from tickloom.operators.zscore import score_entries
 from tickloom.plans.lookup import look_up
-from tickloom.streaming.windows import allow_lateness
 
 _SECOND_KEY = ["timestamp", "symbol"]
 
 
-def closed_seconds(ticks: DataFrame, messages: DataFrame, lateness_seconds: int = LATENESS_SECONDS) -> DataFrame:
-    """What is known of each ``symbol`` and second (``timestamp``), once the allowance has passed on both streams.
-
-    A row has either the mean ``price`` of the ticks, or the ``message_id`` and ``stats`` of one decoded message.
-    The functions below take one micro-batch of this, or all of it if the inputs are tables.
-    """
-
-    def by_second(rows: DataFrame, *columns: str) -> DataFrame:
-        timed = rows.select(floor_time("event_time", 1).alias("timestamp"), "symbol", *columns)
-        return allow_lateness(timed, lateness_seconds, "timestamp")
-
-    prices = by_second(ticks, "price").groupBy(*_SECOND_KEY).agg(F.avg("price").alias("price"))
-    held = by_second(messages, "message_id", "stats").groupBy(*_SECOND_KEY, "message_id")
-    return prices.unionByName(held.agg(F.first("stats").alias("stats")), allowMissingColumns=True)
-
-
 def priced_stats(seconds: DataFrame) -> DataFrame:
-    """Each message of the ``closed_seconds`` whose symbol has a tick in its second, with the ``price``."""
+    """Each message of the ``matched_seconds`` whose symbol has a tick in its second, with the ``price``."""
     return _match(seconds, "inner").select("message_id", *_SECOND_KEY, "price", "stats")
 
 
@@ -48,7 +29,7 @@ def unscored_stats(seconds: DataFrame) -> DataFrame:
 
 
 def packed_zscores(seconds: DataFrame) -> DataFrame:
-    """``timestamp, symbol, z_scores`` of the ``closed_seconds``, with one score per entry of every message.
+    """``timestamp, symbol, z_scores`` of the ``matched_seconds``, with one score per entry of every message.
 
     Copies of a message travel as one row with their count, and are repeated only in the finished array.
     """

@@ -5,25 +5,20 @@ Each micro-batch runs the batch operator over its new ticks and the earlier ones
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import MICROS, add_seconds, floor_time
+from tickloom.functions.times import add_seconds, floor_time
 from tickloom.operators.next_change import SIDES, next_ticks, wait_windows
 from tickloom.operators.ticks import TICK_COLUMNS
 
-WAITING_TICK = "tick_id bigint, symbol string, price double, event_time timestamp"
-ANSWERED_TICK = f"{WAITING_TICK}, higher_window double, lower_window double"
+ANSWERED_TICK = (
+    "tick_id bigint, symbol string, price double, event_time timestamp, higher_window double, lower_window double"
+)
 
 _WINDOWS = [f"{side}_window" for side in SIDES]
 
 
-def is_settled_by(ticks: DataFrame, patience_seconds: int) -> Column:
-    """Whether a row's ``event_time`` lies more than ``patience_seconds`` before the newest of these ticks."""
-    newest = ticks.agg(F.unix_micros(F.max("event_time"))).first()[0]
-    return F.lit(False) if newest is None else F.unix_micros("event_time") < newest - patience_seconds * MICROS
-
-
 def answers_near(stored: DataFrame, new: DataFrame, horizon_seconds: int) -> DataFrame:
     """The stored answers that may lie within a horizon of a new tick of their symbol, on either side.
 

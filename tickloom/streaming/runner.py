@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import threading
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -27,8 +28,6 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the rows in state would cost a read before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # Sessions are merged before the shuffle, so a busy symbol's ticks never meet in one task.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 # On a mounted file system the default manager starts several processes for each file that it renames.
@@ -37,16 +36,25 @@ MOUNTED_CHECKPOINT_SETTINGS = {
 }
 
 
+class _Stage(NamedTuple):
+    """Queries that start together, and what is left to do once they have drained their input."""
+
+    writers: tuple[DataStreamWriter, ...]
+    after_drain: tuple[Callable[[], None], ...]
+
+
 @dataclass(frozen=True)
 class Job:
     """Streaming queries that run and stop together. A later stage reads what earlier stages write."""
 
     spark: SparkSession
-    stages: tuple[tuple[DataStreamWriter, ...], ...]
+    stages: tuple[_Stage, ...]
     options: StreamOptions
 
     @classmethod
-    def of(cls, spark: SparkSession, options: StreamOptions, **writers: DataStreamWriter) -> Job:
+    def of(
+        cls, spark: SparkSession, options: StreamOptions, *after_drain: Callable[[], None], **writers: DataStreamWriter
+    ) -> Job:
         """A job of one stage. Each query keeps its checkpoint in a subfolder of its name."""
         interval = f"{round(options.interval_seconds * 1000)} milliseconds"
         trigger = {"availableNow": True} if options.drain else {"processingTime": interval}
@@ -54,12 +62,12 @@ class Job:
         for name, writer in writers.items():
             checkpoint = f"{options.checkpoint}/{name}"
             stage.append(writer.queryName(checkpoint).option("checkpointLocation", checkpoint).trigger(**trigger))
-        return cls(spark, (tuple(stage),), options)
+        return cls(spark, (_Stage(tuple(stage), after_drain),), options)
 
     def then(self, *followers: Job) -> Job:
         """This job with a further stage, made of single-stage jobs that do not depend on each other."""
-        stage = tuple(writer for job in followers for writers in job.stages for writer in writers)
-        return Job(self.spark, (*self.stages, stage), self.options)
+        writers, after_drain = zip(*(stage for job in followers for stage in job.stages))
+        return Job(self.spark, (*self.stages, _Stage(sum(writers, ()), sum(after_drain, ()))), self.options)
 
     def run(self, stop: threading.Event | None = None) -> list[StreamingQuery]:
         """Run until the input is drained, ``stop`` is set or a query fails, whose error is then raised.
@@ -73,11 +81,14 @@ class Job:
                 if stop.is_set():
                     break
                 with default_settings(self.spark, self._settings()):
-                    for writer in stage:
+                    for writer in stage.writers:
                         queries.append(writer.start())
                         running.callback(_stop_between_batches, queries[-1])
                 if self.options.drain:
                     _wait(queries, stop)
+                    with default_settings(self.spark, self._settings()):
+                        for finish in () if stop.is_set() else stage.after_drain:
+                            finish()
             _wait(queries, stop)
         return queries
 

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.defaults import LATENESS_SECONDS
 from tickloom.functions.moments import merged_stats
 from tickloom.functions.numbers import price_stats, unsigned_zero
-from tickloom.functions.times import MICROS, micros_between, window_end
+from tickloom.functions.times import MICROS, micros_between
 from tickloom.ladder import STANDARD, Ladder
-from tickloom.operators.moving import group_by_cell, group_by_window, in_windows, roll_up
+from tickloom.operators.moving import group_by_cell, roll_up
 from tickloom.schemas import WINDOW_KEY
 
 # Estimated delay quantiles are off by at most one part in this many of the ranks.
@@ -20,7 +20,7 @@ DELAY_ACCURACY = 5000
 
 
 def allow_lateness(stream: DataFrame, seconds: int = LATENESS_SECONDS, clock: str = "event_time") -> DataFrame:
-    """Let results wait ``seconds`` for rows that are out of order. A table is returned unchanged."""
+    """The watermark that ``moving_stats`` and ``zscores`` need on a stream. A table is returned unchanged."""
     return stream.withWatermark(clock, f"{seconds} seconds")
 
 
@@ -46,44 +46,6 @@ def with_is_closed(windows: DataFrame, lateness_seconds: int = LATENESS_SECONDS)
     return windows.withColumn("is_closed", is_closed).drop("last_tick_at")
 
 
-def on_time_stats(ticks: DataFrame, ladder: Ladder = STANDARD, lateness_seconds: int = LATENESS_SECONDS) -> DataFrame:
-    """The statistics of the ticks that arrived less than the allowance after their window's end.
-
-    Lateness is read from each tick, not from the progress of the stream, so a replay drops the same ticks.
-    """
-    rows = in_windows(allow_lateness(ticks, lateness_seconds, "arrived_at"), ladder)
-    on_time = rows.where(micros_between("window_end", "arrived_at") < lateness_seconds * MICROS)
-    return group_by_window(on_time, "arrived_at").agg(*price_stats())
-
-
-def missed_windows(ticks: DataFrame, ladder: Ladder = STANDARD, lateness_seconds: int = LATENESS_SECONDS) -> DataFrame:
-    """The ticks that ``on_time_stats`` leaves out of some window, with the labels of the ``missed_windows``."""
-
-    def is_missed(rung: Column) -> Column:
-        return micros_between(window_end("event_time", rung.window_seconds), "arrived_at") >= lateness_seconds * MICROS
-
-    return (
-        ticks.where(micros_between("event_time", "arrived_at") > lateness_seconds * MICROS)
-        .withColumn("missed_windows", F.filter(ladder.rungs(), is_missed).window_label)
-        .where(F.size("missed_windows") > 0)
-    )
-
-
-def feed_sessions(ticks: DataFrame, silence_seconds: int = 30) -> DataFrame:
-    """Each symbol's stretches of ticks that are at most ``silence_seconds`` apart."""
-    micros = F.unix_micros("event_time")
-    return (
-        ticks.groupBy("symbol", F.session_window("event_time", f"{silence_seconds} seconds"))
-        .agg(
-            F.timestamp_micros(F.min(micros)).alias("first_tick_at"),
-            F.timestamp_micros(F.max(micros)).alias("last_tick_at"),
-            F.count("*").alias("tick_count"),
-            F.avg("price").alias("avg_price"),
-        )
-        .drop("session_window")
-    )
-
-
 def latest_prices(ticks: DataFrame) -> DataFrame:
     """For update mode: each symbol's newest tick (by time, arrival and id) and its number of ticks."""
     newest = F.max(F.struct("event_time", "arrived_at", "tick_id", "price"))
@@ -98,7 +60,7 @@ def first_sightings(ticks: DataFrame) -> DataFrame:
     """For update mode: each distinct tick, in the micro-batch in which it first arrives.
 
     ``dropDuplicates`` would shuffle all copies of a tick to one task; an aggregate merges them first.
-    Ticks are remembered for good, unless the stream has a watermark.
+    Ticks are remembered for good.
     """
     return (
         ticks.select("symbol", "event_time", unsigned_zero(F.col("price")).alias("price"))
