@@ -7,7 +7,6 @@ worked out in memory; the others go through an exact method that holds no window
 from __future__ import annotations
 
 from functools import reduce
-from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +21,9 @@ from tickloom.functions.times import window_end
 from tickloom.ladder import STANDARD, Ladder
 from tickloom.operators.moving import STATS_COLUMNS, group_by_cell, in_windows, roll_up
 from tickloom.operators.zscore import opening_prices
+from tickloom.plans.lookup import broadcast_if_small
 from tickloom.plans.quantiles import Quantile
-from tickloom.plans.sampling import crowded_groups, split_crowded
+from tickloom.plans.sampling import split_crowded
 from tickloom.plans.scratch import materialize
 from tickloom.schemas import WINDOW_KEY
 
@@ -44,33 +44,25 @@ _CLIPPED = pa.struct(
 
 def robust_zscores(ticks: DataFrame, ladder: Ladder = STANDARD) -> DataFrame:
     """Score the second after each window by the window's exact median and median absolute deviation."""
-    prices = in_windows(ticks, ladder)
-    crowded = crowded_groups(prices, WINDOW_KEY)
-    centres = _centres_in_memory(ticks, ladder, crowded)
-    if crowded:
-        centres = centres.unionByName(_centres_by_ranking(prices.where(F.xxhash64(*WINDOW_KEY).isin(crowded))))
+    ordinary, crowded = split_crowded(in_windows(ticks, ladder), WINDOW_KEY)
+    if crowded is None:
+        # Gathered once per cell of the ladder's grain, the prices are copied to the rungs only after the shuffle.
+        cells = group_by_cell(ticks, ladder.grain).agg(F.collect_list("price").alias("prices"))
+        centres = _centres_in_memory(roll_up(cells, ladder, F.flatten(F.collect_list("prices")).alias("prices")))
+    else:
+        gathered = ordinary.groupBy(*WINDOW_KEY).agg(F.collect_list("price").alias("prices"))
+        centres = _centres_in_memory(gathered).unionByName(_centres_by_ranking(crowded))
     score = standard_score("price", "median_price", F.col("mad_price") * MAD_TO_SIGMA)
     return centres.join(opening_prices(ticks, ladder.grain), ["symbol", "window_end"]).select(
         *WINDOW_KEY, "price", "median_price", "mad_price", score.alias("robust_zscore")
     )
 
 
-def _centres_in_memory(ticks: DataFrame, ladder: Ladder, crowded: list[int]) -> DataFrame:
-    """The centres of the windows that are not ``crowded``, from prices gathered once per cell of the ladder's grain.
-
-    A cell is gathered only if it lies in such a window, which bounds its size too.
-    """
-    windows = (
-        F.xxhash64("symbol", F.lit(label), window_end("event_time", seconds))
-        for label, seconds in zip(ladder.labels, ladder.lengths)
-    )
-    wanted = ticks.where(reduce(or_, (~window.isin(crowded) for window in windows)))
-    cells = group_by_cell(wanted, ladder.grain).agg(F.collect_list("price").alias("prices"))
-    gathered = F.flatten(F.collect_list(F.when(~F.xxhash64(*WINDOW_KEY).isin(crowded), F.col("prices"))))
+def _centres_in_memory(windows: DataFrame) -> DataFrame:
+    """The centres of windows that have their ``prices`` as an array."""
     distances = F.transform("prices", lambda price: F.abs(price - F.col("median_price")))
     return (
-        roll_up(cells, ladder, F.sort_array(gathered).alias("prices"))
-        .where(F.size("prices") > 0)
+        windows.withColumn("prices", F.sort_array("prices"))
         .withColumn("median_price", sorted_median(F.col("prices")))
         .withColumn("distances", F.sort_array(distances))
         .select(*WINDOW_KEY, "median_price", sorted_median(F.col("distances")).alias("mad_price"))
@@ -80,8 +72,7 @@ def _centres_in_memory(ticks: DataFrame, ladder: Ladder, crowded: list[int]) ->
 def _centres_by_ranking(prices: DataFrame) -> DataFrame:
     levels, weight = materialize(prices.groupBy(*WINDOW_KEY, "price").count()), F.col("count")
     medians = Quantile(F.col("price")).by_ranking(levels, WINDOW_KEY, "median_price", weight)
-    # One row per crowded window, and crowded_groups bounds their number.
-    centred = levels.join(F.broadcast(medians), list(WINDOW_KEY))
+    centred = levels.join(broadcast_if_small(medians), list(WINDOW_KEY))
     distance = Quantile(F.expr("abs(price - median_price)"))
     return distance.by_ranking(centred, [*WINDOW_KEY, "median_price"], "mad_price", weight)
 
@@ -89,7 +80,7 @@ def _centres_by_ranking(prices: DataFrame) -> DataFrame:
 def sigma_clipped_stats(ticks: DataFrame, window_seconds: int = 900, sigmas: float = 3.0) -> DataFrame:
     """Statistics per symbol and window after removing prices beyond ``sigmas``, again and again until none is.
 
-    Scores are compared at 6 decimals, so that a price exactly on the limit stays.
+    Scores are rounded to 6 decimals, half to even, so that a price exactly on the limit stays.
     ``rounds`` counts the passes that removed something.
     """
     if sigmas < 1:
@@ -122,13 +113,10 @@ def _clip(prices: np.ndarray, sigmas: float) -> tuple:
 
 
 def _clip_by_passes(prices: DataFrame, sigmas: float) -> DataFrame:
-    """Clip all windows together, on their distinct prices. A window leaves the loop once nothing is removed.
-
-    What is broadcast has one row per crowded window, and ``crowded_groups`` bounds their number.
-    """
+    """Clip all windows together, on their distinct prices. A window leaves the loop once nothing is removed."""
     levels = materialize(prices.groupBy(*_CLIP_KEY, "price").count())
     totals = levels.groupBy(*_CLIP_KEY).agg(F.sum("count").alias("total"))
-    is_outlier = F.expr(f"nvl(round(abs(try_divide(price - avg_price, std_price)), 6) > {sigmas}, false)")
+    is_outlier = F.expr(f"nvl(rint(abs(try_divide(price - avg_price, std_price)) * 1e6) / 1e6 > {sigmas}, false)")
     finished = []
     while not finished or not levels.isEmpty():
         stats = materialize(
@@ -139,7 +127,7 @@ def _clip_by_passes(prices: DataFrame, sigmas: float) -> DataFrame:
             .select(*_CLIP_KEY, *STATS_COLUMNS, is_outlier.alias("goes_on"))
         )
         finished.append(stats.where("NOT goes_on").withColumn("rounds", F.lit(len(finished))))
-        remaining = levels.join(F.broadcast(stats.where("goes_on")), _CLIP_KEY).where(~is_outlier)
+        remaining = levels.join(broadcast_if_small(stats.where("goes_on")), _CLIP_KEY).where(~is_outlier)
         levels = materialize(remaining.select(*levels.columns))
     return (
         reduce(DataFrame.unionByName, finished)

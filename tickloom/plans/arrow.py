@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +25,19 @@ def apply_to_pieces(
     layout = {**dict(rows.dtypes), **added}
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if batches := [batch for batch in batches if batch.num_rows]:
-            yield from extend(pa.Table.from_batches(batches).combine_chunks()).select(list(layout)).to_batches(1 << 16)
+        for _, parts in groupby(_cut_between_pieces(batches), key=lambda part: part["piece"][0]):
+            yield from extend(pa.Table.from_batches(parts).combine_chunks()).select(list(layout)).to_batches(1 << 16)
 
     extended = rows.mapInArrow(apply, ", ".join(f"{name} {kind}" for name, kind in layout.items()))
     return extended.withColumn("event_time", F.timestamp_micros("event_time"))
 
 
+def _cut_between_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        firsts = np.flatnonzero(starts_run(batch["piece"].to_numpy()))
+        yield from (batch[first:end] for first, end in pairwise([*firsts, len(batch)]))
+
+
 def in_tick_order(piece: pa.Table) -> pa.Table:
     """The piece with each id once, sorted by symbol, time and id. The added ``series`` numbers its symbols."""
     series = piece["symbol"].combine_chunks().dictionary_encode().indices.to_numpy()

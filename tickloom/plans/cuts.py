@@ -1,26 +1,36 @@
 """Where series are cut into pieces, and which piece a row falls in.
 
 All series are laid end to end, and a row's piece is the number of cuts up to its place. Unlike the bounds of
-``repartitionByRange``, the cuts are constants of the plan: every scan, retry and side of a join agrees on them.
+``repartitionByRange``, the cuts are fixed: every scan, retry and side of a join agrees on them. A few thousand are
+constants of the plan, and any more are a table that the rows are joined to.
 """
 
 from __future__ import annotations
 
 import json
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import groupby
+from functools import cached_property
+from itertools import groupby, pairwise
 from operator import attrgetter
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.plans.scratch import computed_once
+from tickloom.plans.lookup import broadcast_if_small
+from tickloom.plans.scratch import computed_once, stored
 
 # Where a cut stands relative to the rows that share its position. Rows themselves stand among each other.
 BEFORE, AMONG, AFTER = -1, 0, 1
 
+# Each join with a table of cuts settles this many bits of a row's piece.
+BITS_PER_JOIN = 8
+
+# Spark's increasing ids hold the partition in their high bits and count its rows in the low ones.
+_PARTITION, _ROW_IN_PARTITION = "shiftright(row, 33)", "row % shiftleft(1L, 33)"
+
 
 class Place(NamedTuple):
     """Where a row or a cut lies.
@@ -57,24 +67,91 @@ def choose_cuts(sample: list[Place], per_piece: int, per_bundle: float) -> list[
 
 
 @dataclass(frozen=True)
-class Cuts:
+class ConstantCuts:
     """Sorted ``places``, for use in plans as structs of the DDL type ``layout``."""
 
     places: list[Place]
     layout: str
 
-    def series(self) -> Column:
-        """A constant array of each cut's ``series``."""
-        return self._constant(self.places)["series"]
+    @property
+    def count(self) -> int:
+        return len(self.places)
+
+    @cached_property
+    def split_a_series(self) -> bool:
+        return any(cut.series % 2 for cut in self.places)
+
+    def may_split(self, index: Column, series: Column) -> Column:
+        """False if the cut at this index is known not to lie within the series."""
+        return F.get(self._constant(self.places)["series"], index).eqNullSafe(series)
+
+    def closer_than(self, distance: int) -> bool:
+        """Whether some piece between two cuts of a series spans no more than ``distance``."""
+        return any(a.series == b.series and b.position - a.position <= distance for a, b in pairwise(self.places))
 
     def with_count_up_to(self, frame: DataFrame, name: str, place: Column) -> DataFrame:
-        """Count the cuts up to ``place`` by binary search. With one projection per step it runs as generated code."""
-        rows, found = frame.withColumns({"sought": place, name: F.lit(0)}), F.col(name)
-        for bit in reversed(range(len(self.places).bit_length())):
-            middle = F.get(self._constant(self.places[(1 << bit) - 1 :: 2 << bit]), found)
-            rows = rows.withColumn(name, found * 2 + F.when(middle <= F.col("sought"), 1).otherwise(0))
+        """Add the number of cuts up to ``place``."""
+
+        def middle(bit: int) -> Column:
+            return F.get(self._constant(self.places[(1 << bit) - 1 :: 2 << bit]), F.col(name))
+
+        rows = _bisect(frame.withColumns({"sought": place, name: F.lit(0)}), name, self.count.bit_length(), middle)
         return computed_once(rows.drop("sought"), name)
 
     def _constant(self, places: list[Place]) -> Column:
         """As one JSON text, an array is a single node of the plan however long it is."""
         return F.from_json(F.lit(json.dumps([place._asdict() for place in places])), f"array<{self.layout}>")
+
+
+class TableCuts:
+    """Like ``ConstantCuts``, but chosen from a ``sample`` of places by Spark, so there can be any number."""
+
+    def __init__(self, sample: DataFrame, per_piece: int):
+        in_order = sample.orderBy(*Place._fields).withColumn("row", F.monotonically_increasing_id())
+        chosen = in_order.where(F.expr(_ROW_IN_PARTITION) % per_piece == 0)
+        before, after = (f"struct(series, position, {side} AS standing, 0L AS tie)" for side in (BEFORE, AFTER))
+        cuts = f"if(count > {per_piece}, array({before}, struct({', '.join(Place._fields)}), {after}), array({before}))"
+        counted = chosen.join(sample.groupBy("series", "position").count(), ["series", "position"])
+        self._table = _numbered(stored(counted.selectExpr(f"explode({cuts}) AS cut").distinct()))
+        self.count = self._table.count()
+        self.split_a_series = self.count > 0
+        self._levels = [self._level(shift) for shift in reversed(range(0, self.count.bit_length(), BITS_PER_JOIN))]
+
+    def may_split(self, index: Column, series: Column) -> Column:
+        return F.lit(True)
+
+    def closer_than(self, distance: int) -> bool:
+        pairs = self._table.join(self._table.selectExpr("number + 1 AS number", "cut AS previous"), "number")
+        return not pairs.where(f"cut.series = previous.series AND cut.position - previous.position <= {distance}").isEmpty()
+
+    def with_count_up_to(self, frame: DataFrame, name: str, place: Column) -> DataFrame:
+        def middle(bit: int) -> Column:
+            return F.expr(f"get(cuts, shiftleft(2 * {name} + 1, {bit}) % {1 << BITS_PER_JOIN} - 1)")
+
+        rows = frame.withColumns({"sought": place, name: F.lit(0)})
+        for level in self._levels:
+            joined = rows.join(level, F.col(name) == F.col("stretch"), "left")
+            rows = _bisect(joined, name, BITS_PER_JOIN, middle).drop("stretch", "cuts")
+        return computed_once(rows.drop("sought"), name)
+
+    def _level(self, shift: int) -> DataFrame:
+        """The cuts that divide each ``stretch`` into parts of ``2 ** shift`` pieces."""
+        number, stretch = F.col("number"), F.shiftright("number", shift + BITS_PER_JOIN).alias("stretch")
+        dividers = self._table.where((number % (1 << shift) == 0) & (number % (1 << (shift + BITS_PER_JOIN)) != 0))
+        return broadcast_if_small(dividers.groupBy(stretch).agg(F.sort_array(F.collect_list("cut")).alias("cuts")))
+
+
+def _numbered(cuts: DataFrame) -> DataFrame:
+    """Each ``cut`` with its ``number`` in order, from 1. Only the sizes of the partitions meet in one task."""
+    rows = stored(cuts.orderBy("cut").withColumn("row", F.monotonically_increasing_id()))
+    rows = rows.withColumn("part", F.expr(_PARTITION))
+    earlier = F.sum("count").over(Window.orderBy("part")) - F.col("count")
+    starts = rows.groupBy("part").count().select("part", earlier.alias("earlier"))
+    return stored(rows.join(starts, "part").selectExpr("cut", f"earlier + {_ROW_IN_PARTITION} + 1 AS number"))
+
+
+def _bisect(rows: DataFrame, name: str, bits: int, middle: Callable[[int], Column]) -> DataFrame:
+    """Append bits to ``name`` by binary search for ``sought``. One projection per step runs as generated code."""
+    for bit in reversed(range(bits)):
+        rows = rows.withColumn(name, F.col(name) * 2 + F.when(middle(bit) <= F.col("sought"), 1).otherwise(0))
+    return rows

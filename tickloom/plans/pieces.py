@@ -11,16 +11,21 @@ import math
 from abc import ABC, abstractmethod
 from collections import Counter
 from collections.abc import Callable, Sequence
-from functools import cached_property
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.arrays import last_elements
 from tickloom.functions.times import floor_time
-from tickloom.plans.cuts import AMONG, BEFORE, Cuts, Place, choose_cuts
+from tickloom.plans.cuts import AMONG, BEFORE, ConstantCuts, Place, TableCuts, choose_cuts
+from tickloom.plans.lookup import broadcast_if_small
 from tickloom.plans.sampling import rows_per_piece, take_sample
+from tickloom.plans.scratch import cached
+
+# A larger sample is not fetched; Spark then chooses the cuts.
+MAX_FETCHED_SAMPLES = 1 << 19
+# Where there are more pieces, a task takes several in turn.
+MAX_TASKS = 1 << 15
 
 
 class Pieces(ABC):
@@ -135,7 +140,7 @@ class CalendarPieces(Pieces):
 class SampledPieces(Pieces):
     """Pieces of about equal row count, for raw rows, which can pile up on one key, burst or instant.
 
-    Creating it samples ``frame``. A piece is one task's work: several small series whole, or a stretch of a
+    Creating it samples ``frame``. A task holds one piece at a time: several small series whole, or a stretch of a
     large one. Rows that share a ``position`` stay together, unless they fill a piece by themselves: then they
     are cut by ``tie_breaker`` into pieces that hold no other position of their series.
     """
@@ -149,21 +154,24 @@ class SampledPieces(Pieces):
         self._layout = f"struct<series:bigint,position:{kind.replace('timestamp', 'bigint')},standing:int,tie:bigint>"
 
         places = frame.select(self._place(0, AMONG, self._tie).alias("place")).select("place.*")
-        sample = take_sample(places, rows_per_piece(frame.sparkSession))
-        per_core = len(sample.rows) / frame.sparkSession.sparkContext.defaultParallelism
-        # Cutting a series costs further passes, so to keep the cores busy its pieces shrink to a quarter at most.
-        per_piece = math.ceil(min(sample.per_piece, max(per_core, sample.per_piece / 4)))
-        cuts = choose_cuts([Place(*row) for row in sample.rows], per_piece, min(per_piece, per_core))
-        self._cuts = Cuts(cuts, self._layout)
-        self._has_piled_copies = max(Counter(sample.rows).values(), default=0) >= per_piece
+        sample, per_piece = take_sample(places, rows_per_piece(frame.sparkSession))
+        with cached(sample):
+            if sample.count() > MAX_FETCHED_SAMPLES:
+                self._cuts = TableCuts(sample, per_piece)
+                most_copies = sample.groupBy(sample.columns).count().agg(F.max("count")).first()[0]
+            else:
+                fetched = list(map(Place, *sample.toArrow().to_pydict().values()))
+                self._cuts = self._constant_cuts(fetched, per_piece, frame.sparkSession.sparkContext.defaultParallelism)
+                most_copies = max(Counter(fetched).values(), default=0)
+        self._has_piled_copies = 4 * most_copies >= per_piece
 
     @property
     def count(self) -> int:
-        return len(self._cuts.places) + 1
+        return self._cuts.count + 1
 
-    @cached_property
+    @property
     def is_split(self) -> bool:
-        return any(cut.series % 2 for cut in self._cuts.places)
+        return self._cuts.split_a_series
 
     def label(self, frame: DataFrame) -> DataFrame:
         return self._cuts.with_count_up_to(frame, "piece", self._place(0, AMONG, self._tie))
@@ -184,21 +192,26 @@ class SampledPieces(Pieces):
         return self._cuts.with_count_up_to(frame, name, self._place(shift, BEFORE, "0"))
 
     def spread(self, rows: DataFrame) -> DataFrame:
-        return rows.repartitionById(self.count, "piece")
+        dealt = rows.repartitionById(min(self.count, MAX_TASKS), "piece")
+        return dealt if self.count <= MAX_TASKS else dealt.sortWithinPartitions("piece")
 
     def cuts_closer_than(self, distance: int) -> bool:
         """Whether some piece between two cuts of a series spans no more than ``distance``."""
-        spans = (b.position - a.position for a, b in pairwise(self._cuts.places) if a.series == b.series)
-        return any(span <= distance for span in spans)
+        return self._cuts.closer_than(distance)
 
     def continues(self, reverse: bool = False) -> Column:
         if not self.is_split:
             return F.lit(False)
-        return F.get(self._cuts.series(), F.col("piece") - int(reverse)).eqNullSafe(F.expr(self._series))
+        return self._cuts.may_split(F.col("piece") - int(reverse), F.expr(self._series))
 
     def attach(self, rows: DataFrame, per_piece: DataFrame) -> DataFrame:
-        # Split series have at most two pieces per cut, and the sample bounds the cuts.
-        return super().attach(rows, F.broadcast(per_piece))
+        return super().attach(rows, broadcast_if_small(per_piece))
+
+    def _constant_cuts(self, places: list[Place], per_piece: int, cores: int) -> ConstantCuts:
+        per_core = len(places) / cores
+        # Cutting a series costs further passes, so to keep the cores busy its pieces shrink to a quarter at most.
+        per_piece = math.ceil(min(per_piece, max(per_core, per_piece / 4)))
+        return ConstantCuts(choose_cuts(places, per_piece, min(per_piece, per_core)), self._layout)
 
     def _place(self, shift: int, standing: int, tie: str) -> Column:
         position = f"{self._position} + {shift}" if shift else self._position

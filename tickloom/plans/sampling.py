@@ -1,19 +1,18 @@
-"""Finding the groups that are too large for one task, from a sample of bounded size.
+"""Finding the groups that are too large for one task, from a sample of a fixed share of the rows.
 
 The sample decides only how work is divided. Results never depend on it.
 """
 
 from __future__ import annotations
 
-import math
-from collections import Counter
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.plans.scratch import cached
+from tickloom.plans.lookup import broadcast_if_small
+from tickloom.plans.scratch import materialize
 
 # Up to about this many rows of a series are scanned in order by one task.
 ROWS_PER_PIECE_SETTING = "spark.tickloom.rowsPerPiece"
@@ -24,15 +23,13 @@ VALUES_PER_GROUP_SETTING = "spark.tickloom.valuesPerGroup"
 DEFAULT_VALUES_PER_GROUP = 1_000_000
 
 SAMPLES_PER_PIECE = 256
-MAX_PIECES = 1 << 17
-MAX_SAMPLES = 1 << 20
 _SEED = 17
 
 
 class Sample(NamedTuple):
     """Sampled rows, and how many of them stand for one piece of work."""
 
-    rows: list[tuple]
+    rows: DataFrame
     per_piece: int
 
 
@@ -45,31 +42,18 @@ def values_per_group(spark: SparkSession) -> int:
 
 
 def take_sample(frame: DataFrame, piece_rows: int) -> Sample:
-    """A uniform sample from one scan, of about ``MAX_SAMPLES`` rows at most, for pieces of ``piece_rows`` rows.
-
-    Only where that would make more than ``MAX_PIECES`` do the pieces grow instead.
-    """
+    """A uniform sample for pieces of ``piece_rows`` rows."""
     per_piece = min(SAMPLES_PER_PIECE, piece_rows)
-    with cached(frame.sample(per_piece / piece_rows, _SEED)) as sampled:
-        thinning = MAX_SAMPLES / max(sampled.count(), MAX_SAMPLES)
-        rows = sampled.sample(thinning, _SEED + 1).toArrow()
-    per_piece = math.ceil(max(per_piece * thinning, len(rows) / MAX_PIECES))
-    return Sample(list(zip(*rows.to_pydict().values())), per_piece)
-
-
-def crowded_groups(frame: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The ``xxhash64`` of the keys of each group that does not fit in a task.
-
-    There are at most ``MAX_PIECES`` of them, since each takes up more than one piece's share of the sample.
-    """
-    sample = take_sample(frame.select(F.xxhash64(*keys)), values_per_group(frame.sparkSession))
-    return [group for (group,), size in Counter(sample.rows).items() if size > sample.per_piece]
+    return Sample(frame.sample(per_piece / piece_rows, _SEED), per_piece)
 
 
 def split_crowded(frame: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of the groups that fit in a task, and those of the ``crowded_groups`` (``None`` if all fit)."""
-    crowded = crowded_groups(frame, keys)
-    if not crowded:
+    """The rows of the groups that fit in a task, and those of the crowded ones (``None`` if all fit)."""
+    group = F.xxhash64(*keys)
+    sample = take_sample(frame.select(group.alias("crowded_group")), values_per_group(frame.sparkSession))
+    sizes = sample.rows.groupBy("crowded_group").count()
+    crowded = materialize(sizes.where(F.col("count") > sample.per_piece).drop("count"))
+    if crowded.isEmpty():
         return frame, None
-    is_crowded = F.xxhash64(*keys).isin(crowded)
-    return frame.where(~is_crowded), frame.where(is_crowded)
+    crowded, is_member = broadcast_if_small(crowded), group == F.col("crowded_group")
+    return frame.join(crowded, is_member, "left_anti"), frame.join(crowded, is_member, "left_semi")
