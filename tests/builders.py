@@ -39,6 +39,17 @@ DOCUMENT = pa.schema(
         "inserted_at": TIME,
     }
 )
+RESPONSE = pa.schema(
+    {
+        "response_id": pa.int64(),
+        "poller_id": pa.int64(),
+        "requested_symbol": pa.string(),
+        "requested_at": TIME,
+        "received_at": TIME,
+        "http_status": pa.int32(),
+        "response_body": pa.string(),
+    }
+)
 
 Quote = tuple[str, float, float]
 Payload = str | bytes | None
@@ -52,10 +63,14 @@ def table_of(rows: Iterable[Sequence], schema: pa.Schema) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
 
 
-def tick_frame(spark: SparkSession, quotes: Iterable[Quote]) -> DataFrame:
+def tick_table(quotes: Iterable[Quote]) -> pa.Table:
     """Ticks from ``(symbol, seconds, price)``, numbered from 0."""
     rows = ((i, symbol, price, at(seconds), at(seconds)) for i, (symbol, seconds, price) in enumerate(quotes))
-    return spark.createDataFrame(table_of(rows, TICK))
+    return table_of(rows, TICK)
+
+
+def tick_frame(spark: SparkSession, quotes: Iterable[Quote]) -> DataFrame:
+    return spark.createDataFrame(tick_table(quotes))
 
 
 def message_table(payloads: Iterable[Payload], first_id: int = 0, arrival: float = 0) -> pa.Table:

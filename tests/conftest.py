@@ -1,14 +1,17 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tests.builders import Feed
 from tickloom.plans.sampling import ROWS_PER_PIECE_SETTING, VALUES_PER_GROUP_SETTING
+from tickloom.queries import catalogue
 from tickloom.session import default_settings
 
 # The inputs are too small for the JVM's optimising compiler to pay off.
@@ -39,9 +42,23 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds one folder of tables per scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture
+def query_on(spark: SparkSession, tmp_path: Path) -> Callable[..., DataFrame]:
+    """A function that runs the named query on the tables given as keyword arguments."""
+
+    def run(name: str, **tables: pa.Table) -> DataFrame:
+        for table, rows in tables.items():
+            pq.write_table(rows, tmp_path / f"{table}.parquet")
+        return catalogue()[name](spark, str(tmp_path))
+
+    return run
+
+
 @pytest.fixture
 def small_pieces(spark: SparkSession) -> Iterator[None]:
     """Make a few dozen rows count as too many for one task, so that small inputs take the paths of huge ones."""

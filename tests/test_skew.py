@@ -15,6 +15,7 @@ from tests.builders import DOCUMENT, MESSAGE, TICK, at, table_of
 from tests.compare import assert_matches_sql
 from tickloom.operators.ticks import tick_pieces
 from tickloom.plans import sampling
+from tickloom.plans.arrow import apply_to_pieces
 from tickloom.queries import inputs
 
 CUT_INTO_PIECES = [
@@ -39,6 +40,7 @@ CUT_INTO_PIECES = [
     "zscore_calibration",
     "market_breadth",
     "co_anomaly_groups",
+    "zscore_backtest",
 ]
 CUT_BY_CALENDAR = [
     "zscore_backfill",
@@ -119,16 +121,26 @@ def test_empty_tables(spark, tmp_path, name):
     assert_matches_sql(spark, name, write_tables(tmp_path, row_limit=0))
 
 
-def test_no_task_gets_a_hot_symbol_instant_or_pile_of_copies(spark, small_pieces, lopsided):
-    ticks = inputs.archived_ticks(spark, str(lopsided))
-    pieces = tick_pieces(ticks)
-    tasks = pieces.spread(pieces.label_thinned(ticks)).groupBy(F.spark_partition_id()).count()
-    assert tasks.agg(F.max("count")).first()[0] <= 2 * sampling.rows_per_piece(spark)
+@pytest.fixture
+def tiny_budgets(monkeypatch) -> None:
+    """Too many pieces for the cuts to be constants, for one join to find them, or for each to have a task."""
+    monkeypatch.setattr("tickloom.plans.pieces.MAX_FETCHED_SAMPLES", 10)
+    monkeypatch.setattr("tickloom.plans.pieces.MAX_TASKS", 3)
+    monkeypatch.setattr("tickloom.plans.cuts.BITS_PER_JOIN", 4)
 
 
-def test_the_sample_and_the_number_of_pieces_do_not_grow_with_the_data(spark, monkeypatch):
-    monkeypatch.setattr(sampling, "MAX_SAMPLES", 1000)
-    monkeypatch.setattr(sampling, "MAX_PIECES", 50)
-    sample = sampling.take_sample(spark.range(1_000_000), piece_rows=500)
-    assert len(sample.rows) < 1100
-    assert len(sample.rows) / sample.per_piece <= 50
+@pytest.mark.parametrize("name", ["next_change_backfill", "ewma_price", "tick_trailing_zscore", "late_ticks"])
+def test_cuts_in_a_table_do_not_change_the_result(spark, small_pieces, tiny_budgets, lopsided, name):
+    assert assert_matches_sql(spark, name, lopsided) > 0
+
+
+@pytest.mark.parametrize("budgets", ["small_pieces", "tiny_budgets"])
+def test_no_task_holds_a_hot_symbol_instant_or_pile_of_copies(spark, small_pieces, lopsided, request, budgets):
+    request.getfixturevalue(budgets)
+    ticks = inputs.archived_ticks(spark, str(lopsided))
+    pieces = tick_pieces(ticks)
+    held = apply_to_pieces(
+        pieces.label_thinned(ticks), pieces, lambda rows: rows[:1].append_column("held", [[len(rows)]]), {"held": "long"}
+    )
+    most, calls, distinct = held.agg(F.max("held"), F.count("*"), F.count_distinct("piece")).first()
+    assert most <= 2 * sampling.rows_per_piece(spark) and calls == distinct

@@ -34,6 +34,7 @@ _SETTINGS = {
     "window_seconds": {"type": int, "help": "length of a reporting window (default %(default)s)"},
     "quiet_seconds": {"type": int, "help": "calm needed before the next alert (default %(default)s)"},
     "threshold": {"type": float, "help": "least absolute z-score that alerts (default %(default)s)"},
+    "all_fields": {"action": "store_true", "help": "pass on every further field of a response"},
     "show": {"action": "store_true", "help": "also print the output, untruncated"},
 }
 

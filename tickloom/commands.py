@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom import schemas
-from tickloom.jobs import end_to_end, ingest, monitoring, scores, stats, store, waits
+from tickloom.jobs import end_to_end, ingest, monitoring, scores, stats, store, upkeep, waits
 from tickloom.operators.ticks import usable_ticks
 from tickloom.sources import Folder
 from tickloom.sources.addresses import store_at, topic_at
@@ -41,7 +42,7 @@ class Command:
 
 def address_kind(opener: Opener) -> str:
     """What kind of address the opener takes, for help texts."""
-    kinds = {topic_at: "TOPIC", store_at: "STORE", _batch_name: "NAME"}
+    kinds = {topic_at: "TOPIC", store_at: "STORE", _batch_name: "NAME", _instant: "TIME"}
     return kinds.get(opener.opener if isinstance(opener, Rows) else opener, "FOLDER")
 
 
@@ -52,6 +53,12 @@ def _batch_name(text: str) -> str:
     return text
 
 
+def _instant(text: str) -> datetime:
+    """An ISO-8601 time, UTC unless it has an offset."""
+    time = datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=timezone.utc)
+
+
 def _folder_of(schema: str) -> Opener:
     return partial(Folder, schema=schema)
 
@@ -83,6 +90,9 @@ COMMANDS = {
     "early-waits": Command(
         waits.publish_early_waits, ticks=topic_at, updates=topic_at, table=waits.waits_table, quarantine=_quarantine
     ),
+    "live-waits": Command(
+        waits.publish_live_waits, ticks=topic_at, higher=topic_at, lower=topic_at, quarantine=_quarantine
+    ),
     "archive": Command(ingest.archive_ticks, ticks=topic_at, archive=ingest.tick_archive, quarantine=_quarantine),
     "deduplicate": Command(ingest.deduplicate_ticks, ticks=topic_at, distinct=_folder_of(schemas.QUOTE)),
     "live-stats": Command(stats.keep_live_stats, ticks=topic_at, table=stats.live_stats_table),
@@ -106,6 +116,18 @@ COMMANDS = {
     "feed-sessions": Command(monitoring.write_feed_sessions, ticks=topic_at, sessions=_folder_of(schemas.FEED_SESSION)),
     "delays": Command(monitoring.track_delays, ticks=topic_at, table=monitoring.delay_table),
     "republish": Command(ingest.republish_ticks, archived=_archived_ticks, ticks=topic_at, batch=_batch_name),
+    "repair": Command(upkeep.repair_ticks, quarantined=Rows(_quarantine), ticks=topic_at, ledger=upkeep.repair_ledger),
+    "fill-archive": Command(
+        upkeep.fill_archive, rows=Rows(_folder_of(schemas.TICK)), archive=upkeep.tiered_archive, batch=_batch_name
+    ),
+    "expire": Command(upkeep.expire_ticks, archive=upkeep.tiered_archive, cutoff=_instant),
+    "consolidate": Command(
+        upkeep.consolidate_feeds,
+        responses=Rows(_responses),
+        messages=Rows(topic_at),
+        archived=_archived_ticks,
+        table=upkeep.reference_table,
+    ),
     "backfill-stats": Command(stats.backfill_stats, ticks=_archived_ticks, table=stats.stats_table),
     "merge-stats": Command(
         stats.merge_new_ticks, ticks=_archived_ticks, table=stats.stats_table, increment=_batch_name

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import json
+import re
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false"}
+_AFTER_NAME = re.compile(r"\s*:\s*")
 
 # Patterns of JSON values that need no unescaping and no further check: text, a finite number, a real instant.
 PLAIN_STRING = r'"[\w ./-]*+"'
@@ -58,3 +63,43 @@ def json_string(value: str) -> Column:
 def json_entries(texts: str, fields: str) -> Column:
     """An array column of JSON texts as structs. Nulls stay null; a field that is missing or of another type is null."""
     return F.transform(texts, lambda text: F.from_json(text, fields, _STRICT))
+
+
+def json_members(text: Column) -> Column:
+    """A map from the names in a JSON object to their values as they are spelled; null for any other text.
+
+    Of repeated names the last counts. Spark's parsers refuse those or lose the values' types, so this runs in
+    Python: keep it to the payloads that are not ``is_plain`` where speed matters.
+    """
+
+    @F.arrow_udf("map<string, string>")
+    def members(texts: pa.Array) -> pa.Array:
+        decoder = json.JSONDecoder(parse_int=str, parse_float=str)
+        return pa.array([_members(decoder, text) for text in texts.to_pylist()], pa.map_(pa.string(), pa.string()))
+
+    return members(F.try_validate_utf8(text))
+
+
+def quoted(text: Column) -> Column:
+    """The text as a JSON string."""
+    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+
+
+def unquoted(value: Column) -> Column:
+    """The text of a JSON string; null for other JSON values."""
+    return F.get(F.from_json(F.when(value.startswith('"'), F.format_string("[%s]", value)), "array<string>"), 0)
+
+
+def _members(decoder: json.JSONDecoder, text: str | None) -> dict[bytes, str] | None:
+    try:
+        if text is None or not isinstance(decoder.decode(text), dict):
+            return None
+    except (ValueError, RecursionError):
+        return None
+    members, at = {}, 0
+    while (at := text.find('"', at)) >= 0:
+        name, at = decoder.raw_decode(text, at)
+        start = _AFTER_NAME.match(text, at).end()
+        _, at = decoder.raw_decode(text, start)
+        members[name.encode(errors="replace")] = text[start:at]
+    return members

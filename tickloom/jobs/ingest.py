@@ -5,11 +5,12 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom import schemas
 from tickloom.functions.times import utc_date, utc_hour
 from tickloom.operators import decode
-from tickloom.operators.encode import tick_messages
+from tickloom.operators.encode import full_tick_messages, tick_messages
 from tickloom.operators.ticks import TICK_COLUMNS
 from tickloom.options import StreamOptions
 from tickloom.plans.scratch import cached
@@ -43,20 +44,27 @@ def tick_stream(spark: SparkSession, ticks: Topic, options: StreamOptions) -> Da
 
 
 def extract_ticks(
-    spark: SparkSession, responses: Folder, ticks: Topic, quarantine: Sink, options: StreamOptions
+    spark: SparkSession,
+    responses: Folder,
+    ticks: Topic,
+    quarantine: Sink,
+    options: StreamOptions,
+    all_fields: bool = False,
 ) -> Job:
     """Validate poll responses, stamp them with the poller's clock and publish them as ticks.
 
-    Every response in the folder is either published or quarantined.
+    Every response in the folder is either published or quarantined. With ``all_fields``, whatever else a response
+    holds is passed on unchanged, so new fields reach consumers without a change here.
     """
 
     def route(rows: DataFrame, batch: str) -> None:
         with cached(rows):
-            ticks.write(tick_messages(decode.response_ticks(rows)), batch)
+            quotes = decode.response_ticks(rows, "response_body AS body")
+            ticks.write(full_tick_messages(quotes) if all_fields else tick_messages(quotes), batch)
             quarantine.write(decode.rejected(rows), batch)
 
     stream = responses.read_stream(spark, replace(options, first_offsets="earliest"))
-    decoded = decode.slimmed(decode.decode_responses(stream), "response_body")
+    decoded = decode.slimmed(decode.decode_responses(stream), "response_body", spared=~F.col("is_plain"))
     return Job.of(spark, options, ticks=write_batches(decoded, route))
 
 

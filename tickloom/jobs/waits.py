@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.defaults import HORIZON_SECONDS, LATENESS_SECONDS
 from tickloom.operators import decode
 from tickloom.operators.encode import wait_messages
+from tickloom.operators.live_waits import remembered_waits
+from tickloom.operators.next_change import SIDES, wait_windows
 from tickloom.options import StreamOptions
 from tickloom.plans.scratch import cached
+from tickloom.schemas import TICK
 from tickloom.sources import Console, Sink, Topic, VersionedTable
-from tickloom.sources.base import write_batches
+from tickloom.sources.base import micro_batch_name, write_batches
 from tickloom.streaming import gatherings
+from tickloom.streaming.carry import CarriedRows
 from tickloom.streaming.closing import closing_job
 from tickloom.streaming.next_change import ANSWERED_TICK, answers_near, changed_answers, last_answers
 from tickloom.streaming.runner import Job
@@ -80,3 +85,36 @@ def publish_early_waits(
 
     stream = decode.slimmed(decode.decode_ticks(ticks.read_stream(spark, options, tolerate_loss=True)))
     return Job.of(spark, options, waits=write_batches(stream, advance))
+
+
+def publish_live_waits(
+    spark: SparkSession,
+    ticks: Topic,
+    higher: Sink,
+    lower: Sink,
+    quarantine: Sink,
+    options: StreamOptions,
+    horizon_seconds: int = HORIZON_SECONDS,
+) -> Job:
+    """Answer every tick on both topics as it arrives, however late, and again whenever its answer changes.
+
+    The answers are ``remembered_waits``, so the job keeps only the last horizon of each symbol.
+    """
+    options.require_arrival_order()
+    memory = CarriedRows(f"{options.checkpoint}/remembered", f"{TICK}, sent_higher double, sent_lower double")
+
+    def advance(decoded: DataFrame, number: int) -> None:
+        batch, remembered = micro_batch_name(decoded, number), memory.before(decoded.sparkSession, number)
+        with cached(decoded):
+            known = remembered.unionByName(decode.message_ticks(decoded), allowMissingColumns=True)
+            found = remembered_waits(known, horizon_seconds).select("*", *wait_windows(horizon_seconds))
+            shortest = {f"{side}_window": F.least(f"{side}_window", f"sent_{side}") for side in SIDES}
+            with cached(found.withColumns(shortest)) as answers:
+                for side, sink in zip(SIDES, (higher, lower)):
+                    sink.write(wait_messages(answers.where(f"NOT {side}_window <=> sent_{side}"), side), batch)
+                quarantine.write(decode.rejected(decoded), batch)
+                sent = answers.withColumns({f"sent_{side}": F.col(f"{side}_window") for side in SIDES})
+                memory.leave(sent.where("is_remembered").select(remembered.columns), number)
+
+    stream = decode.slimmed(decode.decode_ticks(ticks.read_stream(spark, options, tolerate_loss=True)))
+    return Job.of(spark, options, waits=stream.writeStream.foreachBatch(advance))

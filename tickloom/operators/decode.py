@@ -106,13 +106,13 @@ def slimmed(decoded: DataFrame, raw: str = "payload", spared: Column | bool = Fa
     return decoded.withColumn(raw, F.when(F.isnotnull("reason") | spared, F.col(raw)))
 
 
-def response_ticks(decoded: DataFrame) -> DataFrame:
+def response_ticks(decoded: DataFrame, *more: str) -> DataFrame:
     """The ticks among decoded poll responses, timed by the poller's clock and identified by their response.
 
-    A response that the poller did not time is stamped now.
+    A response that the poller did not time is stamped now. ``more`` are SQL expressions to select as well.
     """
     event_time = "nvl(received_at, now()) AS event_time"
-    return accepted(decoded).selectExpr("response_id AS tick_id", "symbol", "price", event_time)
+    return accepted(decoded).selectExpr("response_id AS tick_id", "symbol", "price", event_time, *more)
 
 
 def message_ticks(decoded: DataFrame) -> DataFrame:

@@ -8,13 +8,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.payloads import json_members, quoted
 from tickloom.functions.times import iso_micros, iso_millis
 from tickloom.ladder import STANDARD, Ladder
 
 
 def tick_messages(ticks: DataFrame) -> DataFrame:
     """``{symbol, price, timestamp}``, with the time to the microsecond."""
-    return _messages(ticks, F.col("tick_id"), "symbol", "price", iso_micros("event_time").alias("timestamp"))
+    return _messages(ticks, F.col("tick_id"), *_tick_fields())
+
+
+def full_tick_messages(ticks: DataFrame) -> DataFrame:
+    """``tick_messages`` that go on with all other fields of the JSON object in ``body``, if there is one."""
+    others = F.map_filter(json_members(F.col("body")), lambda name, _: ~name.isin("symbol", "price", "timestamp"))
+    spelled = F.transform(F.map_entries(others), lambda one: F.format_string(",%s:%s", quoted(one.key), one.value))
+    on_one_line = F.translate(F.array_join(spelled, ""), "\r\n", "  ")
+    opened = F.rtrim(F.to_json(F.struct(*_tick_fields())), F.lit("}"))
+    value = F.concat_ws("", opened, on_one_line, F.lit("}"))
+    return ticks.select(F.col("tick_id").alias("message_id"), value.alias("value"))
 
 
 def wait_messages(changes: DataFrame, *sides: str) -> DataFrame:
@@ -40,6 +51,10 @@ def pack_zscores(scores: DataFrame, ladder: Ladder = STANDARD, time: str = "wind
     return _pack(scores, time, "z_scores", ["zscore_price"], ladder)
 
 
+def _tick_fields() -> list[Column | str]:
+    return ["symbol", "price", iso_micros("event_time").alias("timestamp")]
+
+
 def _pack(rows: DataFrame, time: str, array: str, values: list[str], ladder: Ladder) -> DataFrame:
     """Rows are unique by time, symbol and label, so an array has at most one entry per rung."""
     label = F.col("window_label")

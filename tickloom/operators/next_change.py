@@ -80,29 +80,43 @@ def comes_first(side: str) -> Column:
     return F.expr(f"{side}_micros IS NOT NULL AND ({other}_micros IS NULL OR {side}_micros < {other}_micros)")
 
 
+class MaximaTree:
+    """A binary tree of the maxima of some levels. Infinite padding ends the searches that find nothing."""
+
+    def __init__(self, levels: np.ndarray):
+        self._size = 1 << len(levels).bit_length()
+        self._tree = tree = np.full(2 * self._size, np.inf)
+        tree[self._size : self._size + len(levels)] = levels
+        for depth in reversed(range(len(levels).bit_length())):
+            children = tree[2 << depth : 4 << depth]
+            tree[1 << depth : 2 << depth] = np.maximum(children[::2], children[1::2])
+
+    def first_above(self, limits: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """For each i, the first index from ``starts[i]`` on whose level exceeds ``limits[i]``; the length if none.
+
+        All searches walk together: right and up to the first subtree that holds a higher level, then down into it.
+        """
+        node = starts + self._size
+        active = np.arange(len(limits))
+        while (active := active[self._tree[node[active]] <= limits[active]]).size:
+            right = node[active] + 1
+            node[active] = right // (right & -right)
+        active = np.arange(len(limits))
+        while (active := active[node[active] < self._size]).size:
+            left = 2 * node[active]
+            node[active] = left + (self._tree[left] <= limits[active])
+        return node - self._size
+
+
 def first_above(levels: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """For each i, the first index from ``starts[i]`` on whose level exceeds ``levels[i]``; the length if none.
+    """For each i, the first index from ``starts[i]`` on whose level exceeds ``levels[i]``; the length if none."""
+    return MaximaTree(levels).first_above(levels, starts)
 
-    All searches walk a binary tree of maxima together: right and up to the first subtree that holds
-    a higher level, then down into it. Infinite padding ends the searches that find nothing.
-    """
-    size = 1 << len(levels).bit_length()
-    tree = np.full(2 * size, np.inf)
-    tree[size : size + len(levels)] = levels
-    for depth in reversed(range(len(levels).bit_length())):
-        children = tree[2 << depth : 4 << depth]
-        tree[1 << depth : 2 << depth] = np.maximum(children[::2], children[1::2])
-
-    node = starts + size
-    active = np.arange(len(levels))
-    while (active := active[tree[node[active]] <= levels[active]]).size:
-        right = node[active] + 1
-        node[active] = right // (right & -right)
-    active = np.arange(len(levels))
-    while (active := active[node[active] < size]).size:
-        left = 2 * node[active]
-        node[active] = left + (tree[left] <= levels[active])
-    return node - size
+
+def next_instants(series: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """For rows sorted by series and time, the first row after those that share both with each."""
+    opens_instant = starts_run(series, times)
+    return np.append(np.flatnonzero(opens_instant), len(times))[np.cumsum(opens_instant)]
 
 
 def _search_pieces(rows: DataFrame, pieces: SampledPieces, horizon: int | None, fields: list[str]) -> DataFrame:
@@ -111,8 +125,7 @@ def _search_pieces(rows: DataFrame, pieces: SampledPieces, horizon: int | None,
     def search(piece: pa.Table) -> pa.Table:
         piece = in_tick_order(piece)
         series, times, prices = (piece[name].to_numpy() for name in ("series", "event_time", "price"))
-        opens_instant = starts_run(series, times)
-        later = np.append(np.flatnonzero(opens_instant), len(times))[np.cumsum(opens_instant)]
+        later = next_instants(series, times)
         borders = np.flatnonzero(starts_run(series))[1:]
         added = {}
         for side, sign in SIDES.items():

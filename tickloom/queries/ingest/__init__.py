@@ -2,15 +2,25 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickloom.jobs import ingest
+from tickloom.functions.payloads import json_members, unquoted
+from tickloom.jobs import ingest, upkeep
 from tickloom.operators import decode
 from tickloom.plans.scratch import fresh_path
 from tickloom.queries import inputs
 from tickloom.schemas import QUOTE
 from tickloom.sources import Folder, TopicFolder
 
+# Archived ticks before this instant have expired.
+RETENTION_CUTOFF = datetime(2026, 3, 17, tzinfo=timezone.utc)
+
+_JSON_TYPE = """CASE left(json_value, 1) WHEN '"' THEN 'string' WHEN '[' THEN 'array' WHEN '{' THEN 'object'
+    WHEN 'n' THEN 'null' WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE 'number' END"""
+
 
 def extract_ticks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the valid poll responses as JSON ticks, timed by the poller's clock."""
@@ -61,3 +71,45 @@ def stream_tick_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     distinct = Folder(f"{out}/ticks", QUOTE)
     ingest.deduplicate_ticks(spark, inputs.topic(data_dir, "tick_messages"), distinct, options).run()
     return distinct.read(spark)
+
+
+def quote_passthrough_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the valid poll responses with all their fields, and list the fields that reached the topic."""
+    out, options = inputs.backlog_run(spark, "quote-passthrough")
+    ticks, quarantine = TopicFolder(f"{out}/ticks"), ingest.response_quarantine(f"{out}/quarantine")
+    ingest.extract_ticks(spark, inputs.poll_responses(data_dir), ticks, quarantine, options, all_fields=True).run()
+    fields = F.explode(json_members(F.col("payload").cast("string"))).alias("field_name", "json_value")
+    return (
+        ticks.read(spark)
+        .select(F.col("message_id").alias("response_id"), fields)
+        .withColumn("json_type", F.expr(_JSON_TYPE))
+        .withColumn("text_value", unquoted(F.col("json_value")))
+        .withColumn("number_value", F.expr("if(json_type = 'number', double(json_value), NULL)"))
+        .select("response_id", "field_name", "json_type", "text_value", "number_value", "json_value")
+    )
+
+
+def tick_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work off the tick quarantine: publish the messages that can be repaired and park the rest."""
+    out = fresh_path(spark, "tick-repair")
+    quarantined = decode.rejected(decode.decode_ticks(inputs.messages(spark, data_dir, "tick_messages")))
+    ledger = upkeep.repair_ledger(f"{out}/ledger")
+    upkeep.repair_ticks(quarantined, TopicFolder(f"{out}/ticks"), ledger)
+    return ledger.read(spark).select("message_id", "status", "repairs", "symbol", "price", "event_time")
+
+
+def tick_retention_job(spark: SparkSession, data_dir: str, cutoff: datetime = RETENTION_CUTOFF) -> DataFrame:
+    """Replace the archive's expired ticks by 30-second summaries, from which all windows can still be derived."""
+    archive = upkeep.tiered_archive(fresh_path(spark, "tiered-archive"))
+    upkeep.fill_archive(inputs.archive_rows(spark, data_dir), archive, "start")
+    upkeep.expire_ticks(spark, archive, cutoff)
+    columns = ("tick_id", "tier", "symbol", "event_time", "arrived_at", "tick_count", "price", "std_price")
+    return archive.read(spark).select(*columns)
+
+
+def feed_consolidation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the three collectors' feeds into one reference price per symbol and second."""
+    table = upkeep.reference_table(fresh_path(spark, "reference-prices"))
+    responses, messages = inputs.poll_responses(data_dir).read(spark), inputs.messages(spark, data_dir, "tick_messages")
+    upkeep.consolidate_feeds(responses, messages, inputs.archive_rows(spark, data_dir), table)
+    return table.read(spark)

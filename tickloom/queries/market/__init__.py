@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.models import reversion, volatility
+from tickloom.models import backtest, reversion, volatility
 from tickloom.operators import comovement, indicators, resample
 from tickloom.queries import inputs
 
@@ -60,3 +60,8 @@ def volatility_forecast(spark: SparkSession, data_dir: str, train_before: dateti
 def volatility_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster five-minute windows into four regimes by volatility and tick activity."""
     return volatility.volatility_regimes(inputs.archived_ticks(spark, data_dir))
+
+
+def zscore_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the stored z-scores as a mean-reversion rule against archived prices, and list every trade."""
+    return backtest.trades(inputs.stored_documents(spark, data_dir), inputs.archived_ticks(spark, data_dir))

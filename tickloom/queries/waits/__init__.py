@@ -5,13 +5,14 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.functions.times import MICROS
 from tickloom.jobs.ingest import message_quarantine
-from tickloom.jobs.waits import publish_early_waits, publish_waits, waits_table
+from tickloom.jobs.waits import publish_early_waits, publish_live_waits, publish_waits, waits_table
 from tickloom.models.next_move import predict_next_moves
 from tickloom.operators import rallies, waits
-from tickloom.operators.next_change import next_change, next_ticks
+from tickloom.operators.next_change import SIDES, next_change, next_ticks
 from tickloom.queries import inputs
 from tickloom.sources import TopicFolder
 
@@ -35,6 +36,23 @@ def stream_next_change_early(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read(spark).drop("price").withColumnsRenamed({"tick_id": "message_id", "event_time": "timestamp"})
 
 
+def every_tick_waits_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every tick on the higher and lower topics in order of arrival, from a 20-second memory per symbol."""
+    out, options = inputs.backlog_run(spark, "live-waits")
+    topics = {side: TopicFolder(f"{out}/{side}") for side in SIDES}
+    quarantine = message_quarantine(f"{out}/quarantine")
+    publish_live_waits(spark, inputs.topic(data_dir, "tick_messages"), *topics.values(), quarantine, options).run()
+    higher, lower = (
+        inputs.published(spark, topic, f"symbol string, timestamp timestamp, {side}_window double").selectExpr(
+            "message_id", f"'{side}' AS topic", "symbol", "timestamp", f"{side}_window AS wait"
+        )
+        for side, topic in topics.items()
+    )
+    # A correction only ever shortens a wait, so a tick's last message is its least.
+    by_tick = higher.union(lower).groupBy("message_id", "topic", "symbol", "timestamp")
+    return by_tick.agg(F.min("wait").alias("wait_seconds"))
+
+
 def next_change_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every archived tick with the seconds until a higher and a lower price, within 20 seconds."""
     return next_change(inputs.archived_ticks(spark, data_dir))
