@@ -228,7 +228,8 @@ def test_deduplication_passes_on_every_new_tick_however_old(spark, tmp_path, fee
     job.run()
     feed.send_ticks(("A", 0, 1), ("A", 1, 2), ("A", 10**7, -0.0), ("A", 10**7, 3))
     job.run()
-    assert values(distinct.read(spark), "event_time", "price") == [(at(0), 1), (at(1), 2), (at(10**7), 0), (at(10**7), 3)]
+    passed = values(distinct.read(spark), "event_time", "price")
+    assert passed == [(at(0), 1), (at(1), 2), (at(10**7), 0), (at(10**7), 3)]
 
 
 def test_delays_count_a_message_that_lags_by_weeks(spark, tmp_path, feed):
@@ -256,7 +257,8 @@ def test_statistics_and_scores_also_run_on_a_watermarked_stream(spark, tmp_path,
     feed.send_ticks(("A", 1, 1), ("A", 2, 2), ("A", 3, 3), ("A", 30.5, 5), ("B", 40, 1))
     options = drained(tmp_path)
     ticks = allow_lateness(ingest.tick_stream(spark, feed.topic, options))
-    means, scored = Folder(str(tmp_path / "means"), schemas.WINDOW_STATS), scores.zscore_folder(str(tmp_path / "scored"))
+    means = Folder(str(tmp_path / "means"), schemas.WINDOW_STATS)
+    scored = scores.zscore_folder(str(tmp_path / "scored"))
     writers = {"means": means.stream_writer(moving_stats(ticks)), "scored": scored.stream_writer(zscores(ticks))}
     Job.of(spark, options, **writers).run()
     assert values(means.read(spark), "window_end", "avg_price", "std_price") == [(at(30), 2, 1)]

@@ -93,7 +93,8 @@ def test_a_backlog_gives_the_same_answer_in_steps(spark, data_root, tmp_path, mo
         (tmp_path / f"{table}.parquet").mkdir()
         rows = pq.read_table(whole / f"{table}.parquet")
         for part in range(3):
-            pq.write_table(rows.filter(rows[column].to_numpy() % 3 == part), tmp_path / f"{table}.parquet" / f"{part}.parquet")
+            dealt = rows.filter(rows[column].to_numpy() % 3 == part)
+            pq.write_table(dealt, tmp_path / f"{table}.parquet" / f"{part}.parquet")
     limit = 2 if name == "polls_to_store_job" else 1
     monkeypatch.setattr(inputs, "StreamOptions", partial(StreamOptions, batch_limit=limit))
 

@@ -138,9 +138,9 @@ def test_cuts_in_a_table_do_not_change_the_result(spark, small_pieces, tiny_budg
 def test_no_task_holds_a_hot_symbol_instant_or_pile_of_copies(spark, small_pieces, lopsided, request, budgets):
     request.getfixturevalue(budgets)
     ticks = inputs.archived_ticks(spark, str(lopsided))
-    pieces = tick_pieces(ticks)
+    pieces, added = tick_pieces(ticks), {"held": "long"}
     held = apply_to_pieces(
-        pieces.label_thinned(ticks), pieces, lambda rows: rows[:1].append_column("held", [[len(rows)]]), {"held": "long"}
+        pieces.label_thinned(ticks), pieces, lambda rows: rows[:1].append_column("held", [[len(rows)]]), added
     )
     most, calls, distinct = held.agg(F.max("held"), F.count("*"), F.count_distinct("piece")).first()
     assert most <= 2 * sampling.rows_per_piece(spark) and calls == distinct

@@ -15,7 +15,8 @@ def responses(*bodies: str):
 
 
 def test_further_fields_pass_as_they_are(query_on):
-    body = r'{"symbol": "A", "price": " 1e1 ", "timestamp": 7, "x": 1, "x": [1.10, {"y": null}], "X\"]": "\u00e9", "n": null}'
+    body = '{"symbol": "A", "price": " 1e1 ", "timestamp": 7, '
+    body += r'"x": 1, "x": [1.10, {"y": null}], "X\"]": "é", "n": null}'
     fields = query_on("quote_passthrough_job", poll_responses=responses(body, '{"symbol": "A", "x": 1}'))
     assert values(fields, *fields.columns[1:]) == [
         ('X"]', "string", "é", None, r'"\u00e9"'),
@@ -62,13 +63,15 @@ def test_repairs_are_published_once_and_pass_as_ticks(spark, tmp_path):
 
 def test_expiry_can_be_repeated_and_takes_in_stragglers(spark, tmp_path):
     rows = [(5, "A", 1, at(-30), at(-9)), (5, "A", 1, at(-30), at(-9)), (6, "A", 3, at(-0.000001), at(4))]
-    rows += [(7, "A", math.nan, at(-5), at(0)), (8, "A", 1, None, at(-1)), (9, None, 1, None, at(0)), (10, "A", 7, at(0), at(0))]
+    rows += [(7, "A", math.nan, at(-5), at(0)), (8, "A", 1, None, at(-1))]
+    rows += [(9, None, 1, None, at(0)), (10, "A", 7, at(0), at(0))]
     archive = upkeep.tiered_archive(str(tmp_path))
     for batch, ticks in enumerate([spark.createDataFrame(table_of(rows, TICK)), tick_frame(spark, [("A", -7, 2)])]):
         upkeep.fill_archive(ticks, archive, str(batch))
         upkeep.expire_ticks(spark, archive, at(0))
     upkeep.expire_ticks(spark, archive, at(0))
-    assert values(archive.read(spark), "tick_id", "tier", "event_time", "arrived_at", "tick_count", "price", "std_price") == [
+    kept = archive.read(spark)
+    assert values(kept, "tick_id", "tier", "event_time", "arrived_at", "tick_count", "price", "std_price") == [
         (0, "summary", at(-30), at(4), 3, 2, 1),
         (9, "raw", None, at(0), 1, 1, None),
         (10, "raw", at(0), at(0), 1, 7, None),

@@ -99,7 +99,8 @@ def write_on_time_stats(
     """Write windows that close by the broker's clock, and beside them the ticks that missed a window."""
 
     def set_aside(decoded: DataFrame, has_closed: Callable[[Column], Column], batch: str) -> None:
-        late.write(gatherings.missed_windows(decode.message_ticks(decoded), has_closed, ladder, lateness_seconds), batch)
+        new = decode.message_ticks(decoded)
+        late.write(gatherings.missed_windows(new, has_closed, ladder, lateness_seconds), batch)
 
     decoded = decode.decode_ticks(ticks.read_stream(spark, options))
     gathering = gatherings.on_time_stats(ladder, lateness_seconds)

@@ -31,14 +31,16 @@ def repair_messages(messages: DataFrame) -> DataFrame:
     price, millis = unquoted(F.col("price")), F.col("timestamp").try_cast("bigint")
     with_point = F.when(price.rlike(r"\A-?\d+,\d+\z"), quoted(F.translate(price, ",", ".")))
     as_time = F.when(millis.between(0, _MOST_MILLIS), quoted(iso_micros(F.timestamp_millis(millis))))
-    fixes = {"field_case": F.coalesce(*map(in_other_case, _REQUIRED)), "decimal_comma": with_point, "epoch_millis": as_time}
+    recased = F.coalesce(*map(in_other_case, _REQUIRED))
+    fixes = {"field_case": recased, "decimal_comma": with_point, "epoch_millis": as_time}
+    applied = F.array(*(F.when(fix.isNotNull(), name) for name, fix in fixes.items()))
     mended = F.format_string(
         '{"symbol":%s,"price":%s,"timestamp":%s}', "symbol", F.nvl(with_point, "price"), F.nvl(as_time, "timestamp")
     )
     rows = (
         messages.withColumns({"raw": F.col("payload"), "members": json_members(F.col("payload").cast("string"))})
         .withColumns({name: F.coalesce(members[name], in_other_case(name), F.lit("null")) for name in _REQUIRED})
-        .withColumn("repairs", F.array_compact(F.array(*(F.when(fix.isNotNull(), name) for name, fix in fixes.items()))))
+        .withColumn("repairs", F.array_compact(applied))
         .withColumn("payload", mended.cast("binary"))
         .drop("members", *_REQUIRED)
     )

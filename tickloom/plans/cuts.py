@@ -122,7 +122,8 @@ class TableCuts:
 
     def closer_than(self, distance: int) -> bool:
         pairs = self._table.join(self._table.selectExpr("number + 1 AS number", "cut AS previous"), "number")
-        return not pairs.where(f"cut.series = previous.series AND cut.position - previous.position <= {distance}").isEmpty()
+        is_close = f"cut.series = previous.series AND cut.position - previous.position <= {distance}"
+        return not pairs.where(is_close).isEmpty()
 
     def with_count_up_to(self, frame: DataFrame, name: str, place: Column) -> DataFrame:
         def middle(bit: int) -> Column:

@@ -19,10 +19,10 @@ RECOMMENDED_SETTINGS = {
 _CONTEXT_SETTINGS = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
 
 
-def build_session(app_name: str = "tickloom") -> SparkSession:
-    """The session, with the recommended settings wherever ``spark-submit`` gave none."""
+def build_session(app_name: str = "tickloom", settings: Mapping[str, str] = RECOMMENDED_SETTINGS) -> SparkSession:
+    """The session, with these settings wherever ``spark-submit`` gave none."""
     spark = SparkSession.builder.appName(app_name).config(map=_CONTEXT_SETTINGS).getOrCreate()
-    _set_missing(spark, RECOMMENDED_SETTINGS)
+    _set_missing(spark, settings)
     return spark
 
 

@@ -50,7 +50,8 @@ def on_time_stats(ladder: Ladder, lateness_seconds: int) -> Gathering:
 
     def shares(decoded: DataFrame) -> DataFrame:
         rows = in_windows(message_ticks(decoded), ladder)
-        return rows.where(~_arrived_late(F.col("window_end"), lateness_seconds)).groupBy(*WINDOW_KEY).agg(*price_stats())
+        on_time = rows.where(~_arrived_late(F.col("window_end"), lateness_seconds))
+        return on_time.groupBy(*WINDOW_KEY).agg(*price_stats())
 
     first_due = window_end(F.greatest("event_time", add_seconds("appended_at", -lateness_seconds)), ladder.grain)
     return Gathering(shares, F.col("window_end"), first_due, _merge_windows, clock=F.col("appended_at"))
@@ -112,7 +113,11 @@ def feed_sessions(silence_seconds: int) -> Gathering:
 
     def shares(decoded: DataFrame) -> DataFrame:
         alone = message_ticks(decoded).selectExpr(
-            "symbol", "event_time AS first_tick_at", "event_time AS last_tick_at", "1 AS tick_count", "price AS avg_price"
+            "symbol",
+            "event_time AS first_tick_at",
+            "event_time AS last_tick_at",
+            "1 AS tick_count",
+            "price AS avg_price",
         )
         return merge(united(alone, floor_time("first_tick_at", silence_seconds)))
 
