@@ -45,14 +45,26 @@ class ByteNetwork:
         return cls(weights)
 
     @classmethod
-    def fit(cls, texts: pa.Array, labels: np.ndarray, steps: int = 250, per_label: int = 8, seed: int = 0) -> ByteNetwork:
-        """Train on whole texts, in steps of ``per_label`` examples of label 0 and as many of label 1."""
+    def fit(
+        cls, texts: pa.Array, labels: np.ndarray, steps: int = 250, per_label: int = 8, seed: int = 0
+    ) -> ByteNetwork:
+        """Train on whole texts, in steps of ``per_label`` examples of label 0 and as many of label 1.
+
+        An excerpt of each text counts as an example too, so that length tells nothing. So do a few words of each
+        text of label 1; otherwise a tiny text, in which few filters fire, would be taken for a monotonous one.
+        """
         network, random = cls.untrained(seed), np.random.default_rng(seed)
         by_label = [np.flatnonzero(labels == label) for label in (0, 1)]
 
+        def excerpt(text: bytes, size: int) -> bytes:
+            return text[random.integers(max(len(text) - size, 0) + 1) :][:size]
+
         def next_gradients() -> Weights:
             drawn = np.concatenate([random.choice(rows, per_label) for rows in by_label])
-            return network.gradients(texts.take(drawn), labels[drawn])
+            whole = texts.take(drawn).cast(pa.binary()).to_pylist()
+            excerpts = [excerpt(text, random.integers(2 * CELL, 6 * CELL)) for text in whole]
+            excerpts += [excerpt(text, random.integers(CELL)) for text in whole[per_label:]]
+            return network.gradients(pa.array(whole + excerpts), np.repeat([0, 1, 0, 1, 1], per_label))
 
         descend(network.weights, next_gradients, steps, rate=0.02)
         return network
