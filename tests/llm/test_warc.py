@@ -115,13 +115,13 @@ def test_the_files_of_a_lost_attempt_stay_hidden(tmp_path):
 
 def test_pages_survive_a_round_trip_with_each_payload_once(spark, tmp_path):
     shared, long = "é\r\n\r\nshared", "long " * 1_000_000
-    stored = [(3, "http://example.org/é", shared), (4, None, None), (5, "u", ""), (6, "u", long), (7, "u", "ab"), (7, "u", "ab")]
+    stored = [(3, "http://example.org/é", shared), (4, None, None), (5, "u", ""), (6, "u", long), *[(7, "u", "ab")] * 2]
     revisiting = [(None, "u", shared), (9, "u\r\nInjected: header", shared)]
     archive_pages(pages_of(spark, revisiting + stored), str(tmp_path), least_shared_bytes=1)
 
     schema = "record_type string, record_id string, refers_to string, page_id string, target_uri string, payload binary"
     archive = read_warc(spark, str(tmp_path), schema, verifyDigests=True)
-    responses = archive.where("record_type = 'response' AND length(payload) >= 0")
+    responses = read_warc(spark, str(tmp_path), schema, where="record_type = 'response' AND length(payload) >= 0")
     (left_to_spark,) = (step for step in plan_of(responses).splitlines() if " Filter " in step)
     assert "payload" in left_to_spark and "record_type" not in left_to_spark
     found = bag(responses, "bigint(page_id)", "target_uri", "string(payload)", "record_id")
@@ -132,7 +132,8 @@ def test_pages_survive_a_round_trip_with_each_payload_once(spark, tmp_path):
         (None, "u", original, b""): 1,
         ("9", "u%0D%0AInjected: header", original, b""): 1,
     }
-    assert read_warc(spark, str(tmp_path)).count() == 8
+    assert archive.count() == read_warc(spark, str(tmp_path)).count() == 8
+    assert archive.where("record_type = 'revisit'").union(archive.where("page_id = '3'")).count() == 3
 
 
 def test_empty_table(spark, tmp_path):

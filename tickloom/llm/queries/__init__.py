@@ -92,10 +92,11 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     archive_pages(read_table(spark, data_dir, "pages"), folder, least_shared_bytes=0)
 
     def of_type(record_type: str, columns: str) -> DataFrame:
-        found = read_warc(spark, folder, f"record_type string, page_id string, {columns}", verifyDigests=True)
-        return found.where(F.col("record_type") == record_type).withColumn("page_id", F.col("page_id").cast("long"))
+        schema = f"record_type string, page_id string, {columns}"
+        found = read_warc(spark, folder, schema, where=F.col("record_type") == record_type, verifyDigests=True)
+        return found.withColumn("page_id", F.col("page_id").cast("long"))
 
-    measures = ("bigint(length(payload)) AS payload_bytes", "substring_index(payload_digest, ':', -1) AS payload_digest")
+    measures = "bigint(length(payload)) AS payload_bytes", "substring_index(payload_digest, ':', -1) AS payload_digest"
     responses = of_type("response", "record_id string, payload_digest string, payload binary")
     responses = stored(responses.selectExpr("page_id", *measures, "record_type", "record_id"))
     originals = responses.selectExpr("record_id", "payload_bytes", "payload_digest", "page_id AS refers_to")
@@ -122,6 +123,20 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
 
 
+CATALOGUE = (
+    archived_pages,
+    page_texts,
+    quality_scores,
+    near_duplicate_classes,
+    repeated_passages,
+    benchmark_contamination,
+    secret_spans,
+    packed_pieces,
+    balanced_shards,
+    nearest_vectors,
+)
+
+
 def quality_network(spark: SparkSession, data_dir: str) -> ByteNetwork:
     """The classifier that the folder's labels teach, without those that are ``HELD_OUT``."""
     labels = read_table(spark, data_dir, "labels").where(~F.expr(HELD_OUT))

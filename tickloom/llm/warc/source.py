@@ -35,11 +35,12 @@ from gzip import BadGzipFile
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as api
 from pyspark.sql.types import StructType
 
 from tickloom.llm.warc import records
+from tickloom.plans.scratch import computed_once
 
 # Columns for the headers of the standard.
 HEADERS = {
@@ -52,6 +53,8 @@ HEADERS = {
     "refers_to": "WARC-Refers-To",
     "content_type": "Content-Type",
 }
+_HEADER_COLUMNS = ", ".join(f"{name} string" for name in HEADERS)
+SCHEMA = f"{_HEADER_COLUMNS}, content_length long, http_head binary, payload binary, file string"
 _NOT_TEXT = {"content_length": pa.int64(), "http_head": pa.binary(), "payload": pa.binary()}
 _REQUIRED = ("record_type", "record_id", "date")
 
@@ -77,14 +80,19 @@ def register_warc(spark: SparkSession) -> None:
     spark.dataSource.register(WarcSource)
 
 
-def read_warc(spark: SparkSession, path: str, schema: str | None = None, **options: object) -> DataFrame:
+def read_warc(
+    spark: SparkSession, path: str, schema: str = SCHEMA, where: Column | str = "true", **options: object
+) -> DataFrame:
     """The records of a file, or of all ``.warc`` and ``.warc.gz`` files under a folder. Absent headers are null.
 
-    Call it once per query: Spark keeps the predicates that it pushed down with the loaded source.
+    ``where`` is pushed down, and filters on the result are not. Spark 4.1 lets all scans of one loaded Python source
+    share the predicates pushed last, so a frame straight from ``spark.read`` must not be filtered in two ways.
+    This one may be.
     """
     register_warc(spark)
     reader = spark.read.format(WarcSource.name()).option("minPartitions", 2 * spark.sparkContext.defaultParallelism)
-    return reader.options(**options).load(path, schema=schema)
+    wanted = reader.options(**options).load(path, schema=schema).where(where)
+    return computed_once(wanted, *wanted.columns)
 
 
 class WarcSource(api.DataSource):
@@ -93,8 +101,7 @@ class WarcSource(api.DataSource):
         return "warc"
 
     def schema(self) -> str:
-        headers = ", ".join(f"{name} string" for name in HEADERS)
-        return f"{headers}, content_length long, http_head binary, payload binary, file string"
+        return SCHEMA
 
     def reader(self, schema: StructType) -> WarcReader:
         return WarcReader(schema.names, self.options)
