@@ -28,7 +28,9 @@ def test_seeds_find_what_comparing_all_windows_finds(spark, monkeypatch, filter_
     items = [prose(random, random.randint(13, 24)) for _ in range(6)]
     leaks = [edited(random, random.choice(items), random.randrange(8)) for _ in range(150)]
     texts = [f"{prose(random, random.randrange(4))} {leak} {prose(random, random.randrange(4))}" for leak in leaks]
-    expected = {(n, at) for n, text in enumerate(texts) for at, item in enumerate(items) if overlap_somewhere(text, item)}
+    expected = {
+        (n, at) for n, text in enumerate(texts) for at, item in enumerate(items) if overlap_somewhere(text, item)
+    }
     found = find_overlaps(documents(spark, enumerate(texts)), benchmark_of(spark, enumerate(items)))
     assert set(bag(found, "doc_id", "item_id")) == expected
     assert 50 < len(expected) < 130
@@ -40,7 +42,8 @@ def test_an_overlap_is_placed_whatever_its_case_and_punctuation(spark):
     leak = [*item[5:12], "other", *item[13:25]]
     text = f"{prose(random, 200_000)}\n«{',  '.join(leak).upper()}” — the end"
     found = find_overlaps(documents(spark, [(1, text)]), benchmark_of(spark, [(4, " ".join(item))]))
-    assert bag(found, "item_id", "first_word", "end_word", "item_word", "substitutions") == {(4, 200_000, 200_020, 5, 1): 1}
+    placed = bag(found, "item_id", "first_word", "end_word", "item_word", "substitutions")
+    assert placed == {(4, 200_000, 200_020, 5, 1): 1}
 
 
 def test_odd_rows_and_short_items(spark):

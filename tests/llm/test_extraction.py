@@ -31,7 +31,8 @@ UNSEEN = {
 
 def page_in(layout: str, random: Random, paragraphs: int | None = None) -> tuple[str, str]:
     """A page and its main text."""
-    lines = [prose(random, 6), *(prose(random, random.randint(5, 90)) for _ in range(paragraphs or random.randint(3, 9)))]
+    paragraphs = paragraphs or random.randint(3, 9)
+    lines = [prose(random, 6), *(prose(random, random.randint(5, 90)) for _ in range(paragraphs))]
     html = layout.format(
         menu="<ul>" + "".join(f"<li><a href=/>{prose(random, 1)}</a>" for _ in range(5)) + "</ul>",
         article=f"<h1>{lines[0]}</h1>" + "".join(f"<p>{line}</p>" for line in lines[1:]),
@@ -106,7 +107,8 @@ def test_held_out_pages(spark, network, layout):
 def test_odd_pages(spark, network):
     long = page_in(SEEN, Random(18), paragraphs=3000)
     rows = [(None, ""), ("", ""), ("<nav>menu</nav>", ""), long, long]
-    assert bag(extract_text(pages_of(spark, rows).withColumnRenamed("wanted", "text"), network), "html", "text") == Counter(rows)
+    pages = pages_of(spark, [(html, "replaced") for html, _ in rows]).withColumnRenamed("wanted", "text")
+    assert bag(extract_text(pages, network), "html", "text") == Counter(rows)
 
 
 def test_empty_table(spark):

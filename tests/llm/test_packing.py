@@ -62,7 +62,7 @@ def test_the_encoder_agrees_with_its_tokenizer_whatever_it_remembers(monkeypatch
     monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 300)
     random, path = Random(21), tokenizer_file(name)
     encoder, tokenizer = Encoder(Path(path).read_text("utf-8")), Tokenizer.from_file(path)
-    parts = [*" \n\t\x0b\x0c\r\x1c\x85\xa0 \0'́eΣİ😀1.", "  ", "'s", "word", "<|endoftext|>"]
+    parts = [*" \n\t\x0b\x0c\r\x1c\x85\xa0\u2003\0'\u0301eΣİ😀1.", "  ", "'s", "word", "<|endoftext|>"]
     for _ in range(6):
         texts = ["".join(random.choices(parts, k=random.randrange(30))) for _ in range(60)]
         ((_, ids, bounds),) = encoder.encode(pa.array(["skipped", *texts])[1:])
@@ -73,7 +73,8 @@ def test_the_encoder_agrees_with_its_tokenizer_whatever_it_remembers(monkeypatch
 def test_the_sequences_give_back_every_document(spark):
     random, capacity, path = Random(22), 64, tokenizer_file(WORD_TOKENIZER)
     docs = [(number, prose(random, random.randrange(40))) for number in range(200)]
-    docs += [(None, "no id"), docs[0], (200, None), (201, ""), (202, "a " * 63), (203, "a " * 64), (204, prose(random, 9000))]
+    docs += [(None, "no id"), docs[0], (200, None), (201, "")]
+    docs += [(202, "a " * 63), (203, "a " * 64), (204, prose(random, 9000))]
     tokenizer, wanted = Tokenizer.from_file(path), Counter()
     for doc_id, text in docs:
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], ID_TYPE)

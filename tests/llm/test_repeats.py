@@ -54,7 +54,8 @@ def test_just_the_later_occurrences_go(spark, length, group_bytes):
 def test_repeats_are_found_across_the_pages_of_long_texts(spark):
     random = Random(6)
     long = prose(random, 25_000)
-    docs = [(1, f"{long} {long[20_000:90_000]}"), (2, prose(random, 5) + long[30_000:]), (0, long[-100:]), (3, "z" * 99_999)]
+    docs = [(1, f"{long} {long[20_000:90_000]}"), (2, prose(random, 5) + long[30_000:])]
+    docs += [(0, long[-100:]), (3, "z" * 99_999)]
     assert bag(remove_repeats(documents(spark, docs)), *COLUMNS) == window_by_window(docs, 100)
 
 

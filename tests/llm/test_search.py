@@ -23,7 +23,7 @@ def by_all_pairs(rows, k=5) -> Counter[tuple]:
     vectors = {vec_id: [math.floor(256 * x) for x in vector] for vec_id, vector in rows}
     found = Counter()
     for query in (vec_id for vec_id in vectors if vec_id % 10 == 0):
-        scores = ((-sum(map(int.__mul__, vectors[query], vectors[other])), other) for other in vectors if other != query)
+        scores = ((-sum(map(int.__mul__, vectors[query], vectors[other])), other) for other in vectors.keys() - {query})
         found.update((query, rank, other, -score) for rank, (score, other) in enumerate(sorted(scores)[:k], 1))
     return found
 

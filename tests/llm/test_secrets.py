@@ -62,7 +62,9 @@ def test_trigram_queries(pattern, query):
 
 patterns = st.recursive(
     st.sampled_from(["a", "B", "ab", "abc", "é", ".", "[ab]", "[^a]", "[a-c]", r"\b", "(?!c)"]),
-    lambda inner: st.builds(str.format, st.sampled_from(["{}{}", "({}|{})", "({})?{}", "({})+{}", "({}){{2,}}{}"]), inner, inner),
+    lambda inner: st.builds(
+        str.format, st.sampled_from(["{}{}", "({}|{})", "({})?{}", "({})+{}", "({}){{2,}}{}"]), inner, inner
+    ),
     max_leaves=8,
 )
 
@@ -77,7 +79,8 @@ def test_a_query_never_rules_out_a_match(pattern, texts):
 def test_the_index_finds_what_a_full_scan_finds(spark):
     random = Random(2)
     docs = [(number, "".join(random.choices(FRAGMENTS, k=30))) for number in range(300)]
-    docs += [(None, "token=made-up"), (1, "secret: made-up"), docs[2], (900, None), (901, ""), (902, "token=token = abcdefg")]
+    docs += [(None, "token=made-up"), (1, "secret: made-up"), docs[2]]
+    docs += [(900, None), (901, ""), (902, "token=token = abcdefg")]
     docs += [(903, prose(random, 50_000) + " passwd=made-up" * 5000), (904, "é" * 2047 + "token=made-up")]
     found = find_secrets(documents(spark, docs))
     assert spelled(found) == Counter((doc_id, scanned(text)) for doc_id, text in docs)
@@ -93,7 +96,7 @@ def test_a_stored_index_serves_later_rules(spark, tmp_path):
 
 
 def test_masking_merges_overlaps_and_leaves_the_rest(spark):
-    docs = [(1, f"é token = {'0a' * 20}, é {'f' * 24}"), (1, "clean"), (None, None), (2, "token=made-up"), (2, "token=made-up")]
+    docs = [(1, f"é token = {'0a' * 20}, é {'f' * 24}"), (1, "clean"), (None, None), *[(2, "token=made-up")] * 2]
     given_docs = documents(spark, docs).withColumn("n_chars", F.lit(-1))
     masked = mask_secrets(given_docs, mask="#")
     assert masked.dtypes == given_docs.dtypes

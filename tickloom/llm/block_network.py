@@ -119,6 +119,7 @@ class _Pass:
         for rows in reversed(self._steps):
             d_state = d_states[rows] + later_state[: len(rows)]
             d_memory = d_state * through_state[rows] + later_memory[: len(rows)]
-            d_gates[rows] = now = slopes[rows].reshape(len(rows), -1) * np.hstack([d_memory, d_memory, d_state, d_memory])
+            arriving = np.hstack([d_memory, d_memory, d_state, d_memory])
+            d_gates[rows] = now = slopes[rows].reshape(len(rows), -1) * arriving
             later_state[: len(rows)], later_memory[: len(rows)] = now @ self._recurrent.T, d_memory * retain[rows]
         return d_gates

@@ -96,7 +96,10 @@ def contamination(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = Sp
     )
     rows = keyed_texts(docs).join(found, KEY, "left")
     return rows.selectExpr(
-        "doc_id", "isnotnull(n_items) AS contaminated", "nvl(n_items, 0) AS n_items", "nvl(longest, 0) AS longest_overlap"
+        "doc_id",
+        "isnotnull(n_items) AS contaminated",
+        "nvl(n_items, 0) AS n_items",
+        "nvl(longest, 0) AS longest_overlap",
     )
 
 

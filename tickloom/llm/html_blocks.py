@@ -11,7 +11,9 @@ from typing import NamedTuple
 # HTML elements by the part they play.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNREAD = frozenset("audio button canvas iframe noscript script select style svg template textarea title video".split())
-_GROUPING = frozenset("article aside body center dialog div fieldset footer form header html main nav section td".split())
+_GROUPING = frozenset(
+    "article aside body center dialog div fieldset footer form header html main nav section td".split()
+)
 _TEXT_LEVEL = frozenset(
     "address blockquote caption dd details dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup legend li menu ol p pre "
     "summary table tbody tfoot th thead tr ul".split()

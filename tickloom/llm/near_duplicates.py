@@ -45,8 +45,8 @@ def duplicate_classes(
     ``block_rows`` decides only how the work is divided.
 
     A null text or one without words has no shingles and is linked with nothing. A row without an id takes part
-    under its stand-in id. Rows that share an id are one document with the links of all their texts, and repeated
-    rows get the same answer. Other columns are ignored, and an empty table gives an empty result.
+    under its stand-in id. Different sets whose first documents share an id form one class, and repeated rows get
+    the same answer. Other columns are ignored, and an empty table gives an empty result.
     """
     classes = _Search(similarity, bands, block_rows).classes(keyed_texts(docs))
     return classes.select("doc_id", "n_shingles", "component_id", "kept")

@@ -52,7 +52,8 @@ def sequences(packed: DataFrame) -> DataFrame:
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     ids = F.aggregate("parts.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more)).alias("ids")
     joined = packed.groupBy("sequence_id").agg(parts)
-    return joined.select("sequence_id", ids, F.col("parts.doc_id").alias("doc_ids"), F.col("parts.offset").alias("offsets"))
+    starts = F.col("parts.doc_id").alias("doc_ids"), F.col("parts.offset").alias("offsets")
+    return joined.select("sequence_id", ids, *starts)
 
 
 def best_two_fit(counts: np.ndarray) -> Iterator[tuple[Counter[int], int]]:

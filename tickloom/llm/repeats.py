@@ -124,7 +124,7 @@ class _Router:
     page_windows: int
 
     def route(self, pieces: DataFrame) -> DataFrame:
-        pages = self._pages(pieces)
+        pages = stored(self._pages(pieces))
         anchors = pages.select("page", "data").mapInArrow(self._list_anchors, "anchor long, page long")
         homes = anchors.groupBy("anchor").agg(F.min("page").alias("home"), F.count("*").alias("uses"))
         shared = anchors.join(stored(homes.where("uses > 1").drop("uses")), "anchor")

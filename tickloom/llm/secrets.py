@@ -32,7 +32,9 @@ class Rule:
 
 # Values assigned to a telling name, cloud access key ids, and long hexadecimal strings.
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    Rule(
+        "assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6
+    ),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
@@ -62,7 +64,8 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, index:
         in_order, lambda one: F.struct(kinds[one.rule].alias("kind"), one.start.alias("start"), one.end.alias("end"))
     )
     found = _matches(docs, rules, index).groupBy(KEY).agg(named.alias("secrets"))
-    return keyed_texts(docs).join(found, KEY, "left").select("doc_id", F.coalesce("secrets", F.array()).alias("secrets"))
+    rows = keyed_texts(docs).join(found, KEY, "left")
+    return rows.select("doc_id", F.coalesce("secrets", F.array()).alias("secrets"))
 
 
 def mask_secrets(

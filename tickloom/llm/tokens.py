@@ -23,7 +23,7 @@ ID_TYPE = np.dtype("<u4")
 _LOOKED_UP_BYTES = 8 << 20
 _ENCODED_BYTES = 1 << 16
 _REMEMBERED_WORDS = 2_000_000
-_SPACING_PROBE = " It's 12 o'clock,\n\n  isn't it? -- (Yes.) \t'sé ́x "
+_SPACING_PROBE = " It's 12 o'clock,\n\n  isn't it? -- (Yes.) \t'sé \u0301x "
 
 
 def tokenizer_file(name: str) -> str:
@@ -92,7 +92,8 @@ class Encoder:
 
     @cached_property
     def _ignores_spacing(self) -> bool:
-        whole, by_word = (self._encode_whole(pa.array(texts))[0] for texts in ([_SPACING_PROBE], _SPACING_PROBE.split()))
+        whole, _ = self._encode_whole(pa.array([_SPACING_PROBE]))
+        by_word, _ = self._encode_whole(pa.array(_SPACING_PROBE.split()))
         return np.array_equal(whole, by_word)
 
     def _entries_of(self, words: pa.Array) -> np.ndarray:
