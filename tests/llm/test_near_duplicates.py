@@ -54,7 +54,8 @@ def test_pairs_collide_as_often_as_promised(shared):
 
 
 @pytest.mark.parametrize("block_rows", [256, 3])
-def test_classes_equal_those_of_all_pairs(spark, block_rows):
+def test_classes_equal_those_of_all_pairs(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(near_duplicates, "_HUGE_BLOCKS", 3)
     random = Random(3)
     bases, passage, chain = [prose(random, 90) for _ in range(12)], prose(random, 60), words(random, 400)
     texts = [edited(random, random.choice(bases), random.randrange(5)) for _ in range(160)]
@@ -90,6 +91,23 @@ def test_a_crowd_of_near_copies_yields_no_row_per_pair(spark, monkeypatch):
     assert sum(link_counts) < 10 * 1500
 
 
+def test_unrelated_documents_with_a_common_passage_are_not_compared_in_pairs(spark, monkeypatch):
+    random, compared, crossing_tiles = Random(6), set(), near_duplicates._crossing_tiles
+
+    def recording(members):
+        compared.update(bag(members, "id"))
+        return crossing_tiles(members)
+
+    monkeypatch.setattr(near_duplicates, "_crossing_tiles", recording)
+    monkeypatch.setattr(near_duplicates, "_HUGE_BLOCKS", 1)
+    # The passage has 80 shingles, so 20 further words leave a document just alike with it.
+    passage = prose(random, 84)
+    docs = [(0, passage), *((n, f"{passage} {n} {prose(random, 19 if n == 1 else 20)}") for n in range(1, 200))]
+    found = bag(duplicate_classes(documents(spark, docs), block_rows=10), "doc_id", "component_id")
+    assert sorted(found) == [(0, 0), (1, 0), *((n, n) for n in range(2, 200))]
+    assert compared == {(0,), (1,)}
+
+
 def test_one_row_of_each_class_stays_however_odd(spark):
     docs = [(7, "a"), (7, "a"), (9, "A"), (None, "a"), (None, "b"), (None, "b"), (3, "c"), (3, "d"), (4, None), (5, "")]
     kept = drop_near_duplicates(documents(spark, docs))

@@ -58,8 +58,8 @@ def extract_text(pages: DataFrame, network: BlockNetwork) -> DataFrame:
         for part in text_portions(htmls, _LABELLED_BYTES):
             parsed = [text_blocks(html) for html in htmls[part].to_pylist()]
             vectors, bounds = block_vectors(parsed)
-            verdicts = np.split(network.probabilities(vectors, bounds) >= 0.5, bounds[1:-1])
-            texts += ["\n".join(block.text for block in compress(*judged)) for judged in zip(parsed, verdicts)]
+            is_main = np.split(network.probabilities(vectors, bounds) >= 0.5, bounds[1:-1])
+            texts += ["\n".join(block.text for block in compress(*page)) for page in zip(parsed, is_main)]
         return pa.array(texts, pa.string())
 
     return pages.withColumn("text", main_text(F.coalesce("html", F.lit(""))))

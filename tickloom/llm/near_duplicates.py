@@ -6,6 +6,8 @@
    the colliding pairs of a block that are not yet connected, and reports a spanning forest instead of pairs.
 4. That unites a crowd of near copies in linear time. Where a bucket of several blocks still holds several classes,
    those outside its largest class are then compared with all its blocks, so that no collision goes unexamined.
+5. A passage that many unrelated documents share would make that quadratic. So huge buckets first lose the members
+   that provably link with no other there, because too many of their shingles are theirs alone.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ from tickloom.plans.scratch import stored
 # Two independent sums over a set's shingles. Sets that agree in all 128 bits count as equal.
 _SET = ["set_sum", "mixed_sum"]
 _SHINGLES_PER_BLOCK = 1 << 20
+# Beyond this many blocks in a bucket, counting its members' shingles is cheaper than sending each to every block.
+_HUGE_BLOCKS = 32
 _TILE_COLUMNS = ["tile", "side", "band", "component", *KEY, "n_shingles", "signature"]
 
 
@@ -83,7 +87,9 @@ class _Search:
 
         members = stored(self._bucket_members(sets))
         roots = component_roots(self._links(self._contenders(_block_tiles(members)), texts))
-        unsettled = self._contenders(_crossing_tiles(_with_component(members.where("blocks > 1"), roots)))
+        divided = members.where(F.col("blocks").between(2, _HUGE_BLOCKS))
+        divided = divided.unionByName(self._without_loners(members.where(F.col("blocks") > _HUGE_BLOCKS), texts))
+        unsettled = self._contenders(_crossing_tiles(_with_component(divided, roots)))
         if not unsettled.isEmpty():
             roots = component_roots(roots.union(self._links(unsettled, texts)))
 
@@ -111,9 +117,24 @@ class _Search:
         return stored(_by_tile(tiles).mapInArrow(self._keep_paired, tiles.schema))
 
     def _links(self, contenders: DataFrame, texts: DataFrame) -> DataFrame:
-        wanted = broadcast_if_small(contenders.select(KEY).distinct())
-        fetched = texts.select(*KEY, "text").join(wanted, KEY, "left_semi").distinct()
-        return _by_tile(contenders.join(fetched, KEY)).mapInArrow(self._verify, "node long, root long")
+        tiles = contenders.join(_texts_of(contenders, texts), KEY)
+        return _by_tile(tiles).mapInArrow(self._verify, "node long, root long")
+
+    def _without_loners(self, members: DataFrame, texts: DataFrame) -> DataFrame:
+        """The members that share enough shingles with all the others together to be alike with one of them."""
+        if members.isEmpty():
+            return members
+        shingles = _texts_of(members, texts).mapInArrow(self._list_shingles, "id long, text_hash long, shingle long")
+        holders = shingles.groupBy("shingle").agg(F.count("*").alias("sets"), *(F.min(key).alias(key) for key in KEY))
+        unshared = holders.where("sets = 1").groupBy(KEY).agg(F.count("*").alias("unshared"))
+        shares_enough = f"100 * (n_shingles - nvl(unshared, 0)) >= {self.similarity.percent} * n_shingles"
+        return stored(members.join(unshared, KEY, "left").where(shares_enough).drop("unshared"))
+
+    def _list_shingles(self, batches: Batches) -> Iterator[pa.RecordBatch]:
+        for slab in slabs(batches, "text"):
+            shingles, bounds = self.similarity.shingle_sets(slab["text"])
+            holders = slab.select(KEY).take(np.repeat(np.arange(slab.num_rows), np.diff(bounds)))
+            yield extended(holders, shingle=shingles.view(np.int64))
 
     def _sign(self, batches: Batches) -> Iterator[pa.RecordBatch]:
         for slab in slabs(batches, "text"):
@@ -196,6 +217,11 @@ def _crossing_tiles(members: DataFrame) -> DataFrame:
     )
 
 
+def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
+    wanted = broadcast_if_small(members.select(KEY).distinct())
+    return texts.select(*KEY, "text").join(wanted, KEY, "left_semi").distinct()
+
+
 def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
     linked = rows.join(roots.withColumnRenamed("node", "id"), "id", "left")
     return linked.withColumn("component", F.coalesce("root", "id")).drop("root")
