@@ -1 +1 @@
-"""Stateful operators for streams, and the runner that starts and stops their queries."""
+"""Operators for streams, and the runner that starts and stops their queries."""
