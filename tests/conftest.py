@@ -16,6 +16,8 @@ from tickloom.session import default_settings
 
 # The inputs are too small for the JVM's optimising compiler to pay off.
 QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# Most of the time goes into compiling plans, so all tests and streams share what was compiled.
+SHARED_CODE = {"spark.sql.codegen.cache.maxEntries": "5000", "spark.sql.artifact.isolation.enabled": "false"}
 
 
 @pytest.fixture(scope="session")
@@ -28,6 +30,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", QUICK_START)
+        .config(map=SHARED_CODE)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
