@@ -16,7 +16,7 @@ def responses(*bodies: str):
 
 def test_further_fields_pass_as_they_are(query_on):
     body = '{"symbol": "A", "price": " 1e1 ", "timestamp": 7, '
-    body += r'"x": 1, "x": [1.10, {"y": null}], "X\"]": "é", "n": null}'
+    body += r'"x": 1, "x": [1.10, {"y": null}], "X\"]": "\u00e9", "n": null}'
     fields = query_on("quote_passthrough_job", poll_responses=responses(body, '{"symbol": "A", "x": 1}'))
     assert values(fields, *fields.columns[1:]) == [
         ('X"]', "string", "é", None, r'"\u00e9"'),
