@@ -25,6 +25,8 @@ UNSEEN = {
         "<div class=menu>{menu}</div><div class=wrap><div class=text>{article}</div>"
         "<div class=sidebar><p>{long}</p></div></div><div class=footer>{short}</div>"
     ),
+    "all inside a form": f"<form id=page><div class=sidebar-left>{SEEN}</div></form>",
+    "article filed under topics": SEEN.replace("<article>", "<article class='post category-social tag-ads'>"),
     "nothing named": "<div>{menu}</div><div>{short}</div><div>{article}</div><div>{short}</div>",
 }
 
@@ -60,8 +62,12 @@ def network(spark) -> BlockNetwork:
         ("<div>a<p>b</div>c</span>d", ["a", "b", "cd"]),
         ("a<span hidden>b<i>c</i></span><div style='display: none'><p>d</div>e<![odd]>", ["a", "e"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
+        ("<p hidden>a<p>b<span hidden>c<p>d", ["b", "d"]),
+        ("<ul><li hidden>a<ul><li>b</ul><p>c<li>d</ul>", ["d"]),
+        ("<table><tr hidden><td>a<td>b<tr><td>c</table>", ["c"]),
+        ("<p>a<noscript><p>b</p></noscript><button><div>c</div></button>d", ["ad"]),
     ],
-    ids=range(5),
+    ids=range(9),
 )
 def test_blocks(html, texts):
     assert [block.text for block in text_blocks(html)] == texts
@@ -72,6 +78,23 @@ def test_marks_end_with_their_element():
     assert [block.in_furniture for block in text_blocks(html)] == [True, False, True, False, True]
 
 
+@pytest.mark.parametrize("html", ["<ul><li class=promo><p>a<li>b</ul>", "<table><tr class=ad><td><p>a<tr><td>b"])
+def test_a_sibling_ends_all_that_was_left_open(html):
+    assert [block.in_furniture for block in text_blocks(html)] == [True, False]
+
+
+@pytest.mark.parametrize(
+    ("html", "marks"),
+    [
+        ("<form><nav>a</nav><article>b<form>c</form></article></form>", [True, False, True]),
+        ("<nav>a</nav><aside>b<article>c</article></aside>", [True, True, True]),
+        ("<nav class=main-menu><p>a<p>b</nav>", [True, True]),
+    ],
+)
+def test_only_an_element_around_the_article_and_all_else_loses_its_mark(html, marks):
+    assert [block.in_furniture for block in text_blocks(html)] == marks
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.sampled_from([*"<>/!-[&#;\" =a", "p", "div", "script", "class", "hidden", "br"])).map("".join))
 def test_any_markup_is_accepted(html):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import sys
 import zlib
 from collections import Counter
 from html.parser import HTMLParser
@@ -19,7 +20,18 @@ _TEXT_LEVEL = frozenset(
     "summary table tbody tfoot th thead tr ul".split()
 )
 _BLOCK = _GROUPING | _TEXT_LEVEL
-_ENDED_BY_SIBLING = {"dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "li": {"li"}, "td": {"td", "th"}, "th": {"td", "th"}}
+
+# Elements whose end tag may be left out, with the start tags that end them.
+_TABLE_ROWS = {"tbody", "tfoot", "tr"}
+_ENDED_BY = {
+    "dd": {"dd", "dt"},
+    "dt": {"dd", "dt"},
+    "li": {"li"},
+    "p": _BLOCK,
+    "td": {"td", "th", *_TABLE_ROWS},
+    "th": {"td", "th", *_TABLE_ROWS},
+    "tr": _TABLE_ROWS,
+}
 
 # Elements, and words in classes, ids and roles, by which authors mark the main text and the furniture around it.
 _MAIN_TAGS = frozenset(["article", "main"])
@@ -34,6 +46,8 @@ _FURNITURE_WORDS = frozenset(
 _NAMING_ATTRIBUTES = frozenset(["class", "id", "itemprop", "role"])
 # A class such as has-sidebar tells what else the page holds, not what the element is.
 _STATE_CLASS = re.compile(r"\b(?:has|no|with)[-_]\S*")
+# On an article, a class such as category-social tells what it is about.
+_TOPIC_CLASS = re.compile(r"\b(?:category|tag)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # In a tag path, each plain tag sets one of the low bits, and each telling tag or name one of the others.
@@ -61,12 +75,13 @@ def text_blocks(html: str) -> list[Block]:
 
     Block elements and line breaks end a block. Comments, scripts, styles, controls and hidden elements have no text.
     Any markup is accepted: elements left open end with their parent, and stray end tags are ignored.
+    An element around both the main text and all the rest, such as a form, is no furniture whatever its name.
     """
     reader = _BlockReader()
-    reader.feed(html)
-    reader.close()
-    reader.end_block()
-    return reader.blocks
+    blocks = reader.read(html)
+    if all(block.in_furniture for block in blocks) and len({block.in_main for block in blocks}) == 2:
+        return _BlockReader(wrappers=reader.shared_scopes).read(html)
+    return blocks
 
 
 class _Scope(NamedTuple):
@@ -79,9 +94,13 @@ class _Scope(NamedTuple):
 
 
 class _BlockReader(HTMLParser):
-    def __init__(self) -> None:
+    """Reads one page. ``shared_scopes`` lie around all its blocks, and the outermost ``wrappers`` are no furniture."""
+
+    def __init__(self, wrappers: int = 0) -> None:
         super().__init__()
-        self.blocks: list[Block] = []
+        self.shared_scopes = self._lasting_scopes = sys.maxsize
+        self._wrappers = wrappers
+        self._blocks: list[Block] = []
         self._stack: list[str] = []
         self._open: Counter[str] = Counter()
         self._scopes = [_Scope("", -1, 0, Block("", 0.0, 0, 0, 0, False, False))]
@@ -90,16 +109,21 @@ class _BlockReader(HTMLParser):
         self._parts: list[str] = []
         self._link_chars = 0
 
+    def read(self, html: str) -> list[Block]:
+        self.feed(html)
+        self.close()
+        self._end_block()
+        return self._blocks
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        while tag in _ENDED_BY.get(self._scopes[-1].name, ()) and not self._stays_unread(tag):
+            self._close_down_to(self._scopes[-1].depth)
         if self._unread_from is None:
             if tag in _BLOCK:
-                self.end_block()
-                nearest = self._scopes[-1]
-                if nearest.name == "p" or tag in _ENDED_BY_SIBLING.get(nearest.name, ()):
-                    self._close_down_to(nearest.depth)
+                self._end_block()
                 self._scopes.append(self._scope_of(tag, attrs))
             elif tag in ("br", "hr"):
-                self.end_block()
+                self._end_block()
             if tag in _UNREAD or (attrs and tag not in _VOID and _is_hidden(dict(attrs))):
                 self._unread_from = len(self._stack)
         if tag not in _VOID:
@@ -123,17 +147,25 @@ class _BlockReader(HTMLParser):
         """Browsers take these for comments, while the base class fails on those it does not know."""
         return self.parse_bogus_comment(i, report)
 
-    def end_block(self) -> None:
+    def _stays_unread(self, tag: str) -> bool:
+        """Whether this start tag opens a child of something unread inside the nearest scope."""
+        inner = (self._stack[depth] for depth in range(self._scopes[-1].depth + 1, len(self._stack)))
+        return any((name in _BLOCK or name in _UNREAD) and tag not in _ENDED_BY.get(name, ()) for name in inner)
+
+    def _end_block(self) -> None:
         if self._parts:
             raw = "".join(self._parts)
             if text := " ".join(raw.split()):
-                self.blocks.append(Block(text, self._link_chars / len(raw), *self._scopes[-1].blank[2:]))
+                self._blocks.append(Block(text, self._link_chars / len(raw), *self._scopes[-1].blank[2:]))
+                self.shared_scopes = self._lasting_scopes = min(self._lasting_scopes, len(self._scopes))
             self._parts, self._link_chars = [], 0
 
     def _close_down_to(self, depth: int) -> None:
         while self._scopes[-1].depth >= depth:
-            self.end_block()
+            self._end_block()
             self._scopes.pop()
+        if self._blocks:
+            self._lasting_scopes = min(self._lasting_scopes, len(self._scopes))
         while len(self._stack) > depth:
             self._open[self._stack.pop()] -= 1
         if self._unread_from is not None and self._unread_from >= depth:
@@ -141,14 +173,15 @@ class _BlockReader(HTMLParser):
 
     def _scope_of(self, tag: str, attrs: list[tuple[str, str | None]]) -> _Scope:
         parent = self._scopes[-1]
-        words = _name_words(attrs) if attrs and tag not in ("body", "html") else set()
+        words = _name_words(tag, attrs) if attrs and tag not in ("body", "html") else set()
         is_telling = tag in _MAIN_TAGS or tag in _FURNITURE_TAGS
         bit = 1 << zlib.crc32(b"div" if is_telling else tag.encode()) % TAG_BITS
         path = parent.blank.path | bit
         for name in words | {tag} if is_telling else words:
             path |= 1 << (TAG_BITS + zlib.crc32(name.encode()) % (PATH_BITS - TAG_BITS))
         is_furniture = tag in _FURNITURE_TAGS or not words.isdisjoint(_FURNITURE_WORDS)
-        in_furniture = tag != "main" and (parent.blank.in_furniture or is_furniture)
+        is_exempt = tag == "main" or len(self._scopes) < self._wrappers
+        in_furniture = not is_exempt and (parent.blank.in_furniture or is_furniture)
         in_main = parent.blank.in_main or tag in _MAIN_TAGS or not words.isdisjoint(_MAIN_WORDS)
         self._containers += 1
         child_container = self._containers if tag in _GROUPING else parent.child_container
@@ -156,8 +189,10 @@ class _BlockReader(HTMLParser):
         return _Scope(tag, len(self._stack), child_container, blank)
 
 
-def _name_words(attrs: list[tuple[str, str | None]]) -> set[str]:
+def _name_words(tag: str, attrs: list[tuple[str, str | None]]) -> set[str]:
     names = " ".join(value for name, value in attrs if value and name in _NAMING_ATTRIBUTES)
+    if tag == "article":
+        names = _TOPIC_CLASS.sub("", names)
     return {word.lower() for word in _NAME_WORD.findall(_STATE_CLASS.sub("", names))}
 
 
