@@ -9,6 +9,7 @@ import pytest
 from tests.llm.corpus import bag, documents, edited, frame_of, prose, words
 from tickloom.llm import decontamination
 from tickloom.llm.decontamination import SpacedSeeds, contamination, drop_contaminated, find_overlaps
+from tickloom.session import default_settings
 
 
 def benchmark_of(spark, items):
@@ -46,6 +47,16 @@ def test_an_overlap_is_placed_whatever_its_case_and_punctuation(spark):
     assert placed == {(4, 200_000, 200_020, 5, 1): 1}
 
 
+def test_every_holder_of_a_shared_region_gets_its_own_place(spark):
+    random = Random(12)
+    item = prose(random, 15)
+    passage = f"{prose(random, 20)} {item} {prose(random, 20)}"
+    docs = documents(spark, [(n, f"{prose(random, n % 7)} {passage} {passage}") for n in range(300)])
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = bag(find_overlaps(docs, benchmark_of(spark, [(1, item), (2, item)])), "doc_id", "item_id", "first_word")
+    assert found == Counter((n, item_id, n % 7 + at) for n in range(300) for item_id in (1, 2) for at in (20, 75))
+
+
 def test_odd_rows_and_short_items(spark):
     random = Random(10)
     long, short, tiny = prose(random, 20), prose(random, 8), prose(random, 6)

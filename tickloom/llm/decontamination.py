@@ -2,7 +2,8 @@
 
 A seed is the hash of the words that a mask selects at some position. A scan keeps only the regions of a document
 around seeds that pass a fixed-size filter of the benchmark's seeds. Those seeds are joined with the benchmark's, and
-each alignment that a hit suggests is verified word by word.
+each alignment that a hit suggests is verified word by word. Equal regions are searched once, however many documents
+hold them, and every join on a seed, an item or a region is salted.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from tickloom.llm.batches import Batches, bounds_of, extended, lists, owners, ranges, run_starts, slabs
 from tickloom.llm.frames import KEY, keyed_texts, whole_text, without
 from tickloom.llm.hashing import combine, plain_words
-from tickloom.plans.lookup import broadcast_if_small
+from tickloom.plans.lookup import look_up
 from tickloom.plans.scratch import stored
 
 # The filter has this many bits per benchmark seed, but never more than 32 MB. A fuller one only lets more through.
@@ -69,17 +70,15 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = Sp
     item_seeds = items.select("item", F.inline("seeds").alias("seed", "item_at"))
 
     scan = partial(_seed_regions, seeds=seeds, bits=docs.sparkSession.sparkContext.broadcast(_seed_filter(item_seeds)))
-    regions = stored(keyed_texts(docs).mapInArrow(scan, f"id long, text_hash long, doc_id long, {seeded}").distinct())
-    alignments = (
-        regions.select(*KEY, "first", F.inline("seeds"))
-        .join(broadcast_if_small(item_seeds), "seed")
-        .groupBy(*KEY, "first", "item")
-        .agg(F.collect_set(F.col("at") - F.col("item_at")).alias("shifts"))
-        .join(regions.drop("seeds"), [*KEY, "first"])
-        .join(broadcast_if_small(items.select("item", "item_id", F.col("words").alias("item_words"))), "item")
+    found = keyed_texts(docs).mapInArrow(scan, f"id long, text_hash long, doc_id long, {seeded}")
+    found = stored(found.withColumn("region", F.unhex(F.sha2(F.to_json("words"), 256))))
+    overlaps = _region_overlaps(stored(found.select("region", "words", "seeds").distinct()), items, item_seeds, seeds)
+    places = found.select(*KEY, "doc_id", "first", "region").distinct()
+    return (
+        look_up(places, overlaps, ["region"], "id")
+        .withColumns({name: F.col("first") + F.col(name) for name in ("first_word", "end_word")})
+        .select(*KEY, "doc_id", "item_id", *_OVERLAP)
     )
-    layout = ", ".join(f"{name} long" for name in (*KEY, "doc_id", "item_id", *_OVERLAP))
-    return alignments.mapInArrow(partial(_verify, seeds=seeds), layout)
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
@@ -108,6 +107,16 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
     return without(docs, find_overlaps(docs, benchmark, seeds))
 
 
+def _region_overlaps(regions: DataFrame, items: DataFrame, item_seeds: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """The overlaps of distinct regions with the items, in words from the region's start."""
+    hits = look_up(regions.select("region", F.inline("seeds")), item_seeds, ["seed"], "region")
+    shifts = stored(hits.groupBy("region", "item").agg(F.collect_set(F.col("at") - F.col("item_at")).alias("shifts")))
+    item_words = items.select("item", "item_id", F.col("words").alias("item_words"))
+    alignments = look_up(shifts, item_words, ["item"], "region").join(regions.drop("seeds"), "region")
+    layout = ", ".join(f"{name} long" for name in ("item_id", *_OVERLAP))
+    return alignments.mapInArrow(partial(_verify, seeds=seeds), f"region binary, {layout}")
+
+
 def _seed_filter(item_seeds: DataFrame) -> np.ndarray:
     """A Bloom filter of the seeds as bytes. Spark merges the bits, so no more rows than words are fetched."""
     bits = min(_MOST_FILTER_BITS, 1 << (_BITS_PER_SEED * (item_seeds.count() + 1)).bit_length())
@@ -185,17 +194,16 @@ def _regions(
 def _verify(batches: Batches, seeds: SpacedSeeds) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = []
-        for row, first in enumerate(batch["first"].to_pylist()):
+        for row in range(batch.num_rows):
             words, item, shifts = (batch[name][row].values.to_numpy() for name in ("words", "item_words", "shifts"))
             for shift in shifts.tolist():
                 low, high = max(shift, 0), min(len(item) + shift, len(words))
                 differs = words[low:high] != item[low - shift : high - shift]
                 for start, end in _tolerated(differs, len(item), seeds):
-                    place = (first + low + start, first + low + end, low + start - shift)
-                    found.append((row, *place, differs[start:end].sum()))
+                    found.append((row, low + start, low + end, low + start - shift, differs[start:end].sum()))
         if found:
             rows, *columns = np.array(found, np.int64).T
-            yield extended(batch.select([*KEY, "doc_id", "item_id"]).take(rows), **dict(zip(_OVERLAP, columns)))
+            yield extended(batch.select(["region", "item_id"]).take(rows), **dict(zip(_OVERLAP, columns)))
 
 
 def _tolerated(differs: np.ndarray, item_words: int, seeds: SpacedSeeds) -> Iterator[tuple[int, int]]:
