@@ -47,6 +47,12 @@ def test_ticks_are_read_once_pruned_and_filtered_at_the_scan(spark, data_root, p
     assert "arrived_at" not in plan and "SinglePartition" not in plan
 
 
+def test_conflicts_are_counted_in_one_scan(spark, data_root, plan_of):
+    plan = plan_of(catalogue()["tick_conflicts"](spark, str(data_root / "sf0.001")))
+    steps = re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
+    assert (steps.count("Scan"), steps.count("Exchange"), steps.count("Sort")) == (1, 3, 0)
+
+
 def test_filtering_decoded_ticks_does_not_parse_them_again(spark, data_root, plan_of):
     messages = inputs.topic(str(data_root / "sf0.001"), "tick_messages").read(spark)
     assert plan_of(decode.message_ticks(decode.decode_ticks(messages)).where("price > 0")).count("from_json") == 1

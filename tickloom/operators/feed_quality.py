@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -139,24 +137,34 @@ def tick_conflicts(rows: DataFrame) -> DataFrame:
 
     Rows are counted at four ever coarser identities: row, id, quote (symbol, time and price) and instant
     (symbol and time), each in the hour of its first arrival. The classes are the differences between
-    these counts, so nothing is sorted and piles of copies shrink before they are shuffled.
+    these counts, so nothing is sorted and piles of copies shrink before they are shuffled. Grouping sets take
+    two counts at a time, so the archive is read once.
     """
-    first_arrival = F.min("hour_start").alias("hour_start")
-    rows = rows.withColumn("hour_start", floor_time("arrived_at", HOUR))
-    ids = rows.groupBy("tick_id", "hour_start", is_usable().alias("is_usable")).count()
-    quotes = usable_ticks(rows).groupBy("symbol", "event_time", "price").agg(first_arrival)
-    instants = quotes.groupBy("symbol", "event_time").agg(first_arrival)
-    tallies = [
-        ids.groupBy("hour_start").agg(
-            F.sum("count").alias("rows"), F.count("*").alias("ids"), F.count_if("is_usable").alias("usable")
-        ),
-        quotes.groupBy("hour_start").agg(F.count("*").alias("quotes")),
-        instants.groupBy("hour_start").agg(F.count("*").alias("instants")),
-    ]
+    hour, is_quote, is_instant = F.col("hour_start"), F.col("is_quote"), F.col("is_instant")
+    by_id, by_instant = ["tick_id", "hour_start"], ["symbol", "event_time"]
+    by_quote, first_arrival = [*by_instant, "price"], F.min(hour).alias("first_hour")
+    ids_and_quotes = (
+        rows.select("tick_id", *by_quote, floor_time("arrived_at", HOUR).alias("hour_start"), is_usable().alias("ok"))
+        .groupingSets([["ok", *by_id], ["ok", *by_quote]], "ok", *by_id, *by_quote)
+        .agg(first_arrival, F.count("*").alias("copies"), (F.grouping("tick_id") == 1).alias("is_quote"))
+        .where(~is_quote | F.col("ok"))
+        .withColumn("hour_start", F.col("first_hour"))
+    )
+    tallies = {
+        "rows": F.sum(F.when(~is_quote, F.col("copies"))),
+        "ids": F.count_if(~is_quote),
+        "usable": F.count_if(~is_quote & F.col("ok")),
+        "quotes": F.count_if(is_quote),
+    }
+    hours_and_instants = ids_and_quotes.groupingSets([[hour], by_instant], hour, *by_instant).agg(
+        first_arrival, (F.grouping(hour) == 1).alias("is_instant"), *(n.alias(name) for name, n in tallies.items())
+    )
     return (
-        reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tallies)
-        .groupBy("hour_start")
-        .agg(*(F.expr(f"nvl(sum({name}), 0) AS {name}") for name in ("rows", "ids", "usable", "quotes", "instants")))
+        hours_and_instants.groupBy(F.col("first_hour").alias("hour_start"))
+        .agg(
+            *(F.sum(F.when(~is_instant, F.col(name))).alias(name) for name in tallies),
+            F.count_if(is_instant & F.isnotnull("symbol")).alias("instants"),
+        )
         .selectExpr(
             "hour_start",
             "rows AS row_count",
