@@ -32,24 +32,21 @@ def predict_next_moves(ticks: DataFrame, train_before: datetime, horizon_seconds
     labelled = next_ticks(ticks, horizon_seconds, pieces).select(
         *TICK_COLUMNS, "piece", label.alias("label"), (settled_at < train_before).alias("is_settled")
     )
-    if pieces.is_split:
-        labelled = materialize(labelled)
-    cases = materialize(
-        pieces.with_recent(labelled, "recent", F.col("price"), LOOKBACK_TICKS).select(
-            "tick_id", "symbol", "event_time", "label", "is_settled", _features().alias("features")
-        )
-    )
+    labelled = materialize(labelled)
+
+    def with_features(rows: DataFrame) -> DataFrame:
+        return pieces.with_recent(rows, "recent", F.col("price"), LOOKBACK_TICKS).withColumn("features", _features())
 
     # The features take a bounded number of values, so the training set stops growing with the ticks.
-    training = materialize(cases.where("is_settled AND label IS NOT NULL").groupBy("label", "features").count())
+    past = with_features(labelled.where(F.col("event_time") < train_before))
+    training = materialize(past.where("is_settled AND label IS NOT NULL").groupBy("label", "features").count())
     log_odds = F.lit(0.0)
     if training.agg(F.min("label") < F.max("label")).first()[0]:
         learner = LogisticRegression(weightCol="count", regParam=0.01, tol=1e-4, fitIntercept=False)
         model = learner.fit(training.withColumn("features", array_to_vector("features")))
         log_odds = linear_form("features", model.coefficients)
-    return cases.where(F.col("event_time") >= train_before).select(
-        "tick_id", "symbol", "label", (1 / (1 + F.exp(-log_odds))).alias("p_higher")
-    )
+    cases = with_features(labelled).where(F.col("event_time") >= train_before)
+    return cases.select("tick_id", "symbol", "label", (1 / (1 + F.exp(-log_odds))).alias("p_higher"))
 
 
 def _features() -> Column:
