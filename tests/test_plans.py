@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.builders import values
 from tickloom.operators import decode
 from tickloom.plans import lookup
 from tickloom.plans.scratch import shared_folder
@@ -66,6 +68,17 @@ def test_a_hot_key_is_looked_up_in_many_tasks(spark):
     assert max(sizes.to_pylist()) < 500
 
 
+def test_counted_keys_are_salted_if_hot_and_lose_no_row(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "ROWS_PER_SALT", 10)
+    monkeypatch.setattr(lookup, "_HOT_KEYS", 1)
+    rows = spark.range(1000).selectExpr("id", "CASE WHEN id >= 100 THEN -1 WHEN id >= 50 THEN -2 ELSE id END AS key")
+    table = rows.groupBy("key").agg(F.count("*").alias("uses"), F.min("id").alias("least")).where("key != 7")
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        found = values(lookup.look_up_counted(rows, table, "key", "id", "left"), "id", "least", "spark_partition_id()")
+    assert [row[:2] for row in found] == list(enumerate([*range(7), None, *range(8, 50), *[50] * 50, *[100] * 900]))
+    assert max(Counter(row[2] for row in found).values()) < 500
+
+
 def test_only_a_table_that_measures_small_is_broadcast(spark, plan_of, monkeypatch):
     monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 1000)
     with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.plans.lookup import look_up
 from tickloom.plans.scratch import stored
 
 LINK = "node string, root string"
@@ -40,9 +41,9 @@ def star_links(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
 
 
 def _large_star(links: DataFrame) -> DataFrame:
-    """Hang each node on the least neighbour of the node it hangs on."""
+    """Hang each node on the least neighbour of the node it hangs on. Most links may share one root."""
     above = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
-    return links.join(above, "root", "left").select("node", F.coalesce("least", "root").alias("root"))
+    return look_up(links, above, ["root"], "node", "left").select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:

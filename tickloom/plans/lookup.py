@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.plans.scratch import materialize
+from tickloom.plans.scratch import materialize, stored
 
 MAX_BROADCAST_BYTES = 16 << 20
 
+ROWS_PER_SALT = 1000
+# A key that is not among so many hottest has too small a share of the rows to need a salt.
+_HOT_KEYS = 1 << 16
+
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """The table, computed once, and marked for broadcast only if it measures no more than ``MAX_BROADCAST_BYTES``."""
@@ -22,7 +28,31 @@ def look_up(rows: DataFrame, table: DataFrame, keys: list[str], row_id: str, how
 
     A table row is copied only for the salts that its key's rows actually have, so cold keys cost nothing extra.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(row_id), 4 * salts))
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(row_id), _most_salts(rows)))
     wanted = salted.select(*keys, "salt").distinct().join(table, keys)
     return salted.join(wanted, [*keys, "salt"], how).drop("salt")
+
+
+def look_up_counted(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    row_id: str,
+    how: str = "inner",
+    keep: Callable[[DataFrame], DataFrame] = stored,
+) -> DataFrame:
+    """``look_up`` in one pass over the rows, for a table whose column ``uses`` counts the rows of each key.
+
+    Only the hot keys are salted. Their number is bounded and they are broadcast, so ``key`` must have a fixed size.
+    ``keep`` computes the salted table once. Where the rows are wide, ``broadcast_if_small`` may spare their shuffle.
+    """
+    salts = F.least(F.ceil(F.col("uses") / ROWS_PER_SALT), F.lit(_most_salts(rows))).cast("int")
+    copies = keep(table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1))))
+    hot = copies.where("salt = 1").orderBy(F.desc("uses"), key).limit(_HOT_KEYS).select(key, salts.alias("salt"))
+    dealt = F.pmod(F.hash(row_id), F.coalesce("salt", F.lit(1)))
+    salted = rows.join(F.broadcast(hot), key, "left").withColumn("salt", dealt)
+    return salted.join(copies, [key, "salt"], how).drop("salt", "uses")
+
+
+def _most_salts(rows: DataFrame) -> int:
+    return 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
