@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import bag, documents, frame_of, plan_of, prose
+from tickloom.llm import byte_network
 from tickloom.llm.byte_network import ByteNetwork
 from tickloom.llm.quality import drop_low_quality, fit_quality, score_quality
 
@@ -35,6 +36,13 @@ def trained(spark) -> ByteNetwork:
     return fit_quality(documents(spark, [*docs, docs[4], (None, "a"), (3, None)]), labels_of(spark, labels))
 
 
+def test_repetition_is_seen_across_the_stretches_of_a_long_text(opinionated, monkeypatch):
+    texts = pa.array([" ".join(prose(Random(number), 4) * 3 for number in range(100))])
+    at_once = opinionated.probabilities(texts)
+    monkeypatch.setattr(byte_network, "_CELLS_AT_ONCE", 1)
+    np.testing.assert_allclose(opinionated.probabilities(texts), at_once, rtol=1e-6)
+
+
 def test_gradients_agree_with_finite_differences(opinionated):
     texts, labels = pa.array([prose(Random(13), 60), "", "again and " * 9]), np.array([1, 1, 0])
 

@@ -23,7 +23,7 @@ CELL = 64
 
 _PADDING = 256
 _SYMBOLS = _PADDING + 1
-_ECHO_REACH = 32
+_ECHO_BYTES, _ECHO_REACH = 8, 32
 _CELLS_AT_ONCE = 256
 
 
@@ -73,13 +73,14 @@ class ByteNetwork:
         symbols, bounds = _lay_out(texts)
         table, peaks = self._table(), np.empty((bounds[-1], FILTERS), np.float32)
         for first in range(0, len(peaks), _CELLS_AT_ONCE):
-            stretch = symbols[first * CELL : (first + _CELLS_AT_ONCE) * CELL + WIDTH]
+            stretch = _with_echoes(symbols[first * CELL :], _CELLS_AT_ONCE * CELL + WIDTH)
             peaks[first : first + _CELLS_AT_ONCE] = self._responses(table, stretch).max(axis=0).max(axis=1)
         return self._output(_pool(self._activations(peaks, bounds), bounds)[1])
 
     def gradients(self, texts: pa.Array, labels: np.ndarray) -> Weights:
         """Of the mean cross-entropy. Only the position at which a filter peaks in a cell is on its way."""
         symbols, bounds = _lay_out(texts)
+        symbols = _with_echoes(symbols, len(symbols))
         table, text = self._table(), np.repeat(np.arange(len(texts)), np.diff(bounds))
         responses = self._responses(table, symbols)
         by_stride = responses.max(axis=0)
@@ -141,11 +142,17 @@ def _lay_out(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     symbols = np.full(bounds[-1] * CELL + WIDTH, _PADDING, np.uint16)
     for target, first, last in zip((bounds * CELL).tolist(), byte_bounds.tolist(), byte_bounds[1:].tolist()):
         symbols[target : target + last - first] = data[first:last]
-    grams = (window_hashes(symbols.astype(np.uint8), 8) >> 48).astype(np.uint16)
+    return symbols, bounds
+
+
+def _with_echoes(symbols: np.ndarray, count: int) -> np.ndarray:
+    """The first ``count`` symbols with their echo bit. Only those and the few after them are hashed."""
+    symbols = symbols[: count + _ECHO_REACH + _ECHO_BYTES]
+    grams = (window_hashes(symbols.astype(np.uint8), _ECHO_BYTES) >> 48).astype(np.uint16)
     echoes = np.zeros(len(symbols), bool)
     for distance in range(1, _ECHO_REACH + 1):
         echoes[: len(grams) - distance] |= grams[:-distance] == grams[distance:]
-    return symbols + (echoes & (symbols != _PADDING)) * np.uint16(_SYMBOLS), bounds
+    return (symbols + (echoes & (symbols != _PADDING)) * np.uint16(_SYMBOLS))[:count]
 
 
 def _pool(cells: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
