@@ -22,6 +22,7 @@ from tickloom.llm.secrets import BASE_RULES, find_secrets
 from tickloom.llm.sharding import assign_shards
 from tickloom.llm.tokens import token_pieces, tokenizer_file
 from tickloom.llm.warc import archive_pages, read_warc
+from tickloom.plans.lookup import look_up
 from tickloom.plans.scratch import fresh_path, stored
 from tickloom.sources import read_table
 
@@ -101,7 +102,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     responses = stored(responses.selectExpr("page_id", *measures, "record_type", "record_id"))
     originals = responses.selectExpr("record_id", "payload_bytes", "payload_digest", "page_id AS refers_to")
     revisits = of_type("revisit", "refers_to string").withColumnRenamed("refers_to", "record_id")
-    resolved = revisits.join(stored(originals.distinct()), "record_id")
+    resolved = look_up(stored(revisits), originals.distinct(), ["record_id"], "page_id")
     return responses.unionByName(resolved, allowMissingColumns=True).drop("record_id")
 
 

@@ -42,7 +42,7 @@ from tickloom.llm.batches import (
 from tickloom.llm.frames import KEY, keyed_texts, merged_spans, parts_between
 from tickloom.llm.hashing import eight_bytes, window_hashes
 from tickloom.llm.suffix_array import suffix_array
-from tickloom.plans.lookup import broadcast_if_small
+from tickloom.plans.lookup import broadcast_if_small, look_up_counted
 from tickloom.plans.scratch import stored
 
 # A piece is the ``data`` of a document from byte ``start`` on. It stands for the windows that lie wholly in it.
@@ -100,9 +100,9 @@ def _set_copies_aside(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The pieces that equal no earlier piece, and the spans of the others."""
     end = F.col("start") + F.length("data")
     digests = stored(pieces.select(F.unhex(F.sha2("data", 256)).alias("digest"), *_PLACE, end.alias("end")))
-    firsts = digests.groupBy("digest").agg(F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("copies"))
-    repeated = stored(firsts.where("copies > 1"))
-    copies = stored(digests.join(repeated, "digest").where(F.struct(*_PLACE) > F.col("first")).select(*_PLACE, "end"))
+    firsts = digests.groupBy("digest").agg(F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("uses"))
+    repeated = look_up_counted(digests, firsts.where("uses > 1"), "digest", "id")
+    copies = stored(repeated.where(F.struct(*_PLACE) > F.col("first")).select(*_PLACE, "end"))
     return pieces.join(broadcast_if_small(copies.select(_PLACE)), _PLACE, "left_anti"), copies
 
 
@@ -127,7 +127,7 @@ class _Router:
         pages = stored(self._pages(pieces))
         anchors = pages.select("page", "data").mapInArrow(self._list_anchors, "anchor long, page long")
         homes = anchors.groupBy("anchor").agg(F.min("page").alias("home"), F.count("*").alias("uses"))
-        shared = anchors.join(stored(homes.where("uses > 1").drop("uses")), "anchor")
+        shared = look_up_counted(anchors, homes.where("uses > 1"), "anchor", "page")
         directions = stored(shared.groupBy("page").agg(F.collect_list(F.struct("anchor", "home")).alias("directions")))
         return stored(pages.join(directions, "page").mapInArrow(self._cut_by_home, f"{_PIECE}, home long"))
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.warc.source import WarcSource, register_warc
-from tickloom.plans.lookup import broadcast_if_small
+from tickloom.plans.lookup import broadcast_if_small, look_up_counted
 
 # The standard's name for a revisit record whose payload equals that of the record it refers to.
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -37,14 +37,14 @@ def archive_pages(
     originals = (
         rows.where(F.length("payload") >= least_shared_bytes)
         .groupBy("sha1")
-        .agg(first["record_id"].alias("original"), F.count("*").alias("copies"))
-        .where("copies > 1")
+        .agg(first["record_id"].alias("original"), F.count("*").alias("uses"))
+        .where("uses > 1")
     )
 
     is_revisit = F.col("original") != F.col("record_id")
     date = (fetched_at or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     head = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "
-    archived = rows.join(broadcast_if_small(originals), "sha1", "left").select(
+    archived = look_up_counted(rows, originals, "sha1", "record_id", "left", keep=broadcast_if_small).select(
         F.when(is_revisit, "revisit").otherwise("response").alias("record_type"),
         "record_id",
         F.lit(date).alias("date"),
