@@ -22,9 +22,23 @@ def overlap_somewhere(text: str, item: str) -> bool:
     return any(sum(map(str.__ne__, one, other)) <= 2 for one in ours for other in theirs)
 
 
-@pytest.mark.parametrize("filter_bits", [1 << 28, 64])
-def test_seeds_find_what_comparing_all_windows_finds(spark, monkeypatch, filter_bits):
+@pytest.fixture
+def verified_pairs(monkeypatch) -> list[int]:
+    """How many pairs of a region and an item each search has verified."""
+    counts, verify = [], decontamination._region_overlaps
+
+    def counting(hits, *others):
+        counts.append(hits.select("region", "item").distinct().count())
+        return verify(hits, *others)
+
+    monkeypatch.setattr(decontamination, "_region_overlaps", counting)
+    return counts
+
+
+@pytest.mark.parametrize(("filter_bits", "common_uses"), [(1 << 28, 32), (64, 32), (1 << 28, 0)])
+def test_seeds_find_what_comparing_all_windows_finds(spark, monkeypatch, filter_bits, common_uses):
     monkeypatch.setattr(decontamination, "_MOST_FILTER_BITS", filter_bits)
+    monkeypatch.setattr(decontamination, "_COMMON_SEED_USES", common_uses)
     random = Random(8)
     items = [prose(random, random.randint(13, 24)) for _ in range(6)]
     leaks = [edited(random, random.choice(items), random.randrange(8)) for _ in range(150)]
@@ -57,6 +71,29 @@ def test_every_holder_of_a_shared_region_gets_its_own_place(spark):
     assert found == Counter((n, item_id, n % 7 + at) for n in range(300) for item_id in (1, 2) for at in (20, 75))
 
 
+def test_a_stock_phrase_pairs_only_the_texts_that_overlap(spark, verified_pairs):
+    phrase = prose(Random(13), 8)
+
+    def using_it(name: str) -> str:
+        return " ".join([*(f"{name}a{at}" for at in range(6)), phrase, *(f"{name}b{at}" for at in range(6))])
+
+    items = [*((n, using_it(f"item{n}")) for n in range(100)), (100, f"{phrase} short")]
+    leaks = [(200, f"{phrase} item7b0 other item7b2 other item7b4"), (201, f"a {phrase} short one")]
+    docs = documents(spark, [*((n, using_it(f"doc{n}")) for n in range(200)), *leaks])
+    found = bag(find_overlaps(docs, benchmark_of(spark, items)), "doc_id", "item_id", "substitutions")
+    assert found == {(200, 7, 2): 1, (201, 100, 0): 1}
+    assert verified_pairs[0] <= 203
+
+
+def test_dropping_needs_only_a_few_of_the_items_that_share_a_passage(spark, verified_pairs):
+    random = Random(14)
+    passage, clean = prose(random, 25), [(200, prose(random, 40))]
+    items = benchmark_of(spark, [(n, f"{passage} {prose(random, 10)}") for n in range(300)])
+    docs = documents(spark, [*((n, f"{edited(random, passage, 2)} {prose(random, 10)}") for n in range(100)), *clean])
+    assert bag(drop_contaminated(docs, items), "doc_id", "text") == Counter(clean)
+    assert verified_pairs[0] <= 100 * 20
+
+
 def test_odd_rows_and_short_items(spark):
     random = Random(10)
     long, short, tiny = prose(random, 20), prose(random, 8), prose(random, 6)

@@ -4,6 +4,9 @@ A seed is the hash of the words that a mask selects at some position. A scan kee
 around seeds that pass a fixed-size filter of the benchmark's seeds. Those seeds are joined with the benchmark's, and
 each alignment that a hit suggests is verified word by word. Equal regions are searched once, however many documents
 hold them, and every join on a seed, an item or a region is salted.
+
+A stock phrase would pair every document that uses it with every item that does. So around a seed that is common in
+the benchmark, the masks are whole windows with just the substituted words left out. Only true overlaps meet there.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from pyspark.sql import functions as F
 from tickloom.llm.batches import Batches, bounds_of, extended, lists, owners, ranges, run_starts, slabs
 from tickloom.llm.frames import KEY, keyed_texts, whole_text, without
 from tickloom.llm.hashing import combine, plain_words
-from tickloom.plans.lookup import look_up
+from tickloom.plans.lookup import broadcast_if_small, look_up
 from tickloom.plans.scratch import stored
 
 # The filter has this many bits per benchmark seed, but never more than 32 MB. A fuller one only lets more through.
@@ -30,6 +33,10 @@ _BITS_PER_SEED = 256
 _MOST_FILTER_BITS = 1 << 28
 _PROBE_SHIFTS = (0, 18, 36)
 
+# Beyond so many places of a seed in the benchmark, hashing the windows around it is cheaper than verifying them all.
+_COMMON_SEED_USES = 32
+
+_HIT = ["region", "at", "item", "item_at"]
 _OVERLAP = ["first_word", "end_word", "item_word", "substitutions"]
 
 
@@ -55,24 +62,29 @@ class SpacedSeeds:
         return [[at for at, flag in enumerate(mask) if flag == "1"] for mask in self.masks]
 
 
-def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
+def find_overlaps(
+    docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds(), every_item: bool = True
+) -> DataFrame:
     """Each maximal overlap of a document with a ``benchmark`` item (``item_id, text``).
 
     A row has the document's ``KEY`` and ``doc_id``, the ``item_id``, the document's words ``first_word`` to
     ``end_word`` (exclusive), the ``item_word`` opposite the first, and the number of ``substitutions``. Case,
     punctuation and spacing are ignored. An item shorter than a window overlaps only where it occurs whole and
     unchanged; one shorter than every mask, like a null one, is no evidence and overlaps nothing.
+
+    Without ``every_item`` the same documents are found, but a few items stand for all that share a common passage.
     """
     items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
     items = items.select(F.xxhash64("item_id", "text").alias("item"), "item_id", "text")
     seeded = "first long, words array<long>, seeds array<struct<seed: long, at: long>>"
     items = stored(items.mapInArrow(partial(_seed_items, seeds=seeds), f"item long, item_id long, {seeded}"))
-    item_seeds = items.select("item", F.inline("seeds").alias("seed", "item_at"))
+    bits = docs.sparkSession.sparkContext.broadcast(_seed_filter(items.select(F.inline("seeds"))))
 
-    scan = partial(_seed_regions, seeds=seeds, bits=docs.sparkSession.sparkContext.broadcast(_seed_filter(item_seeds)))
+    scan = partial(_seed_regions, seeds=seeds, bits=bits)
     found = keyed_texts(docs).mapInArrow(scan, f"id long, text_hash long, doc_id long, {seeded}")
     found = stored(found.withColumn("region", F.unhex(F.sha2(F.to_json("words"), 256))))
-    overlaps = _region_overlaps(stored(found.select("region", "words", "seeds").distinct()), items, item_seeds, seeds)
+    regions = stored(found.select("region", "words", "seeds").distinct())
+    overlaps = _region_overlaps(_hits(regions, items, seeds, every_item), regions, items, seeds)
     places = found.select(*KEY, "doc_id", "first", "region").distinct()
     return (
         look_up(places, overlaps, ["region"], "id")
@@ -104,12 +116,57 @@ def contamination(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = Sp
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
     """The rows that ``contamination`` calls clean, with all their columns."""
-    return without(docs, find_overlaps(docs, benchmark, seeds))
+    return without(docs, find_overlaps(docs, benchmark, seeds, every_item=False))
+
+
+def _hits(regions: DataFrame, items: DataFrame, seeds: SpacedSeeds, every_item: bool) -> DataFrame:
+    """The places at which a region and an item agree under a mask. Items too short for a window keep all seeds."""
+    has_window = (F.size("words") >= seeds.window).alias("has_window")
+    ours, theirs = regions.select("region", F.inline("seeds")), items.select("item", has_window, F.inline("seeds"))
+    uses = theirs.where("has_window").groupBy("seed", "has_window").count()
+    common = broadcast_if_small(uses.where(F.col("count") > _COMMON_SEED_USES).drop("count"))
+    rare = theirs.join(common, common.columns, "left_anti").withColumnRenamed("at", "item_at")
+    hits = look_up(ours, rare, ["seed"], "region").select(_HIT)
+    if common.isEmpty():
+        return hits
+    our_windows = _windows_around(look_up(ours, common, ["seed"], "region"), regions, "region", seeds)
+    their_windows = _windows_around(theirs.join(common, common.columns), items, "item", seeds)
+    return hits.union(_window_hits(our_windows, their_windows, seeds, every_item))
+
+
+def _windows_around(places: DataFrame, texts: DataFrame, key: str, seeds: SpacedSeeds) -> DataFrame:
+    """``key, at, words, window``: the whole windows in which a seed at one of the places may lie, with their hash."""
+    lead = seeds.window - 1 - min(offsets[-1] for offsets in seeds.offsets())
+    starts = places.select(key, F.explode(F.sequence(F.greatest(F.col("at") - lead, F.lit(0)), "at")).alias("at"))
+    return stored(
+        texts.join(starts.groupBy(key).agg(F.collect_set("at").alias("starts")), key)
+        .select(key, F.explode("starts").alias("at"), "words")
+        .where(F.col("at") + seeds.window <= F.size("words"))
+        .withColumn("words", F.slice("words", F.col("at") + 1, seeds.window))
+        .withColumn("window", F.xxhash64("words"))
+    )
+
+
+def _window_hits(ours: DataFrame, theirs: DataFrame, seeds: SpacedSeeds, every_item: bool) -> DataFrame:
+    """The places of the windows that agree but for the allowed substitutions. Equal windows are hashed once."""
+    choices = [list(ignored) for ignored in combinations(range(seeds.window), seeds.substitutions)]
+    seed = F.xxhash64("ignored", F.filter("words", lambda _, at: ~F.array_contains("ignored", at)))
+
+    def masked(windows: DataFrame) -> DataFrame:
+        ignored = F.explode(F.lit(choices).cast("array<array<int>>")).alias("ignored")
+        return windows.select("window", "words").distinct().select("*", ignored).select("window", seed.alias("seed"))
+
+    known = masked(theirs).withColumnRenamed("window", "item_window")
+    holders = theirs.selectExpr("window AS item_window", "item", "at AS item_at")
+    if not every_item:
+        known, holders = known.dropDuplicates(["seed"]), holders.dropDuplicates(["item_window"])
+    alike = stored(look_up(masked(ours), known, ["seed"], "window").drop("seed").distinct())
+    partners = stored(look_up(alike, holders, ["item_window"], "window"))
+    return look_up(ours.drop("words"), partners, ["window"], "region").select(_HIT)
 
 
-def _region_overlaps(regions: DataFrame, items: DataFrame, item_seeds: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    """The overlaps of distinct regions with the items, in words from the region's start."""
-    hits = look_up(regions.select("region", F.inline("seeds")), item_seeds, ["seed"], "region")
+def _region_overlaps(hits: DataFrame, regions: DataFrame, items: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """The overlaps of distinct regions with the items around these hits, in words from the region's start."""
     shifts = stored(hits.groupBy("region", "item").agg(F.collect_set(F.col("at") - F.col("item_at")).alias("shifts")))
     item_words = items.select("item", "item_id", F.col("words").alias("item_words"))
     alignments = look_up(shifts, item_words, ["item"], "region").join(regions.drop("seeds"), "region")
