@@ -91,15 +91,22 @@ def test_a_crowd_of_near_copies_yields_no_row_per_pair(spark, monkeypatch):
     assert sum(link_counts) < 10 * 1500
 
 
-def test_unrelated_documents_with_a_common_passage_are_not_compared_in_pairs(spark, monkeypatch):
-    random, compared, crossing_tiles = Random(6), set(), near_duplicates._crossing_tiles
+@pytest.fixture
+def compared(monkeypatch) -> set[tuple[int]]:
+    """The ids that are compared across blocks, when every bucket of several blocks counts as huge."""
+    ids, crossing_tiles = set(), near_duplicates._crossing_tiles
 
     def recording(members):
-        compared.update(bag(members, "id"))
+        ids.update(bag(members, "id"))
         return crossing_tiles(members)
 
     monkeypatch.setattr(near_duplicates, "_crossing_tiles", recording)
     monkeypatch.setattr(near_duplicates, "_HUGE_BLOCKS", 1)
+    return ids
+
+
+def test_unrelated_documents_with_a_common_passage_are_not_compared_in_pairs(spark, compared):
+    random = Random(6)
     # The passage has 80 shingles, so 20 further words leave a document just alike with it.
     passage = prose(random, 84)
     docs = [(0, passage), *((n, f"{passage} {n} {prose(random, 19 if n == 1 else 20)}") for n in range(1, 200))]
@@ -108,6 +115,35 @@ def test_unrelated_documents_with_a_common_passage_are_not_compared_in_pairs(spa
     assert compared == {(0,), (1,)}
 
 
+def test_small_classes_with_a_common_passage_are_not_compared_in_pairs(spark, compared):
+    random = Random(7)
+    passage = prose(random, 100)
+    originals = [f"{passage} {prose(random, 70)}" for _ in range(150)]
+    docs = list(enumerate([*originals, *(f"{text} {prose(random, 3)}" for text in originals)]))
+    assert bag(duplicate_classes(documents(spark, docs), block_rows=10), *COLUMNS) == by_all_pairs(docs, 5)
+    assert not compared
+
+
+def test_documents_that_are_alike_only_with_the_shortest_need_no_second_pass(spark, compared):
+    random = Random(8)
+    # The passage has 80 shingles, so two documents are alike if they add no more than 20 words between them.
+    passage, added = prose(random, 84), [*(11 + n % 10 for n in range(200)), 5]
+    docs = [(n, f"{passage} {n} {prose(random, count - 1)}") for n, count in enumerate(added)]
+    assert bag(duplicate_classes(documents(spark, docs), block_rows=10), *COLUMNS) == by_all_pairs(docs, 5)
+    assert compared <= {(n,) for n, count in enumerate(added) if count <= 15}
+
+
+def test_a_pair_counts_under_exactly_one_half_and_under_an_avoided_one_only_if_it_must():
+    bands = TensoredBands(halves=3, rows=1)
+    signatures, tile = np.ones((2, bands.minhashes), np.uint16), np.zeros(2)
+
+    def counts_under(band: int, avoided: int) -> bool:
+        return any(len(rows) for rows, _ in bands.collisions(signatures, tile, tile + band, np.full(2, avoided), 80))
+
+    for avoided, wanted in {0b000: 0, 0b001: 1, 0b011: 2, 0b101: 1, 0b111: 0}.items():
+        assert [band for band in range(3) if counts_under(band, avoided)] == [wanted]
+
+
 def test_one_row_of_each_class_stays_however_odd(spark):
     docs = [(7, "a"), (7, "a"), (9, "A"), (None, "a"), (None, "b"), (None, "b"), (3, "c"), (3, "d"), (4, None), (5, "")]
     kept = drop_near_duplicates(documents(spark, docs))

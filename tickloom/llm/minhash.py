@@ -62,6 +62,10 @@ class TensoredBands:
     halves: int = 20
     rows: int = 4
 
+    def __post_init__(self) -> None:
+        if not 1 <= self.halves <= 64 or self.rows < 1:
+            raise ValueError("halves must be from 1 to 64, and rows at least 1")
+
     @property
     def minhashes(self) -> int:
         return 2 * self.halves * self.rows
@@ -88,14 +92,16 @@ class TensoredBands:
         return keys[:, : self.halves].copy().view(np.int64), keys[:, self.halves :].copy().view(np.int64)
 
     def collisions(
-        self, signatures: np.ndarray, tile: np.ndarray, band: np.ndarray, percent: int
+        self, signatures: np.ndarray, tile: np.ndarray, band: np.ndarray, avoided: np.ndarray, percent: int
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Portions of the row pairs that share a table key and whose signatures leave ``percent`` within reach.
 
         The rows of a ``tile`` lie together and share their left half number ``band``, so they share a table key
-        wherever they share a right half. A pair counts only under the first left half that it shares.
+        wherever they share a right half. A pair counts only under the first left half that it shares, and those
+        whose bit is set in ``avoided`` come last. Rows that share a half must agree in its bit.
         """
         left, right = self.half_keys(signatures)
+        preference = 2 - (avoided[:, None] >> np.arange(self.halves) & 1).astype(np.int8)
         expected = self.minhashes * percent / 100
         least_agreeing = expected - _SAFETY_DEVIATIONS * math.sqrt(expected * (1 - percent / 100))
         rows = np.arange(len(tile))
@@ -105,6 +111,6 @@ class TensoredBands:
             if not len(rows):
                 return
             met = rows[(right[rows] == right[rows + distance]).any(axis=1)]
-            met = met[(left[met] == left[met + distance]).argmax(axis=1) == band[met]]
+            met = met[((left[met] == left[met + distance]) * preference[met]).argmax(axis=1) == band[met]]
             met = met[(signatures[met] == signatures[met + distance]).sum(axis=1) >= least_agreeing]
             yield met, met + distance

@@ -2,12 +2,13 @@
 
 1. Documents with equal shingle sets are represented by the first of them.
 2. All tables that share a left half key are served by one bucket, so a set is shuffled once per half, not per table.
-3. Buckets are cut into blocks of bounded size, each of which also gets the bucket's first member. A task verifies
-   the colliding pairs of a block that are not yet connected, and reports a spanning forest instead of pairs.
+3. Buckets are cut into blocks of bounded size, each of which also gets the bucket's first and its smallest member.
+   A task verifies the colliding pairs of a block that are not yet connected, and reports a spanning forest.
 4. That unites a crowd of near copies in linear time. Where a bucket of several blocks still holds several classes,
    those outside its largest class are then compared with all its blocks, so that no collision goes unexamined.
-5. A passage that many unrelated documents share would make that quadratic. So huge buckets first lose the members
-   that provably link with no other there, because too many of their shingles are theirs alone.
+5. A passage that many unrelated classes share would make that quadratic. So a pair is left to a huge bucket only if
+   it meets in no other, and huge buckets first lose the members that provably link with no other class there,
+   because too few of their shingles occur outside their own.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.batches import Batches, binaries, extended, flat_bytes, lists, slabs, text_portions, whole_groups
@@ -25,7 +26,7 @@ from tickloom.llm.frames import KEY, keyed_rows, keyed_texts, without
 from tickloom.llm.hashing import mix
 from tickloom.llm.minhash import Similarity, TensoredBands
 from tickloom.plans.components import component_roots
-from tickloom.plans.lookup import broadcast_if_small, look_up
+from tickloom.plans.lookup import broadcast_if_small, look_up, look_up_counted
 from tickloom.plans.scratch import stored
 
 # Two independent sums over a set's shingles. Sets that agree in all 128 bits count as equal.
@@ -33,7 +34,7 @@ _SET = ["set_sum", "mixed_sum"]
 _SHINGLES_PER_BLOCK = 1 << 20
 # Beyond this many blocks in a bucket, counting its members' shingles is cheaper than sending each to every block.
 _HUGE_BLOCKS = 32
-_TILE_COLUMNS = ["tile", "side", "band", "component", *KEY, "n_shingles", "signature"]
+_TILE_COLUMNS = ["tile", "side", "band", "huge_bands", "component", *KEY, "n_shingles", "signature"]
 
 
 def duplicate_classes(
@@ -87,9 +88,10 @@ class _Search:
 
         members = stored(self._bucket_members(sets))
         roots = component_roots(self._links(self._contenders(_block_tiles(members)), texts))
-        divided = members.where(F.col("blocks").between(2, _HUGE_BLOCKS))
-        divided = divided.unionByName(self._without_loners(members.where(F.col("blocks") > _HUGE_BLOCKS), texts))
-        unsettled = self._contenders(_crossing_tiles(_with_component(divided, roots)))
+        divided = _with_component(members.where(F.col("blocks").between(2, _HUGE_BLOCKS)), roots)
+        if not (huge := members.where(F.col("blocks") > _HUGE_BLOCKS)).isEmpty():
+            divided = divided.unionByName(self._without_settled(_with_component(huge, roots), texts))
+        unsettled = self._contenders(_crossing_tiles(divided))
         if not unsettled.isEmpty():
             roots = component_roots(roots.union(self._links(unsettled, texts)))
 
@@ -99,17 +101,24 @@ class _Search:
         return rows.withColumns({"component_id": component, "kept": component == F.col("id")})
 
     def _bucket_members(self, sets: DataFrame) -> DataFrame:
-        """One row per set and left half that it shares with another set. Only those get their signature."""
+        """One row per set and left half that it shares with another set. Only those get their signature.
+
+        ``huge_bands`` has a bit for each half that puts the set into a huge bucket.
+        """
         weight = F.least(F.greatest(F.col("n_shingles") / _SHINGLES_PER_BLOCK, F.lit(1 / self.block_rows)), F.lit(1))
-        entries = sets.select(*KEY, weight.alias("weight"), F.posexplode("left_halves").alias("band", "half"))
+        sets = sets.withColumn("weight", weight)
+        entries = sets.select(*KEY, "n_shingles", "weight", F.posexplode("left_halves").alias("band", "half"))
         entries = entries.withColumn("bucket", F.xxhash64("band", "half"))
-        shared = (
-            entries.groupBy("bucket")
-            .agg(F.count("*").alias("size"), _blocks_for(_total("weight")).alias("blocks"), F.min("id").alias("pivot"))
-            .where("size > 1")
+        shared = entries.groupBy("bucket").agg(
+            F.count("*").alias("size"),
+            _blocks_for(_total("weight")).alias("blocks"),
+            F.array(F.min("id"), F.min_by("id", "n_shingles")).alias("pivots"),
+            F.min("n_shingles").alias("fewest"),
         )
-        details = sets.select(*KEY, weight.alias("weight"), "n_shingles", "signature")
-        return entries.select(*KEY, "band", "bucket").join(broadcast_if_small(shared), "bucket").join(details, KEY)
+        members = entries.select(*KEY, "band", "bucket").join(broadcast_if_small(shared.where("size > 1")), "bucket")
+        details = sets.select(*KEY, "weight", "n_shingles", "signature")
+        huge_band = F.expr(f"shiftleft(bigint(blocks > {_HUGE_BLOCKS}), band)")
+        return members.join(details, KEY).withColumn("huge_bands", F.bit_or(huge_band).over(Window.partitionBy(KEY)))
 
     def _contenders(self, tiles: DataFrame) -> DataFrame:
         """The tile members that are part of a candidate pair. Only their texts need to be fetched."""
@@ -120,20 +129,25 @@ class _Search:
         tiles = contenders.join(_texts_of(contenders, texts), KEY)
         return _by_tile(tiles).mapInArrow(self._verify, "node long, root long")
 
-    def _without_loners(self, members: DataFrame, texts: DataFrame) -> DataFrame:
-        """The members that share enough shingles with all the others together to be alike with one of them."""
-        if members.isEmpty():
-            return members
-        shingles = _texts_of(members, texts).mapInArrow(self._list_shingles, "id long, text_hash long, shingle long")
-        holders = shingles.groupBy("shingle").agg(F.count("*").alias("sets"), *(F.min(key).alias(key) for key in KEY))
-        unshared = holders.where("sets = 1").groupBy(KEY).agg(F.count("*").alias("unshared"))
-        shares_enough = f"100 * (n_shingles - nvl(unshared, 0)) >= {self.similarity.percent} * n_shingles"
-        return stored(members.join(unshared, KEY, "left").where(shares_enough).drop("unshared"))
+    def _without_settled(self, members: DataFrame, texts: DataFrame) -> DataFrame:
+        """The members that share enough shingles with all other classes together to be alike with one of their sets.
+
+        At best, such a set holds all those shingles, and only as many more as make it the smallest in the bucket.
+        """
+        classed = stored(_texts_of(members, texts, "component"))
+        shingles = classed.mapInArrow(self._list_shingles, "id long, text_hash long, component long, shingle long")
+        spans_classes = (F.min("component") < F.max("component")).alias("spans_classes")
+        holders = shingles.groupBy("shingle").agg(F.count("*").alias("uses"), spans_classes)
+        crossing = holders.where("spans_classes").drop("spans_classes")
+        shared = look_up_counted(shingles, crossing, "shingle", "id", keep=broadcast_if_small)
+        shared = shared.groupBy(KEY).agg(F.count("*").alias("shared"))
+        shares_enough = f"100 * shared >= {self.similarity.percent} * (n_shingles + greatest(fewest - shared, 0))"
+        return stored(members.join(shared, KEY).where(shares_enough).drop("shared"))
 
     def _list_shingles(self, batches: Batches) -> Iterator[pa.RecordBatch]:
         for slab in slabs(batches, "text"):
             shingles, bounds = self.similarity.shingle_sets(slab["text"])
-            holders = slab.select(KEY).take(np.repeat(np.arange(slab.num_rows), np.diff(bounds)))
+            holders = slab.drop_columns("text").take(np.repeat(np.arange(slab.num_rows), np.diff(bounds)))
             yield extended(holders, shingle=shingles.view(np.int64))
 
     def _sign(self, batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -151,11 +165,11 @@ class _Search:
 
     def _candidates(self, tiles: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The colliding row pairs from opposite sides and different components whose sizes allow a link."""
-        tile, side, band, component, size = (
-            tiles[name].to_numpy() for name in ("tile", "side", "band", "component", "n_shingles")
+        tile, side, band, huge_bands, component, size = (
+            tiles[name].to_numpy() for name in ("tile", "side", "band", "huge_bands", "component", "n_shingles")
         )
         signatures = flat_bytes(tiles["signature"])[0].view(np.uint16).reshape(tiles.num_rows, -1)
-        for a, b in self.bands.collisions(signatures, tile, band, self.similarity.percent):
+        for a, b in self.bands.collisions(signatures, tile, band, huge_bands, self.similarity.percent):
             sizes_fit = 100 * np.minimum(size[a], size[b]) >= self.similarity.percent * np.maximum(size[a], size[b])
             wanted = sizes_fit & (side[a] == -side[b]) & (component[a] != component[b])
             yield a[wanted], b[wanted]
@@ -184,9 +198,9 @@ class _Search:
 
 
 def _block_tiles(members: DataFrame) -> DataFrame:
-    """One tile per block of a bucket, with the bucket's pivot in each."""
+    """One tile per block of a bucket, with the bucket's pivots in each."""
     every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
-    blocks = F.when(F.col("id") == F.col("pivot"), every_block).otherwise(F.array(_dealt(F.col("blocks"))))
+    blocks = F.when(F.array_contains("pivots", F.col("id")), every_block).otherwise(F.array(_dealt(F.col("blocks"))))
     return members.withColumn("block", F.explode(blocks)).withColumns(
         {"tile": F.xxhash64("bucket", "block"), "side": F.lit(0), "component": F.col("id")}
     )
@@ -217,9 +231,9 @@ def _crossing_tiles(members: DataFrame) -> DataFrame:
     )
 
 
-def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
-    wanted = broadcast_if_small(members.select(KEY).distinct())
-    return texts.select(*KEY, "text").join(wanted, KEY, "left_semi").distinct()
+def _texts_of(members: DataFrame, texts: DataFrame, *more: str) -> DataFrame:
+    wanted = broadcast_if_small(members.select(*KEY, *more).distinct())
+    return texts.select(*KEY, "text").join(wanted, KEY).distinct()
 
 
 def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
