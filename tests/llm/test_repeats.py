@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from tests.llm.corpus import Doc, bag, documents, edited, prose
 from tickloom.llm.repeats import remove_repeats
 from tickloom.llm.suffix_array import suffix_array
+from tickloom.plans.lookup import look_up_counted
 
 COLUMNS = ("doc_id", "n_bytes", "size(spans)", "kept")
 
@@ -59,6 +60,23 @@ def test_repeats_are_found_across_the_pages_of_long_texts(spark):
     assert bag(remove_repeats(documents(spark, docs)), *COLUMNS) == window_by_window(docs, 100)
 
 
+def test_a_crowd_of_near_copies_is_not_joined_window_by_window(spark, monkeypatch):
+    joined = []
+
+    def counting(*arguments):
+        found = look_up_counted(*arguments)
+        joined.append(found.count())
+        return found
+
+    monkeypatch.setattr("tickloom.llm.repeats.look_up_counted", counting)
+    random = Random(8)
+    original = prose(random, 300)
+    docs = [(number, edited(random, original, 1)) for number in range(200)]
+    found = remove_repeats(documents(spark, docs), group_bytes=50_000)
+    assert bag(found, *COLUMNS) == window_by_window(docs, 100)
+    assert sum(joined) < sum(len(text) for _, text in docs) / 10
+
+
 def test_odd_ids(spark):
     random = Random(7)
     first, second = prose(random, 40), prose(random, 40)

@@ -7,7 +7,9 @@ nowhere, so the windows are first routed such that equal ones meet in small grou
    mostly share theirs. Windows whose anchor occurs only once in the corpus cannot repeat and travel no further.
 2. The others go to the home of their anchor, which is the least page that holds it. A copied passage has one home
    throughout, so it travels as one piece of text instead of window by window.
-3. Homes that attract too much are routed once more, with whole windows as anchors and tiny pages as homes.
+3. Where a home attracts too much, its pieces are cut at every change of anchor, and each anchor becomes a home. The
+   text alone decides these cuts, so near copies fall into pieces that are equal except around their differences.
+4. Homes that still attract too much are routed once more, with whole windows as anchors and tiny pages as homes.
 
 A task then sorts the suffixes of its groups. Equal windows are neighbours there, and all but the earliest go.
 Hashes only decide what need not be sorted; windows are compared by their bytes. Whole pieces with equal SHA-256 are
@@ -18,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -85,14 +87,17 @@ def remove_repeats(docs: DataFrame, length: int = 100, group_bytes: int = 4 << 2
 def _repeated_spans(pieces: DataFrame, length: int, group_bytes: int) -> DataFrame:
     """Spans, possibly overlapping, that together cover just the windows which also start earlier."""
     pieces, spans = _set_copies_aside(pieces)
-    routed = _Router(length, anchor_bytes=length // 3, page_windows=_PAGE_WINDOWS).route(pieces)
-    loads = routed.groupBy("home").agg(F.sum(F.length("data")).alias("load"))
-    crowded = broadcast_if_small(loads.where(F.col("load") > group_bytes).select("home"))
-    if not crowded.isEmpty():
-        crowd = routed.join(crowded, "home", "left_semi").drop("home")
-        rerouted, copies = _set_copies_aside(_Router(length, length, _TINY_PAGE_WINDOWS).route(crowd))
-        routed, spans = routed.join(crowded, "home", "left_anti").unionByName(rerouted), spans.union(copies)
-    groups = routed.repartition("home").sortWithinPartitions("home")
+    router = _Router(length, anchor_bytes=length // 3, page_windows=_PAGE_WINDOWS)
+    routed, settled = router.route(pieces), []
+    for reroute in (router.scatter, _Router(length, length, _TINY_PAGE_WINDOWS).route):
+        loads = routed.groupBy("home").agg(F.sum(F.length("data")).alias("load"))
+        crowded = broadcast_if_small(loads.where(F.col("load") > group_bytes).select("home"))
+        if crowded.isEmpty():
+            break
+        settled.append(routed.join(crowded, "home", "left_anti"))
+        routed, copies = _set_copies_aside(reroute(routed.join(crowded, "home", "left_semi").drop("home")))
+        spans = spans.union(copies)
+    groups = reduce(DataFrame.unionByName, settled, routed).repartition("home").sortWithinPartitions("home")
     return spans.union(groups.mapInArrow(partial(_sort_groups, length=length), _SPAN))
 
 
@@ -131,6 +136,10 @@ class _Router:
         directions = stored(shared.groupBy("page").agg(F.collect_list(F.struct("anchor", "home")).alias("directions")))
         return stored(pages.join(directions, "page").mapInArrow(self._cut_by_home, f"{_PIECE}, home long"))
 
+    def scatter(self, pieces: DataFrame) -> DataFrame:
+        """All the pieces' windows, in runs that have their anchor as ``home``. That takes no join."""
+        return stored(pieces.mapInArrow(self._cut_by_anchor, f"{_PIECE}, home long"))
+
     def _pages(self, pieces: DataFrame) -> DataFrame:
         """The pieces cut to at most ``page_windows`` windows. It does no harm if two pages get the same number."""
         skips = F.sequence(F.lit(0), F.length("data") - self.length, F.lit(self.page_windows))
@@ -164,6 +173,11 @@ class _Router:
             uses = {"anchor": runs.anchors, "page": pages["page"].to_numpy()[owners(bounds, runs.firsts)]}
             yield pa.record_batch({name: np.repeat(values, 1 + runs.recurs) for name, values in uses.items()})
 
+    def _cut_by_anchor(self, batches: Batches) -> Iterator[pa.RecordBatch]:
+        for pieces in slabs(batches, "data", _HASHED_BYTES):
+            runs = self._anchored_runs(*flat_bytes(pieces["data"]))
+            yield extended(_cut_out(pieces, runs.firsts, runs.counts + self.length - 1), home=runs.anchors)
+
     def _cut_by_home(self, batches: Batches) -> Iterator[pa.RecordBatch]:
         for pages in slabs(batches, "data", _HASHED_BYTES):
             firsts, counts, anchors, _ = self._anchored_runs(*flat_bytes(pages["data"]))
