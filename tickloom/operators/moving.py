@@ -12,6 +12,8 @@ from tickloom.functions import moments
 from tickloom.functions.numbers import price_stats
 from tickloom.functions.times import DAY, add_seconds, floor_time, window_end
 from tickloom.ladder import STANDARD, Ladder
+from tickloom.plans.lookup import broadcast_if_small
+from tickloom.plans.sizing import spread_by_size
 from tickloom.schemas import WINDOW_KEY
 
 STATS_COLUMNS = ("tick_count", "avg_price", "std_price")
@@ -64,11 +66,14 @@ def cell_stats(ticks: DataFrame, seconds: int) -> DataFrame:
 def roll_up(cells: DataFrame, ladder: Ladder, *aggregates: Column) -> DataFrame:
     """Aggregate rows, at most a few per symbol and second, for each window that holds their ``event_time``.
 
-    The rows of a symbol's cycle are shuffled once, and only then copied to the rungs.
+    The rows of a symbol's cycle are shuffled once, and only then copied to the rungs. If a cycle is longer than a day,
+    the copies are shuffled by window. Either way, more input or more rungs make more tasks and not larger ones.
     """
+    rungs = len(ladder.labels)
     if ladder.cycle > DAY:
-        return in_windows(cells, ladder).groupBy(*WINDOW_KEY).agg(*aggregates)
-    cycles = cells.withColumn("cycle", floor_time("event_time", ladder.cycle)).repartition("symbol", "cycle")
+        return spread_by_size(in_windows(cells, ladder), WINDOW_KEY, rungs).groupBy(*WINDOW_KEY).agg(*aggregates)
+    cycles = cells.withColumn("cycle", floor_time("event_time", ladder.cycle))
+    cycles = spread_by_size(cycles, ["symbol", "cycle"], rungs)
     return in_windows(cycles, ladder).groupBy(*WINDOW_KEY, "cycle").agg(*aggregates).drop("cycle")
 
 
@@ -98,7 +103,7 @@ def stats_by_rung(ticks: DataFrame, rungs: DataFrame) -> DataFrame:
         moving_stats(ticks, ladder).withColumn("window_seconds", ladder.seconds_of(F.col("window_label")))
         for ladder in ladders
     )
-    return rungs.join(reduce(DataFrame.unionByName, passes).drop("window_label"), "window_seconds")
+    return broadcast_if_small(rungs).join(reduce(DataFrame.unionByName, passes).drop("window_label"), "window_seconds")
 
 
 def _length_pages(rungs: DataFrame) -> Iterator[list[int]]:
