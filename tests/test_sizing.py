@@ -8,7 +8,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tests.builders import TICK, at, table_of
@@ -52,3 +52,37 @@ def test_files_that_are_not_measured_count_too(spark, tmp_path, monkeypatch):
     for number in range(10):
         (tmp_path / f"{number}% of it.txt").write_text("x" * 16000)
     assert spread_by_size(spark.read.text(str(tmp_path)), ["value"], fan_out=2).rdd.getNumPartitions() == 20
+
+
+def most_tasks_in_a_stage(spark: SparkSession, name: str, folder: Path) -> int:
+    """Also checks the query's result."""
+    context = spark.sparkContext
+    tracker = context.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", str(folder))
+    try:
+        assert_matches_sql(spark, name, folder)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(folder)))
+    return max(stage.numTasks for job in jobs for stage in map(tracker.getStageInfo, job.stageIds) if stage)
+
+
+def test_conflicts_are_counted_by_more_tasks_in_a_larger_archive(spark, tmp_path):
+    few = most_tasks_in_a_stage(spark, "tick_conflicts", write_ticks(tmp_path / "small", 1000))
+    many = most_tasks_in_a_stage(spark, "tick_conflicts", write_ticks(tmp_path / "large", 8000))
+    assert many > 6 * few
+
+
+def test_crowded_ids_and_instants_are_not_dealt_to_one_task(spark, small_pieces, tmp_path, monkeypatch):
+    dealt = []
+
+    def recording(rows: DataFrame, *arguments, **options) -> DataFrame:
+        dealt.append(spread_by_size(rows, *arguments, **options))
+        return dealt[-1]
+
+    monkeypatch.setattr("tickloom.operators.feed_quality.spread_by_size", recording)
+    rows = [(-1, "COPIED", 1.0, at(0), at(0))] * 500 + [(-2, "COPIED", 1.0, at(1), at(0))]
+    rows += [(i, "STUCK", float(i % 300), at(0), at(20 * i)) for i in range(500)]
+    pq.write_table(table_of(rows, TICK), tmp_path / "price_ticks.parquet")
+    assert assert_matches_sql(spark, "tick_conflicts", tmp_path) == 3
+    assert most_rows_in_a_task(*dealt) < 250

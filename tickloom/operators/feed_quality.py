@@ -16,8 +16,12 @@ from tickloom.plans.latest import latest_rows
 from tickloom.plans.pieces import CalendarPieces, SampledPieces
 from tickloom.plans.quantiles import Quantile, aggregate_with_quantiles
 from tickloom.plans.runs import find_runs
+from tickloom.plans.sampling import split_crowded
+from tickloom.plans.sizing import spread_by_size
 from tickloom.schemas import WINDOW_KEY
 
+_ID_OR_INSTANT = ("tick_id", "symbol", "event_time")
+
 
 def poller_health(responses: DataFrame, window_seconds: int = 300) -> DataFrame:
     """Per poller and window: requests, failures, throttled requests, and the response times of the rest."""
@@ -137,46 +141,51 @@ def tick_conflicts(rows: DataFrame) -> DataFrame:
 
     Rows are counted at four ever coarser identities: row, id, quote (symbol, time and price) and instant
     (symbol and time), each in the hour of its first arrival. The classes are the differences between
-    these counts, so nothing is sorted and piles of copies shrink before they are shuffled. Grouping sets take
-    two counts at a time, so the archive is read once.
+    these counts, so nothing is sorted. Nearly all identities occur once, and gathering them before the shuffle
+    would only fill memory. They are dealt to tasks of bounded size instead. Just the crowded ids and instants,
+    which a sample finds, shrink before they are shuffled.
     """
-    hour, is_quote, is_instant = F.col("hour_start"), F.col("is_quote"), F.col("is_instant")
-    by_id, by_instant = ["tick_id", "hour_start"], ["symbol", "event_time"]
-    by_quote, first_arrival = [*by_instant, "price"], F.min(hour).alias("first_hour")
-    ids_and_quotes = (
-        rows.select("tick_id", *by_quote, floor_time("arrived_at", HOUR).alias("hour_start"), is_usable().alias("ok"))
-        .groupingSets([["ok", *by_id], ["ok", *by_quote]], "ok", *by_id, *by_quote)
-        .agg(first_arrival, F.count("*").alias("copies"), (F.grouping("tick_id") == 1).alias("is_quote"))
-        .where(~is_quote | F.col("ok"))
-        .withColumn("hour_start", F.col("first_hour"))
-    )
-    tallies = {
-        "rows": F.sum(F.when(~is_quote, F.col("copies"))),
-        "ids": F.count_if(~is_quote),
-        "usable": F.count_if(~is_quote & F.col("ok")),
-        "quotes": F.count_if(is_quote),
-    }
-    hours_and_instants = ids_and_quotes.groupingSets([[hour], by_instant], hour, *by_instant).agg(
-        first_arrival, (F.grouping(hour) == 1).alias("is_instant"), *(n.alias(name) for name, n in tallies.items())
+    kinds = F.when(is_usable(), F.lit(["usable", "quote"])).otherwise(F.lit(["unusable"]))
+    arrivals = rows.select(*TICK_COLUMNS, floor_time("arrived_at", HOUR).alias("hour"), F.explode(kinds).alias("kind"))
+    ids_and_quotes = arrivals.selectExpr(
+        "kind",
+        "hour",
+        "if(kind = 'quote', NULL, tick_id) AS tick_id",
+        *(f"if(kind = 'quote', {name}, NULL) AS {name}" for name in ("symbol", "event_time", "price")),
     )
+    ordinary, crowded = split_crowded(ids_and_quotes, _ID_OR_INSTANT)
+    identities = _first_arrivals(spread_by_size(ordinary, _ID_OR_INSTANT, fan_out=3))
+    if crowded is not None:
+        identities = identities.unionByName(_first_arrivals(crowded))
     return (
-        hours_and_instants.groupBy(F.col("first_hour").alias("hour_start"))
-        .agg(
-            *(F.sum(F.when(~is_instant, F.col(name))).alias(name) for name in tallies),
-            F.count_if(is_instant & F.isnotnull("symbol")).alias("instants"),
-        )
+        identities.groupBy("hour_start")
+        .pivot("kind", ["unusable", "usable", "quote", "instant"])
+        .agg(F.count("copies").alias("count"), F.sum("copies").alias("rows"))
+        .fillna(0)
         .selectExpr(
             "hour_start",
-            "rows AS row_count",
-            "rows - ids AS rewritten",
-            "ids - usable AS unusable",
-            "usable - quotes AS resent",
-            "quotes - instants AS conflicting",
-            "instants AS clean",
+            "unusable_rows + usable_rows AS row_count",
+            "unusable_rows + usable_rows - unusable_count - usable_count AS rewritten",
+            "unusable_count AS unusable",
+            "usable_count - quote_count AS resent",
+            "quote_count - instant_count AS conflicting",
+            "instant_count AS clean",
         )
     )
 
 
+def _first_arrivals(ids_and_quotes: DataFrame) -> DataFrame:
+    """One row per id, quote and instant, with its ``kind``, its ``copies`` and the ``hour_start`` of the first."""
+    kinds = F.when(F.col("kind") == "quote", F.lit(["quote", "instant"])).otherwise(F.array("kind"))
+    price_of_quote, hour_of_id = F.expr("if(kind = 'quote', price, NULL)"), F.expr("if(symbol IS NULL, hour, NULL)")
+    return (
+        ids_and_quotes.withColumn("kind", F.explode(kinds))
+        .groupBy("kind", *_ID_OR_INSTANT, price_of_quote, hour_of_id)
+        .agg(F.min("hour").alias("hour_start"), F.count("*").alias("copies"))
+        .select("kind", "hour_start", "copies")
+    )
+
+
 def audit_stats(ticks: DataFrame, stats_messages: DataFrame, ladder: Ladder = STANDARD) -> DataFrame:
     """Each window's last published statistics, from decoded messages, beside those recomputed from the ticks."""
     entries = routable(unpack_stats(stats_messages), ladder).withColumn("window_end", floor_time("window_end", 1))
